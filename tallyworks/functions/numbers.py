@@ -10,6 +10,8 @@ MONEY = "decimal(18,2)"
 QUANTITY = "decimal(12,3)"
 # Returns can lift a stock balance above any single quantity.
 BALANCE = "decimal(18,3)"
+# A sum of quantities times prices, unrounded.
+REVENUE = "decimal(38,5)"
 
 _SIGNIFICAND = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN_NUMERAL = rf"\A{_SIGNIFICAND}\s*+\z"

@@ -19,34 +19,35 @@ three passes usually settle all of them.
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyworks.functions.numbers import BALANCE, QUANTITY
 from tallyworks.operators import stock_steps
-from tallyworks.operators.hot_keys import BLOCK_ROWS, split_hot_keys
+from tallyworks.operators.hot_keys import BLOCK_ROWS, cut_into_blocks, separate_hot_keys
 from tallyworks.sources.scratch import materialize
 
 _IN_ORDER = ("product_id", "request_id")
 _BLOCK_KEY = ["product_id", "block"]
 _SUMMARIES = "product_id bigint, block int, opening bigint, low bigint, high bigint, taken bigint"
-_OPENINGS = "product_id bigint, block bigint, guess bigint, settled boolean"
+_CARRIED = "product_id bigint, block bigint, guess bigint, settled boolean"
 
 
 def admit(requests: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Accept each request unless its quantity exceeds what is left of its product's stock.
 
-    ``requests`` has a unique ``request_id``, a ``product_id``, a ``quantity`` and the product's
-    opening ``stock``, none of them null. It is read more than once, so it should be materialized.
-    In the result, ``accepted`` and ``stock_after`` take the place of ``stock``.
+    ``requests`` has a ``request_id``, whose copies count once, a ``quantity``, a ``product_name``, and
+    the ``product_id`` and opening ``stock`` that the name stands for. In the result, ``accepted`` and
+    ``stock_after`` replace the name and the stock. They and the quantity are null for a request that
+    lacks a quantity or a product.
     """
-    counted = requests.withColumns({"units": _to_units("quantity"), "opening": _to_units("stock")})
-    ordinary, blocks = split_hot_keys(counted.drop("quantity", "stock"), *_IN_ORDER, block_rows)
-    decided = _decide(ordinary.repartition("product_id"))
-    if blocks is not None:
-        opened = blocks.join(F.broadcast(_block_openings(blocks)), _BLOCK_KEY).withColumn("opening", F.col("guess"))
-        decided = decided.union(_decide(opened.select(*ordinary.columns)))
+    units = F.when(F.col("product_id").isNotNull(), _to_units("quantity"))
+    counted = requests.withColumns({"units": units, "opening": _to_units("stock")}).drop("quantity", "stock")
+    ordinary, hot, n_blocks = separate_hot_keys(counted, "product_name", block_rows)
+    decided = _decide(_whole_queues(ordinary))
+    if n_blocks:
+        decided = decided.unionByName(_decide(_queues_in_blocks(hot, n_blocks)))
 
     accepted = F.col("units") <= F.col("on_hand")
     left = F.col("on_hand") - F.when(accepted, F.col("units")).otherwise(0)
@@ -67,9 +68,26 @@ def _from_units(units: Column) -> Column:
     return units * F.lit(Decimal("0.001"))
 
 
-def _decide(partitioned: DataFrame) -> DataFrame:
-    schema = StructType([*partitioned.schema, StructField("on_hand", LongType())])
-    return partitioned.sortWithinPartitions(*_IN_ORDER).mapInArrow(stock_steps.decide, schema)
+def _decide(queues: DataFrame) -> DataFrame:
+    return queues.mapInArrow(stock_steps.decide, StructType([*queues.schema, StructField("on_hand", LongType())]))
+
+
+def _whole_queues(requests: DataFrame) -> DataFrame:
+    """Each product's requests together and in order, without copies.
+
+    Queueing by name lets one shuffle serve the catalog lookup, the removal of copies and the scan.
+    """
+    previous = F.lag("request_id").over(Window.partitionBy("product_name").orderBy("request_id"))
+    once = requests.withColumn("is_copy", previous.eqNullSafe(F.col("request_id"))).where(~F.col("is_copy"))
+    return once.sortWithinPartitions("product_name", "request_id").drop("product_name", "is_copy")
+
+
+def _queues_in_blocks(requests: DataFrame, n_blocks: int) -> DataFrame:
+    """The same for hot products, cut into blocks that each know their own opening stock."""
+    once = requests.drop("product_name").dropDuplicates(["request_id"])
+    blocks = cut_into_blocks(once, *_IN_ORDER, n_blocks)
+    opened = blocks.join(F.broadcast(_carried_stock(blocks.where(F.col("units").isNotNull()))), _BLOCK_KEY, "left")
+    return opened.withColumn("opening", F.coalesce("guess", "opening")).select(*once.columns).sortWithinPartitions(*_IN_ORDER)
 
 
 def _summarise(blocks: DataFrame) -> DataFrame:
@@ -77,12 +95,15 @@ def _summarise(blocks: DataFrame) -> DataFrame:
     return materialize(needed.sortWithinPartitions(*_IN_ORDER).mapInArrow(stock_steps.summarise, _SUMMARIES))
 
 
-def _block_openings(blocks: DataFrame) -> DataFrame:
-    """The exact opening stock, in ``guess``, of each product in each block."""
+def _carried_stock(blocks: DataFrame) -> DataFrame:
+    """The exact stock, in ``guess``, that a product carries into a block from the blocks before it.
+
+    Only a block's first product can carry any, so this has at most ``MAX_BLOCKS`` rows and may be broadcast.
+    """
     summaries = _summarise(blocks.withColumn("guess", F.lit(0)))
     while True:
-        openings = materialize(summaries.groupBy("product_id").applyInArrow(stock_steps.chain, _OPENINGS))
-        unsettled = openings.where(~F.col("settled"))
+        carried = materialize(summaries.groupBy("product_id").applyInArrow(stock_steps.chain, _CARRIED))
+        unsettled = carried.where(~F.col("settled"))
         if unsettled.isEmpty():
-            return openings
+            return carried
         summaries = summaries.union(_summarise(blocks.join(F.broadcast(unsettled), _BLOCK_KEY)))

@@ -1,6 +1,7 @@
 """Splitting the ordered history of a very frequent key over many tasks."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +16,24 @@ BLOCK_ROWS = 250_000
 MAX_BLOCKS = 100_000
 
 
-def split_hot_keys(
-    rows: DataFrame, key: str, order: str, block_rows: int = BLOCK_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of ordinary keys from those of keys with more than ``block_rows`` rows.
+class KeySplit(NamedTuple):
+    """The rows of ordinary keys, those of hot keys, and the blocks that the latter need: 0 if there are none."""
 
-    The second result is None if no key is that frequent. Otherwise its rows gain a ``block`` number
-    that rises along ``(key, order)``, and each block is one partition of about ``block_rows`` rows.
-    """
+    ordinary: DataFrame
+    hot: DataFrame
+    n_blocks: int
+
+
+def separate_hot_keys(rows: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> KeySplit:
+    """Set apart the rows of every key, null included, that has more than ``block_rows`` of them."""
     hot_keys = count_by(rows, key).where(F.col("n") > block_rows)
     if hot_keys.isEmpty():
-        return rows, None
+        return KeySplit(rows, rows.limit(0), 0)
     hot_keys = materialize(hot_keys)
     n_blocks = min(math.ceil(hot_keys.agg(F.sum("n")).first()[0] / block_rows), MAX_BLOCKS)
-    blocks = attach(rows, hot_keys, [key], "left_semi").repartitionByRange(n_blocks, key, order)
-    return attach(rows, hot_keys, [key], "left_anti"), checkpoint(blocks.withColumn("block", F.spark_partition_id()))
+    return KeySplit(attach(rows, hot_keys, [key], "left_anti"), attach(rows, hot_keys, [key], "left_semi"), n_blocks)
+
+
+def cut_into_blocks(rows: DataFrame, key: str, order: str, n_blocks: int) -> DataFrame:
+    """Add a ``block`` number that rises along ``(key, order)``. Each block is one partition of even size."""
+    return checkpoint(rows.repartitionByRange(n_blocks, key, order).withColumn("block", F.spark_partition_id()))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import attach
@@ -13,6 +13,8 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+# A stretch has 2**18 ids and a region 2**23 stretches, which leaves 2**23 regions of a 64-bit id.
+_STRETCH_BITS, _REGION_BITS = 18, 23
 
 
 def _sorted_blocks(rows: DataFrame, order: Order, weight: Column) -> tuple[DataFrame, Column]:
@@ -34,6 +36,31 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return blocks.select(*rows.columns, (before_block + F.col("_position") + 1).alias(name))
 
 
+def number_by_id(rows: DataFrame, key: str, name: str, counted: Column | None = None) -> DataFrame:
+    """Add the column ``name``: 1, 2, ... along the unique integer ``key``; null unless a row is ``counted``.
+
+    Rows are numbered within stretches of ids, and stretches are totalled within regions. As ids are
+    unique, the width of each bounds the rows of a window however the ids are spread. ``rows`` is read
+    twice, but needs neither sampling nor a checkpoint.
+    """
+    counted = F.lit(True) if counted is None else counted
+    in_stretches = rows.withColumn("_stretch", F.shiftright(key, _STRETCH_BITS))
+    stretches = in_stretches.groupBy("_stretch").agg(F.count_if(counted).alias("n"))
+    stretches = stretches.withColumn("region", F.shiftright("_stretch", _REGION_BITS))
+
+    def total_before(window: WindowSpec) -> Column:
+        return F.sum("n").over(window) - F.col("n")
+
+    regions = stretches.groupBy("region").agg(F.sum("n").alias("n"))
+    regions = regions.select("region", total_before(Window.orderBy("region")).alias("before_region"))
+    before_stretch = F.col("before_region") + total_before(Window.partitionBy("region").orderBy("_stretch"))
+    offsets = stretches.join(regions, "region", "left").select("_stretch", before_stretch.alias("_offset"))
+
+    position = F.row_number().over(Window.partitionBy("_stretch").orderBy(counted.desc(), key))
+    number = F.when(counted, F.col("_offset") + position)
+    return in_stretches.join(offsets, "_stretch", "left").select(*rows.columns, number.alias(name))
+
+
 def rank_values(counts: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add the column ``name``: 1 plus the number of holders of a larger value, so ties share a place.
 

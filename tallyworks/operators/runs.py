@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.hot_keys import BLOCK_ROWS, split_hot_keys
+from tallyworks.operators.hot_keys import BLOCK_ROWS, cut_into_blocks, separate_hot_keys
 
 
 def equal_runs(
@@ -33,12 +33,12 @@ def equal_runs(
             )
         )
 
-    ordinary, blocks = split_hot_keys(rows.select(key, order, value, amount), key, order, block_rows)
+    ordinary, hot, n_blocks = separate_hot_keys(rows.select(key, order, value, amount), key, block_rows)
     runs = runs_within(ordinary, [key])
-    if blocks is None:
+    if not n_blocks:
         return runs
 
-    pieces = runs_within(blocks, [key, "block"])
+    pieces = runs_within(cut_into_blocks(hot, key, order, n_blocks), [key, "block"])
     merged = (
         pieces.join(_runs_before_block(pieces, key, value), [key, "block"])
         .groupBy(key, (F.col("run_no") + F.col("runs_before")).alias("run_no"), value)

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These steps travel with the tasks, so executors need no copy of the package.
@@ -20,18 +21,23 @@ _OUTCOMES_KEPT = 128
 
 
 def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``on_hand``, the stock that each request meets, to rows sorted by product and request."""
+    """Add ``on_hand``, the stock that each request meets, to rows sorted by product and request.
+
+    A row without ``units`` is passed over, and its ``on_hand`` is null.
+    """
     current, stock = None, 0
     for batch in batches:
-        on_hand = []
-        columns = (batch[name].to_numpy().tolist() for name in ("product_id", "opening", "units"))
+        counts = batch["units"].is_valid()
+        columns = (batch[name].filter(counts).to_numpy().tolist() for name in ("product_id", "opening", "units"))
+        met = []
         for product, opening, units in zip(*columns):
             if product != current:
                 current, stock = product, opening
-            on_hand.append(stock)
+            met.append(stock)
             if units <= stock:
                 stock -= units
-        yield batch.append_column("on_hand", pa.array(on_hand, pa.int64()))
+        on_hand = pc.replace_with_mask(pa.nulls(len(batch), pa.int64()), counts, pa.array(met, pa.int64()))
+        yield batch.append_column("on_hand", on_hand)
 
 
 def _outcomes_by_size(units: np.ndarray) -> np.ndarray:
@@ -90,7 +96,7 @@ def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def chain(summaries: pa.Table) -> pa.Table:
-    """Carry one product's stock through its blocks' outcomes, giving each block's opening stock.
+    """Carry one product's stock through its blocks' outcomes, giving the opening of all but the first.
 
     A block whose opening no outcome covers is not ``settled``. The nearest outcome then stands in,
     so that later blocks get a good guess.
@@ -104,4 +110,4 @@ def chain(summaries: pa.Table) -> pa.Table:
         stock = min(max(stock, low), high - 1) - taken
     # Nothing depends on how the last block closes.
     chained[-1]["settled"] = True
-    return pa.Table.from_pylist(chained)
+    return pa.Table.from_pylist(chained).slice(1)

@@ -110,8 +110,11 @@ def insert_or_ignore(store: Store, feeds: Feeds, *, check_foreign_keys: bool = T
 
 
 def add_to_totals(batch: Batch, spec: TableSpec, increments: DataFrame) -> None:
-    """Add ``increments`` to a table whose other columns are sums per key. Only those keys are rewritten."""
-    increments = materialize(conform(increments, spec))
+    """Add ``increments`` to a table whose other columns are sums per key. Only those keys are rewritten.
+
+    ``increments`` is read twice, so costly ones should be materialized.
+    """
+    increments = conform(increments, spec)
     touched = attach(batch.store.read(spec.name), increments.select(*spec.key), spec.key, "left_semi")
     sums = [F.sum(name).alias(name) for name in spec.columns if name not in spec.key]
     batch.upsert(spec.name, touched.union(increments).groupBy(*spec.key).agg(*sums))

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.grouping import stack
 from tallyworks.operators.joins import attach
-from tallyworks.operators.ordering import number_rows
+from tallyworks.operators.ordering import number_by_id
 from tallyworks.plans.loads import require_sound
 from tallyworks.plans.shop.tables import (
     ADOPTED_PRODUCTS,
     CATEGORIES,
+    DAILY_TAKINGS,
     LEDGER,
     PRODUCTS,
     RECEIPTS,
@@ -32,19 +32,18 @@ def open_shop(
     The till's receipt and line numbers will continue above every id that the history mentions.
     """
     books = {ADOPTED_PRODUCTS: products, RECEIPTS: receipts, SALE_ITEMS: sale_items}
-    store.create_tables(*books, LEDGER)
+    store.create_tables(*books, LEDGER, DAILY_TAKINGS)
     if not all(store.read(spec.name).isEmpty() for spec in books):
         return False
 
     batch = store.begin()
     given = {spec: conform(rows, spec) for spec, rows in books.items() if rows is not None}
-    history = stack(given.get(spec, store.read(spec.name)) for spec in (RECEIPTS, SALE_ITEMS))
-    highest_ids = history.agg(
-        F.zeroifnull(F.max("receipt_id")).alias(LAST_RECEIPT_ID), F.zeroifnull(F.max("sale_id")).alias(LAST_SALE_ID)
-    )
-    writes = [partial(batch.append, spec.name, rows) for spec, rows in given.items()]
-    highest, *_ = run_together(store.spark, [highest_ids.first, *writes])
-    batch.progress.update(highest.asDict())
+    run_together(store.spark, [partial(batch.append, spec.name, rows) for spec, rows in given.items()])
+    last_receipt, last_sale = F.max("receipt_id").alias(LAST_RECEIPT_ID), F.max("sale_id").alias(LAST_SALE_ID)
+    if receipts is not None:
+        batch.advance(**receipts.agg(last_receipt).first().asDict())
+    if sale_items is not None:
+        batch.advance(**sale_items.agg(last_receipt, last_sale).first().asDict())
     batch.publish()
     return True
 
@@ -55,15 +54,15 @@ def seed_catalog(store: Store, products: DataFrame) -> bool:
     Both are numbered in the order of the delivered ``product_id``. A product that breaks a rule, such
     as by negative stock, raises ConstraintError and nothing is stored.
     """
-    store.create_tables(CATEGORIES, SEEDED_PRODUCTS, RECEIPTS, SALE_ITEMS, LEDGER)
+    store.create_tables(CATEGORIES, SEEDED_PRODUCTS, RECEIPTS, SALE_ITEMS, LEDGER, DAILY_TAKINGS)
     if not store.read(CATEGORIES.name).isEmpty():
         return False
     require_sound(products, PRODUCTS)
 
     batch = store.begin()
     titles = products.groupBy("category").agg(F.min("product_id").alias("first_seen"))
-    categories = batch.append(CATEGORIES.name, number_rows(titles, ["first_seen"], "category_id"))
-    renumbered = number_rows(products.withColumnRenamed("product_id", "delivered_id"), ["delivered_id"], "product_id")
+    categories = batch.append(CATEGORIES.name, number_by_id(titles, "first_seen", "category_id"))
+    renumbered = number_by_id(products.withColumnRenamed("product_id", "delivered_id"), "delivered_id", "product_id")
     batch.append(PRODUCTS.name, conform(attach(renumbered, categories, ["category"]), SEEDED_PRODUCTS))
     batch.publish()
     return True

@@ -18,7 +18,7 @@ from tallyworks.plans.shop.job import run_shop_job
 from tallyworks.plans.shop.opening import open_shop, seed_catalog
 from tallyworks.plans.shop.sales import read_history
 from tallyworks.plans.shop.tables import CATEGORIES, LEDGER, PRODUCTS, RECEIPTS, SALE_ITEMS, SALE_REQUESTS
-from tallyworks.plans.shop.till import Till, accepted_sales, printed_receipts
+from tallyworks.plans.shop.till import Till, printed_receipts
 from tallyworks.sources.csv_files import export_tables
 from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.store import Store
@@ -78,16 +78,18 @@ def post_sales_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: post in three batches, stop amid the second, resume, and list the stored sales."""
     store, history, incoming = Store.temporary(spark), read_history(spark, data_dir), _requests(spark, data_dir)
     open_shop(store, history.products, history.receipts, history.sale_items)
-    for in_range, completes in zip(consecutive_ranges(incoming, "request_id", 3), (True, False)):
-        batch = store.begin()
-        Till(store).stage(batch, incoming.where(in_range))
-        if completes:
-            batch.publish()
+    till = Till(store)
+
+    def stop_amid_writes(part: DataFrame) -> None:
+        till.stage_decisions(store.begin(), part)
+
+    for step, in_range in zip((till.post, stop_amid_writes), consecutive_ranges(incoming, "request_id", 3)):
+        step(incoming.where(in_range))
 
     resumed = Store(spark, store.root)
     Till(resumed).post_backlog(incoming, n_batches=2)
 
-    posted = accepted_sales(resumed.read(LEDGER.name)).select("request_id", "receipt_id")
+    posted = resumed.read(LEDGER.name).where(requests.is_sale()).select("request_id", "receipt_id")
     stored = posted.join(resumed.read(RECEIPTS.name), "receipt_id").join(resumed.read(SALE_ITEMS.name), "receipt_id")
     return as_doubles(stored.select("request_id", "receipt_id", "sale_id", "sale_date", "product_id", "quantity", "unit_price"))
 

@@ -10,7 +10,6 @@ from tallyworks.operators.admission import admit
 from tallyworks.operators.hot_keys import BLOCK_ROWS
 from tallyworks.operators.joins import attach
 from tallyworks.plans.shop.catalog import products_by_name
-from tallyworks.sources.scratch import materialize
 
 BAD_QUANTITY, NO_PRODUCT, UNKNOWN_PRODUCT = FAULTS = ("bad_quantity", "no_product", "unknown_product")
 INSUFFICIENT_STOCK = "insufficient_stock"
@@ -61,47 +60,60 @@ def resolve(requests: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def screen(requests: DataFrame, products: DataFrame, require_positive: bool = False) -> DataFrame:
-    """Each request once, with its day, quantity, product, price and stock, and its ``fault`` if it has one.
+def decide(
+    requests: DataFrame, products: DataFrame, require_positive: bool = False, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Each request once, with its ``sale_date`` and its ``status`` when decided lowest id first.
 
-    Text is parsed and looked up before copies are dropped, so that shuffle moves only numbers.
+    Unless the status is one of ``FAULTS``, it also has a product, quantity, price and the stock after it.
     """
-    found = attach(with_quantity(requests, require_positive), products_by_name(products), ["product_name"], "left")
-    once = found.withColumn("has_name", has_product_name()).dropDuplicates(["request_id"])
-    return once.select(
+    found = with_quantity(requests, require_positive).join(products_by_name(products), "product_name", "left")
+    decided = admit(
+        found.select(
+            "request_id",
+            utc_day(F.col("requested_at")).alias("sale_date"),
+            F.col("quantity").isNotNull().alias("has_quantity"),
+            has_product_name().alias("has_name"),
+            *("product_name", "product_id", "quantity", "price", "stock"),
+        ),
+        block_rows,
+    )
+    fault = first_fault(F.col("has_quantity"), F.col("has_name"), F.col("product_id").isNotNull())
+    accepted = F.col("accepted")
+    return decided.select(
         "request_id",
-        utc_day(F.col("requested_at")).alias("sale_date"),
-        first_fault(F.col("quantity").isNotNull(), F.col("has_name"), F.col("product_id").isNotNull()).alias("fault"),
-        "product_id",
+        "sale_date",
+        F.when(accepted, ACCEPTED).when(~accepted, INSUFFICIENT_STOCK).otherwise(fault).alias("status"),
+        F.when(accepted.isNotNull(), F.col("product_id")).alias("product_id"),
         "quantity",
-        F.col("price").alias("unit_price"),
-        "stock",
+        F.when(accepted.isNotNull(), F.col("price")).alias("unit_price"),
+        "stock_after",
     )
 
 
-def check_stock(screened: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Whether each faultless one of the materialized ``screened`` requests is ``accepted``."""
-    return admit(screened.where(F.col("fault").isNull()).drop("fault"), block_rows)
+def is_sale() -> Column:
+    """Whether a decided request was accepted."""
+    return F.col("status") == ACCEPTED
 
 
-def decide(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """What the till would decide on the faultless requests, without storing anything."""
-    return check_stock(materialize(screen(requests, products)))
+def is_refusal() -> Column:
+    """Whether a decided request was refused for lack of stock."""
+    return F.col("status") == INSUFFICIENT_STOCK
 
 
 def refusals(decisions: DataFrame) -> DataFrame:
     """The requests refused for lack of stock, with the whole units that were ``available``."""
-    return decisions.where(~F.col("accepted")).select(
+    return decisions.where(is_refusal()).select(
         "request_id", "product_id", "quantity", whole_units(F.col("stock_after")).alias("available")
     )
 
 
 def lost_sales(decisions: DataFrame) -> DataFrame:
     """The demand and revenue that each product lost through refusals."""
-    refused = ~F.col("accepted")
+    refused = is_refusal()
     lost_quantity = F.sum(F.when(refused, F.col("quantity")))
     per_product = decisions.groupBy("product_id").agg(
-        F.count_if("accepted").alias("n_accepted"),
+        F.count_if(is_sale()).alias("n_accepted"),
         F.count_if(refused).alias("n_refused"),
         lost_quantity.alias("lost_quantity"),
         (lost_quantity * F.max("unit_price")).alias("lost_revenue"),
@@ -115,7 +127,7 @@ def daily_closing_stock(decisions: DataFrame, products: DataFrame) -> DataFrame:
 
     A late request is decided on arrival but booked on its own day, so a closing stock can be negative.
     """
-    per_day = decisions.where("accepted").groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("sold"))
+    per_day = decisions.where(is_sale()).groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("sold"))
     sold_so_far = F.sum("sold").over(Window.partitionBy("product_id").orderBy("sale_date"))
     return per_day.join(products.select("product_id", "stock"), "product_id").select(
         "product_id", "sale_date", "sold", (F.col("stock") - sold_so_far).alias("closing_stock")

@@ -1,7 +1,7 @@
 """The shop's inputs and the tables that it keeps."""
 
 from tallyworks.functions.dates import CURRENT_UTC_DAY
-from tallyworks.functions.numbers import BALANCE, MONEY, QUANTITY
+from tallyworks.functions.numbers import BALANCE, MONEY, QUANTITY, REVENUE
 from tallyworks.sources.specs import Check, Field, ForeignKey, TableSpec
 
 STOCK_NOT_NEGATIVE = Check("stock_not_negative", "stock", "stock >= 0")
@@ -88,3 +88,10 @@ LEDGER = TableSpec(
     ),
     key=("request_id",),
 )
+
+# What the till has taken on each day.
+DAILY_TAKINGS = TableSpec(
+    "daily_takings",
+    (Field("sale_date", "date"), Field("n_sales", "bigint"), Field("revenue", REVENUE)),
+    key=("sale_date",),
+)

@@ -1,7 +1,8 @@
 """The till: posting purchase requests to an opened shop.
 
-Every request gets one row in the ledger. An accepted one also gets a receipt, a line that freezes the
-price, and a change of stock. All four are one batch of the store, so no reader sees half a sale.
+Every request gets one row in the ledger. An accepted one also gets a receipt and a line that freezes
+the price, lowers its product's stock and adds to its day's takings. All of this is one batch of the
+store, so no reader sees half a sale.
 """
 
 from dataclasses import dataclass
@@ -11,18 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import money_text
-from tallyworks.operators.grouping import stack
 from tallyworks.operators.hot_keys import BLOCK_ROWS
 from tallyworks.operators.joins import without_stored
-from tallyworks.operators.ordering import consecutive_ranges, number_rows
-from tallyworks.plans.shop.requests import ACCEPTED, INSUFFICIENT_STOCK, check_stock, screen
+from tallyworks.operators.ordering import consecutive_ranges, number_by_id
+from tallyworks.plans.loads import add_to_totals
+from tallyworks.plans.shop.requests import decide, is_sale
 from tallyworks.plans.shop.sales import line_value
-from tallyworks.plans.shop.tables import LEDGER, PRODUCTS, RECEIPTS, SALE_ITEMS
+from tallyworks.plans.shop.tables import DAILY_TAKINGS, LEDGER, PRODUCTS, RECEIPTS, SALE_ITEMS
 from tallyworks.session import run_together
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Batch, Store
-from tallyworks.sources.tables import empty_table
 
+LAST_REQUEST_ID = "last_request_id"
 LAST_RECEIPT_ID = "last_receipt_id"
 LAST_SALE_ID = "last_sale_id"
 
@@ -46,55 +47,60 @@ class Till:
 
     def post_backlog(self, requests: DataFrame, n_batches: int) -> None:
         """Post the requests in consecutive batches. After a stop, the same call finishes what is left."""
-        for in_range in consecutive_ranges(self._unposted(requests, requests), "request_id", n_batches):
+        for in_range in consecutive_ranges(self.unposted(requests), "request_id", n_batches):
             self.post(requests.where(in_range))
 
-    def stage(self, batch: Batch, requests: DataFrame) -> DataFrame:
-        """Write everything that the requests bring about into ``batch``, and return the accepted sales."""
-        products = self.store.read(PRODUCTS.name)
-        screened = materialize(self._unposted(screen(requests, products, self.require_positive), requests))
-        if screened.isEmpty():
-            return empty_table(self.store.spark, LEDGER.schema)
-
-        last_ids = {counter: self.store.progress.get(counter, 0) for counter in (LAST_RECEIPT_ID, LAST_SALE_ID)}
-        sales = accepted_sales(batch.append(LEDGER.name, self._ledger_rows(screened, last_ids)))
-        n_sales, *_ = run_together(
+    def stage(self, batch: Batch, requests: DataFrame) -> None:
+        """Write everything that the requests bring about into ``batch``."""
+        new = self.unposted(requests)
+        if not new.isEmpty():
+            self._stage_sales(batch, self.stage_decisions(batch, new))
+
+    def unposted(self, requests: DataFrame) -> DataFrame:
+        """The requests that the ledger lacks. Only those up to its highest id need looking up."""
+        if LAST_REQUEST_ID not in self.store.progress:
+            return requests
+        is_ahead = F.col("request_id") > self.store.progress[LAST_REQUEST_ID]
+        behind = requests.where(~is_ahead)
+        if behind.isEmpty():
+            return requests
+        late = without_stored(behind, self.store.read(LEDGER.name), "request_id", offered=behind)
+        return requests.where(is_ahead).unionByName(materialize(late))
+
+    def stage_decisions(self, batch: Batch, unposted: DataFrame) -> DataFrame:
+        """The first write of a batch: the ledger rows of new requests, which are returned."""
+        decided = decide(unposted, self.store.read(PRODUCTS.name), self.require_positive, self.block_rows)
+        ids = {
+            "receipt_id": F.col("sale_no") + self.store.progress.get(LAST_RECEIPT_ID, 0),
+            "sale_id": F.col("sale_no") + self.store.progress.get(LAST_SALE_ID, 0),
+        }
+        numbered = number_by_id(materialize(decided), "request_id", "sale_no", counted=is_sale())
+        return batch.append(LEDGER.name, numbered.withColumns(ids))
+
+    def _stage_sales(self, batch: Batch, ledger: DataFrame) -> None:
+        sales = ledger.where(is_sale())
+        takings = sales.groupBy("sale_date").agg(F.count("*").alias("n_sales"), F.sum(line_value()).alias("revenue"))
+        last_ids = ledger.agg(
+            F.max("request_id").alias(LAST_REQUEST_ID),
+            F.max("receipt_id").alias(LAST_RECEIPT_ID),
+            F.max("sale_id").alias(LAST_SALE_ID),
+        )
+        reached, *_ = run_together(
             self.store.spark,
             [
-                sales.count,
+                last_ids.first,
                 partial(batch.append, RECEIPTS.name, sales),
                 partial(batch.append, SALE_ITEMS.name, sales),
-                partial(batch.upsert, PRODUCTS.name, _products_after(products, sales)),
+                partial(batch.upsert, PRODUCTS.name, _products_after(self.store.read(PRODUCTS.name), sales)),
+                partial(add_to_totals, batch, DAILY_TAKINGS, takings),
             ],
         )
-        batch.progress.update({counter: last + n_sales for counter, last in last_ids.items()})
-        return sales
-
-    def _unposted(self, rows: DataFrame, requests: DataFrame) -> DataFrame:
-        return without_stored(rows, self.store.read(LEDGER.name), "request_id", offered=requests)
-
-    def _ledger_rows(self, screened: DataFrame, last_ids: dict[str, int]) -> DataFrame:
-        verdict = F.when(F.col("accepted"), ACCEPTED).otherwise(INSUFFICIENT_STOCK)
-        decided = check_stock(screened, self.block_rows).withColumn("status", verdict).drop("accepted")
-        faulty = screened.where(F.col("fault").isNotNull()).select("request_id", "sale_date", F.col("fault").alias("status"))
-
-        # Sales sort before all other rows, so their row numbers have no gaps.
-        is_sale = F.col("status") == ACCEPTED
-        numbered = number_rows(stack([decided, faulty]), [~is_sale, "request_id"], "sale_no")
-        sale_no = F.when(is_sale, F.col("sale_no"))
-        return numbered.withColumns(
-            {"receipt_id": sale_no + last_ids[LAST_RECEIPT_ID], "sale_id": sale_no + last_ids[LAST_SALE_ID]}
-        )
-
-
-def accepted_sales(ledger: DataFrame) -> DataFrame:
-    """The ledger rows that became sales."""
-    return ledger.where(F.col("status") == ACCEPTED)
+        batch.advance(**reached.asDict())
 
 
 def printed_receipts(ledger: DataFrame) -> DataFrame:
     """The receipt of every sale, with its exact total and the total as printed."""
-    return accepted_sales(ledger).select(
+    return ledger.where(is_sale()).select(
         "receipt_id", "request_id", "sale_date", line_value().alias("total"), money_text(line_value()).alias("total_text")
     )
 

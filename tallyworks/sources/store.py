@@ -8,10 +8,8 @@ folders that no reader looks at.
 import json
 import uuid
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.sources import files
@@ -20,7 +18,7 @@ from tallyworks.sources.specs import TableSpec
 from tallyworks.sources.tables import empty_table
 
 # Readers lay upserts over a table's rows. Beyond this many, the next writer folds them in.
-MAX_PENDING_UPSERTS = 16
+MAX_PENDING_UPSERTS = 8
 
 
 class StaleStoreError(RuntimeError):
@@ -86,17 +84,14 @@ class Store:
         return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def _current_rows(self, table: _Table) -> DataFrame:
-        rows = self._scan(table, table.folders)
-        if not table.upserts:
-            return rows
-        changes = reduce(
-            DataFrame.union,
-            (self._scan(table, [folder]).withColumn("_turn", F.lit(turn)) for turn, folder in enumerate(table.upserts)),
-        )
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_turn"))
-        newest = changes.withColumn("_turn", F.row_number().over(newest_first)).where("_turn = 1").drop("_turn")
-        untouched = rows.join(changes, [rows[name].eqNullSafe(changes[name]) for name in table.key], "left_anti")
-        return untouched.union(newest)
+        """The appended rows and each upsert's rows, less those whose key a later upsert holds."""
+        layers = [table.folders, *([folder] for folder in table.upserts)]
+        current = self._scan(table, layers[-1])
+        for turn, folders in enumerate(layers[:-1]):
+            older, newer = self._scan(table, folders), self._scan(table, table.upserts[turn:])
+            same_key = [older[name].eqNullSafe(newer[name]) for name in table.key]
+            current = current.union(older.join(newer, same_key, "left_anti"))
+        return current
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010d}.json"
@@ -116,10 +111,9 @@ class Batch:
 
     def __init__(self, store: Store):
         self.store = store
-        self.progress: dict[str, int] = {}
         self._version = store.version + 1
-        self._tables_before = store._tables
-        self._tables = dict(store._tables)
+        self._before = (store._tables, store.progress)
+        self._tables, self._progress = dict(store._tables), dict(store.progress)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written so that they need not be computed again."""
@@ -141,10 +135,16 @@ class Batch:
         folder = self._write(name, self.store._current_rows(table).hint("rebalance"))
         self._tables[name] = replace(table, folders=[folder], upserts=[])
 
+    def advance(self, **counters: int | None) -> None:
+        """Raise progress counters to the given values. None, or a lower value, leaves one as it is."""
+        for name, value in counters.items():
+            if value is not None:
+                self._progress[name] = max(value, self._progress.get(name, value))
+
     def publish(self) -> None:
         """Make every write of the batch, and its progress counters, visible in one step."""
-        if self.progress or self._tables != self._tables_before:
-            self.store._publish(self._version, self._tables, self.progress)
+        if (self._tables, self._progress) != self._before:
+            self.store._publish(self._version, self._tables, self._progress)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self._version:010d}-{uuid.uuid4().hex[:12]}"

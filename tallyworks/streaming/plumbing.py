@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.sources.specs import TableSpec
 from tallyworks.sources.store import Batch, Store
+from tallyworks.sources.tables import empty_table
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,8 +43,9 @@ def start_into_store(
             rows.write.format("noop").mode("append").save()
             return
         batch = store.begin()
-        stage(batch, rows)
-        batch.progress[counter] = number
+        # The union moves the work to the store's session, as a stateful stream's own has no adaptive execution.
+        stage(batch, empty_table(store.spark, rows.schema.toDDL()).union(rows))
+        batch.advance(**{counter: number})
         batch.publish()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_streams/{name}")

@@ -9,8 +9,8 @@ from tallyworks.plans.orders.feeds import feed_spec
 from tallyworks.plans.orders.tables import ORDERS
 from tallyworks.plans.results import as_doubles
 from tallyworks.plans.shop.opening import open_shop
-from tallyworks.plans.shop.requests import ACCEPTED, FAULTS
-from tallyworks.plans.shop.tables import LEDGER, PRODUCTS, RECEIPTS, SALE_ITEMS, SALE_REQUESTS
+from tallyworks.plans.shop.requests import is_refusal, is_sale
+from tallyworks.plans.shop.tables import DAILY_TAKINGS, LEDGER, PRODUCTS, RECEIPTS, SALE_ITEMS, SALE_REQUESTS
 from tallyworks.plans.shop.till import Till
 from tallyworks.plans.students.tables import PROGRAMS, STUDENTS
 from tallyworks.sources.store import Store
@@ -29,7 +29,7 @@ def _shop_after_streaming(spark: SparkSession, data_dir: str) -> Store:
 def stream_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming till's decisions on the requests that have a quantity and a product."""
     ledger = _shop_after_streaming(spark, data_dir).read(LEDGER.name)
-    decided = ledger.where(~F.col("status").isin(*FAULTS)).withColumn("accepted", F.col("status") == ACCEPTED)
+    decided = ledger.where(is_sale() | is_refusal()).withColumn("accepted", is_sale())
     return as_doubles(
         decided.select(
             "request_id", "sale_date", "product_id", "quantity", "unit_price", "accepted", "stock_after", "receipt_id"
@@ -45,7 +45,7 @@ def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's number of sales and revenue, as the streaming till leaves them."""
-    return as_doubles(_shop_after_streaming(spark, data_dir).read(shop.DAILY_TAKINGS.name))
+    return as_doubles(_shop_after_streaming(spark, data_dir).read(DAILY_TAKINGS.name))
 
 
 def stream_request_quality(spark: SparkSession, data_dir: str) -> DataFrame:

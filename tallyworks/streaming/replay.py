@@ -29,5 +29,5 @@ def replay(
     """
     archive, inbox = read_table(spark, data_dir, spec), scratch_folder(spark, "inbox")
     for in_range in consecutive_ranges(archive, spec.columns[0], deliveries) or [F.lit(True)]:
-        archive.where(in_range).hint("rebalance").write.parquet(inbox, mode="append")
+        archive.where(in_range).write.parquet(inbox, mode="append")
         start(read_inbox(spark, inbox, spec)).awaitTermination()

@@ -8,23 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.dates import utc_day
+from tallyworks.functions.numbers import REVENUE
 from tallyworks.operators.grouping import count_by
 from tallyworks.plans.loads import add_to_totals
 from tallyworks.plans.shop.catalog import products_by_name
 from tallyworks.plans.shop.requests import FAULTS, first_fault, has_product_name, with_quantity
 from tallyworks.plans.shop.sales import History, daily_sales, line_value
 from tallyworks.plans.shop.till import Till
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.specs import Field, TableSpec
 from tallyworks.sources.store import Batch, Store
 from tallyworks.streaming.plumbing import start_into_store, state_on_disk
 
-_SALE_DATE, _REVENUE = Field("sale_date", "date"), Field("revenue", "decimal(38,5)")
-
-DAILY_TAKINGS = TableSpec("daily_takings", (_SALE_DATE, Field("n_sales", "bigint"), _REVENUE), key=("sale_date",))
-
 DAILY_SALES = TableSpec(
     "daily_sales",
-    (_SALE_DATE, Field("product_name", "string"), Field("quantity", "decimal(32,3)"), _REVENUE),
+    (
+        Field("sale_date", "date"),
+        Field("product_name", "string"),
+        Field("quantity", "decimal(32,3)"),
+        Field("revenue", REVENUE),
+    ),
     key=("sale_date", "product_name"),
 )
 
@@ -40,19 +43,13 @@ REQUEST_QUALITY = TableSpec(
 
 
 def start_till(requests: DataFrame, till: Till, every: str | None = None) -> StreamingQuery:
-    """Decide requests as they arrive, and keep each day's takings current.
+    """Decide requests as they arrive, keeping stock and each day's takings current.
 
     A micro-batch is posted like any other batch. Stock and receipt numbers are carried in the store
     rather than in per-product stream state, so a best seller's requests still spread over many
     tasks. A copy is ignored in whichever batch it comes, and a late request is decided on arrival.
     """
-    till.store.create_tables(DAILY_TAKINGS)
-
-    def stage(batch: Batch, arrived: DataFrame) -> None:
-        days = till.stage(batch, arrived).groupBy("sale_date")
-        add_to_totals(batch, DAILY_TAKINGS, days.agg(F.count("*").alias("n_sales"), F.sum(line_value()).alias("revenue")))
-
-    return start_into_store(requests, till.store, "till", stage, every)
+    return start_into_store(requests, till.store, "till", till.stage, every)
 
 
 def start_daily_sales(
@@ -62,7 +59,7 @@ def start_daily_sales(
     store.create_tables(DAILY_SALES)
 
     def stage(batch: Batch, arrived: DataFrame) -> None:
-        add_to_totals(batch, DAILY_SALES, daily_sales(History(arrived, receipts, products)))
+        add_to_totals(batch, DAILY_SALES, materialize(daily_sales(History(arrived, receipts, products))))
 
     return start_into_store(sale_items, store, DAILY_SALES.name, stage, every)
 
@@ -86,7 +83,7 @@ def start_request_quality(requests: DataFrame, products: DataFrame, store: Store
         fault = first_fault(F.col("has_quantity"), has_product_name(), F.col("product_id").isNotNull())
         by_fault = [F.sum(F.when(fault == name, F.col("n")).otherwise(0)).alias(name) for name in FAULTS]
         hours = tallies.join(products_by_name(products), "product_name", "left").groupBy(*REQUEST_QUALITY.key)
-        add_to_totals(batch, REQUEST_QUALITY, hours.agg(F.sum("n").alias("n_requests"), *by_fault))
+        add_to_totals(batch, REQUEST_QUALITY, materialize(hours.agg(F.sum("n").alias("n_requests"), *by_fault)))
 
     with state_on_disk(requests.sparkSession):
         return start_into_store(typed.dropDuplicates(["request_id"]), store, REQUEST_QUALITY.name, stage, every)
