@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # What clerks type into a name field in place of a name, once case and punctuation are gone.
 _NAME_FILLERS = ("", "null", "none", "unknown", "нет", "неизвестно")
+_REMARK_OR_NON_LETTER = r'(?s)[,("](?<=[\p{L}\p{M}]\s{0,3}.).*|[^\p{L}\p{N}]'
 _SHORTEST_NAME_WITH_TYPOS = 5
 
 
@@ -27,9 +28,9 @@ def canonical_name(name: Column) -> Column:
     Case, spacing, punctuation, combining marks and the dots on ё are dropped, and so is a remark
     after the name, which starts with a comma, a bracket or a quotation mark.
     """
-    without_remark = F.regexp_replace(F.lower(name), r'(?s)(?<=[\p{L}\p{M}])\s*+[,("].*', "")
-    composed = F.replace(without_remark, F.lit("и\N{COMBINING BREVE}"), F.lit("й"))
-    letters = F.regexp_replace(F.translate(composed, "ё", "е"), r"[^\p{L}\p{N}]+", "")
+    lower = F.replace(F.lower(name), F.lit("ё"), F.lit("е"))
+    composed = F.replace(lower, F.lit("и\N{COMBINING BREVE}"), F.lit("й"))
+    letters = F.regexp_replace(composed, _REMARK_OR_NON_LETTER, "")
     return F.when(~letters.isin(*_NAME_FILLERS), letters)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyworks.functions.numbers import BALANCE, QUANTITY
 from tallyworks.operators import stock_steps
-from tallyworks.operators.hot_keys import BLOCK_ROWS, cut_into_blocks, separate_hot_keys
+from tallyworks.operators.hot_keys import BLOCK_ROWS, KeySplit, cut_into_blocks, separate_hot_keys
 from tallyworks.sources.scratch import materialize
 
 _IN_ORDER = ("product_id", "request_id")
@@ -34,20 +34,20 @@ _SUMMARIES = "product_id bigint, block int, opening bigint, low bigint, high big
 _CARRIED = "product_id bigint, block bigint, guess bigint, settled boolean"
 
 
-def admit(requests: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def admit(requests: DataFrame, products: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Accept each request unless its quantity exceeds what is left of its product's stock.
 
-    ``requests`` has a ``request_id``, whose copies count once, a ``quantity``, a ``product_name``, and
-    the ``product_id`` and opening ``stock`` that the name stands for. In the result, ``accepted`` and
-    ``stock_after`` replace the name and the stock. They and the quantity are null for a request that
-    lacks a quantity or a product.
+    ``requests`` has a ``request_id``, whose copies count once, a ``product_name`` and a ``quantity``.
+    ``products`` has one row per ``product_name``, with its ``product_id`` and opening ``stock``. The
+    result has the columns of both, with ``accepted`` and ``stock_after`` in place of the name and the
+    stock. These two are null for a request that lacks a quantity or a product.
     """
-    units = F.when(F.col("product_id").isNotNull(), _to_units("quantity"))
-    counted = requests.withColumns({"units": units, "opening": _to_units("stock")}).drop("quantity", "stock")
-    ordinary, hot, n_blocks = separate_hot_keys(counted, "product_name", block_rows)
-    decided = _decide(_whole_queues(ordinary))
-    if n_blocks:
-        decided = decided.unionByName(_decide(_queues_in_blocks(hot, n_blocks)))
+    wanted = requests.withColumn("units", _to_units("quantity")).drop("quantity")
+    stocked = products.withColumn("opening", _to_units("stock")).drop("stock")
+    split = separate_hot_keys(wanted, "product_name", block_rows)
+    decided = _decide(_whole_queues(split.ordinary, stocked))
+    if split.n_blocks:
+        decided = decided.unionByName(_decide(_queues_in_blocks(split, stocked)))
 
     accepted = F.col("units") <= F.col("on_hand")
     left = F.col("on_hand") - F.when(accepted, F.col("units")).otherwise(0)
@@ -72,22 +72,33 @@ def _decide(queues: DataFrame) -> DataFrame:
     return queues.mapInArrow(stock_steps.decide, StructType([*queues.schema, StructField("on_hand", LongType())]))
 
 
-def _whole_queues(requests: DataFrame) -> DataFrame:
+def _whole_queues(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's requests together and in order, without copies.
 
-    Queueing by name lets one shuffle serve the catalog lookup, the removal of copies and the scan.
+    Queueing by name lets one shuffle serve the product lookup, the removal of copies and the scan.
     """
     previous = F.lag("request_id").over(Window.partitionBy("product_name").orderBy("request_id"))
-    once = requests.withColumn("is_copy", previous.eqNullSafe(F.col("request_id"))).where(~F.col("is_copy"))
-    return once.sortWithinPartitions("product_name", "request_id").drop("product_name", "is_copy")
-
-
-def _queues_in_blocks(requests: DataFrame, n_blocks: int) -> DataFrame:
-    """The same for hot products, cut into blocks that each know their own opening stock."""
-    once = requests.drop("product_name").dropDuplicates(["request_id"])
-    blocks = cut_into_blocks(once, *_IN_ORDER, n_blocks)
-    opened = blocks.join(F.broadcast(_carried_stock(blocks.where(F.col("units").isNotNull()))), _BLOCK_KEY, "left")
-    return opened.withColumn("opening", F.coalesce("guess", "opening")).select(*once.columns).sortWithinPartitions(*_IN_ORDER)
+    return (
+        requests.join(products, "product_name", "left")
+        .withColumn("is_copy", previous.eqNullSafe(F.col("request_id")))
+        .where(~F.col("is_copy"))
+        .sortWithinPartitions("product_name", "request_id")
+        .drop("product_name", "is_copy")
+    )
+
+
+def _queues_in_blocks(split: KeySplit, products: DataFrame) -> DataFrame:
+    """The same for the hot products, cut into blocks that each know their own opening stock."""
+    hot_products = materialize(products.join(split.hot_keys, "product_name", "left_semi"))
+    once = split.hot.join(hot_products, "product_name", "left").drop("product_name").dropDuplicates(["request_id"])
+    blocks = cut_into_blocks(once, *_IN_ORDER, split.n_blocks)
+    carried = _carried_stock(blocks.dropna(subset=["units", "opening"]))
+    return (
+        blocks.join(F.broadcast(carried), _BLOCK_KEY, "left")
+        .withColumn("opening", F.coalesce("guess", "opening"))
+        .select(*once.columns)
+        .sortWithinPartitions(*_IN_ORDER)
+    )
 
 
 def _summarise(blocks: DataFrame) -> DataFrame:

@@ -17,21 +17,24 @@ MAX_BLOCKS = 100_000
 
 
 class KeySplit(NamedTuple):
-    """The rows of ordinary keys, those of hot keys, and the blocks that the latter need: 0 if there are none."""
+    """Rows divided by how frequent their key is. The hot ones need ``n_blocks`` blocks: 0 if there are none."""
 
     ordinary: DataFrame
     hot: DataFrame
+    hot_keys: DataFrame
     n_blocks: int
 
 
 def separate_hot_keys(rows: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> KeySplit:
     """Set apart the rows of every key, null included, that has more than ``block_rows`` of them."""
-    hot_keys = count_by(rows, key).where(F.col("n") > block_rows)
-    if hot_keys.isEmpty():
-        return KeySplit(rows, rows.limit(0), 0)
-    hot_keys = materialize(hot_keys)
-    n_blocks = min(math.ceil(hot_keys.agg(F.sum("n")).first()[0] / block_rows), MAX_BLOCKS)
-    return KeySplit(attach(rows, hot_keys, [key], "left_anti"), attach(rows, hot_keys, [key], "left_semi"), n_blocks)
+    counts = count_by(rows, key).where(F.col("n") > block_rows)
+    if counts.isEmpty():
+        return KeySplit(rows, rows.limit(0), counts.select(key).limit(0), 0)
+    counts = materialize(counts)
+    n_blocks = min(math.ceil(counts.agg(F.sum("n")).first()[0] / block_rows), MAX_BLOCKS)
+    hot_keys = counts.select(key)
+    ordinary, hot = (attach(rows, hot_keys, [key], how) for how in ("left_anti", "left_semi"))
+    return KeySplit(ordinary, hot, hot_keys, n_blocks)
 
 
 def cut_into_blocks(rows: DataFrame, key: str, order: str, n_blocks: int) -> DataFrame:

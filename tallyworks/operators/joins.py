@@ -1,10 +1,12 @@
-"""Joining many rows to one row per key when a few keys hold most of the rows."""
+"""Joins between very unequal sides."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.sources.scratch import materialize
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate with one row per key. Null keys match, as they do in grouping.
@@ -18,11 +20,16 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def without_stored(rows: DataFrame, stored: DataFrame, key: str, offered: DataFrame) -> DataFrame:
-    """The rows whose key is not in ``stored``.
+def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The incoming ``rows`` whose key is not in ``stored``, which may be far larger.
 
-    ``offered`` is the raw input that ``rows`` came from. Only stored keys within its range are
-    read, so a delivery of recent ids skips the files of a long history.
+    Stored files below the incoming keys are skipped, and incoming keys above the stored ones need no
+    lookup. The rest, usually a few resends, are written out first, so that Spark can see whether
+    they are few enough to look up without shuffling the history.
     """
-    lowest, highest = (offered.agg(bound(key)).scalar() for bound in (F.min, F.max))
-    return rows.join(stored.select(key).where(F.col(key).between(lowest, highest)), key, "left_anti")
+    overlap = stored.select(key).where(F.col(key) >= rows.agg(F.min(key)).scalar())
+    highest = overlap.orderBy(F.desc(key)).first()
+    if highest is None:
+        return rows
+    doubtful = materialize(rows.select(key).where(F.col(key) <= highest[key]).distinct())
+    return rows.join(materialize(overlap.join(doubtful, key, "left_semi")), key, "left_anti")

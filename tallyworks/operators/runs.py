@@ -33,12 +33,12 @@ def equal_runs(
             )
         )
 
-    ordinary, hot, n_blocks = separate_hot_keys(rows.select(key, order, value, amount), key, block_rows)
-    runs = runs_within(ordinary, [key])
-    if not n_blocks:
+    split = separate_hot_keys(rows.select(key, order, value, amount), key, block_rows)
+    runs = runs_within(split.ordinary, [key])
+    if not split.n_blocks:
         return runs
 
-    pieces = runs_within(cut_into_blocks(hot, key, order, n_blocks), [key, "block"])
+    pieces = runs_within(cut_into_blocks(split.hot, key, order, split.n_blocks), [key, "block"])
     merged = (
         pieces.join(_runs_before_block(pieces, key, value), [key, "block"])
         .groupBy(key, (F.col("run_no") + F.col("runs_before")).alias("run_no"), value)

@@ -23,12 +23,12 @@ _OUTCOMES_KEPT = 128
 def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``on_hand``, the stock that each request meets, to rows sorted by product and request.
 
-    A row without ``units`` is passed over, and its ``on_hand`` is null.
+    A row without ``units`` or an ``opening`` is passed over, and its ``on_hand`` is null.
     """
     current, stock = None, 0
     for batch in batches:
-        counts = batch["units"].is_valid()
-        columns = (batch[name].filter(counts).to_numpy().tolist() for name in ("product_id", "opening", "units"))
+        complete = pc.and_(batch["units"].is_valid(), batch["opening"].is_valid())
+        columns = (batch[name].filter(complete).to_numpy().tolist() for name in ("product_id", "opening", "units"))
         met = []
         for product, opening, units in zip(*columns):
             if product != current:
@@ -36,7 +36,7 @@ def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             met.append(stock)
             if units <= stock:
                 stock -= units
-        on_hand = pc.replace_with_mask(pa.nulls(len(batch), pa.int64()), counts, pa.array(met, pa.int64()))
+        on_hand = pc.replace_with_mask(pa.nulls(len(batch), pa.int64()), complete, pa.array(met, pa.int64()))
         yield batch.append_column("on_hand", on_hand)
 
 

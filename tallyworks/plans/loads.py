@@ -79,11 +79,13 @@ def first_valid_rows(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return first_per_key(feed.where(~is_incomplete(spec) & ~fails_a_check(spec)), spec.key, ARRIVAL)
 
 
+def _new_rows(store: Store, spec: TableSpec, feed: DataFrame) -> DataFrame:
+    return first_valid_rows(without_stored(feed, store.read(spec.name), *spec.key), spec)
+
+
 def stage_new_rows(batch: Batch, spec: TableSpec, feed: DataFrame) -> DataFrame:
     """Write the first valid row of each key that is not stored yet, and return those rows."""
-    (key,) = spec.key
-    new_rows = without_stored(first_valid_rows(feed, spec), batch.store.read(spec.name), key, offered=feed)
-    return batch.append(spec.name, conform(new_rows, spec))
+    return batch.append(spec.name, conform(_new_rows(batch.store, spec, feed), spec))
 
 
 def insert_or_ignore(store: Store, feeds: Feeds, *, check_foreign_keys: bool = True) -> LoadOutcome:
@@ -135,12 +137,10 @@ def load_with_quarantine(store: Store, feeds: Feeds) -> None:
     batch = store.begin()
     loaded, writes = {}, []
     for spec, feed in feeds.items():
-        (key,) = spec.key
         faults = {"missing_value": is_incomplete(spec), "failed_check": fails_a_check(spec), "orphan": F.col("is_orphan")}
         marked = mark_orphans(feed, spec, _stored_parents(store, spec, plus=loaded))
         judged = marked.select(*feed.columns, first_label(faults).alias("reason"))
-        firsts = first_per_key(judged.where(F.col("reason").isNull()).drop("reason"), spec.key, ARRIVAL)
-        sound = materialize(without_stored(firsts, store.read(spec.name), key, offered=feed))
+        sound = materialize(_new_rows(store, spec, marked.where(~F.col("is_orphan")).select(*feed.columns)))
         set_aside = judged.join(sound, ARRIVAL, "left_anti").fillna({"reason": "repeated_key"})
 
         loaded[spec.name] = conform(sound, spec)

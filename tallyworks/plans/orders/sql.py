@@ -3,6 +3,8 @@
 _FLAG = "CASE WHEN status_sent THEN is_completed ELSE 0 END"
 _COMPLETE_EMPLOYEE = "surname IS NOT NULL AND given_name IS NOT NULL AND position_id IS NOT NULL"
 _COMPLETE_ORDER = "client_id IS NOT NULL AND employee_id IS NOT NULL AND amount IS NOT NULL"
+_ROUNDED_MEAN = """(
+    (sign(sum(amount)) * (((abs(sum(amount)) * 200)::HUGEINT + count(*)) // (2 * count(*))))::DECIMAL(30, 0) * 0.01)"""
 
 WITH_LOADED = f"""
 WITH RECURSIVE
@@ -93,8 +95,7 @@ WHERE column_name IS NOT NULL
 ORDER_HEADLINE_FIGURES = f"""{WITH_LOADED}
 SELECT (SELECT count(*) FROM staff) AS employee_count, max(amount)::DOUBLE AS max_amount,
        sum(amount)::DOUBLE AS total, sum(amount)::DOUBLE / count(*) AS avg_amount, min(amount)::DOUBLE AS min_amount,
-       ((sign(sum(amount)) * (((abs(sum(amount)) * 200)::HUGEINT + count(*)) // (2 * count(*))))::DECIMAL(30, 0)
-        * 0.01)::VARCHAR AS avg_text
+       {_ROUNDED_MEAN}::VARCHAR AS avg_text
 FROM loaded
 """
 
@@ -156,3 +157,95 @@ SELECT client_id, min(other) AS group_id, count(*) AS group_size, coalesce(sum(t
 FROM reach LEFT JOIN totals USING (other)
 GROUP BY client_id
 """
+
+_ORDER_LIST = "order_id, client_id, employee_id, amount::DOUBLE AS amount, completion_date"
+
+EMPLOYEE_COUNT = f"{WITH_LOADED} SELECT count(*) AS n FROM staff"
+
+MAX_ORDER = f"SELECT max_amount FROM ({ORDER_HEADLINE_FIGURES})"
+
+ORDER_TOTAL = f"SELECT total FROM ({ORDER_HEADLINE_FIGURES})"
+
+AVERAGE_ORDER = f"SELECT avg_amount FROM ({ORDER_HEADLINE_FIGURES})"
+
+MIN_ORDER = f"SELECT min_amount FROM ({ORDER_HEADLINE_FIGURES})"
+
+STAFF_PHONE_BOOK = f"{WITH_LOADED} SELECT employee_id, surname, given_name, phone AS work_phone FROM staff"
+
+FREE_AND_CREDIT_ORDERS = f"{WITH_LOADED} SELECT {_ORDER_LIST} FROM loaded WHERE amount <= 0"
+
+COMPLETED_ORDERS = f"{WITH_LOADED} SELECT {_ORDER_LIST} FROM loaded WHERE done"
+
+OVERDUE_ORDERS = f"{WITH_LOADED} SELECT {_ORDER_LIST} FROM loaded WHERE NOT done AND completion_date < '2026-01-01'"
+
+ABOVE_AVERAGE_ORDERS = f"""{WITH_LOADED}
+SELECT {_ORDER_LIST} FROM loaded QUALIFY loaded.amount::DECIMAL(30, 2) * count(*) OVER () > sum(loaded.amount) OVER ()
+"""
+
+LARGEST_ORDERS = f"""{WITH_LOADED}
+SELECT row_number() OVER (ORDER BY loaded.amount DESC, order_id)::INT AS place, {_ORDER_LIST}
+FROM loaded QUALIFY place <= 10
+"""
+
+FIRST_ORDER_BY_CLIENT = f"""{WITH_LOADED}
+SELECT {_ORDER_LIST} FROM loaded QUALIFY load_seq = min(load_seq) OVER (PARTITION BY client_id)
+"""
+
+ORDERS_BY_SIZE = f"""{WITH_LOADED}
+SELECT CASE WHEN amount < 0 THEN 'credit' WHEN amount < 10000 THEN 'small'
+            WHEN amount < 100000 THEN 'medium' ELSE 'large' END AS size, count(*) AS n
+FROM loaded GROUP BY ALL
+"""
+
+ORDER_INTAKE_BY_MONTH = f"""{WITH_LOADED}
+SELECT date_trunc('month', received_on)::DATE AS month_start, sum(amount)::DOUBLE AS total FROM loaded GROUP BY ALL
+"""
+
+LARGEST_ORDER_BY_EMPLOYEE = f"""{WITH_LOADED}
+SELECT employee_id, max(amount)::DOUBLE AS max_amount FROM loaded GROUP BY ALL
+"""
+
+MEAN_ORDER_BY_CLIENT = f"{WITH_LOADED} SELECT client_id, {_ROUNDED_MEAN}::DOUBLE AS avg_amount FROM loaded GROUP BY ALL"
+
+ORDERS_WITH_CLIENTS = f"""{WITH_LOADED}
+SELECT order_id, amount::DOUBLE AS amount, organization, phone FROM loaded JOIN clients USING (client_id)
+"""
+
+ORDER_DETAILS = f"""{WITH_LOADED}
+SELECT order_id, amount::DOUBLE AS amount, completion_date, is_completed, organization,
+       clients.phone AS client_phone, surname, title AS position
+FROM loaded JOIN clients USING (client_id) JOIN staff USING (employee_id) JOIN positions USING (position_id)
+"""
+
+NAMED_CLIENT_TOTALS = f"""{WITH_LOADED}
+SELECT client_id, organization, sum(amount)::DOUBLE AS total FROM loaded JOIN clients USING (client_id) GROUP BY ALL
+"""
+
+ACTIVE_CLIENT_NAMES = f"{WITH_LOADED} SELECT DISTINCT organization FROM clients JOIN loaded USING (client_id)"
+
+CLIENT_SEARCH = f"""{WITH_LOADED}
+SELECT client_id, organization, phone FROM clients WHERE regexp_matches(organization, '[Ww][Oo][Rr][Kk][Ss]')
+"""
+
+ORPHAN_ORDERS = f"""{WITH_LOADED}
+SELECT order_id, 'client_id' AS column_name, client_id AS missing_id FROM loaded ANTI JOIN clients USING (client_id)
+UNION ALL SELECT order_id, 'employee_id', employee_id FROM loaded ANTI JOIN staff USING (employee_id)
+"""
+
+LOAD_STAFF = f"""{WITH_LOADED}
+SELECT * EXCLUDE (load_seq) FROM staff WHERE NOT EXISTS (FROM staff ANTI JOIN positions USING (position_id))
+"""
+
+CLIENTS_AFTER_RESTART = f"{WITH_LOADED} SELECT * EXCLUDE (load_seq) FROM clients"
+
+EXPORT_LOADED_TABLES = f"{_WITH_LOAD_COUNTS} SELECT table_name AS export, kept AS n FROM counts"
+
+EXPORT_STANDARD_REPORTS = f"""
+SELECT 'order_headline_figures' AS export, count(*) AS n FROM ({ORDER_HEADLINE_FIGURES})
+UNION ALL SELECT 'headcount_by_position', count(*) FROM ({HEADCOUNT_BY_POSITION})
+UNION ALL SELECT 'total_by_client', count(*) FROM ({TOTAL_BY_CLIENT})
+UNION ALL SELECT 'orders_by_status', count(*) FROM ({ORDERS_BY_STATUS})
+UNION ALL SELECT 'employee_directory', count(*) FROM ({EMPLOYEE_DIRECTORY})
+UNION ALL SELECT 'large_orders', count(*) FROM ({LARGE_ORDERS})
+UNION ALL SELECT 'staff_with_orders', count(*) FROM ({STAFF_WITH_ORDERS})
+"""

@@ -1,4 +1,4 @@
-"""Audits of the raw tables in a folder. Each lists what is wrong, so clean tables give no rows."""
+"""Audits of the raw tables in a folder. A check lists what is wrong, so clean tables give no rows."""
 
 from dataclasses import replace
 from functools import partial
@@ -47,6 +47,11 @@ def _delivered_row(spec: TableSpec) -> Column:
     return F.col(INPUTS[spec.name].columns[0]).alias("row_key")
 
 
+def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows delivered in each input table, to compare with what was sent."""
+    return stack(count_by(read_table(spark, data_dir, spec)).select(_table_name(spec), "n") for spec in INPUTS.values())
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every required value that is missing from the order feeds."""
     return stack(

@@ -1,5 +1,20 @@
 """What the audits return, as DuckDB SQL over the raw tables. Each constant is named for its query."""
 
+TABLE_SIZES = """
+SELECT 'job_positions' AS table_name, count(*) AS n FROM job_positions
+UNION ALL SELECT 'employees', count(*) FROM employees
+UNION ALL SELECT 'client_orgs', count(*) FROM client_orgs
+UNION ALL SELECT 'client_orders', count(*) FROM client_orders
+UNION ALL SELECT 'students', count(*) FROM students
+UNION ALL SELECT 'study_levels', count(*) FROM study_levels
+UNION ALL SELECT 'study_programs', count(*) FROM study_programs
+UNION ALL SELECT 'study_modes', count(*) FROM study_modes
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'receipts', count(*) FROM receipts
+UNION ALL SELECT 'sale_items', count(*) FROM sale_items
+UNION ALL SELECT 'sale_requests', count(*) FROM sale_requests
+"""
+
 CHECK_NOT_NULL = """
 SELECT 'job_positions' AS table_name, load_seq, 'title' AS column_name, position_id AS row_key
 FROM job_positions WHERE title IS NULL

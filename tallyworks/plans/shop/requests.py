@@ -1,5 +1,7 @@
 """From purchase requests as typed to decisions, and what the decisions say about stock."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,18 +37,22 @@ def with_quantity(requests: DataFrame, require_positive: bool = False) -> DataFr
     return parsed
 
 
-def first_fault(has_quantity: Column, has_name: Column, is_listed: Column) -> Column:
-    """The first of ``FAULTS`` that keeps a request from the stock check, or null."""
-    return first_label({BAD_QUANTITY: ~has_quantity, NO_PRODUCT: ~has_name, UNKNOWN_PRODUCT: ~is_listed})
+def _first_fault(among: Sequence[str] = FAULTS) -> Column:
+    """The first fault that keeps a request from the stock check, or null."""
+    tests = {
+        BAD_QUANTITY: F.col("quantity").isNull(),
+        NO_PRODUCT: ~F.col("has_name"),
+        UNKNOWN_PRODUCT: F.col("product_id").isNull(),
+    }
+    return first_label({fault: tests[fault] for fault in among})
 
 
 def validate(requests: DataFrame, require_positive: bool = False) -> DataFrame:
     """Each request once, with its parsed quantity and whether it is ``valid``. Names are not looked up."""
     parsed = with_quantity(requests, require_positive).withColumn("has_name", has_product_name())
-    fault = first_fault(F.col("quantity").isNotNull(), F.col("has_name"), is_listed=F.lit(True))
     return parsed.dropDuplicates(["request_id"]).select(
         "request_id",
-        F.coalesce(fault, F.lit("valid")).alias("status"),
+        F.coalesce(_first_fault(among=(BAD_QUANTITY, NO_PRODUCT)), F.lit("valid")).alias("status"),
         "quantity",
         iso_day(utc_day(F.col("requested_at"))).alias("request_day"),
     )
@@ -60,6 +66,20 @@ def resolve(requests: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def diagnose(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Each request once, with its time and its ``fault`` if it has one. Stock is not checked."""
+    found = attach(with_quantity(requests), products_by_name(products), ["product_name"], "left")
+    once = found.withColumn("has_name", has_product_name()).dropDuplicates(["request_id"])
+    return once.select("request_id", "requested_at", _first_fault().alias("fault"))
+
+
+def faults_per_hour(diagnosed: DataFrame) -> DataFrame:
+    """The number of requests in each UTC hour, and of those with each fault."""
+    day, hour = utc_day(F.col("requested_at")).alias("request_day"), F.hour("requested_at").alias("request_hour")
+    by_fault = [F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS]
+    return diagnosed.groupBy(day, hour).agg(F.count("*").alias("n_requests"), *by_fault)
+
+
 def decide(
     requests: DataFrame, products: DataFrame, require_positive: bool = False, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -67,26 +87,22 @@ def decide(
 
     Unless the status is one of ``FAULTS``, it also has a product, quantity, price and the stock after it.
     """
-    found = with_quantity(requests, require_positive).join(products_by_name(products), "product_name", "left")
-    decided = admit(
-        found.select(
-            "request_id",
-            utc_day(F.col("requested_at")).alias("sale_date"),
-            F.col("quantity").isNotNull().alias("has_quantity"),
-            has_product_name().alias("has_name"),
-            *("product_name", "product_id", "quantity", "price", "stock"),
-        ),
-        block_rows,
+    typed = with_quantity(requests, require_positive).select(
+        "request_id",
+        utc_day(F.col("requested_at")).alias("sale_date"),
+        "product_name",
+        has_product_name().alias("has_name"),
+        "quantity",
     )
-    fault = first_fault(F.col("has_quantity"), F.col("has_name"), F.col("product_id").isNotNull())
+    decided = admit(typed, products_by_name(products.where(has_product_name())).drop("n_products"), block_rows)
+
     accepted = F.col("accepted")
+    details = {"product_id": "product_id", "quantity": "quantity", "unit_price": "price"}
     return decided.select(
         "request_id",
         "sale_date",
-        F.when(accepted, ACCEPTED).when(~accepted, INSUFFICIENT_STOCK).otherwise(fault).alias("status"),
-        F.when(accepted.isNotNull(), F.col("product_id")).alias("product_id"),
-        "quantity",
-        F.when(accepted.isNotNull(), F.col("price")).alias("unit_price"),
+        F.when(accepted, ACCEPTED).when(~accepted, INSUFFICIENT_STOCK).otherwise(_first_fault()).alias("status"),
+        *(F.when(accepted.isNotNull(), F.col(source)).alias(name) for name, source in details.items()),
         "stock_after",
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import month_start, parse_day
 from tallyworks.functions.numbers import money_text
 from tallyworks.functions.sketches import distinct_sketch
+from tallyworks.operators.grouping import subtotals
 from tallyworks.operators.joins import attach
 from tallyworks.operators.ordering import top_rows
 from tallyworks.plans.shop.tables import PRODUCTS, RECEIPTS, SALE_ITEMS
@@ -83,6 +84,13 @@ def sales_of_day(history: History, day_text: str) -> DataFrame:
     return daily_sales(history.on_days(day_text)).drop("sale_date")
 
 
+def day_report(history: History, day_text: str) -> DataFrame:
+    """One day's rows per product name, and a total row that is there even without sales."""
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("quantity", "revenue")]
+    report = subtotals(product_totals(history.on_days(day_text), "sale_date", "product_name"), ["product_name"], *sums)
+    return report.select((F.col("depth") == 0).alias("is_total"), "product_name", "quantity", "revenue")
+
+
 def revenue_of_days(history: History, day_texts: Sequence[str]) -> DataFrame:
     """The revenue of each typed day, also as printed; 0 for a day without sales or a malformed one."""
     asked = inline_table(history.receipts.sparkSession, [(text,) for text in day_texts], "day_text string")

@@ -2,14 +2,14 @@
 
 _SPACE = r"[ \t\n\r\f\v]*"
 _NUMERAL = rf"^{_SPACE}([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_SPACE}$"
+_QUANTITY = f"try_cast(try_cast(regexp_extract(quantity_text, '{_NUMERAL}', 1) AS DECIMAL(38, 3)) AS DECIMAL(12, 3))"
 
 WITH_REQUESTS = f"""
 WITH RECURSIVE
 by_name AS (FROM products QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY product_id) = 1),
 parsed AS (
     SELECT DISTINCT request_id, requested_at, requested_at::DATE AS sale_date, nullif(product_name, '') AS product_name,
-           try_cast(try_cast(regexp_extract(quantity_text, '{_NUMERAL}', 1) AS DECIMAL(38, 3))
-                    AS DECIMAL(12, 3)) AS quantity
+           {_QUANTITY} AS quantity
     FROM sale_requests),
 screened AS (
     SELECT *, CASE WHEN quantity IS NULL THEN 'bad_quantity' WHEN product_name IS NULL THEN 'no_product'
@@ -228,3 +228,62 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_both,
 FROM baskets a JOIN baskets b ON a.receipt_id = b.receipt_id AND a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.n, b.n HAVING n_both >= 2
 """
+
+STOCK_SNAPSHOT = "SELECT product_id, product_name, price::DOUBLE AS price, stock::DOUBLE AS stock FROM products"
+
+WHOLE_UNITS_ON_HAND = "SELECT product_id, trunc(stock)::BIGINT AS available FROM products"
+
+STOCK_VALUE_BY_CATEGORY = """
+SELECT category, round(sum(stock::DECIMAL(20, 3) * price), 2)::VARCHAR AS value_text FROM products GROUP BY ALL
+"""
+
+SHARED_PRODUCT_NAMES = "SELECT product_name, count(*) AS n FROM products GROUP BY ALL HAVING n > 1"
+
+OPENING_CATALOG = """
+SELECT product_id, product_name, price::DOUBLE AS price, category, stock::DOUBLE AS stock, 0::DOUBLE AS sold,
+       NULL::BIGINT AS last_request_id
+FROM products
+"""
+
+SEEDED_CATEGORIES = f"SELECT DISTINCT category_id, category FROM ({SHOP_SEED_CATALOG})"
+
+SALE_LINES = "SELECT * REPLACE (quantity::DOUBLE AS quantity, unit_price::DOUBLE AS unit_price) FROM sale_items"
+
+SALE_LINES_CSV_DUMP = SALE_LINES
+
+REVENUE_BY_PRODUCT = f"SELECT product_id, sum({_LINE_VALUE})::DOUBLE AS revenue FROM sale_items GROUP BY ALL"
+
+PRICES_CHARGED = """
+SELECT product_id, unit_price::DOUBLE AS unit_price FROM (SELECT DISTINCT product_id, unit_price FROM sale_items)
+"""
+
+LOWEST_PRICES = "SELECT product_id, min(unit_price)::DOUBLE AS lowest_price FROM sale_items GROUP BY ALL"
+
+LINES_AT_CURRENT_PRICES = f"""
+SELECT sale_id, ({_LINE_VALUE})::DOUBLE AS total, (quantity::DECIMAL(20, 3) * price - {_LINE_VALUE})::DOUBLE AS increase
+FROM sale_items JOIN products USING (product_id)
+"""
+
+DAY_REPORT = f"""
+SELECT grouping(product_name) = 1 AS is_total, product_name, coalesce(sum(quantity), 0)::DOUBLE AS quantity,
+       coalesce(sum(worth), 0)::DOUBLE AS revenue
+FROM {DATED_LINES} WHERE sale_date = DATE '2025-11-28' GROUP BY ROLLUP (product_name)
+"""
+
+TRADING_DAYS = """
+SELECT strftime(sale_date, '%Y-%m-%d') AS day_text, count(*) AS n FROM receipts WHERE sale_date IS NOT NULL GROUP BY ALL
+"""
+
+RECEIPT_SERIALS = "SELECT *, row_number() OVER (ORDER BY receipt_id) AS serial FROM receipts"
+
+APPEND_RECEIPTS = "SELECT * FROM receipts"
+
+REQUESTS_PER_DAY = "SELECT requested_at::DATE AS request_day, count(*) AS n FROM sale_requests GROUP BY ALL"
+
+TYPED_QUANTITIES = f"SELECT quantity_text, count(*) AS n, {_QUANTITY}::DOUBLE AS quantity FROM sale_requests GROUP BY ALL"
+
+DECISIONS_DRY_RUN = f"SELECT * EXCLUDE (receipt_id) FROM ({POST_SALES})"
+
+POSTED_SALE_LINES = f"""
+SELECT receipt_id AS sale_id, receipt_id, product_id, quantity, unit_price FROM ({POST_SALES}) WHERE status = 'accepted'
+"""

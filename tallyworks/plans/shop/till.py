@@ -23,7 +23,6 @@ from tallyworks.session import run_together
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Batch, Store
 
-LAST_REQUEST_ID = "last_request_id"
 LAST_RECEIPT_ID = "last_receipt_id"
 LAST_SALE_ID = "last_sale_id"
 
@@ -57,15 +56,8 @@ class Till:
             self._stage_sales(batch, self.stage_decisions(batch, new))
 
     def unposted(self, requests: DataFrame) -> DataFrame:
-        """The requests that the ledger lacks. Only those up to its highest id need looking up."""
-        if LAST_REQUEST_ID not in self.store.progress:
-            return requests
-        is_ahead = F.col("request_id") > self.store.progress[LAST_REQUEST_ID]
-        behind = requests.where(~is_ahead)
-        if behind.isEmpty():
-            return requests
-        late = without_stored(behind, self.store.read(LEDGER.name), "request_id", offered=behind)
-        return requests.where(is_ahead).unionByName(materialize(late))
+        """The requests that are not in the ledger yet."""
+        return without_stored(requests, self.store.read(LEDGER.name), "request_id")
 
     def stage_decisions(self, batch: Batch, unposted: DataFrame) -> DataFrame:
         """The first write of a batch: the ledger rows of new requests, which are returned."""
@@ -80,11 +72,7 @@ class Till:
     def _stage_sales(self, batch: Batch, ledger: DataFrame) -> None:
         sales = ledger.where(is_sale())
         takings = sales.groupBy("sale_date").agg(F.count("*").alias("n_sales"), F.sum(line_value()).alias("revenue"))
-        last_ids = ledger.agg(
-            F.max("request_id").alias(LAST_REQUEST_ID),
-            F.max("receipt_id").alias(LAST_RECEIPT_ID),
-            F.max("sale_id").alias(LAST_SALE_ID),
-        )
+        last_ids = ledger.agg(F.max("receipt_id").alias(LAST_RECEIPT_ID), F.max("sale_id").alias(LAST_SALE_ID))
         reached, *_ = run_together(
             self.store.spark,
             [

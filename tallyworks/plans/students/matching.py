@@ -51,13 +51,11 @@ _RULES = (
 def match_records(students: DataFrame, max_chance_matches: float = MAX_CHANCE_MATCHES) -> DataFrame:
     """Every student with their names, ``person_id`` (the person's lowest id) and ``n_records``."""
     names = [canonical_name(F.col(name)).alias(name) for name in FULL_NAME]
-    records = students.select(F.col("student_id").alias("id"), *names, *ENROLMENT, "score")
+    records = students.hint("rebalance").select(F.col("student_id").alias("id"), *names, *ENROLMENT, "score")
     records = materialize(records).where(F.coalesce(*FULL_NAME).isNotNull())
 
-    memberships = records.select("id", F.inline(F.array(*(_membership(*rule) for rule in enumerate(_RULES)))))
-    blocks = memberships.groupBy(*_BLOCK).agg(
-        F.count("*").alias("size"), F.min("id").alias("id")
-    ).where(F.col("size") > 1)
+    memberships = _memberships(records)
+    blocks = memberships.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.min("id").alias("id")).where("size > 1")
     convincing = _with_chance_matches(blocks, records).where(F.col("log_chance") < math.log(max_chance_matches))
     members = materialize(attach(memberships, materialize(convincing.select(*_BLOCK)), _BLOCK))
     people = connected_groups(link_by_shared_values(_spelling_keys(members)))
@@ -68,13 +66,22 @@ def match_records(students: DataFrame, max_chance_matches: float = MAX_CHANCE_MA
     return matched.select("student_id", *FULL_NAME, "person_id", (F.zeroifnull("others") + 1).alias("n_records"))
 
 
-def _membership(number: int, rule: _Rule) -> Column:
-    """A record's block under one rule, and its spelling of the name that the rule leaves loose."""
-    return F.struct(
-        F.lit(number).alias("rule"),
-        row_hash(*rule.agreed, seed=1).alias("hash_1"),
-        row_hash(*rule.agreed, seed=2).alias("hash_2"),
-        (F.col(rule.loose_name) if rule.loose_name else F.lit("")).alias("spelling"),
+def _memberships(records: DataFrame) -> DataFrame:
+    """Each record's block under every rule, with its ``spelling`` of the name that the rule leaves loose."""
+    fingerprints = records.withColumns({f"{name}_hash": row_hash(name) for name in _FIELDS})
+
+    def per_rule(seed: int) -> Column:
+        return F.array(*(F.xxhash64(F.lit(seed), *(f"{name}_hash" for name in rule.agreed)) for rule in _RULES))
+
+    rule_no = F.col("rule")
+    spelling = F.lit("")
+    for number, rule in enumerate(_RULES):
+        if rule.loose_name:
+            spelling = F.when(rule_no == number, F.col(rule.loose_name)).otherwise(spelling)
+    return (
+        fingerprints.select("id", *FULL_NAME, per_rule(1).alias("first"), per_rule(2).alias("second"))
+        .select("*", F.posexplode("first").alias("rule", "hash_1"))
+        .select("id", "rule", "hash_1", F.col("second")[rule_no].alias("hash_2"), spelling.alias("spelling"))
     )
 
 
@@ -103,9 +110,9 @@ def _with_chance_matches(blocks: DataFrame, records: DataFrame) -> DataFrame:
 def _spelling_keys(members: DataFrame) -> DataFrame:
     """Keys that a block's members share if their loose names are compatible.
 
-    A missing name takes the block's spelling only if there is just one, so it never bridges two people.
+    Spellings matter only in a block that has several. A missing name then matches none of them, so it
+    never bridges two people.
     """
-    lowest, highest = F.min("spelling"), F.max("spelling")
-    undisputed = members.groupBy(*_BLOCK).agg(F.when(lowest == highest, lowest).alias("only_spelling"))
-    spelt = attach(members, undisputed, _BLOCK).withColumn("spelling", F.coalesce("spelling", "only_spelling", F.lit("")))
-    return spelt.select("id", *_BLOCK, F.explode(typo_keys(F.col("spelling"))).alias("spelling_key"))
+    blocks = members.groupBy(*_BLOCK).agg((F.min("spelling") != F.max("spelling")).alias("is_disputed"))
+    spelling = F.coalesce(F.when(F.col("is_disputed"), F.col("spelling")), F.lit(""))
+    return attach(members, blocks, _BLOCK).select("id", *_BLOCK, F.explode(typo_keys(spelling)).alias("spelling_key"))

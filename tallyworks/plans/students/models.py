@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import attach
-from tallyworks.plans.students.tables import ENROLMENT
+from tallyworks.plans.students.tables import ENROLMENT, SCORE_IN_RANGE
 from tallyworks.sources.scratch import materialize
 
-LOWEST_SCORE, HIGHEST_SCORE = 0, 100
 # Just enough of a penalty to make the effects of overlapping categories unique.
 _RIDGE = 1e-6
 
@@ -22,7 +21,7 @@ def expected_scores(students: DataFrame) -> DataFrame:
     runs on one weighted row per combination of ids, which has the same least-squares solution as
     the students themselves.
     """
-    valid_score = F.when(F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE), F.col("score"))
+    valid_score = F.when(F.expr(SCORE_IN_RANGE.condition), F.col("score"))
     cells = materialize(
         students.groupBy(*ENROLMENT).agg(F.count(valid_score).alias("weight"), F.avg(valid_score).alias("label"))
     )

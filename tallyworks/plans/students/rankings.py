@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import mean
-from tallyworks.functions.text import contains_text
 from tallyworks.operators.grouping import count_by
 from tallyworks.operators.joins import attach
 from tallyworks.operators.ordering import number_rows, rank_values, top_rows
@@ -41,10 +40,14 @@ def top_students(
 
 
 def scholarship_lists(register: Register, k: int = SHORTLIST_LENGTH) -> DataFrame:
-    """The ``k`` best students of every program and form of attendance."""
+    """The ``k`` best students of every program and form of attendance.
+
+    Lists are drawn up by id first, so only their members meet the lookups; equal titles then merge.
+    """
     titles = ("program", "study_mode")
-    enrolled = register.with_titles(register.students, *titles)
-    return top_rows(enrolled, best_first(), k, within=titles).select(*titles, *_SHORTLIST_COLUMNS)
+    finalists = top_rows(register.students, best_first(), k, within=["program_id", "mode_id"])
+    lists = top_rows(register.with_titles(finalists, *titles), best_first(), k, within=titles)
+    return lists.select(*titles, *_SHORTLIST_COLUMNS)
 
 
 def banded_students(students: DataFrame, bands: Mapping[str, int] = GRADE_BANDS) -> DataFrame:
@@ -59,10 +62,9 @@ def grade_bands(students: DataFrame, bands: Mapping[str, int] = GRADE_BANDS) ->
 
 def above_average(register: Register, program_text: str = INFORMATION_PROGRAMS) -> DataFrame:
     """Students of the programs whose title contains ``program_text`` who beat the mean of all students."""
-    students = register.students
-    programs = register.programs.where(contains_text(F.col("title"), program_text))
-    strong = students.where(F.col("score") > students.agg(F.avg("score")).scalar())
-    return strong.join(programs, "program_id", "left_semi").select("student_id", "surname", "score")
+    overall_mean = register.students.agg(F.avg("score")).scalar()
+    strong = register.students_of(program_text).where(F.col("score") > overall_mean)
+    return strong.select("student_id", "surname", "score")
 
 
 def standing(students: DataFrame) -> DataFrame:

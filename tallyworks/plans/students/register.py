@@ -4,7 +4,9 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyworks.functions.text import contains_text
 from tallyworks.plans.loads import require_sound
 from tallyworks.plans.students.tables import LEVELS, MODES, PROGRAMS, STUDENTS
 from tallyworks.session import run_together
@@ -30,6 +32,11 @@ class Register(NamedTuple):
             rows = rows.join(lookups[title].withColumnRenamed("title", title), TITLE_IDS[title])
         return rows
 
+    def students_of(self, program_text: str) -> DataFrame:
+        """The students of every program whose title contains ``program_text``."""
+        programs = self.programs.where(contains_text(F.col("title"), program_text))
+        return self.students.join(programs, "program_id", "left_semi")
+
 
 def read_register(spark: SparkSession, data_dir: str) -> Register:
     """The register's tables as they lie in ``data_dir``."""

@@ -120,3 +120,31 @@ SELECT 'above_average' AS report, student_id AS row_id, surname AS label, score
 UNION ALL BY NAME
 SELECT 'levels' AS report, level_id AS row_id, level AS label, best_score AS score, n, avg_score FROM ({LEVEL_SUMMARY})
 """
+
+REGISTER_COMPLETENESS = "SELECT count(COLUMNS(*)) FROM students"
+
+MISTYPED_SCORES = """
+SELECT student_id, 'score_0_to_100' AS rule, score AS bad_value FROM students WHERE score < 0 OR score > 100
+"""
+
+STUDENTS_BY_LEVEL = f"SELECT level, count(*) AS n FROM students {_LEVELS} GROUP BY ALL"
+
+CLASS_SIZES = "SELECT level_id, program_id, mode_id, count(*) AS n FROM students GROUP BY ALL"
+
+MEAN_SCORE_BY_MODE = f"SELECT study_mode, avg(score) AS avg_score FROM students {_MODES} GROUP BY ALL"
+
+LEVEL_AND_MODE_STATS = f"""
+SELECT level, study_mode, count(*) AS n, max(score) AS max_score, min(score) AS min_score, avg(score) AS avg_score
+FROM students {_LEVELS} {_MODES} GROUP BY ALL
+"""
+
+GRADING_SCALE = f"""
+SELECT band, lowest_score, count(student_id) AS n
+FROM (VALUES ('Отличник', 90), ('Хорошист', 75), ('Удовл.', 60), ('Неудовл.', NULL)) AS bands(band, lowest_score)
+LEFT JOIN ({GRADE_BANDS}) USING (band)
+GROUP BY ALL
+"""
+
+STUDENTS_BEST_FIRST = f"SELECT student_id, surname, score, {_BAND} AS band FROM students {_BEST_FIRST}"
+
+STUDENTS_OF_FIELD = f"SELECT students.* FROM students {_PROGRAMS} WHERE contains(program, 'Информационные')"

@@ -1,6 +1,6 @@
 """The student register. Its keys are enforced; its foreign keys are only audited."""
 
-from tallyworks.sources.specs import Field, ForeignKey, TableSpec
+from tallyworks.sources.specs import Check, Field, ForeignKey, TableSpec
 
 
 def _lookup(name: str, key: str) -> TableSpec:
@@ -14,6 +14,9 @@ MODES = _lookup("study_modes", "mode_id")
 ENROLMENT = ("level_id", "program_id", "mode_id")
 FULL_NAME = ("surname", "given_name", "patronymic")
 
+# Loading does not enforce this, and reports count a mistyped score like any other.
+SCORE_IN_RANGE = Check("score_0_to_100", "score", "score BETWEEN 0 AND 100")
+
 STUDENTS = TableSpec(
     "students",
     (

@@ -4,21 +4,18 @@ None of them has a watermark, because a sale counts on its own day however late
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.dates import utc_day
 from tallyworks.functions.numbers import REVENUE
-from tallyworks.operators.grouping import count_by
+from tallyworks.operators.joins import without_stored
 from tallyworks.plans.loads import add_to_totals
-from tallyworks.plans.shop.catalog import products_by_name
-from tallyworks.plans.shop.requests import FAULTS, first_fault, has_product_name, with_quantity
-from tallyworks.plans.shop.sales import History, daily_sales, line_value
+from tallyworks.plans.shop.requests import FAULTS, diagnose, faults_per_hour
+from tallyworks.plans.shop.sales import History, daily_sales
 from tallyworks.plans.shop.till import Till
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.specs import Field, TableSpec
 from tallyworks.sources.store import Batch, Store
-from tallyworks.streaming.plumbing import start_into_store, state_on_disk
+from tallyworks.streaming.plumbing import start_into_store
 
 DAILY_SALES = TableSpec(
     "daily_sales",
@@ -31,6 +28,12 @@ DAILY_SALES = TableSpec(
     key=("sale_date", "product_name"),
 )
 
+SEEN_REQUESTS = TableSpec(
+    "seen_requests",
+    (Field("request_id", "bigint"), Field("requested_at", "timestamp_ntz"), Field("fault", "string")),
+    key=("request_id",),
+)
+
 REQUEST_QUALITY = TableSpec(
     "request_quality",
     (
@@ -64,26 +67,19 @@ def start_daily_sales(
     return start_into_store(sale_items, store, DAILY_SALES.name, stage, every)
 
 
-def start_request_quality(requests: DataFrame, products: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_request_quality(
+    requests: DataFrame, products: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Count requests and their faults per UTC hour while they arrive in any order.
 
-    Each request counts once, so every id seen stays in the stream's state, which is kept on disk.
+    A copy may come at any time, so the ids seen can never expire. They are kept as a stored table
+    rather than in the executors' state.
     """
-    store.create_tables(REQUEST_QUALITY)
-    typed = with_quantity(requests).select(
-        "request_id",
-        utc_day(F.col("requested_at")).alias("request_day"),
-        F.hour("requested_at").alias("request_hour"),
-        "product_name",
-        F.col("quantity").isNotNull().alias("has_quantity"),
-    )
-
-    def stage(batch: Batch, unseen: DataFrame) -> None:
-        tallies = count_by(unseen, *REQUEST_QUALITY.key, "product_name", "has_quantity")
-        fault = first_fault(F.col("has_quantity"), has_product_name(), F.col("product_id").isNotNull())
-        by_fault = [F.sum(F.when(fault == name, F.col("n")).otherwise(0)).alias(name) for name in FAULTS]
-        hours = tallies.join(products_by_name(products), "product_name", "left").groupBy(*REQUEST_QUALITY.key)
-        add_to_totals(batch, REQUEST_QUALITY, materialize(hours.agg(F.sum("n").alias("n_requests"), *by_fault)))
-
-    with state_on_disk(requests.sparkSession):
-        return start_into_store(typed.dropDuplicates(["request_id"]), store, REQUEST_QUALITY.name, stage, every)
+    store.create_tables(SEEN_REQUESTS, REQUEST_QUALITY)
+
+    def stage(batch: Batch, arrived: DataFrame) -> None:
+        unseen = without_stored(arrived, store.read(SEEN_REQUESTS.name), "request_id")
+        seen = batch.append(SEEN_REQUESTS.name, diagnose(unseen, products))
+        add_to_totals(batch, REQUEST_QUALITY, faults_per_hour(seen))
+
+    return start_into_store(requests, store, REQUEST_QUALITY.name, stage, every)
