@@ -109,7 +109,8 @@ def _summarise(blocks: DataFrame) -> DataFrame:
 def _carried_stock(blocks: DataFrame) -> DataFrame:
     """The exact stock, in ``guess``, that a product carries into a block from the blocks before it.
 
-    Only a block's first product can carry any, so this has at most ``MAX_BLOCKS`` rows and may be broadcast.
+    Only a block's first and last product can span blocks, so this has at most twice ``MAX_BLOCKS``
+    rows and may be broadcast.
     """
     summaries = _summarise(blocks.withColumn("guess", F.lit(0)))
     while True:

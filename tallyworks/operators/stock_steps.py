@@ -96,10 +96,10 @@ def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def chain(summaries: pa.Table) -> pa.Table:
-    """Carry one product's stock through its blocks' outcomes, giving the opening of all but the first.
+    """Carry one product's stock through its blocks' outcomes, giving each block's opening as ``guess``.
 
     A block whose opening no outcome covers is not ``settled``. The nearest outcome then stands in,
-    so that later blocks get a good guess.
+    so that later blocks get a good guess. A product that lies in one block needs no rows.
     """
     stock, chained = summaries["opening"][0].as_py(), []
     for block in _runs(summaries.sort_by("block"), "block"):
@@ -110,4 +110,5 @@ def chain(summaries: pa.Table) -> pa.Table:
         stock = min(max(stock, low), high - 1) - taken
     # Nothing depends on how the last block closes.
     chained[-1]["settled"] = True
-    return pa.Table.from_pylist(chained).slice(1)
+    openings = pa.Table.from_pylist(chained)
+    return openings if len(openings) > 1 else openings.schema.empty_table()

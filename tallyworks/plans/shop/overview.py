@@ -13,7 +13,7 @@ from tallyworks.plans.loads import ConstraintError, append_strictly
 from tallyworks.plans.results import as_doubles
 from tallyworks.plans.shop import catalog, requests, sales
 from tallyworks.plans.shop.opening import seed_catalog
-from tallyworks.plans.shop.queries import REPORT_DAY, read_decisions, shop_after_posting
+from tallyworks.plans.shop.queries import REPORT_DAY
 from tallyworks.plans.shop.tables import ADOPTED_PRODUCTS, CATEGORIES, PRODUCTS, RECEIPTS, SALE_ITEMS, SALE_REQUESTS
 from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.scratch import scratch_folder
@@ -123,13 +123,3 @@ def requests_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which a quantity was typed, how often, and what it is read as."""
     return as_doubles(requests.with_quantity(count_by(read_table(spark, data_dir, SALE_REQUESTS), "quantity_text")))
-
-
-def decisions_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the till would decide on every request, without storing anything."""
-    return as_doubles(read_decisions(spark, data_dir))
-
-
-def posted_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post every request, and show the stored lines, which freeze each sale's price."""
-    return as_doubles(shop_after_posting(spark, data_dir).read(SALE_ITEMS.name))

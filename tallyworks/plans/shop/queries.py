@@ -37,12 +37,11 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SALE_REQUESTS)
 
 
-def read_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decision on every request against the catalog's stock, with nothing stored."""
+def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.decide(_requests(spark, data_dir), _products(spark, data_dir))
 
 
-def shop_after_posting(spark: SparkSession, data_dir: str) -> Store:
+def _shop_after_posting(spark: SparkSession, data_dir: str) -> Store:
     """A shop without earlier sales, to which every request has been posted."""
     store = Store.temporary(spark)
     open_shop(store, _products(spark, data_dir))
@@ -72,7 +71,7 @@ def shop_seed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every request, and show the stored ledger of decisions."""
-    return as_doubles(shop_after_posting(spark, data_dir).read(LEDGER.name).drop("sale_id"))
+    return as_doubles(_shop_after_posting(spark, data_dir).read(LEDGER.name).drop("sale_id"))
 
 
 def post_sales_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +96,25 @@ def post_sales_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every request, and show each sale's receipt with its printed total."""
-    return as_doubles(printed_receipts(shop_after_posting(spark, data_dir).read(LEDGER.name)))
+    return as_doubles(printed_receipts(_shop_after_posting(spark, data_dir).read(LEDGER.name)))
 
 
 def decrement_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every request, and show what each product has sold and has left."""
-    products = shop_after_posting(spark, data_dir).read(PRODUCTS.name)
+    products = _shop_after_posting(spark, data_dir).read(PRODUCTS.name)
     return as_doubles(products.select("product_id", "product_name", "price", "sold", "stock"))
 
 
+def posted_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post every request, and show the stored lines, which freeze each sale's price."""
+    return as_doubles(_shop_after_posting(spark, data_dir).read(SALE_ITEMS.name))
+
+
+def decisions_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the till would decide on every request, without storing anything."""
+    return as_doubles(_decisions(spark, data_dir))
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's parsed quantity, and whether it may go on to the stock check."""
     return as_doubles(requests.validate(_requests(spark, data_dir)))
@@ -118,17 +127,17 @@ def resolve_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refused_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests refused for lack of stock, with the whole units that were available."""
-    return as_doubles(requests.refusals(read_decisions(spark, data_dir)))
+    return as_doubles(requests.refusals(_decisions(spark, data_dir)))
 
 
 def lost_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand and revenue that each product lost through lack of stock."""
-    return as_doubles(requests.lost_sales(read_decisions(spark, data_dir)))
+    return as_doubles(requests.lost_sales(_decisions(spark, data_dir)))
 
 
 def daily_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's stock at the end of every day on which it sold."""
-    return as_doubles(requests.daily_closing_stock(read_decisions(spark, data_dir), _products(spark, data_dir)))
+    return as_doubles(requests.daily_closing_stock(_decisions(spark, data_dir), _products(spark, data_dir)))
 
 
 def approx_most_requested(spark: SparkSession, data_dir: str, share: float = requests.DOMINANT_SHARE) -> DataFrame:

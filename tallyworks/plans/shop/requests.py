@@ -163,6 +163,9 @@ def most_requested(requests: DataFrame, share: float = DOMINANT_SHARE) -> DataFr
         .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
         .agg(F.expr(f"approx_top_k_accumulate(product_name, {tracked})").alias("sketch"), F.count("*").alias("n"))
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n_total"))
+    # Without a grouping key, a task that got no sketch would fail on trying to pass on an empty one.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n_total")
+    )
     frequent = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / cut)})")), "n_total")
     return frequent.toDF("product_name", "n_estimate", "n_total").where(F.col("n_estimate") >= cut * F.col("n_total"))

@@ -20,7 +20,7 @@ ROWS_PER_FILE = 1_000_000
 
 # Any other line separator would also be substituted for the line feeds inside values.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
-_KEEP_TEXT = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _belongs_to_export(name: str) -> bool:
@@ -34,7 +34,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a CSV export")
     first, *others = rows.columns
     # A lone empty field is quoted, or its row would be a blank line that readers skip.
-    writer = rows.toDF(BYTE_ORDER_MARK + first, *others).write.option("quoteAll", not others)
+    blank = "" if others else '""'
+    writer = rows.toDF(BYTE_ORDER_MARK + first, *others).write.options(nullValue=blank, emptyValue=blank)
     writer.options(**_DIALECT, **_KEEP_TEXT, maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(path)
 
 
