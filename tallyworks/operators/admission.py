@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyworks.functions.numbers import BALANCE, QUANTITY
 from tallyworks.operators import stock_steps
-from tallyworks.operators.hot_keys import BLOCK_ROWS, KeySplit, cut_into_blocks, separate_hot_keys
+from tallyworks.operators.hot_keys import KeySplit, cut_into_blocks, separate_hot_keys
 from tallyworks.sources.scratch import materialize
 
 _IN_ORDER = ("product_id", "request_id")
@@ -34,7 +34,7 @@ _SUMMARIES = "product_id bigint, block int, opening bigint, low bigint, high big
 _CARRIED = "product_id bigint, block bigint, guess bigint, settled boolean"
 
 
-def admit(requests: DataFrame, products: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def admit(requests: DataFrame, products: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Accept each request unless its quantity exceeds what is left of its product's stock.
 
     ``requests`` has a ``request_id``, whose copies count once, a ``product_name`` and a ``quantity``.
@@ -75,14 +75,16 @@ def _decide(queues: DataFrame) -> DataFrame:
 def _whole_queues(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's requests together and in order, without copies.
 
-    Queueing by name lets one shuffle serve the product lookup, the removal of copies and the scan.
+    One shuffle by name serves the product lookup, the removal of copies and the scan. The lookup is a
+    hash join, as the products' unique names spread evenly, so requests are only ever sorted by numbers.
     """
-    previous = F.lag("request_id").over(Window.partitionBy("product_name").orderBy("request_id"))
+    queue = ("product_id", "product_name")
+    previous = F.lag("request_id").over(Window.partitionBy(*queue).orderBy("request_id"))
     return (
-        requests.join(products, "product_name", "left")
+        requests.join(products.hint("shuffle_hash"), "product_name", "left")
         .withColumn("is_copy", previous.eqNullSafe(F.col("request_id")))
         .where(~F.col("is_copy"))
-        .sortWithinPartitions("product_name", "request_id")
+        .sortWithinPartitions(*queue, "request_id")
         .drop("product_name", "is_copy")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import attach
-from tallyworks.sources.scratch import checkpoint
+from tallyworks.sources.scratch import materialize
 
 _EDGES = "id bigint, group_id bigint"
 # How many Arrow batches of edges a task holds at a time.
@@ -38,7 +38,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     ``edges`` has these same two columns. A group's lowest id has no row, nor has an unlinked id.
     """
     while True:
-        edges = checkpoint(_shorten_locally(edges.distinct()))
+        edges = materialize(_shorten_locally(edges.distinct()))
         if _all_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

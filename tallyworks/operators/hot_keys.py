@@ -10,7 +10,7 @@ from tallyworks.operators.grouping import count_by
 from tallyworks.operators.joins import attach
 from tallyworks.sources.scratch import checkpoint, materialize
 
-# The most rows of one key that a single task works through.
+# The rows of a block. A key with fewer is never worth splitting.
 BLOCK_ROWS = 250_000
 # A ceiling on the tasks of one stage; past it, blocks grow instead of multiplying.
 MAX_BLOCKS = 100_000
@@ -25,13 +25,20 @@ class KeySplit(NamedTuple):
     n_blocks: int
 
 
-def separate_hot_keys(rows: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> KeySplit:
-    """Set apart the rows of every key, null included, that has more than ``block_rows`` of them."""
-    counts = count_by(rows, key).where(F.col("n") > block_rows)
-    if counts.isEmpty():
+def separate_hot_keys(rows: DataFrame, key: str, block_rows: int | None = None) -> KeySplit:
+    """Set apart the rows of every key, null included, that is too frequent for one task.
+
+    That is a key with more rows than two average shuffle partitions, or than ``block_rows`` if given.
+    """
+    counts = count_by(rows, key)
+    largest, total = counts.agg(F.zeroifnull(F.max("n")), F.zeroifnull(F.sum("n"))).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = block_rows or max(BLOCK_ROWS, 2 * total // partitions)
+    if largest <= limit:
         return KeySplit(rows, rows.limit(0), counts.select(key).limit(0), 0)
-    counts = materialize(counts)
-    n_blocks = min(math.ceil(counts.agg(F.sum("n")).first()[0] / block_rows), MAX_BLOCKS)
+
+    counts = materialize(counts.where(F.col("n") > limit))
+    n_blocks = min(math.ceil(counts.agg(F.sum("n")).first()[0] / (block_rows or BLOCK_ROWS)), MAX_BLOCKS)
     hot_keys = counts.select(key)
     ordinary, hot = (attach(rows, hot_keys, [key], how) for how in ("left_anti", "left_semi"))
     return KeySplit(ordinary, hot, hot_keys, n_blocks)

@@ -17,6 +17,14 @@ _POSITION_MASK = (1 << 33) - 1
 _STRETCH_BITS, _REGION_BITS = 18, 23
 
 
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _total_before(window: WindowSpec) -> Column:
+    return F.sum("n").over(_so_far(window)) - F.col("n")
+
+
 def _sorted_blocks(rows: DataFrame, order: Order, weight: Column) -> tuple[DataFrame, Column]:
     """Sort rows into consecutive blocks, and give the total weight of the blocks before a row's own.
 
@@ -48,15 +56,12 @@ def number_by_id(rows: DataFrame, key: str, name: str, counted: Column | None =
     stretches = in_stretches.groupBy("_stretch").agg(F.count_if(counted).alias("n"))
     stretches = stretches.withColumn("region", F.shiftright("_stretch", _REGION_BITS))
 
-    def total_before(window: WindowSpec) -> Column:
-        return F.sum("n").over(window) - F.col("n")
-
     regions = stretches.groupBy("region").agg(F.sum("n").alias("n"))
-    regions = regions.select("region", total_before(Window.orderBy("region")).alias("before_region"))
-    before_stretch = F.col("before_region") + total_before(Window.partitionBy("region").orderBy("_stretch"))
+    regions = regions.select("region", _total_before(Window.orderBy("region")).alias("before_region"))
+    before_stretch = F.col("before_region") + _total_before(Window.partitionBy("region").orderBy("_stretch"))
     offsets = stretches.join(regions, "region", "left").select("_stretch", before_stretch.alias("_offset"))
 
-    position = F.row_number().over(Window.partitionBy("_stretch").orderBy(counted.desc(), key))
+    position = F.count_if(counted).over(_so_far(Window.partitionBy("_stretch").orderBy(key)))
     number = F.when(counted, F.col("_offset") + position)
     return in_stretches.join(offsets, "_stretch", "left").select(*rows.columns, number.alias(name))
 
@@ -68,8 +73,7 @@ def rank_values(counts: DataFrame, value: str, name: str, within: Sequence[str]
     """
     order = [*within, F.desc(value)]
     blocks, before_block = _sorted_blocks(counts, order, F.col("n"))
-    so_far = Window.partitionBy("_block").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = blocks.withColumn(name, before_block + F.sum("n").over(so_far) - F.col("n") + 1)
+    ranked = blocks.withColumn(name, before_block + _total_before(Window.partitionBy("_block").orderBy("_position")) + 1)
     if within:
         starts = ranked.groupBy(*within).agg(F.min(name).alias("_start"))
         ranked = attach(ranked, starts, within).withColumn(name, F.col(name) - F.col("_start") + 1)

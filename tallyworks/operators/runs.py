@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.hot_keys import BLOCK_ROWS, cut_into_blocks, separate_hot_keys
+from tallyworks.operators.hot_keys import cut_into_blocks, separate_hot_keys
 
 
 def equal_runs(
-    rows: DataFrame, key: str, order: str, value: str, amount: str, block_rows: int = BLOCK_ROWS
+    rows: DataFrame, key: str, order: str, value: str, amount: str, block_rows: int | None = None
 ) -> DataFrame:
     """One row per longest run of a key's consecutive rows with the same non-null ``value``.
 

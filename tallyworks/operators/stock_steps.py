@@ -61,7 +61,7 @@ def _outcomes_near(units: np.ndarray, guess: int) -> np.ndarray:
 
     stocks, taken_by_all = openings.copy(), 0
     least, most = int(stocks[0]), int(stocks[-1])
-    for wanted in units.tolist():
+    for wanted in memoryview(units):
         if wanted + taken_by_all <= least:
             taken_by_all += wanted
         elif wanted + taken_by_all <= most:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.constraints import broken_foreign_keys, failed_checks, missing_values
 from tallyworks.operators.grouping import count_by, repeated_values, stack
 from tallyworks.plans.loads import ARRIVAL, ConstraintError, append_strictly
-from tallyworks.plans.orders.feeds import feed_spec, read_feed
+from tallyworks.plans.orders.feeds import feed_spec
 from tallyworks.plans.orders.tables import EMPLOYEES, ORDERS, PARENTS_FIRST
 from tallyworks.plans.results import as_doubles
 from tallyworks.plans.shop.tables import PRODUCTS, RECEIPTS, SALE_ITEMS, SALE_REQUESTS
@@ -100,8 +100,7 @@ def strict_append_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each of five tables whole to an empty stored table, and report which of them were taken."""
 
     def offer(spec: TableSpec) -> DataFrame:
-        store = Store.temporary(spark)
-        rows = read_feed(spark, data_dir, spec) if spec in PARENTS_FIRST else read_table(spark, data_dir, spec)
+        store, rows = Store.temporary(spark), read_table(spark, data_dir, spec)
         try:
             offered, bad_rows = append_strictly(store, spec, rows, check_foreign_keys=False), 0
         except ConstraintError as refusal:
@@ -113,4 +112,5 @@ def strict_append_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("n").alias("stored"),
         )
 
-    return stack(run_together(spark, [partial(offer, spec) for spec in (EMPLOYEES, ORDERS, STUDENTS, PRODUCTS, SALE_ITEMS)]))
+    delivered = [INPUTS[spec.name] for spec in (EMPLOYEES, ORDERS, STUDENTS, PRODUCTS, SALE_ITEMS)]
+    return stack(run_together(spark, [partial(offer, spec) for spec in delivered]))

@@ -9,7 +9,6 @@ from tallyworks.functions.dates import iso_day, utc_day
 from tallyworks.functions.labels import first_label
 from tallyworks.functions.numbers import parse_quantity, whole_units
 from tallyworks.operators.admission import admit
-from tallyworks.operators.hot_keys import BLOCK_ROWS
 from tallyworks.operators.joins import attach
 from tallyworks.plans.shop.catalog import products_by_name
 
@@ -81,7 +80,7 @@ def faults_per_hour(diagnosed: DataFrame) -> DataFrame:
 
 
 def decide(
-    requests: DataFrame, products: DataFrame, require_positive: bool = False, block_rows: int = BLOCK_ROWS
+    requests: DataFrame, products: DataFrame, require_positive: bool = False, block_rows: int | None = None
 ) -> DataFrame:
     """Each request once, with its ``sale_date`` and its ``status`` when decided lowest id first.
 

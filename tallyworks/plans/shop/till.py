@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import money_text
-from tallyworks.operators.hot_keys import BLOCK_ROWS
 from tallyworks.operators.joins import without_stored
 from tallyworks.operators.ordering import consecutive_ranges, number_by_id
 from tallyworks.plans.loads import add_to_totals
@@ -20,7 +19,7 @@ from tallyworks.plans.shop.requests import decide, is_sale
 from tallyworks.plans.shop.sales import line_value
 from tallyworks.plans.shop.tables import DAILY_TAKINGS, LEDGER, PRODUCTS, RECEIPTS, SALE_ITEMS
 from tallyworks.session import run_together
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, short_lived_tables
 from tallyworks.sources.store import Batch, Store
 
 LAST_RECEIPT_ID = "last_receipt_id"
@@ -32,11 +31,12 @@ class Till:
     """Posts requests to the shop in ``store``.
 
     Zero and negative quantities are accepted, the latter as returns, unless ``require_positive`` is set.
+    ``block_rows`` overrides how many requests for one product a task may decide.
     """
 
     store: Store
     require_positive: bool = False
-    block_rows: int = BLOCK_ROWS
+    block_rows: int | None = None
 
     def post(self, requests: DataFrame) -> None:
         """Decide the requests, lowest id first, and publish the outcome. Posted ones are ignored."""
@@ -51,9 +51,10 @@ class Till:
 
     def stage(self, batch: Batch, requests: DataFrame) -> None:
         """Write everything that the requests bring about into ``batch``."""
-        new = self.unposted(requests)
-        if not new.isEmpty():
-            self._stage_sales(batch, self.stage_decisions(batch, new))
+        with short_lived_tables():
+            new = self.unposted(requests)
+            if not new.isEmpty():
+                self._stage_sales(batch, self.stage_decisions(batch, new))
 
     def unposted(self, requests: DataFrame) -> DataFrame:
         """The requests that are not in the ledger yet."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,5 +34,5 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     Results keep the order of ``actions``. A failure is raised once all of them have ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -1,13 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.sources.files import create_temporary_folder
+from tallyworks.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without."""
@@ -24,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder, which lasts as long as the application."""
-    return create_temporary_folder(spark, shared_folder(spark), purpose)
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -40,6 +45,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     may broadcast it, and its readers fetch only the columns they use.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), "table")
+    _short_lived.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables materialized inside when it ends, so that a long-running job does not pile them up."""
+    folders: list[TemporaryFolder] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.remove()

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.sources.scratch import short_lived_tables
 from tallyworks.sources.specs import TableSpec
 from tallyworks.sources.store import Batch, Store
 from tallyworks.sources.tables import empty_table
@@ -39,11 +40,19 @@ def start_into_store(
             rows.write.format("noop").mode("append").save()
             return
         batch = store.begin()
-        # The union moves the work to the store's session, as a stateful stream's own has no adaptive execution.
-        stage(batch, empty_table(store.spark, rows.schema.toDDL()).union(rows))
+        with short_lived_tables():
+            stage(batch, _in_session(store.spark, rows))
         batch.advance(**{counter: number})
         batch.publish()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_streams/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.foreachBatch(apply).trigger(**trigger).start()
+
+
+def _in_session(spark: SparkSession, micro_batch: DataFrame) -> DataFrame:
+    """The same rows, to be worked on in ``spark`` rather than in the stream's private session.
+
+    That one starts without compiled code or Python workers, and may have adaptive execution turned off.
+    """
+    return empty_table(spark, micro_batch.schema.toDDL()).union(micro_batch)

@@ -4,13 +4,15 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyworks.plans.orders.tables import ORDERS
 from tallyworks.plans.shop.tables import RECEIPTS
+from tallyworks.session import run_together
 from tallyworks.sources.csv_files import read_csv, write_csv
-from tallyworks.sources.scratch import materialize, shared_folder
+from tallyworks.sources.scratch import materialize, shared_folder, short_lived_tables
 from tallyworks.sources.specs import Field, TableSpec
 from tallyworks.sources.store import MAX_PENDING_UPSERTS, StaleStoreError, Store
 from tallyworks.sources.tables import conform
@@ -99,6 +101,16 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(notes, configur
     assert all(str(tmp_path) in file for file in materialize(notes((1, "a"))).inputFiles())
 
 
+def test_short_lived_tables_go_away_and_others_stay(spark, notes):
+    lasting = materialize(notes((1, "a")))
+    with short_lived_tables():
+        (passing,) = run_together(spark, [lambda: materialize(lasting)])
+        files = [Path(urlparse(file).path) for file in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert rows_of(lasting) == [(1, "a")]
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
