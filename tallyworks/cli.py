@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from tallyworks.named_queries import NAMED_QUERIES
 from tallyworks.plans.loads import ConstraintError, load_with_quarantine
 from tallyworks.plans.orders.feeds import read_feeds
 from tallyworks.plans.orders.job import run_orders_job
@@ -78,6 +79,11 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     export_tables(spark, {check.__name__: check(spark, args.input) for check in checks}, args.output)
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Export the result of one named job or report, run on the inputs."""
+    write_csv(NAMED_QUERIES[args.name](spark, args.input), args.output)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Export the result of a Spark SQL query over a store's tables."""
     store = Store(spark, args.store)
@@ -100,6 +106,7 @@ _OPTIONS = {
     "store": {"required": True, "help": "folder of the lasting tables"},
     "output": {"required": True, "help": "folder for CSV exports; older exports in it are replaced"},
     "inbox": {"required": True, "help": "folder in which Parquet files of requests arrive"},
+    "name": {"required": True, "choices": sorted(NAMED_QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "query": {"required": True, "help": "a SELECT statement"},
     "every": {"help": "polling interval such as '1 minute'; by default, take what has arrived and stop"},
     "day": {"help": "YYYY-MM-DD; by default today, in UTC"},
@@ -116,6 +123,7 @@ _COMMANDS = {
     "till": (_till, "inbox", "store", "every", "require-positive"),
     "day-report": (_day_report, "store", "output", "day"),
     "audit": (_audit, "input", "output"),
+    "report": (_report, "name", "input", "output"),
     "sql": (_sql, "store", "query", "output"),
     "compact": (_compact, "store"),
 }

@@ -73,7 +73,8 @@ def rank_values(counts: DataFrame, value: str, name: str, within: Sequence[str]
     """
     order = [*within, F.desc(value)]
     blocks, before_block = _sorted_blocks(counts, order, F.col("n"))
-    ranked = blocks.withColumn(name, before_block + _total_before(Window.partitionBy("_block").orderBy("_position")) + 1)
+    within_block = _total_before(Window.partitionBy("_block").orderBy("_position"))
+    ranked = blocks.withColumn(name, before_block + within_block + 1)
     if within:
         starts = ranked.groupBy(*within).agg(F.min(name).alias("_start"))
         ranked = attach(ranked, starts, within).withColumn(name, F.col(name) - F.col("_start") + 1)
@@ -94,7 +95,8 @@ def top_rows(rows: DataFrame, order: Order, k: int, within: Sequence[str] = ())
 def consecutive_ranges(rows: DataFrame, key: str, n_ranges: int) -> list[Column]:
     """Conditions that cut the rows into at most ``n_ranges`` even parts along the integer column ``key``."""
     shares = [part / n_ranges for part in range(1, n_ranges + 1)]
-    lowest, highest, quantiles = rows.agg(F.min(key), F.max(key), F.percentile_approx(key, shares, 100 * n_ranges)).first()
+    estimates = F.percentile_approx(key, shares, accuracy=100 * n_ranges)
+    lowest, highest, quantiles = rows.agg(F.min(key), F.max(key), estimates).first()
     if lowest is None:
         return []
     ends = sorted({*quantiles[:-1], highest})

@@ -65,10 +65,8 @@ def require_sound(
 def append_strictly(store: Store, spec: TableSpec, rows: DataFrame, *, check_foreign_keys: bool = True) -> int:
     """Append all rows and return their number, or raise ConstraintError and append none."""
     store.create_tables(spec)
-    rows = conform(rows, spec)
-    parents = _stored_parents(store, spec) if check_foreign_keys else None
-    offered = require_sound(rows, spec, store.read(spec.name), parents)
-    batch = store.begin()
+    batch, rows = store.begin(), conform(rows, spec)
+    offered = require_sound(rows, spec, batch.read(spec.name), _parents(batch, spec) if check_foreign_keys else None)
     batch.append(spec.name, rows)
     batch.publish()
     return offered
@@ -79,13 +77,9 @@ def first_valid_rows(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return first_per_key(feed.where(~is_incomplete(spec) & ~fails_a_check(spec)), spec.key, ARRIVAL)
 
 
-def _new_rows(store: Store, spec: TableSpec, feed: DataFrame) -> DataFrame:
-    return first_valid_rows(without_stored(feed, store.read(spec.name), *spec.key), spec)
-
-
 def stage_new_rows(batch: Batch, spec: TableSpec, feed: DataFrame) -> DataFrame:
     """Write the first valid row of each key that is not stored yet, and return those rows."""
-    return batch.append(spec.name, conform(_new_rows(batch.store, spec, feed), spec))
+    return batch.append(spec.name, conform(_new_rows(batch, spec, feed), spec))
 
 
 def insert_or_ignore(store: Store, feeds: Feeds, *, check_foreign_keys: bool = True) -> LoadOutcome:
@@ -95,18 +89,20 @@ def insert_or_ignore(store: Store, feeds: Feeds, *, check_foreign_keys: bool = T
     """
     store.create_tables(*feeds)
     batch = store.begin()
-    written = run_together(store.spark, [partial(stage_new_rows, batch, spec, feed) for spec, feed in feeds.items()])
-    new_rows = {spec.name: rows for spec, rows in zip(feeds, written)}
-
-    def count_rows_and_orphans(spec: TableSpec) -> tuple[int, int]:
-        if not check_foreign_keys:
-            return new_rows[spec.name].count(), 0
-        marked = mark_orphans(new_rows[spec.name], spec, _stored_parents(store, spec, plus=new_rows))
-        return marked.agg(F.count("*"), F.count_if("is_orphan")).first()
-
-    counts, orphans = zip(*run_together(store.spark, [partial(count_rows_and_orphans, spec) for spec in feeds]))
-    outcome = LoadOutcome(dict(zip(new_rows, counts)), dict(zip(new_rows, orphans)))
-    if outcome.committed and any(counts):
+    new_rows = run_together(store.spark, [partial(stage_new_rows, batch, spec, feed) for spec, feed in feeds.items()])
+
+    def count_rows_and_orphans(spec: TableSpec, rows: DataFrame) -> tuple[int, int]:
+        n_rows = rows.count()
+        if not (n_rows and check_foreign_keys and spec.foreign_keys):
+            return n_rows, 0
+        return n_rows, mark_orphans(rows, spec, _parents(batch, spec)).where("is_orphan").count()
+
+    counts = run_together(store.spark, [partial(count_rows_and_orphans, *table) for table in zip(feeds, new_rows)])
+    outcome = LoadOutcome(
+        new_rows={spec.name: n_rows for spec, (n_rows, _) in zip(feeds, counts)},
+        orphans={spec.name: n_orphans for spec, (_, n_orphans) in zip(feeds, counts)},
+    )
+    if outcome.committed and any(outcome.new_rows.values()):
         batch.publish()
     return outcome
 
@@ -117,7 +113,7 @@ def add_to_totals(batch: Batch, spec: TableSpec, increments: DataFrame) -> None:
     ``increments`` is read twice, so costly ones should be materialized.
     """
     increments = conform(increments, spec)
-    touched = attach(batch.store.read(spec.name), increments.select(*spec.key), spec.key, "left_semi")
+    touched = attach(batch.read(spec.name), increments.select(*spec.key), spec.key, "left_semi")
     sums = [F.sum(name).alias(name) for name in spec.columns if name not in spec.key]
     batch.upsert(spec.name, touched.union(increments).groupBy(*spec.key).agg(*sums))
 
@@ -135,27 +131,29 @@ def load_with_quarantine(store: Store, feeds: Feeds) -> None:
     """
     store.create_tables(*feeds, *(_quarantine_spec(spec, feed) for spec, feed in feeds.items()))
     batch = store.begin()
-    loaded, writes = {}, []
+    quarantine_writes = []
     for spec, feed in feeds.items():
-        faults = {"missing_value": is_incomplete(spec), "failed_check": fails_a_check(spec), "orphan": F.col("is_orphan")}
-        marked = mark_orphans(feed, spec, _stored_parents(store, spec, plus=loaded))
-        judged = marked.select(*feed.columns, first_label(faults).alias("reason"))
-        sound = materialize(_new_rows(store, spec, marked.where(~F.col("is_orphan")).select(*feed.columns)))
-        set_aside = judged.join(sound, ARRIVAL, "left_anti").fillna({"reason": "repeated_key"})
-
-        loaded[spec.name] = conform(sound, spec)
-        writes.append(partial(batch.append, spec.name, loaded[spec.name]))
-        writes.append(partial(batch.append, quarantine_name(spec), set_aside))
-    run_together(store.spark, writes)
+        marked = materialize(mark_orphans(feed, spec, _parents(batch, spec)).drop("broken_keys"))
+        is_orphan = F.col("is_orphan")
+        sound = _new_rows(batch, spec, marked.where(~is_orphan))
+        batch.append(spec.name, conform(sound, spec))
+
+        faults = {"missing_value": is_incomplete(spec), "failed_check": fails_a_check(spec), "orphan": is_orphan}
+        reason = F.coalesce(first_label(faults), F.lit("repeated_key"))
+        set_aside = marked.join(sound, ARRIVAL, "left_anti").withColumn("reason", reason)
+        quarantine_writes.append(partial(batch.append, quarantine_name(spec), set_aside))
+    run_together(store.spark, quarantine_writes)
     batch.publish()
 
 
+def _new_rows(batch: Batch, spec: TableSpec, feed: DataFrame) -> DataFrame:
+    return first_valid_rows(without_stored(feed, batch.read(spec.name), *spec.key), spec)
+
+
 def _quarantine_spec(spec: TableSpec, feed: DataFrame) -> TableSpec:
     fields = (*(Field(name, kind) for name, kind in feed.dtypes), Field("reason", "string", required=True))
     return TableSpec(quarantine_name(spec), fields, key=(ARRIVAL,))
 
 
-def _stored_parents(store: Store, spec: TableSpec, plus: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """The rows of ``spec``'s parent tables, including those about to be published."""
-    parents = {key.parent: store.read(key.parent) for key in spec.foreign_keys}
-    return {name: rows.union(plus[name]) if plus and name in plus else rows for name, rows in parents.items()}
+def _parents(batch: Batch, spec: TableSpec) -> dict[str, DataFrame]:
+    return {key.parent: batch.read(key.parent) for key in spec.foreign_keys}

@@ -142,7 +142,9 @@ def client_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(clients.duplicate_groups(*_loaded(spark, data_dir, CLIENTS, ORDERS)))
 
 
-def predict_order_completion(spark: SparkSession, data_dir: str, training_ends: str = models.TRAINING_ENDS) -> DataFrame:
+def predict_order_completion(
+    spark: SparkSession, data_dir: str, training_ends: str = models.TRAINING_ENDS
+) -> DataFrame:
     """Every order's chance of being completed, learned from earlier orders."""
     return models.completion_probabilities(read_loaded(spark, data_dir, ORDERS), training_ends)
 

@@ -82,8 +82,8 @@ def staff_with_orders(
 def order_details(orders: DataFrame, clients: DataFrame, employees: DataFrame, positions: DataFrame) -> DataFrame:
     """Each order with its client's name and phone, and its employee's surname and position."""
     contacts = clients.select("client_id", "organization", F.col("phone").alias("client_phone"))
-    detailed = attach(attach(orders, contacts, ["client_id"]), employee_directory(employees, positions), ["employee_id"])
-    return detailed.select(
+    staff = employee_directory(employees, positions)
+    return attach(attach(orders, contacts, ["client_id"]), staff, ["employee_id"]).select(
         "order_id", "amount", "completion_date", "is_completed", "organization", "client_phone", "surname", "position"
     )
 

@@ -71,11 +71,11 @@ o AS (
                 WHEN client_id NOT IN (SELECT c.row_key FROM c WHERE c.fault IS NULL)
                   OR employee_id NOT IN (SELECT e.row_key FROM e WHERE e.fault IS NULL) THEN 'orphan' END AS fault
     FROM client_orders),
-judged AS (
+marked AS (
     SELECT 'job_positions' AS table_name, * FROM p UNION ALL SELECT 'client_orgs', * FROM c
     UNION ALL SELECT 'employees', * FROM e UNION ALL SELECT 'client_orders', * FROM o)
 SELECT table_name, load_seq, row_key, coalesce(fault, 'repeated_key') AS reason
-FROM judged
+FROM marked
 QUALIFY fault IS NOT NULL OR row_number() OVER (PARTITION BY table_name, row_key, fault ORDER BY load_seq) > 1
 """
 

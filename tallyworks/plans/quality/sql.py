@@ -64,7 +64,7 @@ FROM sale_items WHERE quantity < 1 OR quantity > 1000
 """
 
 STRICT_APPEND_TABLES = """
-WITH judged(table_name, bad) AS (
+WITH marked(table_name, bad) AS (
     SELECT 'employees', count(*) OVER (PARTITION BY employee_id) > 1
         OR surname IS NULL OR given_name IS NULL OR position_id IS NULL FROM employees
     UNION ALL SELECT 'client_orders', count(*) OVER (PARTITION BY order_id) > 1
@@ -74,5 +74,5 @@ WITH judged(table_name, bad) AS (
     UNION ALL SELECT 'sale_items', count(*) OVER (PARTITION BY sale_id) > 1 FROM sale_items
     UNION ALL SELECT unnest(['employees', 'client_orders', 'students', 'products', 'sale_items']), NULL)
 SELECT table_name, count(bad) AS offered, count(*) FILTER (bad) AS bad_rows, if(bad_rows = 0, offered, 0) AS stored
-FROM judged GROUP BY table_name
+FROM marked GROUP BY table_name
 """

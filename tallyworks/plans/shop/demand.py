@@ -13,9 +13,8 @@ RECENT_DAYS = 28
 
 def stock_cover(history: History, recent_days: int = RECENT_DAYS) -> DataFrame:
     """Each product's stock value, and the days that its stock lasts at the pace of the latest days."""
-    receipts = history.receipts
-    period_start = receipts.agg(F.date_sub(F.max("sale_date"), recent_days - 1)).scalar()
-    recent = history._replace(receipts=receipts.where(F.col("sale_date") >= period_start))
+    period_start = history.receipts.agg(F.date_sub(F.max("sale_date"), recent_days - 1)).scalar()
+    recent = history.of_receipts(F.col("sale_date") >= period_start)
     sold = recent.dated_lines().groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
     stock, quantity = F.col("stock"), F.col("quantity")
     return history.products.join(sold, "product_id", "left").select(
@@ -58,7 +57,8 @@ def forecast(history: History, horizon_days: int = WEEK_DAYS) -> DataFrame:
 def price_periods(sale_items: DataFrame) -> DataFrame:
     """Each product's price history: the runs of consecutive lines that were sold at one price."""
     runs = equal_runs(sale_items, key="product_id", order="sale_id", value="unit_price", amount="quantity")
-    return runs.withColumnsRenamed({"run_no": "period_no", "first": "first_sale_id", "last": "last_sale_id", "n": "n_lines"})
+    names = {"run_no": "period_no", "first": "first_sale_id", "last": "last_sale_id", "n": "n_lines"}
+    return runs.withColumnsRenamed(names)
 
 
 def bought_together(sale_items: DataFrame) -> DataFrame:
@@ -66,6 +66,5 @@ def bought_together(sale_items: DataFrame) -> DataFrame:
     bought = sale_items.where(F.col("quantity") > 0)
     pairs = repeated_pairs(bought.select(F.col("receipt_id").alias("basket"), F.col("product_id").alias("item")))
     lift = F.col("n_both").cast("double") * F.col("n_baskets") / (F.col("n_a").cast("double") * F.col("n_b"))
-    return pairs.select(
-        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), "n_both", "n_a", "n_b", lift.alias("lift")
-    )
+    names = {"item_a": "product_a", "item_b": "product_b"}
+    return pairs.withColumn("lift", lift).drop("n_baskets").withColumnsRenamed(names)

@@ -91,7 +91,9 @@ def post_sales_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     posted = resumed.read(LEDGER.name).where(requests.is_sale()).select("request_id", "receipt_id")
     stored = posted.join(resumed.read(RECEIPTS.name), "receipt_id").join(resumed.read(SALE_ITEMS.name), "receipt_id")
-    return as_doubles(stored.select("request_id", "receipt_id", "sale_id", "sale_date", "product_id", "quantity", "unit_price"))
+    return as_doubles(
+        stored.select("request_id", "receipt_id", "sale_id", "sale_date", "product_id", "quantity", "unit_price")
+    )
 
 
 def issue_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +158,10 @@ def available_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.available_products(_products(spark, data_dir))
 
 
-def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every product name, the product that a sale by that name would use."""
-    return as_doubles(catalog.products_by_name(_products(spark, data_dir)))
+def product_lookup(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """For every product name, or only for ``name``, the product that a sale by that name would use."""
+    found = catalog.products_by_name(_products(spark, data_dir))
+    return as_doubles(found if name is None else found.where(F.col("product_name") == name))
 
 
 def product_search(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) -> DataFrame:

@@ -33,10 +33,22 @@ class History(NamedTuple):
     receipts: DataFrame
     products: DataFrame
 
+    def of_receipts(self, condition: Column) -> "History":
+        """Only the receipts that meet ``condition``.
+
+        The lines are narrowed to those receipts' range of ids. As ids mostly follow time, a short
+        period then skips most files of lines instead of shuffling them.
+        """
+        receipts = self.receipts.where(condition)
+        receipt_id = F.col("receipt_id")
+        lowest, highest = (
+            receipts.select(receipt_id).orderBy(order).limit(1).scalar() for order in (receipt_id, receipt_id.desc())
+        )
+        return self._replace(receipts=receipts, sale_items=self.sale_items.where(receipt_id.between(lowest, highest)))
+
     def on_days(self, *day_texts: str) -> "History":
         """Only the receipts of the days typed as YYYY-MM-DD. A malformed text matches nothing."""
-        days = [parse_day(F.lit(text)) for text in day_texts]
-        return self._replace(receipts=self.receipts.where(F.col("sale_date").isin(days)))
+        return self.of_receipts(F.col("sale_date").isin([parse_day(F.lit(text)) for text in day_texts]))
 
     def dated_lines(self) -> DataFrame:
         """The lines that have a dated receipt, with its ``sale_date``."""
@@ -160,7 +172,9 @@ def category_revenue_by_month(history: History) -> DataFrame:
 
 def receipt_totals(history: History) -> DataFrame:
     """Every receipt's number of lines and total, also as printed. Lines of unknown products count."""
-    lines = history.sale_items.groupBy("receipt_id").agg(F.count("*").alias("n_lines"), F.sum(line_value()).alias("total"))
+    lines = history.sale_items.groupBy("receipt_id").agg(
+        F.count("*").alias("n_lines"), F.sum(line_value()).alias("total")
+    )
     total = F.zeroifnull("total")
     return history.receipts.join(lines, "receipt_id", "left").select(
         "receipt_id",
@@ -176,7 +190,9 @@ def product_variety(history: History) -> DataFrame:
 
     Lines are read once, into a sketch per day; a week is the union of seven sketches.
     """
-    days = history.dated_lines().groupBy("sale_date").agg(F.count("*").alias("n"), distinct_sketch("product_id").alias("sketch"))
+    days = history.dated_lines().groupBy("sale_date").agg(
+        F.count("*").alias("n"), distinct_sketch("product_id").alias("sketch")
+    )
     is_own_day = F.col("days_ago") == 0
     return (
         days.withColumn("days_ago", F.explode(F.lit(list(range(WEEK_DAYS)))))

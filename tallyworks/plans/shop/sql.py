@@ -153,7 +153,8 @@ FROM {DATED_LINES} GROUP BY sale_date, ROLLUP (product_name)
 
 REVENUE_CALENDAR = f"""
 WITH days AS (SELECT sale_date, sum(worth) AS worth FROM {DATED_LINES} GROUP BY ALL),
-calendar AS (SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date FROM days)
+calendar AS (
+    SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date FROM days)
 SELECT sale_date, coalesce(worth, 0)::DOUBLE AS revenue,
        coalesce(sum(worth) OVER (ORDER BY sale_date ROWS 6 PRECEDING), 0)::DOUBLE AS week_revenue,
        (sum(worth) OVER (ORDER BY sale_date))::DOUBLE AS running_revenue
@@ -280,7 +281,9 @@ APPEND_RECEIPTS = "SELECT * FROM receipts"
 
 REQUESTS_PER_DAY = "SELECT requested_at::DATE AS request_day, count(*) AS n FROM sale_requests GROUP BY ALL"
 
-TYPED_QUANTITIES = f"SELECT quantity_text, count(*) AS n, {_QUANTITY}::DOUBLE AS quantity FROM sale_requests GROUP BY ALL"
+TYPED_QUANTITIES = f"""
+SELECT quantity_text, count(*) AS n, {_QUANTITY}::DOUBLE AS quantity FROM sale_requests GROUP BY ALL
+"""
 
 DECISIONS_DRY_RUN = f"SELECT * EXCLUDE (receipt_id) FROM ({POST_SALES})"
 

@@ -46,26 +46,23 @@ class Till:
 
     def post_backlog(self, requests: DataFrame, n_batches: int) -> None:
         """Post the requests in consecutive batches. After a stop, the same call finishes what is left."""
-        for in_range in consecutive_ranges(self.unposted(requests), "request_id", n_batches):
+        pending = without_stored(requests, self.store.read(LEDGER.name), "request_id")
+        for in_range in consecutive_ranges(pending, "request_id", n_batches):
             self.post(requests.where(in_range))
 
     def stage(self, batch: Batch, requests: DataFrame) -> None:
         """Write everything that the requests bring about into ``batch``."""
         with short_lived_tables():
-            new = self.unposted(requests)
+            new = without_stored(requests, batch.read(LEDGER.name), "request_id")
             if not new.isEmpty():
                 self._stage_sales(batch, self.stage_decisions(batch, new))
 
-    def unposted(self, requests: DataFrame) -> DataFrame:
-        """The requests that are not in the ledger yet."""
-        return without_stored(requests, self.store.read(LEDGER.name), "request_id")
-
     def stage_decisions(self, batch: Batch, unposted: DataFrame) -> DataFrame:
         """The first write of a batch: the ledger rows of new requests, which are returned."""
-        decided = decide(unposted, self.store.read(PRODUCTS.name), self.require_positive, self.block_rows)
+        decided = decide(unposted, batch.read(PRODUCTS.name), self.require_positive, self.block_rows)
         ids = {
-            "receipt_id": F.col("sale_no") + self.store.progress.get(LAST_RECEIPT_ID, 0),
-            "sale_id": F.col("sale_no") + self.store.progress.get(LAST_SALE_ID, 0),
+            "receipt_id": F.col("sale_no") + batch.progress.get(LAST_RECEIPT_ID, 0),
+            "sale_id": F.col("sale_no") + batch.progress.get(LAST_SALE_ID, 0),
         }
         numbered = number_by_id(materialize(decided), "request_id", "sale_no", counted=is_sale())
         return batch.append(LEDGER.name, numbered.withColumns(ids))
@@ -80,7 +77,7 @@ class Till:
                 last_ids.first,
                 partial(batch.append, RECEIPTS.name, sales),
                 partial(batch.append, SALE_ITEMS.name, sales),
-                partial(batch.upsert, PRODUCTS.name, _products_after(self.store.read(PRODUCTS.name), sales)),
+                partial(batch.upsert, PRODUCTS.name, _products_after(batch.read(PRODUCTS.name), sales)),
                 partial(add_to_totals, batch, DAILY_TAKINGS, takings),
             ],
         )
@@ -89,8 +86,9 @@ class Till:
 
 def printed_receipts(ledger: DataFrame) -> DataFrame:
     """The receipt of every sale, with its exact total and the total as printed."""
+    total = line_value()
     return ledger.where(is_sale()).select(
-        "receipt_id", "request_id", "sale_date", line_value().alias("total"), money_text(line_value()).alias("total_text")
+        "receipt_id", "request_id", "sale_date", total.alias("total"), money_text(total).alias("total_text")
     )
 
 

@@ -2,7 +2,7 @@
 
 Records are never compared in pairs. Each rule names the fields on which records must agree, and the
 records that do form a block. A block counts as one person only if strangers are unlikely to agree
-that well by chance, judged by how common the agreed values are in the rest of the register. A rare
+that well by chance, going by how common the agreed values are in the rest of the register. A rare
 full name is thus enough by itself, while a common one also needs the same program and score.
 
 Where a rule lets one part of the name differ, that part must be a typo away or missing, so that
@@ -60,10 +60,10 @@ def match_records(students: DataFrame, max_chance_matches: float = MAX_CHANCE_MA
     members = materialize(attach(memberships, materialize(convincing.select(*_BLOCK)), _BLOCK))
     people = connected_groups(link_by_shared_values(_spelling_keys(members)))
 
-    sizes = people.groupBy(F.col("group_id").alias("person_id")).agg(F.count("*").alias("others"))
+    sizes = people.groupBy(F.col("group_id").alias("person_id")).agg((F.count("*") + 1).alias("n_records"))
     matched = students.join(people.withColumnRenamed("id", "student_id"), "student_id", "left")
-    matched = attach(matched.withColumn("person_id", F.coalesce("group_id", "student_id")), sizes, ["person_id"], "left")
-    return matched.select("student_id", *FULL_NAME, "person_id", (F.zeroifnull("others") + 1).alias("n_records"))
+    matched = matched.select("student_id", *FULL_NAME, F.coalesce("group_id", "student_id").alias("person_id"))
+    return attach(matched, sizes, ["person_id"], "left").fillna({"n_records": 1})
 
 
 def _memberships(records: DataFrame) -> DataFrame:
@@ -95,7 +95,8 @@ def _with_chance_matches(blocks: DataFrame, records: DataFrame) -> DataFrame:
     """Each block with ``log_chance``, the log of how many strangers would share its values by chance."""
     holders = count_by(_field_values(records), "field", "value")
     agreed_fields = F.array(*(F.lit(list(rule.agreed)) for rule in _RULES))[F.col("rule")]
-    agreed = _field_values(blocks.join(records, "id"), *_BLOCK, "size").where(F.array_contains(agreed_fields, F.col("field")))
+    examples = _field_values(blocks.join(records, "id"), *_BLOCK, "size")
+    agreed = examples.where(F.array_contains(agreed_fields, F.col("field")))
     # Half a holder keeps a value that nobody outside the block has from counting as proof.
     outside = F.col("n") - F.col("size") + 0.5
     evidence = (

@@ -113,7 +113,11 @@ class Batch:
         self.store = store
         self._version = store.version + 1
         self._before = (store._tables, store.progress)
-        self._tables, self._progress = dict(store._tables), dict(store.progress)
+        self._tables, self.progress = dict(store._tables), dict(store.progress)
+
+    def read(self, name: str) -> DataFrame:
+        """A table's rows, including what this batch has written so far."""
+        return self.store._current_rows(self._tables[name])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written so that they need not be computed again."""
@@ -132,19 +136,19 @@ class Batch:
     def compact(self, name: str) -> None:
         """Rewrite a table as evenly sized files in one folder; its rows stay the same."""
         table = self._tables[name]
-        folder = self._write(name, self.store._current_rows(table).hint("rebalance"))
+        folder = self._write(name, self.read(name).hint("rebalance"))
         self._tables[name] = replace(table, folders=[folder], upserts=[])
 
     def advance(self, **counters: int | None) -> None:
         """Raise progress counters to the given values. None, or a lower value, leaves one as it is."""
         for name, value in counters.items():
             if value is not None:
-                self._progress[name] = max(value, self._progress.get(name, value))
+                self.progress[name] = max(value, self.progress.get(name, value))
 
     def publish(self) -> None:
         """Make every write of the batch, and its progress counters, visible in one step."""
-        if (self._tables, self._progress) != self._before:
-            self.store._publish(self._version, self._tables, self._progress)
+        if (self._tables, self.progress) != self._before:
+            self.store._publish(self._version, self._tables, self.progress)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self._version:010d}-{uuid.uuid4().hex[:12]}"

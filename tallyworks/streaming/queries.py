@@ -1,7 +1,5 @@
 """Each streaming job, replayed over a folder of archived tables. The result is its final stored table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +49,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per hour, and how many had a bad quantity or a missing or unknown product."""
     store, products = Store.temporary(spark), read_table(spark, data_dir, PRODUCTS)
-    replay(spark, data_dir, SALE_REQUESTS, partial(shop.start_request_quality, products=products, store=store))
+    replay(spark, data_dir, SALE_REQUESTS, lambda requests: shop.start_request_quality(requests, products, store))
     return store.read(shop.REQUEST_QUALITY.name)
 
 
@@ -59,19 +57,19 @@ def stream_daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and revenue per day and product name, kept current from streamed sale lines."""
     store = Store.temporary(spark)
     receipts, products = read_table(spark, data_dir, RECEIPTS), read_table(spark, data_dir, PRODUCTS)
-    replay(spark, data_dir, SALE_ITEMS, partial(shop.start_daily_sales, receipts=receipts, products=products, store=store))
+    replay(spark, data_dir, SALE_ITEMS, lambda lines: shop.start_daily_sales(lines, receipts, products, store))
     return as_doubles(store.read(shop.DAILY_SALES.name))
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's order count, total and completed orders, kept current from the streamed feed."""
     store = Store.temporary(spark)
-    replay(spark, data_dir, feed_spec(ORDERS), partial(orders.start_order_ingest, store=store))
+    replay(spark, data_dir, feed_spec(ORDERS), lambda feed: orders.start_order_ingest(feed, store))
     return as_doubles(store.read(orders.CLIENT_TOTALS.name))
 
 
 def stream_program_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and score statistics per program title, kept current from streamed student records."""
     store = Store.temporary(spark)
-    replay(spark, data_dir, STUDENTS, partial(students.start_program_scores, store=store))
+    replay(spark, data_dir, STUDENTS, lambda records: students.start_program_scores(records, store))
     return students.current_program_scores(store, read_table(spark, data_dir, PROGRAMS))

@@ -78,7 +78,7 @@ def start_request_quality(
     store.create_tables(SEEN_REQUESTS, REQUEST_QUALITY)
 
     def stage(batch: Batch, arrived: DataFrame) -> None:
-        unseen = without_stored(arrived, store.read(SEEN_REQUESTS.name), "request_id")
+        unseen = without_stored(arrived, batch.read(SEEN_REQUESTS.name), "request_id")
         seen = batch.append(SEEN_REQUESTS.name, diagnose(unseen, products))
         add_to_totals(batch, REQUEST_QUALITY, faults_per_hour(seen))
 

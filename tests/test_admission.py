@@ -80,7 +80,8 @@ def test_a_hundred_blocks_of_usual_traffic_settle_in_a_few_passes(share_in_stock
 def test_a_refusal_leaves_stock_for_a_smaller_request(table):
     requests = table([(1, "lamp", Decimal(2)), (2, "lamp", Decimal(2)), (3, "lamp", Decimal(1))], REQUESTS)
     decided = admit(requests, table([("lamp", 1, Decimal(3))], PRODUCTS))
-    assert rows_of(decided.select("request_id", "accepted", "stock_after")) == [(1, True, 1), (2, False, 1), (3, True, 0)]
+    verdicts = rows_of(decided.select("request_id", "accepted", "stock_after"))
+    assert verdicts == [(1, True, 1), (2, False, 1), (3, True, 0)]
 
 
 @pytest.mark.parametrize("block_rows", [100, 1_000_000])

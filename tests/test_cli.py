@@ -39,7 +39,7 @@ def test_feeds_with_orphans_are_refused_but_can_be_quarantined(awkward_dir, tmp_
     assert run("orders", input=awkward_dir, store=store, output=out) == 1
     assert "Nothing was loaded" in capsys.readouterr().err
     assert run("quarantine-orders", input=awkward_dir, store=store) == 0
-    assert run("sql", store=store, query="SELECT DISTINCT reason FROM client_orders_quarantine", output=out / "why") == 0
+    assert run("sql", store=store, query="SELECT reason FROM client_orders_quarantine", output=out / "why") == 0
     assert {row["reason"] for row in exported(out / "why")} == {"missing_value", "orphan", "repeated_key"}
 
 
@@ -57,6 +57,11 @@ def test_the_audit_exports_its_four_checks(sample_dir, tmp_path):
     assert names_in(tmp_path) == {"check_not_null", "check_unique", "check_foreign_keys", "check_conditions"}
 
 
+def test_any_report_can_be_run_by_name(sample_dir, tmp_path):
+    assert run("report", name="top_students", input=sample_dir, output=tmp_path) == 0
+    assert [row["place"] for row in exported(tmp_path)] == ["1", "2", "3", "4", "5"]
+
+
 def test_the_shop_job_exports_its_lists(sample_dir, tmp_path):
     assert run("shop", input=sample_dir, store=tmp_path / "store", output=tmp_path / "out") == 0
     assert names_in(tmp_path / "out") == {"stock_list", "available_products", "daily_sales"}
@@ -66,7 +71,8 @@ def test_a_new_shop_sells_from_its_inbox_and_reports_a_day(sample_dir, tmp_path)
     store, inbox = tmp_path / "store", tmp_path / "inbox"
     inbox.mkdir()
     shutil.copy(f"{sample_dir}/sale_requests.parquet", inbox)
-    (day,) = run_sql(f"SELECT sale_date, sum(total) AS total FROM ({ISSUE_RECEIPTS}) GROUP BY 1 LIMIT 1", sample_dir).to_pylist()
+    takings = f"SELECT sale_date, sum(total) AS total FROM ({ISSUE_RECEIPTS}) GROUP BY 1 ORDER BY 1"
+    day = run_sql(takings, sample_dir).to_pylist()[0]
 
     assert run("seed-shop", input=sample_dir, store=store) == 0
     assert run("till", inbox=inbox, store=store) == 0

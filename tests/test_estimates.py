@@ -19,7 +19,9 @@ from tallyworks.plans.students import queries as students
 from tallyworks.plans.students.models import expected_scores
 from tests.compare import rows_of, run_sql
 
-ORDERS = "order_id int, amount decimal(18,2), completion_date date, is_completed int, status_sent boolean, received_on date"
+ORDERS = (
+    "order_id int, amount decimal(18,2), completion_date date, is_completed int, status_sent boolean, received_on date"
+)
 
 
 @pytest.fixture(params=["larger_sample_dir", "awkward_dir", "empty_dir"])
@@ -136,8 +138,8 @@ def test_completion_probabilities_hold_up_on_later_orders(table):
 
 def test_every_order_gets_a_probability(spark, data_dir):
     found = rows_of(orders.predict_order_completion(spark, data_dir))
-    labels = f"{WITH_LOADED} SELECT order_id, if(status_sent AND is_completed IN (0, 1), is_completed, NULL) FROM loaded"
-    assert [row[:2] for row in found] == sorted(select(labels, data_dir))
+    labels = "SELECT order_id, if(status_sent AND is_completed IN (0, 1), is_completed, NULL) FROM loaded"
+    assert [row[:2] for row in found] == sorted(select(WITH_LOADED + labels, data_dir))
     assert all(0 <= row[3] <= 1 for row in found)
 
 
@@ -149,8 +151,8 @@ def test_one_label_alone_teaches_nothing(table):
 
 def test_clients_lie_nearest_to_the_middle_of_their_own_segment(spark, data_dir):
     found = rows_of(orders.client_segments(spark, data_dir))
-    expected = select(f"{WITH_LOADED} SELECT client_id, count(*), avg(amount) FROM loaded GROUP BY 1 ORDER BY 1", data_dir)
-    assert [row[:3] for row in found] == [(key, n, pytest.approx(mean)) for key, n, mean in expected]
+    expected = select(f"{WITH_LOADED} SELECT client_id, count(*), avg(amount) FROM loaded GROUP BY 1", data_dir)
+    assert [row[:3] for row in found] == [(key, n, pytest.approx(mean)) for key, n, mean in sorted(expected)]
     if found:
         points, segments = np.log1p(np.abs([row[1:3] for row in found])), np.array([row[3] for row in found])
         assert set(segments) == {1, 2, 3, 4}

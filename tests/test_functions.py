@@ -92,7 +92,8 @@ def test_whole_units_cut_toward_zero(apply):
 
 
 def test_only_a_day_written_in_full_is_a_day(apply):
-    days = apply(parse_day, ["2025-03-05", "2025-3-5", " 2025-03-05", "2025-03-05T00", "2025-02-30", "2025", "junk", None])
+    texts = ["2025-03-05", "2025-3-5", " 2025-03-05", "2025-03-05T00", "2025-02-30", "2025", "junk", None]
+    days = apply(parse_day, texts)
     assert {text: day for text, day in days.items() if day} == {"2025-03-05": date(2025, 3, 5)}
 
 
@@ -104,7 +105,12 @@ def test_the_day_does_not_depend_on_the_session_time_zone(apply, configure):
 
 
 def test_search_folds_ascii_letters_only_and_has_no_wildcards(apply):
-    texts = {"x USB-кабель_k%": True, "usb-КАБЕЛЬ_k%": False, "usb-кабель kk": False, "usb-кабель_\N{KELVIN SIGN}%": False}
+    texts = {
+        "x USB-кабель_k%": True,
+        "usb-КАБЕЛЬ_k%": False,
+        "usb-кабель kk": False,
+        "usb-кабель_\N{KELVIN SIGN}%": False,
+    }
     assert apply(lambda text: contains_text(text, "Usb-кабель_K%"), texts) == texts
 
 
@@ -116,7 +122,8 @@ def test_bands_have_inclusive_bounds_and_null_falls_through(apply):
 def test_retyped_names_have_one_canonical_form(apply):
     # The names and their corruptions are made up for the test.
     decomposed = "Ле\N{COMBINING DIAERESIS}вии\N{COMBINING BREVE}"
-    forms = ["Лёвий", " ЛЕВИЙ\N{NO-BREAK SPACE}", decomposed, "Лёвий, ст.", 'Лёвий "мл."', "Лёвий\n(уточнить)", '"Лёвий"']
+    forms = ["Лёвий", " ЛЕВИЙ\N{NO-BREAK SPACE}", decomposed]
+    forms += ["Лёвий, ст.", 'Лёвий "мл."', "Лёвий\n(уточнить)", '"Лёвий"']
     assert set(apply(canonical_name, forms).values()) == {"левий"}
     assert set(apply(canonical_name, [None, "", " - ", "NULL", "?"]).values()) == {None}
 

@@ -71,7 +71,8 @@ def test_subtotals_tell_a_null_key_from_the_total(table):
 
 def test_without_stored_keeps_late_and_new_keys(table):
     stored = table([(1,), (3,), (5,)], "id bigint")
-    assert rows_of(without_stored(table([(3,), (3,), (4,), (4,), (9,)], "id bigint"), stored, "id")) == [(4,), (4,), (9,)]
+    incoming = table([(3,), (3,), (4,), (4,), (9,)], "id bigint")
+    assert rows_of(without_stored(incoming, stored, "id")) == [(4,), (4,), (9,)]
 
 
 def test_a_hot_key_is_cut_into_even_consecutive_blocks(spark):

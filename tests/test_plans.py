@@ -26,6 +26,11 @@ def test_the_day_filter_reaches_the_scan(spark, sample_dir, plan, report):
     assert re.search(r"PushedFilters: .*sale_date.*2025-11-28", plan(report(spark, sample_dir)))
 
 
+def test_a_day_report_reads_only_the_lines_in_that_days_range_of_receipts(spark, sample_dir, plan):
+    text = plan(shop.daily_product_sales(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(receipt_id.*LessThanOrEqual\(receipt_id", text)
+
+
 def test_picking_first_rows_reads_only_the_columns_in_use(spark, sample_dir, plan):
     text = plan(orders.total_by_client(spark, sample_dir))
     assert "partial_min_by" in text
@@ -50,7 +55,8 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, p
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
         }
     )
-    rows = spark.range(100_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7))
+    mostly_seven = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7)
+    rows = spark.range(100_000, numPartitions=8).withColumn("key", mostly_seven)
     joined = attach(rows, count_by(rows, "key"), ["key"]).agg(F.max("n"), F.sum("id"))
     assert joined.collect()[0][0] == 90_000
     assert "skew=true" in plan(joined, "simple")

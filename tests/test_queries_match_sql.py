@@ -1,17 +1,12 @@
 """Every query whose result SQL can state, on the sample tables, on awkward rows and on no rows."""
 
-import importlib
-import inspect
+from importlib import import_module
 
 import pytest
 
+from tallyworks.named_queries import NAMED_QUERIES
 from tests.compare import assert_matches_sql
 
-MODULES = (
-    *(f"plans.{domain}.{module}" for domain in ("orders", "students", "shop") for module in ("queries", "overview")),
-    "plans.quality.queries",
-    "streaming.queries",
-)
 CHECKED_BY_OTHER_MEANS = {
     "approx_order_amount_quantiles",
     "approx_distinct_student_names",
@@ -24,17 +19,9 @@ CHECKED_BY_OTHER_MEANS = {
 }
 
 
-def queries_with_sql():
-    for path in MODULES:
-        module = importlib.import_module(f"tallyworks.{path}")
-        statements = importlib.import_module(f"{module.__package__}.sql")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_") and name not in CHECKED_BY_OTHER_MEANS:
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
-
-
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, sql, data):
-    data_dir = request.getfixturevalue(data)
+@pytest.mark.parametrize("name", [name for name in NAMED_QUERIES if name not in CHECKED_BY_OTHER_MEANS])
+def test_query_matches_its_sql(spark, request, name, data):
+    query, data_dir = NAMED_QUERIES[name], request.getfixturevalue(data)
+    sql = getattr(import_module("..sql", query.__module__), name.upper())
     assert_matches_sql(query(spark, data_dir), sql, data_dir)

@@ -21,6 +21,7 @@ from tests.awkward import write_table
 from tests.compare import rows_of
 
 DAY = date(2026, 2, 3)
+TAKINGS = Decimal("1501.2")
 CATALOG = [
     (20, "Самовар", Decimal(500), "Кухня", Decimal(3)),
     (70, "Шнур", Decimal("2.40"), "Дом", Decimal(25)),
@@ -88,7 +89,7 @@ def assert_books_agree(store):
     assert rows_of(books.read("receipts")) == [(number, DAY) for number in (1, 2, 3, 4)]
     assert rows_of(books.read("sale_items").select("receipt_id", "quantity")) == [(1, 2), (2, 1), (3, 1.5), (4, -1)]
     assert rows_of(books.read("products").select("stock", "sold")) == [(0, 3), (24.5, 0.5), (100, 0)]
-    assert rows_of(books.read("daily_takings")) == [(DAY, 4, Decimal("1501.2"))]
+    assert rows_of(books.read("daily_takings")) == [(DAY, 4, TAKINGS)]
 
 
 def fail_stock_update(monkeypatch, on_call):
@@ -118,6 +119,14 @@ def test_posting_in_blocks_gives_the_same_books(shop, requests):
     assert_books_agree(shop)
 
 
+def test_several_postings_can_share_one_batch(shop, requests):
+    batch = shop.begin()
+    Till(shop).stage(batch, requests.where("request_id < 3"))
+    Till(shop).stage(batch, requests)
+    batch.publish()
+    assert_books_agree(shop)
+
+
 def test_a_backlog_resumes_after_a_failure_amid_its_writes(shop, requests, monkeypatch):
     fail_stock_update(monkeypatch, on_call=2)
     with pytest.raises(OSError):
@@ -159,7 +168,7 @@ def test_the_job_numbers_above_the_history_and_can_be_repeated(store, history, r
 
     report = run()
     assert report == run()
-    assert report[-2:] == [(DAY, "Самовар", 3, 1500, Decimal("1501.2")), (DAY, "Шнур", 0.5, Decimal("1.2"), Decimal("1501.2"))]
+    assert report[-2:] == [(DAY, "Самовар", 3, 1500, TAKINGS), (DAY, "Шнур", 0.5, Decimal("1.2"), TAKINGS)]
     new_lines = reopened(store).read("sale_items").where("sale_id > 80").select("sale_id", "receipt_id")
     assert rows_of(new_lines) == [(81, 9), (82, 10), (83, 11), (84, 12)]
 

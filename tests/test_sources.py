@@ -121,7 +121,8 @@ def test_text_survives_csv_for_spark_and_for_other_readers(spark, table, tmp_pat
     rows = [(text, number, text) for number, text in enumerate([None, "first", "x" * 100_000, *TEXTS])]
     exported = table(rows, "first string, id bigint, last string").repartition(3)
     write_csv(exported, str(tmp_path))
-    assert set(rows_of(read_csv(spark, str(tmp_path), exported.schema))) == {(a or None, n, a or None) for a, n, _ in rows}
+    read_back = read_csv(spark, str(tmp_path), exported.schema).orderBy("id").collect()
+    assert read_back == [(text or None, number, text or None) for text, number, _ in rows]
 
     seen = []
     for part in tmp_path.glob("*.csv"):

@@ -12,6 +12,7 @@ from tallyworks.plans.students.jobs import run_analysis_job
 from tallyworks.plans.students.matching import match_records
 from tallyworks.plans.students.register import Register, load_register
 from tallyworks.plans.students.tables import LEVELS, MODES, PROGRAMS, STUDENTS
+from tallyworks.sources.tables import read_table
 from tests.compare import rows_of
 
 
@@ -56,7 +57,8 @@ def people_of(matched):
     rows = matched.collect()
     for row in rows:
         people[row.person_id].add(row.student_id)
-    assert all((row.person_id, row.n_records) == (min(people[row.person_id]), len(people[row.person_id])) for row in rows)
+    assert all(person_id == min(ids) for person_id, ids in people.items())
+    assert all(row.n_records == len(people[row.person_id]) for row in rows)
     return {frozenset(ids) for ids in people.values() if len(ids) > 1}
 
 
@@ -68,7 +70,7 @@ def strangers(chance, n):
         return chance.choices([stem + ending for stem in stems], [1 / rank for rank in range(1, count + 1)], k=n)
 
     full_names = zip(names(3000, "ов"), names(200, "ий"), names(200, "ич"))
-    return [[chance.randrange(3), chance.randrange(40), chance.randrange(3), *name, chance.randint(40, 100)] for name in full_names]
+    return [[*map(chance.randrange, (3, 40, 3)), *name, chance.randint(40, 100)] for name in full_names]
 
 
 def test_matching_finds_planted_repeats_and_little_else(table):
@@ -117,4 +119,4 @@ def test_matching_tells_repeats_from_siblings_and_blanks(table):
 def test_matching_returns_every_student_once(spark, request, data):
     data_dir = request.getfixturevalue(data)
     matched = queries.match_student_records(spark, data_dir)
-    assert matched.count() == matched.select("student_id").distinct().count() == queries.student_count(spark, data_dir).first().n
+    assert rows_of(matched.select("student_id")) == rows_of(read_table(spark, data_dir, STUDENTS).select("student_id"))
