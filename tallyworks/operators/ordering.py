@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import attach
@@ -13,16 +13,6 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
-# A stretch has 2**18 ids and a region 2**23 stretches, which leaves 2**23 regions of a 64-bit id.
-_STRETCH_BITS, _REGION_BITS = 18, 23
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _total_before(window: WindowSpec) -> Column:
-    return F.sum("n").over(_so_far(window)) - F.col("n")
 
 
 def _sorted_blocks(rows: DataFrame, order: Order, weight: Column) -> tuple[DataFrame, Column]:
@@ -39,31 +29,12 @@ def _sorted_blocks(rows: DataFrame, order: Order, weight: Column) -> tuple[DataF
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add the column ``name``: 1, 2, ... without gaps along ``order``, which must have no ties."""
-    blocks, before_block = _sorted_blocks(rows, order, F.lit(1))
-    return blocks.select(*rows.columns, (before_block + F.col("_position") + 1).alias(name))
+    """Add the column ``name``: 1, 2, ... without gaps along ``order``, which must have no ties.
 
-
-def number_by_id(rows: DataFrame, key: str, name: str, counted: Column | None = None) -> DataFrame:
-    """Add the column ``name``: 1, 2, ... along the unique integer ``key``; null unless a row is ``counted``.
-
-    Rows are numbered within stretches of ids, and stretches are totalled within regions. As ids are
-    unique, the width of each bounds the rows of a window however the ids are spread. ``rows`` is read
-    twice, but needs neither sampling nor a checkpoint.
+    ``rows`` is read twice, first for a sample, so costly ones should be materialized.
     """
-    counted = F.lit(True) if counted is None else counted
-    in_stretches = rows.withColumn("_stretch", F.shiftright(key, _STRETCH_BITS))
-    stretches = in_stretches.groupBy("_stretch").agg(F.count_if(counted).alias("n"))
-    stretches = stretches.withColumn("region", F.shiftright("_stretch", _REGION_BITS))
-
-    regions = stretches.groupBy("region").agg(F.sum("n").alias("n"))
-    regions = regions.select("region", _total_before(Window.orderBy("region")).alias("before_region"))
-    before_stretch = F.col("before_region") + _total_before(Window.partitionBy("region").orderBy("_stretch"))
-    offsets = stretches.join(regions, "region", "left").select("_stretch", before_stretch.alias("_offset"))
-
-    position = F.count_if(counted).over(_so_far(Window.partitionBy("_stretch").orderBy(key)))
-    number = F.when(counted, F.col("_offset") + position)
-    return in_stretches.join(offsets, "_stretch", "left").select(*rows.columns, number.alias(name))
+    blocks, before_block = _sorted_blocks(rows, order, F.lit(1))
+    return blocks.select(*rows.columns, (before_block + F.col("_position") + 1).alias(name))
 
 
 def rank_values(counts: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +44,7 @@ def rank_values(counts: DataFrame, value: str, name: str, within: Sequence[str]
     """
     order = [*within, F.desc(value)]
     blocks, before_block = _sorted_blocks(counts, order, F.col("n"))
-    within_block = _total_before(Window.partitionBy("_block").orderBy("_position"))
+    within_block = F.sum("n").over(Window.partitionBy("_block").orderBy("_position")) - F.col("n")
     ranked = blocks.withColumn(name, before_block + within_block + 1)
     if within:
         starts = ranked.groupBy(*within).agg(F.min(name).alias("_start"))

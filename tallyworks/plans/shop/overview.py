@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import iso_day, utc_day
 from tallyworks.functions.numbers import money_text, whole_units
 from tallyworks.operators.grouping import count_by, repeated_values
-from tallyworks.operators.ordering import number_by_id
+from tallyworks.operators.ordering import number_rows
 from tallyworks.plans.loads import ConstraintError, append_strictly
 from tallyworks.plans.results import as_doubles
 from tallyworks.plans.shop import catalog, requests, sales
@@ -104,7 +104,7 @@ def trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt with a serial number that, unlike its id, has no gaps."""
-    return number_by_id(read_table(spark, data_dir, RECEIPTS), "receipt_id", "serial")
+    return number_rows(read_table(spark, data_dir, RECEIPTS), ["receipt_id"], "serial")
 
 
 def append_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

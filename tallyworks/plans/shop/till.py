@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import money_text
 from tallyworks.operators.joins import without_stored
-from tallyworks.operators.ordering import consecutive_ranges, number_by_id
+from tallyworks.operators.ordering import consecutive_ranges, number_rows
 from tallyworks.plans.loads import add_to_totals
 from tallyworks.plans.shop.requests import decide, is_sale
 from tallyworks.plans.shop.sales import line_value
@@ -60,11 +60,14 @@ class Till:
     def stage_decisions(self, batch: Batch, unposted: DataFrame) -> DataFrame:
         """The first write of a batch: the ledger rows of new requests, which are returned."""
         decided = decide(unposted, batch.read(PRODUCTS.name), self.require_positive, self.block_rows)
+        # Sales sort before all other rows, so their numbers have no gaps.
+        sales_first = [F.when(is_sale(), F.col("request_id")).asc_nulls_last(), "request_id"]
+        numbered = number_rows(materialize(decided), sales_first, "row_no")
+        sale_no = F.when(is_sale(), F.col("row_no"))
         ids = {
-            "receipt_id": F.col("sale_no") + batch.progress.get(LAST_RECEIPT_ID, 0),
-            "sale_id": F.col("sale_no") + batch.progress.get(LAST_SALE_ID, 0),
+            "receipt_id": sale_no + batch.progress.get(LAST_RECEIPT_ID, 0),
+            "sale_id": sale_no + batch.progress.get(LAST_SALE_ID, 0),
         }
-        numbered = number_by_id(materialize(decided), "request_id", "sale_no", counted=is_sale())
         return batch.append(LEDGER.name, numbered.withColumns(ids))
 
     def _stage_sales(self, batch: Batch, ledger: DataFrame) -> None:

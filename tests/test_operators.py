@@ -12,7 +12,7 @@ from tallyworks.operators.cooccurrence import repeated_pairs
 from tallyworks.operators.grouping import first_per_key, subtotals
 from tallyworks.operators.hot_keys import cut_into_blocks, separate_hot_keys
 from tallyworks.operators.joins import without_stored
-from tallyworks.operators.ordering import consecutive_ranges, number_by_id, number_rows, rank_values
+from tallyworks.operators.ordering import consecutive_ranges, number_rows, rank_values
 from tallyworks.operators.runs import equal_runs
 from tests.compare import rows_of
 
@@ -33,11 +33,10 @@ def test_number_rows_follows_the_order_through_ties_and_nulls(table, chance):
     assert rows_of(numbered.select("place", "id")) == [(place, key) for place, (key, _) in enumerate(in_order, start=1)]
 
 
-def test_number_by_id_copes_with_any_spread_of_ids(table, chance):
+def test_number_rows_copes_with_any_spread_of_ids(table, chance):
     ids = sorted({*EXTREME_IDS, *range(300), *(chance.getrandbits(chance.randint(10, 62)) for _ in range(300))})
-    numbered = number_by_id(table([(key,) for key in ids], "id bigint"), "id", "number", counted=F.col("id") % 3 != 0)
-    numbers = {key: number for number, key in enumerate((key for key in ids if key % 3), start=1)}
-    assert rows_of(numbered) == [(key, numbers.get(key)) for key in ids]
+    numbered = number_rows(table([(key,) for key in reversed(ids)], "id bigint"), ["id"], "number")
+    assert rows_of(numbered) == [(key, number) for number, key in enumerate(ids, start=1)]
 
 
 def test_ranks_restart_in_each_group(table, chance):
