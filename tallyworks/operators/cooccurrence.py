@@ -48,10 +48,12 @@ def repeated_pairs(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
 
 def _candidates(searched: DataFrame, tile_items: int) -> DataFrame:
     """One row for each basket and pair of the items that are searched for in it."""
-    n_tiles = F.ceil(F.col("size") / tile_items)
+    tilings = searched.groupBy("basket").agg(F.ceil(F.count("*") / tile_items).alias("n_tiles"))
+    tiled = attach(searched, tilings.where("n_tiles > 1"), ["basket"], "left")
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
 
     def side(own: str, other: str) -> DataFrame:
-        return searched.select(
+        return tiled.select(
             "basket",
             F.pmod(F.xxhash64("item"), n_tiles).alias(f"tile_{own}"),
             F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias(f"tile_{other}"),

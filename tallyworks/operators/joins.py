@@ -20,14 +20,26 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key lies between the lowest and highest key of ``other``, ahead of joining them.
+
+    The bounds reach the Parquet scan. Where ids mostly follow time, a short stretch of ``other``
+    then skips most files of a long history instead of shuffling them.
+    """
+    # Spark would merge a min and a max into one subquery, whose fields it does not push into a scan.
+    orders = (F.asc_nulls_last(key), F.desc_nulls_last(key))
+    lowest, highest = (other.select(key).orderBy(order).limit(1).scalar() for order in orders)
+    return rows.where(F.col(key).between(lowest, highest))
+
+
 def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The incoming ``rows`` whose key is not in ``stored``, which may be far larger.
 
-    Stored files below the incoming keys are skipped, and incoming keys above the stored ones need no
+    Stored files outside the incoming range are skipped, and incoming keys above the stored ones need no
     lookup. The rest, usually a few resends, are written out first, so that Spark can see whether
     they are few enough to look up without shuffling the history.
     """
-    overlap = stored.select(key).where(F.col(key) >= rows.agg(F.min(key)).scalar())
+    overlap = within_range_of(stored.select(key), rows, key)
     highest = overlap.orderBy(F.desc(key)).first()
     if highest is None:
         return rows

@@ -127,13 +127,17 @@ def load_with_quarantine(store: Store, feeds: Feeds) -> None:
     """Load the sound rows of the feeds, given parents first, and keep all others whole beside them.
 
     A row's ``reason`` is the first that applies of ``missing_value``, ``failed_check``, ``orphan``
-    and ``repeated_key``. Children of a parent that was set aside are orphans.
+    and ``repeated_key``. Children of a parent that was set aside are orphans. Arrival numbers are
+    remembered, so offering the same rows again changes nothing.
     """
-    store.create_tables(*feeds, *(_quarantine_spec(spec, feed) for spec, feed in feeds.items()))
+    quarantines = [_quarantine_spec(spec, feed) for spec, feed in feeds.items()]
+    store.create_tables(*feeds, *quarantines, *map(_arrivals_spec, feeds))
     batch = store.begin()
-    quarantine_writes = []
+    bookkeeping = []
     for spec, feed in feeds.items():
-        marked = materialize(mark_orphans(feed, spec, _parents(batch, spec)).drop("broken_keys"))
+        arrivals = _arrivals_spec(spec).name
+        unseen = without_stored(feed, batch.read(arrivals), ARRIVAL)
+        marked = materialize(mark_orphans(unseen, spec, _parents(batch, spec)).drop("broken_keys"))
         is_orphan = F.col("is_orphan")
         sound = _new_rows(batch, spec, marked.where(~is_orphan))
         batch.append(spec.name, conform(sound, spec))
@@ -141,8 +145,9 @@ def load_with_quarantine(store: Store, feeds: Feeds) -> None:
         faults = {"missing_value": is_incomplete(spec), "failed_check": fails_a_check(spec), "orphan": is_orphan}
         reason = F.coalesce(first_label(faults), F.lit("repeated_key"))
         set_aside = marked.join(sound, ARRIVAL, "left_anti").withColumn("reason", reason)
-        quarantine_writes.append(partial(batch.append, quarantine_name(spec), set_aside))
-    run_together(store.spark, quarantine_writes)
+        bookkeeping.append(partial(batch.append, quarantine_name(spec), set_aside))
+        bookkeeping.append(partial(batch.append, arrivals, marked))
+    run_together(store.spark, bookkeeping)
     batch.publish()
 
 
@@ -155,5 +160,9 @@ def _quarantine_spec(spec: TableSpec, feed: DataFrame) -> TableSpec:
     return TableSpec(quarantine_name(spec), fields, key=(ARRIVAL,))
 
 
+def _arrivals_spec(spec: TableSpec) -> TableSpec:
+    return TableSpec(f"{spec.name}_arrivals", (Field(ARRIVAL, "bigint", required=True),), key=(ARRIVAL,))
+
+
 def _parents(batch: Batch, spec: TableSpec) -> dict[str, DataFrame]:
     return {key.parent: batch.read(key.parent) for key in spec.foreign_keys}

@@ -34,10 +34,11 @@ def orders_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_idempotent_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds twice, and account for what each run offered, refused, added and left stored."""
-    store, feeds = Store.temporary(spark), read_feeds(spark, data_dir)
+    root, feeds = scratch_folder(spark, "store"), read_feeds(spark, data_dir)
     offered = dict(zip(feeds, run_together(spark, [feed.count for feed in feeds.values()])))
     accounts = []
     for run_no in (1, 2):
+        store = Store(spark, root)
         outcome = loads.insert_or_ignore(store, feeds)
         accounts += [
             count_by(store.read(spec.name)).select(

@@ -14,7 +14,7 @@ from tallyworks.functions.dates import month_start, parse_day
 from tallyworks.functions.numbers import money_text
 from tallyworks.functions.sketches import distinct_sketch
 from tallyworks.operators.grouping import subtotals
-from tallyworks.operators.joins import attach
+from tallyworks.operators.joins import attach, within_range_of
 from tallyworks.operators.ordering import top_rows
 from tallyworks.plans.shop.tables import PRODUCTS, RECEIPTS, SALE_ITEMS
 from tallyworks.sources.scratch import materialize
@@ -34,17 +34,9 @@ class History(NamedTuple):
     products: DataFrame
 
     def of_receipts(self, condition: Column) -> "History":
-        """Only the receipts that meet ``condition``.
-
-        The lines are narrowed to those receipts' range of ids. As ids mostly follow time, a short
-        period then skips most files of lines instead of shuffling them.
-        """
+        """Only the receipts that meet ``condition``, and only the lines that can belong to them."""
         receipts = self.receipts.where(condition)
-        receipt_id = F.col("receipt_id")
-        lowest, highest = (
-            receipts.select(receipt_id).orderBy(order).limit(1).scalar() for order in (receipt_id, receipt_id.desc())
-        )
-        return self._replace(receipts=receipts, sale_items=self.sale_items.where(receipt_id.between(lowest, highest)))
+        return self._replace(receipts=receipts, sale_items=within_range_of(self.sale_items, receipts, "receipt_id"))
 
     def on_days(self, *day_texts: str) -> "History":
         """Only the receipts of the days typed as YYYY-MM-DD. A malformed text matches nothing."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.numbers import REVENUE
-from tallyworks.operators.joins import without_stored
+from tallyworks.operators.joins import within_range_of, without_stored
 from tallyworks.plans.loads import add_to_totals
 from tallyworks.plans.shop.requests import FAULTS, diagnose, faults_per_hour
 from tallyworks.plans.shop.sales import History, daily_sales
@@ -62,7 +62,8 @@ def start_daily_sales(
     store.create_tables(DAILY_SALES)
 
     def stage(batch: Batch, arrived: DataFrame) -> None:
-        add_to_totals(batch, DAILY_SALES, materialize(daily_sales(History(arrived, receipts, products))))
+        history = History(arrived, within_range_of(receipts, arrived, "receipt_id"), products)
+        add_to_totals(batch, DAILY_SALES, materialize(daily_sales(history)))
 
     return start_into_store(sale_items, store, DAILY_SALES.name, stage, every)
 

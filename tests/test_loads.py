@@ -72,9 +72,10 @@ def test_one_orphan_keeps_every_table_as_it_was(stocked, feeds):
     assert (stocked.read("shelves").count(), stocked.read("boxes").count()) == (1, 1)
 
 
-def test_quarantine_keeps_every_other_row_whole_with_its_first_reason(stocked, feeds):
+def test_quarantine_keeps_every_other_row_once_and_whole_with_its_first_reason(stocked, feeds):
     boxes = [(1, "resent", 1, 1), (2, None, 9, 0), (2, "a", 9, 0), (2, "b", 9, 1), (2, "c", 2, 1), (2, "d", 1, 1)]
-    load_with_quarantine(stocked, feeds([(2,)], boxes))
+    for _ in range(2):
+        load_with_quarantine(stocked, feeds([(2,)], boxes))
     assert rows_of(stocked.read("boxes")) == [(1, "stored", 1, 5), (2, "c", 2, 1)]
     reasons = {0: "repeated_key", 1: "missing_value", 2: "failed_check", 3: "orphan", 5: "repeated_key"}
     assert rows_of(stocked.read("boxes_quarantine")) == [(row, *boxes[row], why) for row, why in reasons.items()]
