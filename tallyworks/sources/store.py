@@ -152,5 +152,6 @@ class Batch:
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self._version:010d}-{uuid.uuid4().hex[:12]}"
-        rows.to(StructType.fromDDL(self._tables[name].schema)).write.parquet(f"{self.store.root}/{folder}")
+        schema = StructType.fromDDL(self._tables[name].schema)
+        rows.select(*schema.names).to(schema).write.parquet(f"{self.store.root}/{folder}")
         return folder

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, on the sample tables, on awkward rows and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -19,9 +20,25 @@ CHECKED_BY_OTHER_MEANS = {
 }
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in NAMED_QUERIES if name not in CHECKED_BY_OTHER_MEANS])
-def test_query_matches_its_sql(spark, request, name, data):
-    query, data_dir = NAMED_QUERIES[name], request.getfixturevalue(data)
+def compare(spark, name, data_dir):
+    query = NAMED_QUERIES[name]
     sql = getattr(import_module("..sql", query.__module__), name.upper())
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running side by side because each alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["name"], case["data"]): pool.submit(compare, spark, case["name"], request.getfixturevalue(case["data"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", [name for name in NAMED_QUERIES if name not in CHECKED_BY_OTHER_MEANS])
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
