@@ -22,7 +22,7 @@ from tallyworks.session import run_together
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.specs import Field, TableSpec
 from tallyworks.sources.store import Batch, Store
-from tallyworks.sources.tables import conform
+from tallyworks.sources.tables import conform, with_defaults
 
 ARRIVAL = "load_seq"
 
@@ -73,8 +73,9 @@ def append_strictly(store: Store, spec: TableSpec, rows: DataFrame, *, check_for
 
 
 def first_valid_rows(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """For each key, the earliest feed row that is complete and passes the table's checks."""
-    return first_per_key(feed.where(~is_incomplete(spec) & ~fails_a_check(spec)), spec.key, ARRIVAL)
+    """For each key, the earliest feed row that, with its defaults, is complete and passes the table's checks."""
+    valid = with_defaults(feed, spec).where(~is_incomplete(spec) & ~fails_a_check(spec))
+    return first_per_key(valid, spec.key, ARRIVAL)
 
 
 def stage_new_rows(batch: Batch, spec: TableSpec, feed: DataFrame) -> DataFrame:

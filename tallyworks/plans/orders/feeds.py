@@ -3,10 +3,9 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.plans.loads import ARRIVAL, first_valid_rows
-from tallyworks.plans.orders.tables import COMPLETION_FLAG, ORDERS, PARENTS_FIRST
+from tallyworks.plans.orders.tables import ORDERS, PARENTS_FIRST
 from tallyworks.sources.specs import Field, TableSpec
 from tallyworks.sources.tables import read_table
 
@@ -19,16 +18,9 @@ def feed_spec(spec: TableSpec) -> TableSpec:
     return replace(spec, fields=(Field(ARRIVAL, "bigint"), *spec.fields, *envelope))
 
 
-def default_unsent_flags(orders: DataFrame) -> DataFrame:
-    """Give ``is_completed`` its default where the sender left it out. A null that was sent stays null."""
-    flag = F.when(F.col("status_sent"), F.col(COMPLETION_FLAG.name)).otherwise(F.expr(COMPLETION_FLAG.default))
-    return orders.withColumn(COMPLETION_FLAG.name, flag)
-
-
 def read_feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Every row of a table's feed, with defaults applied."""
-    rows = read_table(spark, data_dir, feed_spec(spec))
-    return default_unsent_flags(rows) if spec == ORDERS else rows
+    """Every row of a table's feed, as it was sent."""
+    return read_table(spark, data_dir, feed_spec(spec))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[TableSpec, DataFrame]:

@@ -14,11 +14,12 @@ from tallyworks.operators.grouping import count_by, subtotals
 from tallyworks.operators.joins import attach
 from tallyworks.plans.loads import ARRIVAL, first_valid_rows
 from tallyworks.plans.orders.tables import ORDERS
+from tallyworks.sources.tables import with_defaults
 
 LARGE_ORDER = 10_000
 DEVELOPER = "Разработчик"
 # Percentiles are off by at most one rank in this many.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 2_500
 
 
 def is_completed() -> Column:
@@ -141,5 +142,5 @@ def resend_conflicts(feed: DataFrame) -> DataFrame:
         "order_id", F.col(ARRIVAL).alias("loaded_seq"), *(F.col(name).alias(f"loaded_{name}") for name in compared)
     )
     changed = all_labels({name: ~F.col(name).eqNullSafe(F.col(f"loaded_{name}")) for name in compared})
-    resends = attach(feed, loaded, ["order_id"]).where(F.col(ARRIVAL) > F.col("loaded_seq"))
+    resends = attach(with_defaults(feed, ORDERS), loaded, ["order_id"]).where(F.col(ARRIVAL) > F.col("loaded_seq"))
     return resends.select(ARRIVAL, F.explode(changed).alias("column_name"), "order_id", "loaded_seq")

@@ -32,8 +32,6 @@ CLIENTS = TableSpec(
     key=("client_id",),
 )
 
-COMPLETION_FLAG = Field("is_completed", "int", default="0")
-
 ORDERS = TableSpec(
     "client_orders",
     (
@@ -42,7 +40,7 @@ ORDERS = TableSpec(
         Field("employee_id", "bigint", required=True),
         Field("amount", MONEY, required=True),
         Field("completion_date", "date"),
-        COMPLETION_FLAG,
+        Field("is_completed", "int", default="0", sent_flag="status_sent"),
     ),
     key=("order_id",),
     foreign_keys=(ForeignKey("client_id", CLIENTS.name), ForeignKey("employee_id", EMPLOYEES.name)),

@@ -1,7 +1,7 @@
 """The score to expect of a student, fitted with Spark's MLlib."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,35 +10,34 @@ from tallyworks.operators.joins import attach
 from tallyworks.plans.students.tables import ENROLMENT, SCORE_IN_RANGE
 from tallyworks.sources.scratch import materialize
 
-# Just enough of a penalty to make the effects of overlapping categories unique.
-_RIDGE = 1e-6
+# The size of the model, within what MLlib solves exactly and in one pass.
+MAX_EFFECTS = 4000
+# A penalty or weight too small to move the fit, yet enough to keep its solution unique.
+_NEGLIGIBLE = 1e-6
 
 
-def expected_scores(students: DataFrame) -> DataFrame:
+def expected_scores(students: DataFrame, max_effects: int = MAX_EFFECTS) -> DataFrame:
     """Every student's ``predicted_score``: the sum of one effect each for level, program and mode.
 
     Null and unknown ids are categories too, and mistyped scores are not learned from. The regression
     runs on one weighted row per combination of ids, which has the same least-squares solution as
-    the students themselves.
+    the students themselves. If there are more than ``max_effects`` categories, a combination that
+    has one of the rarest is given its own mean instead.
     """
     valid_score = F.when(F.expr(SCORE_IN_RANGE.condition), F.col("score"))
     cells = materialize(
         students.groupBy(*ENROLMENT).agg(F.count(valid_score).alias("weight"), F.avg(valid_score).alias("label"))
-    )
-    texts, indexes, vectors = ([f"{name}_{form}" for name in ENROLMENT] for form in ("text", "index", "vector"))
-    cells = cells.withColumns({text: F.concat_ws("", F.lit("id "), name) for text, name in zip(texts, ENROLMENT)})
+    ).withColumn("categories", F.array(*(F.concat_ws(" ", F.lit(name), name) for name in ENROLMENT)))
     training = cells.where(F.col("weight") > 0)
     if training.isEmpty():
         return students.select("student_id", "score", F.lit(None).cast("double").alias("predicted_score"))
 
-    # A category without training rows takes the last index, which the encoder leaves without an effect.
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True),
-            VectorAssembler(inputCols=vectors, outputCol="features"),
-            LinearRegression(weightCol="weight", regParam=_RIDGE, predictionCol="predicted_score"),
-        ]
-    ).fit(training)
-    predictions = model.transform(cells).select(*ENROLMENT, "predicted_score")
+    one_hot = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=max_effects).fit(training)
+    lacks_an_effect = F.size(F.array_remove(vector_to_array("features"), 0.0)) < len(ENROLMENT)
+    weight = F.when(lacks_an_effect, _NEGLIGIBLE).otherwise(F.col("weight"))
+    regression = LinearRegression(weightCol="weight", regParam=_NEGLIGIBLE)
+    model = regression.fit(one_hot.transform(training).withColumn("weight", weight))
+
+    predicted = F.coalesce(F.when(lacks_an_effect, F.col("label")), "prediction")
+    predictions = model.transform(one_hot.transform(cells)).select(*ENROLMENT, predicted.alias("predicted_score"))
     return attach(students, predictions, ENROLMENT).select("student_id", "score", "predicted_score")

@@ -164,6 +164,6 @@ def match_student_records(
     return matching.match_records(_students(spark, data_dir), max_chance_matches)
 
 
-def predict_student_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_student_scores(spark: SparkSession, data_dir: str, max_effects: int = models.MAX_EFFECTS) -> DataFrame:
     """Every student's score beside the one expected for their level, program and mode."""
-    return models.expected_scores(_students(spark, data_dir))
+    return models.expected_scores(_students(spark, data_dir), max_effects)

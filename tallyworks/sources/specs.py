@@ -5,12 +5,16 @@ from dataclasses import dataclass, replace
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``default`` is a SQL expression, used only when incoming rows lack the column."""
+    """A column. ``default`` is a SQL expression, used only where the sender left the column out.
+
+    A feed whose rows differ in that has a boolean column, named by ``sent_flag``, that tells.
+    """
 
     name: str
     type: str
     required: bool = False
     default: str = "NULL"
+    sent_flag: str | None = None
 
 
 @dataclass(frozen=True)

@@ -28,15 +28,18 @@ def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], names=struct.names), struct)
 
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """``rows`` with exactly the declared columns and types.
-
-    A column that was left out takes its default. A null that was sent stays null.
-    """
+def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give every value that was left out its default. A null that was sent stays null."""
     given = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in given else F.expr(field.default)).cast(field.type).alias(field.name)
-            for field in spec.fields
-        )
-    )
+    for field in spec.fields:
+        if field.name not in given:
+            rows = rows.withColumn(field.name, F.expr(field.default))
+        elif field.sent_flag in given:
+            sent = F.when(F.col(field.sent_flag), F.col(field.name))
+            rows = rows.withColumn(field.name, sent.otherwise(F.expr(field.default)))
+    return rows
+
+
+def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """``rows`` with defaults applied, and with exactly the declared columns and types."""
+    return with_defaults(rows, spec).select(*(F.col(field.name).cast(field.type) for field in spec.fields))

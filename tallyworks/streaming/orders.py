@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.plans.loads import add_to_totals, stage_new_rows
-from tallyworks.plans.orders.feeds import default_unsent_flags
 from tallyworks.plans.orders.reports import is_completed
 from tallyworks.plans.orders.tables import ORDERS
 from tallyworks.sources.specs import Field, TableSpec
@@ -40,4 +39,4 @@ def start_order_ingest(feed: DataFrame, store: Store, every: str | None = None)
         )
         add_to_totals(batch, CLIENT_TOTALS, increments)
 
-    return start_into_store(default_unsent_flags(feed), store, ORDERS.name, stage, every)
+    return start_into_store(feed, store, ORDERS.name, stage, every)

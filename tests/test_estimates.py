@@ -16,7 +16,7 @@ from tallyworks.plans.orders.sql import WITH_LOADED
 from tallyworks.plans.shop import queries as shop
 from tallyworks.plans.shop.requests import most_requested
 from tallyworks.plans.students import queries as students
-from tallyworks.plans.students.models import expected_scores
+from tallyworks.plans.students.models import MAX_EFFECTS, expected_scores
 from tests.compare import rows_of, run_sql
 
 ORDERS = (
@@ -96,8 +96,9 @@ def test_dominant_names_are_found_among_more_names_than_a_sketch_holds(spark):
     assert_dominant_names(rows_of(most_requested(requests)), requests.toArrow()[0].to_pylist())
 
 
-def test_expected_scores_reach_the_least_squares_error(spark, data_dir):
-    predicted = {key: value for key, _, value in rows_of(students.predict_student_scores(spark, data_dir))}
+@pytest.mark.parametrize("max_effects", [MAX_EFFECTS, 12])
+def test_expected_scores_reach_the_least_squares_error(spark, data_dir, max_effects):
+    predicted = {key: value for key, _, value in rows_of(students.predict_student_scores(spark, data_dir, max_effects))}
     register = select("SELECT student_id, score, level_id, program_id, mode_id FROM students", data_dir)
     assert len(predicted) == len(register)
     assert np.isfinite(list(predicted.values())).all()

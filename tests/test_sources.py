@@ -39,6 +39,11 @@ def test_an_omitted_column_takes_its_default_and_a_sent_null_stays(table):
     assert sent.first().is_completed is None
 
 
+def test_a_feed_can_say_row_by_row_that_a_value_was_left_out(table):
+    feed = table([(1, None, True), (2, 1, False), (3, 1, True)], "order_id int, is_completed int, status_sent boolean")
+    assert rows_of(conform(feed, ORDERS).select("order_id", "is_completed")) == [(1, None), (2, 0), (3, 1)]
+
+
 def test_a_receipt_without_a_date_gets_the_current_utc_day(table, configure):
     configure({"spark.sql.session.timeZone": "+14:00" if datetime.now(timezone.utc).hour >= 11 else "-12:00"})
     before = datetime.now(timezone.utc).date()
