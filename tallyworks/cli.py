@@ -53,7 +53,8 @@ def _student_analysis(spark: SparkSession, args: Namespace) -> None:
 def _shop(spark: SparkSession, args: Namespace) -> None:
     """Open the shop with its books if it is empty, post the requests, and export stock and sales."""
     till = Till(Store(spark, args.store), args.require_positive)
-    run_shop_job(till, read_history(spark, args.input), read_table(spark, args.input, SALE_REQUESTS), args.output)
+    requests = read_table(spark, args.input, SALE_REQUESTS)
+    run_shop_job(till, read_history(spark, args.input), requests, args.output, args.batches)
 
 
 def _seed_shop(spark: SparkSession, args: Namespace) -> None:
@@ -110,6 +111,7 @@ _OPTIONS = {
     "query": {"required": True, "help": "a SELECT statement"},
     "every": {"help": "polling interval such as '1 minute'; by default, take what has arrived and stop"},
     "day": {"help": "YYYY-MM-DD; by default today, in UTC"},
+    "batches": {"type": int, "default": 1, "help": "post a large backlog in this many separately saved parts"},
     "require-positive": {"action": "store_true", "help": "reject zero and negative quantities"},
 }
 
@@ -118,7 +120,7 @@ _COMMANDS = {
     "quarantine-orders": (_quarantine_orders, "input", "store"),
     "student-reports": (_student_reports, "input", "output"),
     "student-analysis": (_student_analysis, "input", "output"),
-    "shop": (_shop, "input", "store", "output", "require-positive"),
+    "shop": (_shop, "input", "store", "output", "batches", "require-positive"),
     "seed-shop": (_seed_shop, "input", "store"),
     "till": (_till, "inbox", "store", "every", "require-positive"),
     "day-report": (_day_report, "store", "output", "day"),

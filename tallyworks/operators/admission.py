@@ -9,12 +9,12 @@ without working through the blocks in turn:
 
 1. All blocks are summarised at once: how much would this block take if it opened with ample stock,
    or nearly sold out?
-2. The product's stock is carried through these small summaries.
+2. The product's stock is carried through these summaries, whose size does not grow with the blocks'.
 3. A block whose opening they do not cover, typically the one in which stock runs out, is summarised
    again around that opening, and step 2 is repeated.
 
-The result is always exact. Each pass settles at least one more block of every product, and two or
-three passes usually settle all of them.
+The result is always exact. Each pass settles at least one more block of every product, and a few
+passes usually settle all of them.
 """
 
 from decimal import Decimal
@@ -30,7 +30,7 @@ from tallyworks.sources.scratch import materialize
 
 _IN_ORDER = ("product_id", "request_id")
 _BLOCK_KEY = ["product_id", "block"]
-_SUMMARIES = "product_id bigint, block int, opening bigint, low bigint, high bigint, taken bigint"
+_SUMMARIES = "product_id bigint, block bigint, opening bigint, low bigint, high bigint, taken bigint"
 _CARRIED = "product_id bigint, block bigint, guess bigint, settled boolean"
 
 

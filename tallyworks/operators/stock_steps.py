@@ -6,6 +6,7 @@ An *outcome* of a block of requests is a row ``(low, high, taken)``: from any op
 
 import sys
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -78,21 +79,26 @@ def _distance(outcomes: np.ndarray, opening: int) -> np.ndarray:
     return np.abs(np.clip(opening, outcomes[:, 0], outcomes[:, 1] - 1) - opening)
 
 
-def _runs(rows: pa.Table, column: str) -> Iterator[pa.Table]:
+def _runs(rows: pa.Table | pa.RecordBatch, column: str) -> Iterator[pa.Table | pa.RecordBatch]:
     _, starts, lengths = np.unique(rows[column].to_numpy(), return_index=True, return_counts=True)
     return (rows.slice(start, length) for start, length in zip(starts, lengths))
 
 
+def _first_values(rows: pa.Table | pa.RecordBatch, *columns: str) -> dict[str, int]:
+    return {name: rows[name][0].as_py() for name in columns}
+
+
 def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce one block, sorted by product and request, to a few outcomes for each of its products."""
-    block = list(batches)
-    if not block:
-        return
-    for requests in _runs(pa.Table.from_batches(block), "product_id"):
-        units = requests["units"].to_numpy()
-        outcomes = np.vstack([_outcomes_by_size(units), _outcomes_near(units, requests["guess"][0].as_py())])
-        labels = {name: pa.repeat(requests[name][0], len(outcomes)) for name in ("product_id", "block", "opening")}
-        yield pa.record_batch(labels | dict(zip(("low", "high", "taken"), outcomes.T)))
+    """Reduce one block, sorted by product and request, to under 200 outcomes for each of its products.
+
+    Of the block's rows, only one product's quantities are held at a time.
+    """
+    runs = (run for batch in batches for run in _runs(batch, "product_id"))
+    for labels, parts in groupby(runs, lambda run: _first_values(run, "product_id", "block", "opening", "guess")):
+        units = np.concatenate([part["units"].to_numpy().copy() for part in parts])
+        outcomes = np.vstack([_outcomes_by_size(units), _outcomes_near(units, labels["guess"])])
+        repeated = {name: pa.repeat(labels[name], len(outcomes)) for name in ("product_id", "block", "opening")}
+        yield pa.record_batch(repeated | dict(zip(("low", "high", "taken"), outcomes.T)))
 
 
 def chain(summaries: pa.Table) -> pa.Table:
@@ -105,8 +111,7 @@ def chain(summaries: pa.Table) -> pa.Table:
     for block in _runs(summaries.sort_by("block"), "block"):
         outcomes = np.column_stack([block[name].to_numpy() for name in ("low", "high", "taken")])
         low, high, taken = outcomes[_distance(outcomes, stock).argmin()].tolist()
-        labels = {name: block[name][0].as_py() for name in ("product_id", "block")}
-        chained.append(labels | {"guess": stock, "settled": low <= stock < high})
+        chained.append(_first_values(block, "product_id", "block") | {"guess": stock, "settled": low <= stock < high})
         stock = min(max(stock, low), high - 1) - taken
     # Nothing depends on how the last block closes.
     chained[-1]["settled"] = True

@@ -8,14 +8,20 @@ from tallyworks.plans.shop.till import Till
 from tallyworks.sources.csv_files import export_tables
 
 
-def run_shop_job(till: Till, opening: sales.History, requests: DataFrame, export_dir: str) -> DataFrame:
+def run_shop_job(
+    till: Till, opening: sales.History, requests: DataFrame, export_dir: str, n_batches: int = 1
+) -> DataFrame:
     """Post ``requests`` and return the sales per day and product name, old and new.
 
     ``opening`` is loaded only into an empty shop and posted requests are ignored, so running again
     changes nothing. The stock list, the available products and the report go to ``export_dir`` as CSV.
+    With several ``n_batches``, a stop loses only the work of the current one.
     """
     open_shop(till.store, opening.products, opening.receipts, opening.sale_items)
-    till.post(requests)
+    if n_batches > 1:
+        till.post_backlog(requests, n_batches)
+    else:
+        till.post(requests)
 
     history = sales.stored_history(till.store)
     report = sales.daily_sales_with_day_revenue(history)

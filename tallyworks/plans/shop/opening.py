@@ -20,6 +20,7 @@ from tallyworks.plans.shop.tables import (
 )
 from tallyworks.plans.shop.till import LAST_RECEIPT_ID, LAST_SALE_ID
 from tallyworks.session import run_together
+from tallyworks.sources.specs import TableSpec
 from tallyworks.sources.store import Store
 from tallyworks.sources.tables import conform
 
@@ -37,13 +38,16 @@ def open_shop(
         return False
 
     batch = store.begin()
-    given = {spec: conform(rows, spec) for spec, rows in books.items() if rows is not None}
-    run_together(store.spark, [partial(batch.append, spec.name, rows) for spec, rows in given.items()])
     last_receipt, last_sale = F.max("receipt_id").alias(LAST_RECEIPT_ID), F.max("sale_id").alias(LAST_SALE_ID)
-    if receipts is not None:
-        batch.advance(**receipts.agg(last_receipt).first().asDict())
-    if sale_items is not None:
-        batch.advance(**sale_items.agg(last_receipt, last_sale).first().asDict())
+    ids_in_use = {RECEIPTS: [last_receipt], SALE_ITEMS: [last_receipt, last_sale]}
+
+    def take_over(spec: TableSpec, rows: DataFrame) -> dict[str, int | None]:
+        stored = batch.append(spec.name, conform(rows, spec))
+        return stored.agg(*ids_in_use[spec]).first().asDict() if spec in ids_in_use else {}
+
+    loads = [partial(take_over, spec, rows) for spec, rows in books.items() if rows is not None]
+    for highest_ids in run_together(store.spark, loads):
+        batch.advance(**highest_ids)
     batch.publish()
     return True
 

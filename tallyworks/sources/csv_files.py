@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.session import run_together
-from tallyworks.sources.files import list_names
+from tallyworks.sources.files import holds_only
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A file of this length fits one sheet, and one task when it is read back.
@@ -21,17 +21,13 @@ ROWS_PER_FILE = 1_000_000
 # Any other line separator would also be substituted for the line feeds inside values.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 _KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-
-def _belongs_to_export(name: str) -> bool:
-    return name in ("_SUCCESS", "_temporary") or (name.startswith("part-") and name.endswith(".csv"))
+_EXPORT_FILES = "{part-*.csv,_SUCCESS,_temporary}"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export ``rows`` to the folder ``path``, in place of an older export and of nothing else."""
-    foreign = [name for name in list_names(rows.sparkSession, path) if not _belongs_to_export(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a CSV export")
+    if not holds_only(rows.sparkSession, path, _EXPORT_FILES):
+        raise FileExistsError(f"{path} holds something that is not part of a CSV export")
     first, *others = rows.columns
     # A lone empty field is quoted, or its row would be a blank line that readers skip.
     blank = "" if others else '""'

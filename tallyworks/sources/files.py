@@ -10,12 +10,22 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+def _entries(spark: SparkSession, folder: str, pattern: str):
+    """The entries whose name matches a glob. They stay in the JVM, as there may be very many."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    return file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether every name in a folder, if there is such a folder, matches the glob ``pattern``."""
+    return len(_entries(spark, folder, pattern)) == len(_entries(spark, folder, "*"))
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name that sorts last among those in a folder that match the glob ``pattern``."""
+    return max((entry.getPath().getName() for entry in _entries(spark, folder, pattern)), default=None)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -45,8 +45,8 @@ class Store:
         self.root = root
         self.progress: dict[str, int] = {}
         self._tables: dict[str, _Table] = {}
-        names = files.list_names(spark, f"{root}/_manifests")
-        self.version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        newest = files.last_name(spark, f"{root}/_manifests", "*.json")
+        self.version = int(newest.removesuffix(".json")) if newest else 0
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
             self.progress = manifest["progress"]

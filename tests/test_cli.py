@@ -63,7 +63,7 @@ def test_any_report_can_be_run_by_name(sample_dir, tmp_path):
 
 
 def test_the_shop_job_exports_its_lists(sample_dir, tmp_path):
-    assert run("shop", input=sample_dir, store=tmp_path / "store", output=tmp_path / "out") == 0
+    assert run("shop", input=sample_dir, store=tmp_path / "store", output=tmp_path / "out", batches=2) == 0
     assert names_in(tmp_path / "out") == {"stock_list", "available_products", "daily_sales"}
 
 

@@ -96,7 +96,7 @@ def test_the_latest_upsert_wins_and_upserts_do_not_pile_up(store, notes):
         batch.upsert("notes", notes(*changes.items()))
         batch.publish()
         expected |= changes
-    assert set(rows_of(store.read("notes"))) == set(expected.items())
+    assert set(rows_of(reopened(store).read("notes"))) == set(expected.items())
     assert store.read("notes").count() == len(expected)
     assert len({Path(file).parent for file in store.read("notes").inputFiles()}) == 2
 
@@ -158,6 +158,7 @@ def test_an_export_replaces_an_older_one_even_with_no_rows(notes, tmp_path):
 
 def test_an_export_refuses_a_folder_that_holds_anything_else(notes, tmp_path):
     (tmp_path / "thesis.txt").write_text("keep")
-    with pytest.raises(FileExistsError):
-        write_csv(notes((1, "a")), str(tmp_path))
+    for path in (tmp_path, tmp_path / "thesis.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(notes((1, "a")), str(path))
     assert (tmp_path / "thesis.txt").read_text() == "keep"
