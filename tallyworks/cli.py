@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from tallyworks.named_queries import NAMED_QUERIES
 from tallyworks.plans.loads import ConstraintError, load_with_quarantine
-from tallyworks.plans.orders.feeds import read_feeds
+from tallyworks.plans.orders.feeds import feed_spec, read_feeds
 from tallyworks.plans.orders.job import run_orders_job
+from tallyworks.plans.orders.tables import ORDERS
 from tallyworks.plans.quality import queries as audits
 from tallyworks.plans.shop.job import run_shop_job
 from tallyworks.plans.shop.opening import seed_catalog
@@ -23,6 +24,7 @@ from tallyworks.session import build_session
 from tallyworks.sources.csv_files import export_tables, write_csv
 from tallyworks.sources.store import Store
 from tallyworks.sources.tables import read_table
+from tallyworks.streaming.orders import start_order_ingest
 from tallyworks.streaming.plumbing import read_inbox
 from tallyworks.streaming.shop import start_till
 
@@ -40,6 +42,12 @@ def _quarantine_orders(spark: SparkSession, args: Namespace) -> None:
     load_with_quarantine(Store(spark, args.store), read_feeds(spark, args.input))
 
 
+def _ingest_orders(spark: SparkSession, args: Namespace) -> None:
+    """Load the order files that arrive in a folder, and keep each client's totals current."""
+    feed = read_inbox(spark, args.inbox, feed_spec(ORDERS), args.max_batch_bytes)
+    start_order_ingest(feed, Store(spark, args.store), args.every).awaitTermination()
+
+
 def _student_reports(spark: SparkSession, args: Namespace) -> None:
     """Export the student register and its eight standard reports."""
     run_report_job(read_register(spark, args.input), args.output)
@@ -65,7 +73,7 @@ def _seed_shop(spark: SparkSession, args: Namespace) -> None:
 def _till(spark: SparkSession, args: Namespace) -> None:
     """Post the request files that arrive in a folder to an opened shop."""
     till = Till(Store(spark, args.store), args.require_positive)
-    start_till(read_inbox(spark, args.inbox, SALE_REQUESTS), till, args.every).awaitTermination()
+    start_till(read_inbox(spark, args.inbox, SALE_REQUESTS, args.max_batch_bytes), till, args.every).awaitTermination()
 
 
 def _day_report(spark: SparkSession, args: Namespace) -> None:
@@ -106,10 +114,11 @@ _OPTIONS = {
     "input": {"required": True, "help": "folder that holds each input table as <name>.parquet"},
     "store": {"required": True, "help": "folder of the lasting tables"},
     "output": {"required": True, "help": "folder for CSV exports; older exports in it are replaced"},
-    "inbox": {"required": True, "help": "folder in which Parquet files of requests arrive"},
+    "inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "name": {"required": True, "choices": sorted(NAMED_QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "query": {"required": True, "help": "a SELECT statement"},
     "every": {"help": "polling interval such as '1 minute'; by default, take what has arrived and stop"},
+    "max-batch-bytes": {"type": int, "help": "the most input that one micro-batch takes, oldest files first"},
     "day": {"help": "YYYY-MM-DD; by default today, in UTC"},
     "batches": {"type": int, "default": 1, "help": "post a large backlog in this many separately saved parts"},
     "require-positive": {"action": "store_true", "help": "reject zero and negative quantities"},
@@ -118,11 +127,12 @@ _OPTIONS = {
 _COMMANDS = {
     "orders": (_orders, "input", "store", "output"),
     "quarantine-orders": (_quarantine_orders, "input", "store"),
+    "ingest-orders": (_ingest_orders, "inbox", "store", "every", "max-batch-bytes"),
     "student-reports": (_student_reports, "input", "output"),
     "student-analysis": (_student_analysis, "input", "output"),
     "shop": (_shop, "input", "store", "output", "batches", "require-positive"),
     "seed-shop": (_seed_shop, "input", "store"),
-    "till": (_till, "inbox", "store", "every", "require-positive"),
+    "till": (_till, "inbox", "store", "every", "max-batch-bytes", "require-positive"),
     "day-report": (_day_report, "store", "output", "day"),
     "audit": (_audit, "input", "output"),
     "report": (_report, "name", "input", "output"),

@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _UNBOUNDED = 1 << 62
+# These trade the size of a summary against the number of passes. They never affect the result.
 _OPENINGS_TRIED = 2048
 _OUTCOMES_KEPT = 128
 

@@ -33,9 +33,9 @@ def open_shop(
     The till's receipt and line numbers will continue above every id that the history mentions.
     """
     books = {ADOPTED_PRODUCTS: products, RECEIPTS: receipts, SALE_ITEMS: sale_items}
-    store.create_tables(*books, LEDGER, DAILY_TAKINGS)
-    if not all(store.read(spec.name).isEmpty() for spec in books):
+    if _has_rows(store, *books):
         return False
+    store.create_tables(*books, LEDGER, DAILY_TAKINGS)
 
     batch = store.begin()
     last_receipt, last_sale = F.max("receipt_id").alias(LAST_RECEIPT_ID), F.max("sale_id").alias(LAST_SALE_ID)
@@ -53,14 +53,14 @@ def open_shop(
 
 
 def seed_catalog(store: Store, products: DataFrame) -> bool:
-    """Fill a new shop with categories and products, numbered from 1. Returns whether it had no category.
+    """Fill a new shop with categories and products, numbered from 1. Returns whether it had no catalog.
 
     Both are numbered in the order of the delivered ``product_id``. A product that breaks a rule, such
     as by negative stock, raises ConstraintError and nothing is stored.
     """
-    store.create_tables(CATEGORIES, SEEDED_PRODUCTS, RECEIPTS, SALE_ITEMS, LEDGER, DAILY_TAKINGS)
-    if not store.read(CATEGORIES.name).isEmpty():
+    if _has_rows(store, CATEGORIES, PRODUCTS):
         return False
+    store.create_tables(CATEGORIES, SEEDED_PRODUCTS, RECEIPTS, SALE_ITEMS, LEDGER, DAILY_TAKINGS)
     require_sound(products, PRODUCTS)
 
     batch = store.begin()
@@ -70,3 +70,7 @@ def seed_catalog(store: Store, products: DataFrame) -> bool:
     batch.append(PRODUCTS.name, conform(attach(renumbered, categories, ["category"]), SEEDED_PRODUCTS))
     batch.publish()
     return True
+
+
+def _has_rows(store: Store, *specs: TableSpec) -> bool:
+    return any(spec.name in store.table_names and not store.read(spec.name).isEmpty() for spec in specs)

@@ -24,6 +24,7 @@ from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.store import Store
 from tallyworks.sources.tables import read_table
 
+# Default parameters: the busiest day; that, a closed and two malformed days; a product search.
 REPORT_DAY = "2025-11-28"
 TYPED_DAYS = (REPORT_DAY, "2025-05-01", "2025-3-5", "junk")
 SEARCH_TEXT = "usb-кабель"

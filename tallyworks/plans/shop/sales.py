@@ -131,15 +131,14 @@ def revenue_calendar(history: History) -> DataFrame:
     The windows see one row per calendar day, however many lines there are.
     """
     by_day = Window.orderBy("sale_date")
-    open_day = F.col("sale_date")
-    until_next = F.coalesce(F.date_sub(F.lead(open_day).over(by_day), 1), open_day)
+    days_to_next = F.coalesce(F.datediff(F.lead("sale_date").over(by_day), "sale_date"), F.lit(1))
     calendar = (
         _revenue_per_day(history)
-        .withColumn("until", until_next)
-        .withColumn("day", F.explode(F.sequence(F.unix_date(open_day), F.unix_date("until"))))
+        .withColumn("closed_days", days_to_next - 1)
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "closed_days")))
         .select(
-            F.date_from_unix_date("day").alias("sale_date"),
-            F.when(F.col("day") == F.unix_date(open_day), F.col("revenue")).otherwise(0).alias("revenue"),
+            F.date_add("sale_date", "days_later").alias("sale_date"),
+            F.when(F.col("days_later") == 0, F.col("revenue")).otherwise(0).alias("revenue"),
         )
     )
     return calendar.withColumns(

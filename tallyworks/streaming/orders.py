@@ -27,7 +27,8 @@ def start_order_ingest(feed: DataFrame, store: Store, every: str | None = None)
     """Store each order's first complete row, and keep every client's totals current.
 
     The stored orders themselves tell a resend from a new order, however late it comes. Foreign keys
-    are not checked, since a client may arrive after its first order.
+    are not checked, since a client may arrive after its first order. The totals cover the orders that
+    this stream has stored, not those that a batch load put into the same store.
     """
     store.create_tables(ORDERS, CLIENT_TOTALS)
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.sources.files import last_name
 from tallyworks.sources.scratch import short_lived_tables
 from tallyworks.sources.specs import TableSpec
 from tallyworks.sources.store import Batch, Store
@@ -32,7 +33,9 @@ def start_into_store(
     arrived and stops. Its checkpoint lies in the store, and a micro-batch's number is published
     with its writes, so one that Spark replays after a failure is recognised and skipped.
     """
-    counter = f"last_micro_batch_of_{name}"
+    counter, checkpoint = f"last_micro_batch_of_{name}", f"{store.root}/_streams/{name}"
+    if counter in store.progress and last_name(store.spark, checkpoint, "*") is None:
+        raise FileNotFoundError(f"{checkpoint} is gone, so new micro-batches would be mistaken for replays")
 
     def apply(rows: DataFrame, number: int) -> None:
         if number <= store.progress.get(counter, -1):
@@ -45,7 +48,7 @@ def start_into_store(
         batch.advance(**{counter: number})
         batch.publish()
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_streams/{name}")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.foreachBatch(apply).trigger(**trigger).start()
 

@@ -4,7 +4,7 @@ import shutil
 import pytest
 
 from tallyworks.cli import main
-from tallyworks.plans.orders.sql import LARGE_ORDERS
+from tallyworks.plans.orders.sql import LARGE_ORDERS, ORDER_TOTAL
 from tallyworks.plans.shop.sql import ISSUE_RECEIPTS
 from tests.compare import run_sql
 
@@ -12,7 +12,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def run(command, **options):
-    return main([command, *(f"--{name}={value}" for name, value in options.items())])
+    return main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
 def exported(folder):
@@ -43,6 +43,16 @@ def test_feeds_with_orphans_are_refused_but_can_be_quarantined(awkward_dir, tmp_
     assert {row["reason"] for row in exported(out / "why")} == {"missing_value", "orphan", "repeated_key"}
 
 
+def test_orders_are_ingested_from_an_inbox_file_by_file(sample_dir, tmp_path):
+    store, inbox = tmp_path / "store", tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("first", "resent"):
+        shutil.copy(f"{sample_dir}/client_orders.parquet", inbox / f"{name}.parquet")
+    assert run("ingest-orders", inbox=inbox, store=store, max_batch_bytes=1) == 0
+    assert run("sql", store=store, query="SELECT sum(total) AS total FROM client_totals", output=tmp_path / "sum") == 0
+    assert float(exported(tmp_path / "sum")[0]["total"]) == run_sql(ORDER_TOTAL, sample_dir)["total"][0].as_py()
+
+
 def test_the_student_jobs_fill_their_folder(sample_dir, tmp_path):
     assert run("student-reports", input=sample_dir, output=tmp_path) == 0
     assert run("student-analysis", input=sample_dir, output=tmp_path) == 0

@@ -37,6 +37,17 @@ def test_picking_first_rows_reads_only_the_columns_in_use(spark, sample_dir, pla
     assert "completion_date" not in text and "Sort" not in text
 
 
+def test_deciding_requests_shuffles_them_once(spark, sample_dir, plan):
+    text = plan(shop.decisions_dry_run(spark, sample_dir), "simple")
+    assert re.findall(r"Exchange (\w+)\((\w+)", text) == [("hashpartitioning", "product_name")] * 2
+    assert text.count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize("report", [students.grade_bands, students.student_standing, orders.client_statements])
+def test_places_are_given_without_gathering_rows_in_one_task(spark, sample_dir, plan, report):
+    assert "SinglePartition" not in plan(report(spark, sample_dir))
+
+
 def test_a_shortlist_never_sorts_all_candidates(spark, sample_dir, plan):
     assert "TakeOrderedAndProject" in plan(students.top_students(spark, sample_dir))
 

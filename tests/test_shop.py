@@ -183,12 +183,17 @@ def test_a_shop_is_seeded_once_and_can_then_sell(store, products, requests):
         seed_catalog(store, products.withColumn("stock", F.col("stock") - 4))
     assert seed_catalog(store, products)
     assert not seed_catalog(store, products.withColumn("category", F.lit("Другое")))
+    assert not open_shop(store, products)
     assert rows_of(store.read("categories")) == [(1, "Кухня"), (2, "Дом")]
     Till(store).post(requests)
     assert rows_of(store.read("products").select("product_id", "category_id")) == [(1, 1), (2, 2), (3, 1)]
     assert_books_agree(store)
 
 
+def test_an_opened_shop_is_not_seeded(shop, products):
+    assert not seed_catalog(shop, products)
+
+
 def test_republishing_a_day_leaves_the_files_of_other_days_alone(spark, history, tmp_path):
     def quantities():
         return rows_of(publishing.read_published(spark, str(tmp_path)).select("sale_date", "quantity"))

@@ -79,3 +79,11 @@ def test_program_scores(deliver, store, data_dir, standing):
     deliver("students", shuffled("students"), lambda rows: students.start_program_scores(rows, store))
     scores = students.current_program_scores(store, standing("study_programs"))
     assert_matches_sql(scores, sql.STREAM_PROGRAM_SCORES, data_dir)
+
+
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(spark, store, tmp_path):
+    batch = store.begin()
+    batch.advance(last_micro_batch_of_program_tallies=4)
+    batch.publish()
+    with pytest.raises(FileNotFoundError):
+        students.start_program_scores(read_inbox(spark, str(tmp_path), INPUTS["students"]), store)
