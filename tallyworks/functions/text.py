@@ -11,15 +11,17 @@ _REMARK_OR_NON_LETTER = r'(?s)[,("](?<=[\p{L}\p{M}]\s{0,3}.).*|[^\p{L}\p{N}]'
 _SHORTEST_NAME_WITH_TYPOS = 5
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A to Z in lower case and all else unchanged. Pure ASCII takes a much faster route."""
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
 
 
 def contains_text(text: Column, wanted: str) -> Column:
     """Whether ``text`` contains the literal ``wanted``, ignoring the case of A to Z only."""
     if not any(letter in string.ascii_letters for letter in wanted):
         return text.contains(wanted)
-    return _lower_ascii(text).contains(_lower_ascii(F.lit(wanted)))
+    return lower_ascii(text).contains(lower_ascii(F.lit(wanted)))
 
 
 def canonical_name(name: Column) -> Column:

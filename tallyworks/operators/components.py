@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import attach
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, ship_library
 
-_EDGES = "id bigint, group_id bigint"
+EDGES = "id bigint, group_id bigint"
 # How many Arrow batches of edges a task holds at a time.
 _BATCHES_AT_ONCE = 100
 
@@ -44,23 +44,29 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges))
 
 
+def star_edges(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edges that connect what the given ones do: from each id to the lowest one of its group."""
+    ids, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, lowest = ends.reshape(2, -1), np.arange(len(ids))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    moved = ids != ids[lowest]
+    return ids[moved], ids[lowest][moved]
+
+
 def _shorten_locally(edges: DataFrame) -> DataFrame:
     """Collapse the chains within each bounded chunk of edges, as a combiner does before a shuffle."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-            ids, ends = np.unique(np.concatenate(columns), return_inverse=True)
-            ends, lowest = ends.reshape(2, -1), np.arange(len(ids))
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-                while (lowest != lowest[lowest]).any():
-                    lowest = lowest[lowest]
-                ends = lowest[ends]
-            moved = ids != ids[lowest]
-            yield pa.record_batch({"id": ids[moved], "group_id": ids[lowest][moved]})
-
-    return edges.mapInArrow(shorten, _EDGES)
+            ends = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            yield pa.record_batch(list(star_edges(*ends)), names=["id", "group_id"])
+
+    ship_library(edges.sparkSession)
+    return edges.mapInArrow(shorten, EDGES)
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:

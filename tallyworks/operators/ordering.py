@@ -37,15 +37,19 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return blocks.select(*rows.columns, (before_block + F.col("_position") + 1).alias(name))
 
 
+def total_before(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``weight`` over the earlier rows along ``order``, which has no ties."""
+    blocks, before_block = _sorted_blocks(rows, order, F.col(weight))
+    within_block = F.sum(weight).over(Window.partitionBy("_block").orderBy("_position")) - F.col(weight)
+    return blocks.select(*rows.columns, (before_block + within_block).alias(name))
+
+
 def rank_values(counts: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add the column ``name``: 1 plus the number of holders of a larger value, so ties share a place.
 
     ``counts`` has one row per group and value, with the number of its holders in ``n``.
     """
-    order = [*within, F.desc(value)]
-    blocks, before_block = _sorted_blocks(counts, order, F.col("n"))
-    within_block = F.sum("n").over(Window.partitionBy("_block").orderBy("_position")) - F.col("n")
-    ranked = blocks.withColumn(name, before_block + within_block + 1)
+    ranked = total_before(counts, [*within, F.desc(value)], "n", name).withColumn(name, F.col(name) + 1)
     if within:
         starts = ranked.groupBy(*within).agg(F.min(name).alias("_start"))
         ranked = attach(ranked, starts, within).withColumn(name, F.col(name) - F.col("_start") + 1)

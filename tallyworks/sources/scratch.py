@@ -1,17 +1,23 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
 
+import io
 import tempfile
+import threading
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.sources.files import TemporaryFolder
+from tallyworks.sources.files import TemporaryFolder, create_file
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived_tables")
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,13 +38,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable in the executors' Python workers, unless it came as an archive already."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark, 'library')}/{package.name}-modules.zip"
+        create_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them reliably, partition by partition."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table.
 
     Unlike a checkpoint, the table has a measured size, by which Spark decides whether a later join
@@ -47,7 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), "table")
     _short_lived.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
+    rows.write.parquet(f"{folder.path}/rows", compression=compression)
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 

@@ -100,7 +100,7 @@ class Store:
         tables, progress = self._tables | changed, self.progress | progress
         manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "progress": progress}
         try:
-            files.create_text(self.spark, self._manifest_path(version), json.dumps(manifest, indent=1))
+            files.create_file(self.spark, self._manifest_path(version), json.dumps(manifest, indent=1).encode())
         except FileExistsError as error:
             raise StaleStoreError(f"{self.root} has changed since it was read") from error
         self.version, self._tables, self.progress = version, tables, progress
