@@ -7,13 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyworks.plans.quality.queries import INPUTS
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
