@@ -99,7 +99,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
     def lowest_sum(codes: Column) -> Column:
         def slide(state: Column, at: Column) -> Column:
             counts, entering, leaving = state["counts"], codes[at], F.get(codes, at - window)
-            change = gain[counts[entering]] - F.zeroifnull(gain[counts[leaving] - 1])
+            change = gain[counts[entering]] - F.zeroifnull(F.get(gain, F.get(counts, leaving) - 1))
             total = state["total"] + F.when(entering == leaving, 0).otherwise(change)
             lowest = F.when(at >= window - 1, F.least(state["lowest"], total))
             return _struct(counts=_recount(counts, entering, leaving), total=total, lowest=lowest)
