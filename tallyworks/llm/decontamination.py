@@ -153,15 +153,18 @@ def _verified(occurrences: DataFrame, prefixes: DataFrame, matching: Matching) -
     """Join prefixes to their occurrences, and hold each window against the stretch of its size around them."""
     reach = matching.window_words - matching.shingle_words
     around = Window.partitionBy("row_key").orderBy("position").rangeBetween(-reach, reach)
-    nearby = F.map_from_entries(F.collect_list(F.struct("position", "shingle")).over(around))
+    nearby = F.collect_list(F.struct("position", "shingle")).over(around)
     start = F.col("position") - F.col("place")
     long_enough = F.size("nearby") >= F.col("needed")
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    in_place = F.filter("shingles", lambda shingle, place: F.col("nearby")[start + place] == shingle)
+
+    def is_in_place(shingle: Column, place: Column) -> Column:
+        return F.array_contains("nearby", F.struct((start + place).alias("position"), shingle.alias("shingle")))
+
     return (
         occurrences.withColumn("nearby", nearby)
         .join(prefixes, "shingle")
-        .where(long_enough & fits & (F.size(in_place) >= F.col("needed")))
+        .where(long_enough & fits & (F.size(F.filter("shingles", is_in_place)) >= F.col("needed")))
         .select("row_key", start.alias("start"), "length", "window")
     )
 
