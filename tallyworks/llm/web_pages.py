@@ -20,6 +20,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _TARGET = re.compile(r"""\s(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # Elements that start a line, and elements that only part words.
 _BLOCKS = (
     "address article aside blockquote br dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li "
@@ -77,14 +78,19 @@ def read_html(source: str) -> Page:
         if element:
             visible.append(_SEPARATORS.get(element.lower(), ""))
             if attributes and (target := _TARGET.search(attributes)):
-                links.append(html.unescape(target[target.lastindex]))
+                links.append(_unescape(target[target.lastindex]))
         elif raw_element and title is None and raw_element.lower() == "title":
-            title = " ".join(html.unescape(content).split())
+            title = " ".join(_unescape(content).split())
         visible.append(following)
-    blocks = (block.split() for block in html.unescape("".join(visible)).split("\0") if block)
+    blocks = (block.split() for block in _unescape("".join(visible)).split("\0") if block)
     return Page(title, links, "\n".join(" ".join(words) for words in blocks if words))
 
 
+def _unescape(text: str) -> str:
+    """Resolve character references. A number beyond Unicode is shortened first, as Python refuses very long ones."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _joined_chunks(body: bytes) -> bytes:
     chunks, position = [], 0
     while header := _CHUNK_SIZE.match(body, position):
