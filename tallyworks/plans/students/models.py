@@ -1,8 +1,11 @@
-"""The score to expect of a student, fitted with Spark's MLlib."""
+"""The score to expect of a student: a least-squares fit of one effect for each level, program and mode.
+
+The fit runs on one weighted row per combination of ids, which has the same solution as the students
+themselves. The effects stay in a table throughout, so there may be any number of them.
+"""
+
+import math
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,34 +13,62 @@ from tallyworks.operators.joins import attach
 from tallyworks.plans.students.tables import ENROLMENT, SCORE_IN_RANGE
 from tallyworks.sources.scratch import materialize
 
-# The size of the model, within what MLlib solves exactly and in one pass.
-MAX_EFFECTS = 4000
-# A penalty or weight too small to move the fit, yet enough to keep its solution unique.
-_NEGLIGIBLE = 1e-6
+# The fit is done when no effect could lower the mean squared error by as much as this.
+_TOLERANCE = 1e-8
 
 
-def expected_scores(students: DataFrame, max_effects: int = MAX_EFFECTS) -> DataFrame:
-    """Every student's ``predicted_score``: the sum of one effect each for level, program and mode.
+def expected_scores(students: DataFrame) -> DataFrame:
+    """Every student's ``predicted_score``: the mean score plus one effect each for level, program and mode.
 
-    Null and unknown ids are categories too, and mistyped scores are not learned from. The regression
-    runs on one weighted row per combination of ids, which has the same least-squares solution as
-    the students themselves. If there are more than ``max_effects`` categories, a combination that
-    has one of the rarest is given its own mean instead.
+    Null and unknown ids are categories too. Mistyped scores are not learned from, and a category without
+    a usable score has no effect. If no score is usable, all predictions are null.
     """
     valid_score = F.when(F.expr(SCORE_IN_RANGE.condition), F.col("score"))
-    cells = materialize(
-        students.groupBy(*ENROLMENT).agg(F.count(valid_score).alias("weight"), F.avg(valid_score).alias("label"))
-    ).withColumn("categories", F.array(*(F.concat_ws(" ", F.lit(name), name) for name in ENROLMENT)))
-    training = cells.where(F.col("weight") > 0)
-    if training.isEmpty():
+    tallies = (F.count(valid_score).alias("n"), F.sum(valid_score).alias("total"))
+    cells = materialize(students.groupBy(*ENROLMENT).agg(*tallies))
+    n_scores, total = cells.agg(F.sum("n"), F.sum("total")).first()
+    if not n_scores:
         return students.select("student_id", "score", F.lit(None).cast("double").alias("predicted_score"))
 
-    one_hot = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=max_effects).fit(training)
-    lacks_an_effect = F.size(F.array_remove(vector_to_array("features"), 0.0)) < len(ENROLMENT)
-    weight = F.when(lacks_an_effect, _NEGLIGIBLE).otherwise(F.col("weight"))
-    regression = LinearRegression(weightCol="weight", regParam=_NEGLIGIBLE)
-    model = regression.fit(one_hot.transform(training).withColumn("weight", weight))
+    mean = total / n_scores
+    each_category = F.explode(F.array(*(F.concat_ws(" ", F.lit(name), name) for name in ENROLMENT)))
+    categories = cells.withColumn("category", each_category)
+    training = categories.where(F.col("n") > 0)
+    overlaps = training.withColumn("other", each_category).groupBy("category", "other").agg(F.sum("n").alias("shared"))
+    residual = F.sum(F.col("total") - mean * F.col("n")).alias("residual")
+    residuals = training.groupBy("category").agg(F.sum("n").alias("n"), residual)
+    effects = _solve(materialize(overlaps), residuals, _TOLERANCE * n_scores)
 
-    predicted = F.coalesce(F.when(lacks_an_effect, F.col("label")), "prediction")
-    predictions = model.transform(one_hot.transform(cells)).select(*ENROLMENT, predicted.alias("predicted_score"))
+    predicted = (mean + F.zeroifnull(F.sum("effect"))).alias("predicted_score")
+    predictions = categories.join(effects, "category", "left").groupBy(*ENROLMENT).agg(predicted)
     return attach(students, predictions, ENROLMENT).select("student_id", "score", "predicted_score")
+
+
+def _solve(overlaps: DataFrame, residuals: DataFrame, tolerance: float) -> DataFrame:
+    """Each category's ``effect``, by conjugate gradients on the sparse normal equations.
+
+    ``overlaps`` counts the students that two categories have ``shared``. This is the form of Chronopoulos and
+    Gear (1989), scaled by each category's size, in which a pass is one join and two sums.
+    """
+    state = residuals.withColumns(dict.fromkeys(("effect", "direction", "image"), F.lit(0.0)))
+    step = F.col("residual") / F.col("n")
+    previous_gain, length = math.inf, 1.0
+    while True:
+        steps = state.select(F.col("category").alias("other"), step.alias("step"))
+        pull = F.sum(F.col("shared") * F.col("step")).alias("pull")
+        state = materialize(state.join(overlaps.join(steps, "other").groupBy("category").agg(pull), "category"))
+        gain, curvature = state.agg(F.sum(step * F.col("residual")), F.sum(step * F.col("pull"))).first()
+        if gain <= tolerance:
+            return state.select("category", "effect")
+
+        momentum, previous_gain = gain / previous_gain, gain
+        length = gain / (curvature - momentum * gain / length)
+        direction, image = step + momentum * F.col("direction"), F.col("pull") + momentum * F.col("image")
+        state = state.select(
+            "category",
+            "n",
+            (F.col("residual") - length * image).alias("residual"),
+            (F.col("effect") + length * direction).alias("effect"),
+            direction.alias("direction"),
+            image.alias("image"),
+        )

@@ -15,13 +15,16 @@ from tallyworks.plans.orders import queries as orders
 from tallyworks.plans.orders.sql import WITH_LOADED
 from tallyworks.plans.shop import queries as shop
 from tallyworks.plans.shop.requests import most_requested
+from tallyworks.plans.shop.sales import History, product_variety
 from tallyworks.plans.students import queries as students
-from tallyworks.plans.students.models import MAX_EFFECTS, expected_scores
+from tallyworks.plans.students.models import expected_scores
+from tallyworks.plans.students.namesakes import name_variety
 from tests.compare import rows_of, run_sql
 
 ORDERS = (
     "order_id int, amount decimal(18,2), completion_date date, is_completed int, status_sent boolean, received_on date"
 )
+REGISTER = "student_id bigint, level_id bigint, program_id bigint, mode_id bigint, score bigint"
 
 
 @pytest.fixture(params=["larger_sample_dir", "awkward_dir", "empty_dir"])
@@ -73,6 +76,22 @@ def test_distinct_products_are_within_five_percent(spark, data_dir):
     assert found == {day: (len(sold), near_count(sold), near_count(weeks[day])) for day, sold in days.items()}
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_distinct_names_are_within_three_percent_in_very_large_programs(spark):
+    names = {"surname": F.col("id") % 240_000, "given_name": F.col("id") % 720_000, "patronymic": F.lit(None)}
+    register = spark.range(1_000_000).withColumns({name: value.cast("string") for name, value in names.items()})
+    found = rows_of(name_variety(register.withColumn("program_id", F.col("id") % 2)))
+    assert found == [(key, 500_000, pytest.approx(120_000, rel=0.03), pytest.approx(360_000, rel=0.03)) for key in (0, 1)]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_distinct_products_are_within_three_percent_on_very_busy_days(spark, table):
+    receipts = table([(day, date(2025, 1, 1 + day)) for day in range(9)], "receipt_id bigint, sale_date date")
+    lines = spark.range(9 * 150_000).selectExpr("id % 9 AS receipt_id", "id div 9 + id % 9 * 50000 AS product_id")
+    found = [row[2:] for row in rows_of(product_variety(History(lines, receipts, products=None)))]
+    assert found == [pytest.approx((150_000, 150_000 + 50_000 * min(day, 6)), rel=0.03) for day in range(9)]
+
+
 def assert_dominant_names(found, names):
     counts, total = Counter(names), len(names)
     estimates = {name: estimate for name, estimate, _ in found}
@@ -96,9 +115,8 @@ def test_dominant_names_are_found_among_more_names_than_a_sketch_holds(spark):
     assert_dominant_names(rows_of(most_requested(requests)), requests.toArrow()[0].to_pylist())
 
 
-@pytest.mark.parametrize("max_effects", [MAX_EFFECTS, 12])
-def test_expected_scores_reach_the_least_squares_error(spark, data_dir, max_effects):
-    predicted = {key: value for key, _, value in rows_of(students.predict_student_scores(spark, data_dir, max_effects))}
+def test_expected_scores_reach_the_least_squares_error(spark, data_dir):
+    predicted = {key: value for key, _, value in rows_of(students.predict_student_scores(spark, data_dir))}
     register = select("SELECT student_id, score, level_id, program_id, mode_id FROM students", data_dir)
     assert len(predicted) == len(register)
     assert np.isfinite(list(predicted.values())).all()
@@ -120,10 +138,26 @@ def test_expected_scores_fill_gaps_and_ignore_mistyped_ones(table):
     cells = [(level, program) for level in (1, 2, None) for program in (0, 1, 2)]
     scores = [None, *(truth(*cell) for cell in cells[1:-1]), 740]
     rows = [(number, *cell, 1, score) for number, (cell, score) in enumerate(zip(cells, scores))]
-    register = table(rows, "student_id bigint, level_id bigint, program_id bigint, mode_id bigint, score bigint")
+    register = table(rows, REGISTER)
     assert [row[2] for row in rows_of(expected_scores(register))] == pytest.approx([truth(*c) for c in cells], abs=0.01)
 
 
+def test_thousands_of_programs_are_all_fitted_and_an_outlier_in_a_rare_one_stands_out(table):
+    chance, programs = np.random.default_rng(0), np.append(np.repeat(np.arange(1, 6500), 4), [0, 0, 0])
+    levels, modes = np.arange(len(programs)) % 3, chance.integers(0, 3, len(programs))
+    scores = 30 + programs % 20 + 6 * levels + 3 * modes + chance.integers(-2, 3, len(programs))
+    scores[-1] = 100
+    rows = np.column_stack([np.arange(len(scores)), levels, programs, modes, scores]).tolist()
+    residuals = scores - [row[2] for row in rows_of(expected_scores(table(rows, REGISTER)))]
+
+    def within_programs(values):
+        return values - (np.bincount(programs, values) / np.bincount(programs))[programs]
+
+    design = np.column_stack([within_programs(ids == value) for ids in (levels, modes) for value in (1, 2)])
+    assert np.mean(residuals**2) == pytest.approx(np.linalg.lstsq(design, within_programs(scores))[1][0] / len(scores))
+    assert residuals[-1] > 30 and np.abs(residuals[:-3]).max() < 5
+
+
 def test_completion_probabilities_hold_up_on_later_orders(table):
     chance, rows, truth = random.Random(0), [], []
     for number in range(4000):
