@@ -4,10 +4,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyworks.operators.grouping import count_by
 from tallyworks.plans.students import namesakes, rankings, summaries
 from tallyworks.plans.students.register import SPECS, Register, load_register
+from tallyworks.plans.students.tables import ENROLMENT
 from tallyworks.sources.csv_files import export_tables
+from tallyworks.sources.scratch import materialize
 
 
 class Analysis(NamedTuple):
@@ -19,13 +20,14 @@ class Analysis(NamedTuple):
 
 
 def standard_reports(register: Register) -> dict[str, DataFrame]:
-    """The reports of every run, by name."""
+    """The reports of every run, by name. The five summaries come from one pass over the students."""
+    tallies = materialize(summaries.tally_scores(register.students, *ENROLMENT))
     return {
-        "total": count_by(register.students),
-        "programs": summaries.headcount_by(register, "program"),
-        "modes": summaries.headcount_by(register, "study_mode"),
-        "stats": summaries.program_score_stats(register),
-        "breakdown": summaries.score_breakdown(register),
+        "total": tallies.agg(*summaries.merged_statistics()).select("n"),
+        "programs": summaries.headcount_by(register, "program", tallies),
+        "modes": summaries.headcount_by(register, "study_mode", tallies),
+        "stats": summaries.program_score_stats(register, tallies),
+        "breakdown": summaries.score_breakdown(register, tallies),
         "top5": rankings.top_students(register),
         "surnames": namesakes.shared_surnames(register.students),
         "full_names": namesakes.shared_full_names(register.students),

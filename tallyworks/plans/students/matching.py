@@ -2,8 +2,9 @@
 
 Records are never compared in pairs. Each rule names the fields on which records must agree, and the
 records that do form a block. A block counts as one person only if strangers are unlikely to agree
-that well by chance, going by how common the agreed values are in the rest of the register. A rare
-full name is thus enough by itself, while a common one also needs the same program and score.
+that well by chance, going by how common the agreed values are in the register. A rare full name is
+thus enough by itself, while a common one also needs the same program and score. So does a name, such as
+a placeholder, whose holders differ in more ways than one person's records would.
 
 Where a rule lets one part of the name differ, that part must be a typo away or missing, so that
 siblings in one class stay apart.
@@ -23,8 +24,10 @@ from tallyworks.operators.joins import attach
 from tallyworks.plans.students.tables import ENROLMENT, FULL_NAME
 from tallyworks.sources.scratch import materialize
 
-# A block is one person if fewer strangers than this are expected to fall into it. About one record in
-# fifty repeats a person, so at this limit a repeat is still the likelier explanation.
+# About this share of the records repeats a person.
+REPEAT_RATE = 0.02
+# A block is one person if fewer strangers than this are expected to fall into it. At this limit a repeat
+# is still the likelier explanation.
 MAX_CHANCE_MATCHES = 0.005
 
 _FIELDS = (*FULL_NAME, *ENROLMENT, "score")
@@ -91,21 +94,46 @@ def _field_values(records: DataFrame, *kept: str) -> DataFrame:
     return as_text.unpivot(list(kept), list(_FIELDS), "field", "value").where(F.col("value").isNotNull())
 
 
+def _name_keys() -> Column:
+    """For each rule, a hash of the parts of the name on which it needs records to agree."""
+    agreed = [tuple(name for name in rule.agreed if name in FULL_NAME) for rule in _RULES]
+    return F.array(*(row_hash(*parts, seed=agreed.index(parts)) for parts in agreed))
+
+
+def _varied_names(records: DataFrame) -> DataFrame:
+    """The names whose ``n_holders`` have ``n_variants`` of enrolment and score: more than one repeat explains."""
+    named = records.select(F.explode(F.array_distinct(_name_keys())).alias("name_key"), *ENROLMENT, "score")
+    variants = F.count_distinct(row_hash(*ENROLMENT, "score")).alias("n_variants")
+    return named.groupBy("name_key").agg(F.count("*").alias("n_holders"), variants).where("n_variants > 2")
+
+
 def _with_chance_matches(blocks: DataFrame, records: DataFrame) -> DataFrame:
-    """Each block with ``log_chance``, the log of how many strangers would share its values by chance."""
+    """Each block with ``log_chance``, the log of how many strangers would share its values by chance.
+
+    Fields are taken to be independent, which the parts of a name need not be. Each further variant among a
+    name's holders would take one more repeat to explain, and makes namesakes that much likelier, until all
+    these holders count as strangers.
+    """
     holders = count_by(_field_values(records), "field", "value")
     agreed_fields = F.array(*(F.lit(list(rule.agreed)) for rule in _RULES))[F.col("rule")]
-    examples = _field_values(blocks.join(records, "id"), *_BLOCK, "size")
-    agreed = examples.where(F.array_contains(agreed_fields, F.col("field")))
-    # Half a holder keeps a value that nobody outside the block has from counting as proof.
-    outside = F.col("n") - F.col("size") + 0.5
+    examples = blocks.join(records, "id").withColumn("name_key", _name_keys()[F.col("rule")])
+    agreed = _field_values(examples, *_BLOCK, "name_key").where(F.array_contains(agreed_fields, F.col("field")))
+    log_records = math.log(max(records.count(), 1))
+    # All holders but one pair count, and half a holder keeps a value that only this pair has from being proof.
+    log_share = F.log(F.col("n") - 1.5) - log_records
+    of_name = F.col("field").isin(*FULL_NAME)
     evidence = (
         attach(agreed, holders, ["field", "value"])
-        .groupBy(*_BLOCK)
-        .agg(F.sum(F.log(outside)).alias("log_holders"), F.count("*").alias("n_values"))
+        .groupBy(*_BLOCK, "name_key")
+        .agg(
+            (F.sum(F.when(of_name, log_share).otherwise(0)) + log_records).alias("log_namesakes"),
+            F.sum(F.when(of_name, 0).otherwise(log_share)).alias("log_other_shares"),
+        )
     )
-    log_records = F.log(count_by(records).scalar())
-    return evidence.withColumn("log_chance", F.col("log_holders") - (F.col("n_values") - 1) * log_records)
+    raised = F.col("log_namesakes") - (F.col("n_variants") - 2) * math.log(REPEAT_RATE)
+    log_namesakes = F.greatest("log_namesakes", F.least(raised, F.log(F.col("n_holders") - 2)))
+    varied = attach(evidence, _varied_names(records), ["name_key"], "left")
+    return varied.withColumn("log_chance", log_namesakes + F.col("log_other_shares"))
 
 
 def _spelling_keys(members: DataFrame) -> DataFrame:

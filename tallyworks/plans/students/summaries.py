@@ -1,7 +1,8 @@
 """Headcounts and score statistics for groups of students.
 
 Students are tallied by id first, and only the tallies meet the lookups. Reports by title then merge
-the ids that share one. Null scores count as students but not as scores.
+the ids that share one. Null scores count as students but not as scores. Reports that take ``tallies`` can
+share one tally by all three ids instead of each reading the students.
 """
 
 from collections.abc import Mapping
@@ -46,29 +47,31 @@ def merged_statistics() -> list[Column]:
     ]
 
 
-def _titled_tallies(register: Register, *titles: str) -> DataFrame:
-    return register.with_titles(tally_scores(register.students, *(TITLE_IDS[title] for title in titles)), *titles)
+def _titled_tallies(register: Register, *titles: str, tallies: DataFrame | None = None) -> DataFrame:
+    if tallies is None:
+        tallies = tally_scores(register.students, *(TITLE_IDS[title] for title in titles))
+    return register.with_titles(tallies, *titles)
 
 
-def statistics_by(register: Register, *titles: str) -> DataFrame:
+def statistics_by(register: Register, *titles: str, tallies: DataFrame | None = None) -> DataFrame:
     """Headcount and highest, lowest and mean score for each combination of ``titles`` that has students."""
-    return _titled_tallies(register, *titles).groupBy(*titles).agg(*merged_statistics())
+    return _titled_tallies(register, *titles, tallies=tallies).groupBy(*titles).agg(*merged_statistics())
 
 
-def headcount_by(register: Register, title: str) -> DataFrame:
+def headcount_by(register: Register, title: str, tallies: DataFrame | None = None) -> DataFrame:
     """The number of students for each ``level``, ``program`` or ``study_mode`` that has any."""
-    return statistics_by(register, title).select(title, "n")
+    return statistics_by(register, title, tallies=tallies).select(title, "n")
 
 
-def program_score_stats(register: Register) -> DataFrame:
+def program_score_stats(register: Register, tallies: DataFrame | None = None) -> DataFrame:
     """The highest, lowest and mean score per program title."""
-    return statistics_by(register, "program").drop("n")
+    return statistics_by(register, "program", tallies=tallies).drop("n")
 
 
-def score_breakdown(register: Register) -> DataFrame:
+def score_breakdown(register: Register, tallies: DataFrame | None = None) -> DataFrame:
     """The mean score per program, level and form of attendance."""
     titles = ("program", "level", "study_mode")
-    return statistics_by(register, *titles).select(*titles, "avg_score")
+    return statistics_by(register, *titles, tallies=tallies).select(*titles, "avg_score")
 
 
 def score_subtotals(register: Register) -> DataFrame:

@@ -8,9 +8,9 @@ import pytest
 
 from tallyworks.plans.loads import ConstraintError
 from tallyworks.plans.students import queries, rankings
-from tallyworks.plans.students.jobs import run_analysis_job
+from tallyworks.plans.students.jobs import run_analysis_job, run_report_job, standard_reports
 from tallyworks.plans.students.matching import match_records
-from tallyworks.plans.students.register import Register, load_register
+from tallyworks.plans.students.register import Register, load_register, read_register
 from tallyworks.plans.students.tables import LEVELS, MODES, PROGRAMS, STUDENTS
 from tallyworks.sources.tables import read_table
 from tests.compare import rows_of
@@ -41,6 +41,52 @@ def test_the_analysis_comes_best_first_with_nulls_last(register):
     assert [(row.level_id, row.avg_score) for row in levels.collect()] == [(3, 100), (1, Decimal("74.13")), (2, None)]
 
 
+def test_the_report_job_gives_the_known_results_of_a_register_of_eight(table, tmp_path):
+    computing, economics, bachelor = "Прикладная Информатика", "Экономика", "Бакалавриат"
+    # The sample register whose reports are known: id, level, program, mode, the three names and the score.
+    students = [
+        (1, 1, 1, 1, "Иванов", "Иван", "Иванович", 95),
+        (2, 1, 1, 1, "Иванов", "Петр", "Сидорович", 88),
+        (3, 1, 1, 1, "Петров", "Иван", "Иванович", 92),
+        (4, 1, 2, 2, "Сидоров", "Алексей", "Петрович", 75),
+        (5, 1, 1, 1, "Смирнов", "Игорь", "Олегович", 98),
+        (6, 1, 1, 1, "Кузнецов", "Антон", "Сергеевич", 91),
+        (7, 1, 1, 1, "Иванов", "Иван", "Иванович", 85),
+        (8, 1, 1, 1, "Иванов", "Сергей", "Павлович", 90),
+    ]
+    register = Register(
+        table(students, STUDENTS.schema),
+        table([(1, bachelor), (2, "Магистратура")], LEVELS.schema),
+        table([(1, computing), (2, economics)], PROGRAMS.schema),
+        table([(1, "Очная"), (2, "Вечерняя"), (3, "Заочная")], MODES.schema),
+    )
+    exports = run_report_job(register, str(tmp_path))
+    known = {
+        "total": [(8,)],
+        "programs": [(computing, 7), (economics, 1)],
+        "modes": [("Вечерняя", 1), ("Очная", 7)],
+        "stats": [(computing, 98, 85, 91.28571428571429), (economics, 75, 75, 75.0)],
+        "breakdown": [(computing, bachelor, "Очная", 91.28571428571429), (economics, bachelor, "Вечерняя", 75.0)],
+        "surnames": [("Иванов", 4)],
+        "full_names": [("Иванов", "Иван", "Иванович", 2)],
+    }
+    assert {name: rows_of(exports[name]) for name in known} == known
+    assert rows_of(exports["top5"].select("place", "surname", "given_name", "score")) == [
+        (1, "Смирнов", "Игорь", 98),
+        (2, "Иванов", "Иван", 95),
+        (3, "Петров", "Иван", 92),
+        (4, "Кузнецов", "Антон", 91),
+        (5, "Иванов", "Сергей", 90),
+    ]
+
+
+def test_the_five_summaries_share_one_tally_and_do_not_read_the_students(spark, sample_dir):
+    reports = standard_reports(read_register(spark, sample_dir))
+    inputs = [set(reports[name].inputFiles()) for name in ("total", "programs", "modes", "stats", "breakdown")]
+    assert set.intersection(*inputs)
+    assert not any(file.endswith("students.parquet") for file in set.union(*inputs))
+
+
 def test_a_shortlist_takes_its_program_and_length_as_parameters(register):
     shortlist = rankings.top_students(register, program="Ботаника", k=2)
     assert [(row.place, row.student_id) for row in shortlist.collect()] == [(1, 9), (2, 1)]
@@ -73,7 +119,13 @@ def strangers(chance, n):
     return [[*map(chance.randrange, (3, 40, 3)), *name, chance.randint(40, 100)] for name in full_names]
 
 
-def test_matching_finds_planted_repeats_and_little_else(table):
+def under_one_name(records):
+    """The records with a placeholder, which no one else has, as their name."""
+    return [[*record[:3], "Не указана", "Не указано", "Не указано", record[6]] for record in records]
+
+
+@pytest.mark.parametrize("n_unnamed", [0, 12, 2620])
+def test_matching_finds_planted_repeats_and_keeps_strangers_of_one_name_apart(table, n_unnamed):
     def swap_letters(name):
         return name[:2] + name[3] + name[2] + name[4:]
 
@@ -93,10 +145,13 @@ def test_matching_finds_planted_repeats_and_little_else(table):
         column, mistake = mistakes[original % len(mistakes)]
         planted.add(frozenset({original, len(records)}))
         records.append([mistake(value) if index == column else value for index, value in enumerate(records[original])])
+    n_named = len(records)
+    records += under_one_name(strangers(chance, n_unnamed))
 
     found = people_of(match_records(table([(n, *record) for n, record in enumerate(records)], STUDENTS.schema)))
     assert len(found & planted) >= 0.97 * len(planted)
     assert len(found & planted) >= 0.97 * len(found)
+    assert [person for person in found if max(person) >= n_named] == []
 
 
 def test_matching_tells_repeats_from_siblings_and_blanks(table):
