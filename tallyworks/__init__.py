@@ -1,3 +1,3 @@
 """Spark jobs for back-office records: client orders, a student register and a shop's sales."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -13,9 +13,9 @@ from tallyworks.plans.orders.feeds import feed_spec, read_feeds
 from tallyworks.plans.orders.job import run_orders_job
 from tallyworks.plans.orders.tables import ORDERS
 from tallyworks.plans.quality import queries as audits
-from tallyworks.plans.shop.job import run_shop_job
+from tallyworks.plans.shop.job import publish_lists, run_shop_job
 from tallyworks.plans.shop.opening import seed_catalog
-from tallyworks.plans.shop.sales import day_report, read_history, stored_history
+from tallyworks.plans.shop.sales import day_report, read_history, stored_day
 from tallyworks.plans.shop.tables import PRODUCTS, SALE_REQUESTS
 from tallyworks.plans.shop.till import Till
 from tallyworks.plans.students.jobs import run_analysis_job, run_report_job
@@ -44,7 +44,7 @@ def _quarantine_orders(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest_orders(spark: SparkSession, args: Namespace) -> None:
     """Load the order files that arrive in a folder, and keep each client's totals current."""
-    feed = read_inbox(spark, args.inbox, feed_spec(ORDERS), args.max_batch_bytes)
+    feed = read_inbox(spark, args.inbox, feed_spec(ORDERS))
     start_order_ingest(feed, Store(spark, args.store), args.every).awaitTermination()
 
 
@@ -73,13 +73,18 @@ def _seed_shop(spark: SparkSession, args: Namespace) -> None:
 def _till(spark: SparkSession, args: Namespace) -> None:
     """Post the request files that arrive in a folder to an opened shop."""
     till = Till(Store(spark, args.store), args.require_positive)
-    start_till(read_inbox(spark, args.inbox, SALE_REQUESTS, args.max_batch_bytes), till, args.every).awaitTermination()
+    start_till(read_inbox(spark, args.inbox, SALE_REQUESTS), till, args.every).awaitTermination()
+
+
+def _publish_lists(spark: SparkSession, args: Namespace) -> None:
+    """Export a shop's current stock list and available products."""
+    publish_lists(Store(spark, args.store), args.output)
 
 
 def _day_report(spark: SparkSession, args: Namespace) -> None:
     """Export one day's sales per product, with their total."""
     day = args.day or datetime.now(timezone.utc).date().isoformat()
-    write_csv(day_report(stored_history(Store(spark, args.store)), day), args.output)
+    write_csv(day_report(stored_day(Store(spark, args.store), day), day), args.output)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +107,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each of a store's tables as evenly sized files, after many small batches."""
+    """Rewrite each of a store's tables as evenly sized files with consecutive ranges."""
     store = Store(spark, args.store)
     batch = store.begin()
     for name in store.table_names:
@@ -118,7 +123,6 @@ _OPTIONS = {
     "name": {"required": True, "choices": sorted(NAMED_QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "query": {"required": True, "help": "a SELECT statement"},
     "every": {"help": "polling interval such as '1 minute'; by default, take what has arrived and stop"},
-    "max-batch-bytes": {"type": int, "help": "the most input that one micro-batch takes, oldest files first"},
     "day": {"help": "YYYY-MM-DD; by default today, in UTC"},
     "batches": {"type": int, "default": 1, "help": "post a large backlog in this many separately saved parts"},
     "require-positive": {"action": "store_true", "help": "reject zero and negative quantities"},
@@ -127,12 +131,13 @@ _OPTIONS = {
 _COMMANDS = {
     "orders": (_orders, "input", "store", "output"),
     "quarantine-orders": (_quarantine_orders, "input", "store"),
-    "ingest-orders": (_ingest_orders, "inbox", "store", "every", "max-batch-bytes"),
+    "ingest-orders": (_ingest_orders, "inbox", "store", "every"),
     "student-reports": (_student_reports, "input", "output"),
     "student-analysis": (_student_analysis, "input", "output"),
     "shop": (_shop, "input", "store", "output", "batches", "require-positive"),
     "seed-shop": (_seed_shop, "input", "store"),
-    "till": (_till, "inbox", "store", "every", "max-batch-bytes", "require-positive"),
+    "till": (_till, "inbox", "store", "every", "require-positive"),
+    "publish-lists": (_publish_lists, "store", "output"),
     "day-report": (_day_report, "store", "output", "day"),
     "audit": (_audit, "input", "output"),
     "report": (_report, "name", "input", "output"),

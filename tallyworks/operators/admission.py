@@ -1,8 +1,8 @@
 """Deciding purchase requests, in order, against the stock that earlier requests left.
 
-This is not a running sum. A refusal consumes nothing, so with a stock of 3 the requests 2, 2, 1 are
-accepted, refused and accepted. Products are independent, and an ordinary product's requests are
-decided in one sorted scan.
+Products are independent. If a product's stock covers all that is asked of it, a running sum in the JVM
+decides its requests. Otherwise that will not do: a refusal consumes nothing, so with a stock of 3 the
+requests 2, 2, 1 are accepted, refused and accepted. Only such requests go through a sorted scan in Python.
 
 A product with too many requests for one task is cut into blocks, whose opening stocks are found
 without working through the blocks in turn:
@@ -17,6 +17,7 @@ The result is always exact. Each pass settles at least one more block of every p
 passes usually settle all of them.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyworks.functions.numbers import BALANCE, QUANTITY
+from tallyworks.functions.ranges import range_number
 from tallyworks.operators import stock_steps
+from tallyworks.operators.grouping import first_per_key, stack
 from tallyworks.operators.hot_keys import KeySplit, cut_into_blocks, separate_hot_keys
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, ship_library
 
 _IN_ORDER = ("product_id", "request_id")
 _BLOCK_KEY = ["product_id", "block"]
@@ -38,16 +41,24 @@ def admit(requests: DataFrame, products: DataFrame, block_rows: int | None = Non
     """Accept each request unless its quantity exceeds what is left of its product's stock.
 
     ``requests`` has a ``request_id``, whose copies count once, a ``product_name`` and a ``quantity``.
-    ``products`` has one row per ``product_name``, with its ``product_id`` and opening ``stock``. The
-    result has the columns of both, with ``accepted`` and ``stock_after`` in place of the name and the
-    stock. These two are null for a request that lacks a quantity or a product.
+    ``products`` has a ``product_name``, a ``product_id`` and an opening ``stock``; of several with one name,
+    the lowest id is sold. The result has the columns of both, with ``accepted`` and ``stock_after`` in place
+    of the name and the stock. These two are null for a request that lacks a quantity or a product.
     """
+    ship_library(requests.sparkSession)
     wanted = requests.withColumn("units", _to_units("quantity")).drop("quantity")
-    stocked = products.withColumn("opening", _to_units("stock")).drop("stock")
-    split = separate_hot_keys(wanted, "product_name", block_rows)
-    decided = _decide(_whole_queues(split.ordinary, stocked))
+    demand = F.try_sum(F.greatest("units", F.lit(0))).alias("demand")
+    names = materialize(wanted.groupBy("product_name").agg(F.count("*").alias("n"), demand))
+    stocked = (
+        first_per_key(products.join(names.drop("n"), "product_name"), ["product_name"], "product_id")
+        .withColumn("opening", _to_units("stock"))
+        .withColumn("is_short", F.coalesce(F.col("demand") > F.col("opening"), F.lit(True)))
+        .drop("stock", "demand")
+    )
+    split = separate_hot_keys(wanted, "product_name", block_rows, counts=names)
+    decided = _decide_whole_queues(split.ordinary, stocked)
     if split.n_blocks:
-        decided = decided.unionByName(_decide(_queues_in_blocks(split, stocked)))
+        decided = decided.unionByName(_decide_in_blocks(split, stocked.drop("is_short")))
 
     accepted = F.col("units") <= F.col("on_hand")
     left = F.col("on_hand") - F.when(accepted, F.col("units")).otherwise(0)
@@ -68,56 +79,64 @@ def _from_units(units: Column) -> Column:
     return units * F.lit(Decimal("0.001"))
 
 
-def _decide(queues: DataFrame) -> DataFrame:
+def _scan(queues: DataFrame) -> DataFrame:
     return queues.mapInArrow(stock_steps.decide, StructType([*queues.schema, StructField("on_hand", LongType())]))
 
 
-def _whole_queues(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's requests together and in order, without copies.
+def _decide_whole_queues(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Each request once, with the stock ``on_hand`` that it meets.
 
-    One shuffle by name serves the product lookup, the removal of copies and the scan. The lookup is a
-    hash join, as the products' unique names spread evenly, so requests are only ever sorted by numbers.
+    One shuffle by name serves the product lookup, the removal of copies, and the sum or the scan.
     """
     queue = ("product_id", "product_name")
-    previous = F.lag("request_id").over(Window.partitionBy(*queue).orderBy("request_id"))
-    return (
-        requests.join(products.hint("shuffle_hash"), "product_name", "left")
-        .withColumn("is_copy", previous.eqNullSafe(F.col("request_id")))
-        .where(~F.col("is_copy"))
-        .sortWithinPartitions(*queue, "request_id")
-        .drop("product_name", "is_copy")
+    in_order = Window.partitionBy(*queue).orderBy("request_id")
+    found = requests.join(products, "product_name", "left")
+    is_contested = F.coalesce(F.col("is_short") & F.col("units").isNotNull(), F.lit(False))
+    is_copy = F.lag("request_id").over(in_order).eqNullSafe(F.col("request_id"))
+    contested, others = (
+        found.where(chosen).withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy", "is_short")
+        for chosen in (is_contested, ~is_contested)
     )
+    taken_before = F.try_sum("units").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("units")
+    summed = others.withColumn("on_hand", F.col("opening") - taken_before).drop("product_name")
+    return summed.unionByName(_scan(contested.sortWithinPartitions(*queue, "request_id").drop("product_name")))
 
 
-def _queues_in_blocks(split: KeySplit, products: DataFrame) -> DataFrame:
-    """The same for the hot products, cut into blocks that each know their own opening stock."""
+def _decide_in_blocks(split: KeySplit, products: DataFrame) -> DataFrame:
+    """The same for the hot products, cut into blocks that each learn their own opening stock."""
     hot_products = materialize(products.join(split.hot_keys, "product_name", "left_semi"))
     once = split.hot.join(hot_products, "product_name", "left").drop("product_name").dropDuplicates(["request_id"])
     blocks = cut_into_blocks(once, *_IN_ORDER, split.n_blocks)
-    carried = _carried_stock(blocks.dropna(subset=["units", "opening"]))
-    return (
-        blocks.join(F.broadcast(carried), _BLOCK_KEY, "left")
-        .withColumn("opening", F.coalesce("guess", "opening"))
-        .select(*once.columns)
-        .sortWithinPartitions(*_IN_ORDER)
-    )
+    is_complete = F.col("units").isNotNull() & F.col("opening").isNotNull()
+    complete = blocks.where(is_complete)
+    opened = complete.join(F.broadcast(_carried_stock(complete, split.n_blocks)), _BLOCK_KEY, "left")
+    queues = _a_task_each(opened.withColumn("opening", F.coalesce("guess", "opening")), range(split.n_blocks))
+    return stack([_scan(queues.select(*once.columns)), blocks.where(~is_complete).drop("block")])
+
+
+def _a_task_each(blocks: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """The rows of the blocks with these rising ``numbers``, each block in order and in a partition of its own."""
+    partition = range_number(F.col("block"), numbers[1:])
+    return blocks.repartitionById(len(numbers), partition).sortWithinPartitions(*_IN_ORDER)
 
 
-def _summarise(blocks: DataFrame) -> DataFrame:
+def _summarise(blocks: DataFrame, numbers: Sequence[int]) -> DataFrame:
     needed = blocks.select(*_BLOCK_KEY, "request_id", "units", "opening", "guess")
-    return materialize(needed.sortWithinPartitions(*_IN_ORDER).mapInArrow(stock_steps.summarise, _SUMMARIES))
+    return materialize(_a_task_each(needed, numbers).mapInArrow(stock_steps.summarise, _SUMMARIES))
 
 
-def _carried_stock(blocks: DataFrame) -> DataFrame:
+def _carried_stock(blocks: DataFrame, n_blocks: int) -> DataFrame:
     """The exact stock, in ``guess``, that a product carries into a block from the blocks before it.
 
     Only a block's first and last product can span blocks, so this has at most twice ``MAX_BLOCKS``
-    rows and may be broadcast.
+    rows and may be broadcast. After the first pass, only the folders of unsettled blocks are read.
     """
-    summaries = _summarise(blocks.withColumn("guess", F.lit(0)))
+    summaries = _summarise(blocks.withColumn("guess", F.lit(0)), range(n_blocks))
     while True:
         carried = materialize(summaries.groupBy("product_id").applyInArrow(stock_steps.chain, _CARRIED))
         unsettled = carried.where(~F.col("settled"))
-        if unsettled.isEmpty():
+        numbers = sorted({block for (block,) in unsettled.select("block").collect()})
+        if not numbers:
             return carried
-        summaries = summaries.union(_summarise(blocks.join(F.broadcast(unsettled), _BLOCK_KEY)))
+        doubtful = blocks.where(F.col("block").isin(numbers)).join(F.broadcast(unsettled), _BLOCK_KEY)
+        summaries = summaries.union(_summarise(doubtful, numbers))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.grouping import count_by
 from tallyworks.operators.joins import attach
-from tallyworks.sources.scratch import checkpoint, materialize
+from tallyworks.sources.scratch import materialize
 
 # The rows of a block. A key with fewer is never worth splitting.
 BLOCK_ROWS = 250_000
@@ -25,19 +25,23 @@ class KeySplit(NamedTuple):
     n_blocks: int
 
 
-def separate_hot_keys(rows: DataFrame, key: str, block_rows: int | None = None) -> KeySplit:
+def separate_hot_keys(
+    rows: DataFrame, key: str, block_rows: int | None = None, counts: DataFrame | None = None
+) -> KeySplit:
     """Set apart the rows of every key, null included, that is too frequent for one task.
 
     That is a key with more rows than two average shuffle partitions, or than ``block_rows`` if given.
+    A caller that has stored each key's number of rows, ``n``, can pass these ``counts``.
     """
-    counts = count_by(rows, key)
+    if counts is None:
+        counts = materialize(count_by(rows, key))
     largest, total = counts.agg(F.zeroifnull(F.max("n")), F.zeroifnull(F.sum("n"))).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = block_rows or max(BLOCK_ROWS, 2 * total // partitions)
     if largest <= limit:
         return KeySplit(rows, rows.limit(0), counts.select(key).limit(0), 0)
 
-    counts = materialize(counts.where(F.col("n") > limit))
+    counts = materialize(counts.where(F.col("n") > limit).select(key, "n"))
     n_blocks = min(math.ceil(counts.agg(F.sum("n")).first()[0] / (block_rows or BLOCK_ROWS)), MAX_BLOCKS)
     hot_keys = counts.select(key)
     ordinary, hot = (attach(rows, hot_keys, [key], how) for how in ("left_anti", "left_semi"))
@@ -45,5 +49,6 @@ def separate_hot_keys(rows: DataFrame, key: str, block_rows: int | None = None)
 
 
 def cut_into_blocks(rows: DataFrame, key: str, order: str, n_blocks: int) -> DataFrame:
-    """Add a ``block`` number that rises along ``(key, order)``. Each block is one partition of even size."""
-    return checkpoint(rows.repartitionByRange(n_blocks, key, order).withColumn("block", F.spark_partition_id()))
+    """Store the rows in even blocks, numbered in ``block`` along ``(key, order)``, that can be read one by one."""
+    blocks = rows.repartitionByRange(n_blocks, key, order).withColumn("block", F.spark_partition_id())
+    return materialize(blocks, partition_by="block")

@@ -35,13 +35,12 @@ def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The incoming ``rows`` whose key is not in ``stored``, which may be far larger.
 
-    Stored files outside the incoming range are skipped, and incoming keys above the stored ones need no
-    lookup. The rest, usually a few resends, are written out first, so that Spark can see whether
-    they are few enough to look up without shuffling the history.
+    Incoming keys above the stored ones need no lookup. The rest, usually a few resends, are written out
+    first, so that Spark can see whether they are few enough to look up without shuffling the history.
     """
-    overlap = within_range_of(stored.select(key), rows, key)
-    highest = overlap.orderBy(F.desc(key)).first()
+    keys = stored.select(key)
+    highest = keys.orderBy(F.desc(key)).first()
     if highest is None:
         return rows
     doubtful = materialize(rows.select(key).where(F.col(key) <= highest[key]).distinct())
-    return rows.join(materialize(overlap.join(doubtful, key, "left_semi")), key, "left_anti")
+    return rows.join(materialize(keys.join(doubtful, key, "left_semi")), key, "left_anti")

@@ -1,11 +1,12 @@
 """Numbering, ranking and shortlisting without sorting a table, or a group, in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.ranges import integer_array, range_number
 from tallyworks.operators.joins import attach
 from tallyworks.sources.scratch import checkpoint
 
@@ -13,6 +14,14 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+# Fewer rows than this are not worth a task of their own.
+_RANGE_ROWS = 50_000
+
+
+def _before_block(weights: Mapping[int, int]) -> Column:
+    """The total weight of the blocks before a row's own ``_block``."""
+    earlier = (weights.get(block, 0) for block in range(max(weights, default=0)))
+    return integer_array(accumulate(earlier, initial=0))[F.col("_block")]
 
 
 def _sorted_blocks(rows: DataFrame, order: Order, weight: Column) -> tuple[DataFrame, Column]:
@@ -23,9 +32,7 @@ def _sorted_blocks(rows: DataFrame, order: Order, weight: Column) -> tuple[DataF
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     blocks = checkpoint(rows.orderBy(*order).withColumns({"_block": F.spark_partition_id(), "_position": position}))
-    weights = dict(blocks.groupBy("_block").agg(F.sum(weight)).collect())
-    earlier = [weights.get(block, 0) for block in range(max(weights, default=0))]
-    return blocks, F.lit(np.cumsum([0, *earlier], dtype=np.int64))[F.col("_block")]
+    return blocks, _before_block(dict(blocks.groupBy("_block").agg(F.sum(weight)).collect()))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -37,6 +44,25 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return blocks.select(*rows.columns, (before_block + F.col("_position") + 1).alias(name))
 
 
+def number_where(rows: DataFrame, key: str, condition: Column, name: str) -> DataFrame:
+    """Add the column ``name``: 1, 2, ... along the unique integer ``key`` where ``condition`` holds, else null.
+
+    The matching rows of fixed key ranges are counted first, so nothing is written in between and each range
+    is numbered on its own, as one partition of the result. ``rows`` should be materialized.
+    """
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.array(*(F.lit(part / most) for part in range(most)))
+    n_rows, quantiles = rows.agg(F.count("*"), F.percentile_approx(key, shares, 10 * most)).first()
+    n_ranges = min(n_rows // _RANGE_ROWS, most)
+    cuts = [quantiles[most * part // n_ranges] for part in range(1, n_ranges)]
+
+    ranged = rows.withColumn("_block", range_number(F.col(key), cuts))
+    counts = dict(ranged.where(condition).groupBy("_block").count().collect()) if cuts else {}
+    so_far = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    number = F.when(condition, _before_block(counts) + F.count_if(condition).over(so_far))
+    return ranged.repartitionById(len(cuts) + 1, "_block").select(*rows.columns, number.alias(name))
+
+
 def total_before(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
     """Add the column ``name``: the sum of ``weight`` over the earlier rows along ``order``, which has no ties."""
     blocks, before_block = _sorted_blocks(rows, order, F.col(weight))

@@ -4,17 +4,12 @@ An *outcome* of a block of requests is a row ``(low, high, taken)``: from any op
 ``low <= opening < high``, the block accepts requests worth exactly ``taken``.
 """
 
-import sys
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# These steps travel with the tasks, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _UNBOUNDED = 1 << 62
 # These trade the size of a summary against the number of passes. They never affect the result.

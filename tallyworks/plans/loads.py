@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.labels import first_label
 from tallyworks.operators.constraints import count_bad_rows, fails_a_check, is_incomplete, mark_orphans
 from tallyworks.operators.grouping import first_per_key
-from tallyworks.operators.joins import attach, without_stored
+from tallyworks.operators.joins import without_stored
 from tallyworks.session import run_together
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.specs import Field, TableSpec
@@ -78,6 +78,11 @@ def first_valid_rows(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return first_per_key(valid, spec.key, ARRIVAL)
 
 
+def unseen(tables: Store | Batch, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose key is not stored yet. Only the files in which these keys can lie are opened."""
+    return without_stored(rows, tables.read(spec.name, around=rows), *spec.key)
+
+
 def stage_new_rows(batch: Batch, spec: TableSpec, feed: DataFrame) -> DataFrame:
     """Write the first valid row of each key that is not stored yet, and return those rows."""
     return batch.append(spec.name, conform(_new_rows(batch, spec, feed), spec))
@@ -93,10 +98,9 @@ def insert_or_ignore(store: Store, feeds: Feeds, *, check_foreign_keys: bool = T
     new_rows = run_together(store.spark, [partial(stage_new_rows, batch, spec, feed) for spec, feed in feeds.items()])
 
     def count_rows_and_orphans(spec: TableSpec, rows: DataFrame) -> tuple[int, int]:
-        n_rows = rows.count()
-        if not (n_rows and check_foreign_keys and spec.foreign_keys):
-            return n_rows, 0
-        return n_rows, mark_orphans(rows, spec, _parents(batch, spec)).where("is_orphan").count()
+        if not (check_foreign_keys and spec.foreign_keys):
+            return rows.count(), 0
+        return mark_orphans(rows, spec, _parents(batch, spec)).agg(F.count("*"), F.count_if("is_orphan")).first()
 
     counts = run_together(store.spark, [partial(count_rows_and_orphans, *table) for table in zip(feeds, new_rows)])
     outcome = LoadOutcome(
@@ -109,14 +113,13 @@ def insert_or_ignore(store: Store, feeds: Feeds, *, check_foreign_keys: bool = T
 
 
 def add_to_totals(batch: Batch, spec: TableSpec, increments: DataFrame) -> None:
-    """Add ``increments`` to a table whose other columns are sums per key. Only those keys are rewritten.
+    """Add ``increments`` to a table whose other columns are sums per key. Only their ranges are rewritten.
 
     ``increments`` is read twice, so costly ones should be materialized.
     """
     increments = conform(increments, spec)
-    touched = attach(batch.read(spec.name), increments.select(*spec.key), spec.key, "left_semi")
     sums = [F.sum(name).alias(name) for name in spec.columns if name not in spec.key]
-    batch.upsert(spec.name, touched.union(increments).groupBy(*spec.key).agg(*sums))
+    batch.update(spec.name, increments, lambda stored: stored.union(increments).groupBy(*spec.key).agg(*sums))
 
 
 def quarantine_name(spec: TableSpec) -> str:
@@ -136,9 +139,9 @@ def load_with_quarantine(store: Store, feeds: Feeds) -> None:
     batch = store.begin()
     bookkeeping = []
     for spec, feed in feeds.items():
-        arrivals = _arrivals_spec(spec).name
-        unseen = without_stored(feed, batch.read(arrivals), ARRIVAL)
-        marked = materialize(mark_orphans(unseen, spec, _parents(batch, spec)).drop("broken_keys"))
+        arrivals = _arrivals_spec(spec)
+        arrived = unseen(batch, arrivals, feed)
+        marked = materialize(mark_orphans(arrived, spec, _parents(batch, spec)).drop("broken_keys"))
         is_orphan = F.col("is_orphan")
         sound = _new_rows(batch, spec, marked.where(~is_orphan))
         batch.append(spec.name, conform(sound, spec))
@@ -147,13 +150,13 @@ def load_with_quarantine(store: Store, feeds: Feeds) -> None:
         reason = F.coalesce(first_label(faults), F.lit("repeated_key"))
         set_aside = marked.join(sound, ARRIVAL, "left_anti").withColumn("reason", reason)
         bookkeeping.append(partial(batch.append, quarantine_name(spec), set_aside))
-        bookkeeping.append(partial(batch.append, arrivals, marked))
+        bookkeeping.append(partial(batch.append, arrivals.name, marked))
     run_together(store.spark, bookkeeping)
     batch.publish()
 
 
 def _new_rows(batch: Batch, spec: TableSpec, feed: DataFrame) -> DataFrame:
-    return first_valid_rows(without_stored(feed, batch.read(spec.name), *spec.key), spec)
+    return first_valid_rows(unseen(batch, spec, feed), spec)
 
 
 def _quarantine_spec(spec: TableSpec, feed: DataFrame) -> TableSpec:

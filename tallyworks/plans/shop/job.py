@@ -1,11 +1,13 @@
-"""The shop job: open the store, post the purchase requests and refresh the lists that staff work from."""
+"""The shop jobs: open the store, post the purchase requests and refresh the lists that staff work from."""
 
 from pyspark.sql import DataFrame
 
 from tallyworks.plans.shop import catalog, sales
-from tallyworks.plans.shop.opening import open_shop
+from tallyworks.plans.shop.opening import open_shop, seed_catalog
+from tallyworks.plans.shop.tables import PRODUCTS
 from tallyworks.plans.shop.till import Till
 from tallyworks.sources.csv_files import export_tables
+from tallyworks.sources.store import Store
 
 
 def run_shop_job(
@@ -25,10 +27,28 @@ def run_shop_job(
 
     history = sales.stored_history(till.store)
     report = sales.daily_sales_with_day_revenue(history)
-    lists = {
-        "stock_list": catalog.stock_list(history.products),
-        "available_products": catalog.available_products(history.products),
-        "daily_sales": report,
-    }
-    export_tables(till.store.spark, lists, export_dir)
+    export_tables(till.store.spark, {**_lists(history.products), "daily_sales": report}, export_dir)
     return report
+
+
+def run_floor_job(till: Till, products: DataFrame, requests: DataFrame, export_dir: str) -> dict[str, DataFrame]:
+    """Seed a new shop and post ``requests``, publishing its lists after each step. Returns readers of the lists.
+
+    Running again changes nothing. A catalog that breaks a rule raises ConstraintError, and nothing is stored.
+    """
+    seed_catalog(till.store, products)
+    publish_lists(till.store, export_dir)
+    till.post(requests)
+    return publish_lists(till.store, export_dir)
+
+
+def publish_lists(store: Store, export_dir: str) -> dict[str, DataFrame]:
+    """Export a shop's stock list and available products, both of one state, in place of the older ones.
+
+    Returns readers of the two. The shop is left as it is, so this can run beside its till.
+    """
+    return export_tables(store.spark, _lists(store.read(PRODUCTS.name)), export_dir)
+
+
+def _lists(products: DataFrame) -> dict[str, DataFrame]:
+    return {"stock_list": catalog.stock_list(products), "available_products": catalog.available_products(products)}

@@ -12,10 +12,10 @@ from tallyworks.plans.shop.tables import (
     ADOPTED_PRODUCTS,
     CATEGORIES,
     DAILY_TAKINGS,
+    DATED_SALE_ITEMS,
     LEDGER,
     PRODUCTS,
     RECEIPTS,
-    SALE_ITEMS,
     SEEDED_PRODUCTS,
 )
 from tallyworks.plans.shop.till import LAST_RECEIPT_ID, LAST_SALE_ID
@@ -32,14 +32,16 @@ def open_shop(
 
     The till's receipt and line numbers will continue above every id that the history mentions.
     """
-    books = {ADOPTED_PRODUCTS: products, RECEIPTS: receipts, SALE_ITEMS: sale_items}
+    if receipts is not None and sale_items is not None:
+        sale_items = sale_items.join(conform(receipts, RECEIPTS), "receipt_id", "left")
+    books = {ADOPTED_PRODUCTS: products, RECEIPTS: receipts, DATED_SALE_ITEMS: sale_items}
     if _has_rows(store, *books):
         return False
     store.create_tables(*books, LEDGER, DAILY_TAKINGS)
 
     batch = store.begin()
     last_receipt, last_sale = F.max("receipt_id").alias(LAST_RECEIPT_ID), F.max("sale_id").alias(LAST_SALE_ID)
-    ids_in_use = {RECEIPTS: [last_receipt], SALE_ITEMS: [last_receipt, last_sale]}
+    ids_in_use = {RECEIPTS: [last_receipt], DATED_SALE_ITEMS: [last_receipt, last_sale]}
 
     def take_over(spec: TableSpec, rows: DataFrame) -> dict[str, int | None]:
         stored = batch.append(spec.name, conform(rows, spec))
@@ -60,7 +62,7 @@ def seed_catalog(store: Store, products: DataFrame) -> bool:
     """
     if _has_rows(store, CATEGORIES, PRODUCTS):
         return False
-    store.create_tables(CATEGORIES, SEEDED_PRODUCTS, RECEIPTS, SALE_ITEMS, LEDGER, DAILY_TAKINGS)
+    store.create_tables(CATEGORIES, SEEDED_PRODUCTS, RECEIPTS, DATED_SALE_ITEMS, LEDGER, DAILY_TAKINGS)
     require_sound(products, PRODUCTS)
 
     batch = store.begin()

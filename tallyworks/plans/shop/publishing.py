@@ -14,7 +14,8 @@ PUBLISHED_LINES = SALE_ITEMS.with_fields(Field("product_name", "string"), Field(
 
 def _lines(history: History) -> DataFrame:
     names = history.products.select("product_id", "product_name")
-    return conform(history.sale_items.join(history.receipts, "receipt_id").join(names, "product_id"), PUBLISHED_LINES)
+    lines = history.sale_items.select(*SALE_ITEMS.columns)
+    return conform(lines.join(history.receipts, "receipt_id").join(names, "product_id"), PUBLISHED_LINES)
 
 
 def publish_sales(history: History, path: str) -> None:

@@ -10,11 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import utc_day
+from tallyworks.operators.grouping import stack
 from tallyworks.operators.ordering import consecutive_ranges
 from tallyworks.plans.loads import ConstraintError
 from tallyworks.plans.results import as_doubles
 from tallyworks.plans.shop import catalog, demand, publishing, requests, sales
-from tallyworks.plans.shop.job import run_shop_job
+from tallyworks.plans.shop.job import publish_lists, run_floor_job, run_shop_job
 from tallyworks.plans.shop.opening import open_shop, seed_catalog
 from tallyworks.plans.shop.sales import read_history
 from tallyworks.plans.shop.tables import CATEGORIES, LEDGER, PRODUCTS, RECEIPTS, SALE_ITEMS, SALE_REQUESTS
@@ -28,6 +30,8 @@ from tallyworks.sources.tables import read_table
 REPORT_DAY = "2025-11-28"
 TYPED_DAYS = (REPORT_DAY, "2025-05-01", "2025-3-5", "junk")
 SEARCH_TEXT = "usb-кабель"
+# The first and last day of the requests that are delivered ahead of the others.
+EARLY_DELIVERY = ("2026-02-01", "2026-02-28")
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +46,18 @@ def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.decide(_requests(spark, data_dir), _products(spark, data_dir))
 
 
-def _shop_after_posting(spark: SparkSession, data_dir: str) -> Store:
+def _shop_after_posting(spark: SparkSession, data_dir: str, require_positive: bool = False) -> Store:
     """A shop without earlier sales, to which every request has been posted."""
     store = Store.temporary(spark)
     open_shop(store, _products(spark, data_dir))
-    Till(store).post(_requests(spark, data_dir))
+    Till(store, require_positive).post(_requests(spark, data_dir))
     return store
 
 
+def _decisions_stored(store: Store) -> DataFrame:
+    return as_doubles(store.read(LEDGER.name).drop("sale_id", "delivery", "is_late"))
+
+
 def shop_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the shop job, and report units and revenue per day and product over old and new sales."""
     till, export_dir = Till(Store.temporary(spark)), scratch_folder(spark, "exports")
@@ -72,7 +80,39 @@ def shop_seed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every request, and show the stored ledger of decisions."""
-    return as_doubles(_shop_after_posting(spark, data_dir).read(LEDGER.name).drop("sale_id"))
+    return _decisions_stored(_shop_after_posting(spark, data_dir))
+
+
+def post_sales_positive_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for a shop that takes no returns, where a quantity that is not above zero is a bad one."""
+    return _decisions_stored(_shop_after_posting(spark, data_dir, require_positive=True))
+
+
+def post_sales_late_requests(spark: SparkSession, data_dir: str, early: Sequence[str] = EARLY_DELIVERY) -> DataFrame:
+    """Post three overlapping deliveries: the ``early`` days, all up to their end, and everything.
+
+    The ledger shows which delivery brought each request, and whether it came after one with a higher id.
+    """
+    store, incoming, day = Store.temporary(spark), _requests(spark, data_dir), utc_day(F.col("requested_at"))
+    open_shop(store, _products(spark, data_dir))
+    first, last = map(date.fromisoformat, early)
+    for delivery, delivered in enumerate((day.between(first, last), day <= last, F.lit(True)), start=1):
+        Till(store).post(incoming.where(delivered), delivery)
+    ledger = store.read(LEDGER.name).withColumn("accepted", requests.is_sale())
+    outcome = ("accepted", "sale_date", "receipt_id", "product_id", "quantity", "stock_after")
+    return as_doubles(ledger.select("request_id", "delivery", "is_late", *outcome))
+
+
+def publish_shop_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed a shop, post every request, and read back its two published lists; none if the catalog was refused."""
+    store, export_dir = Store.temporary(spark), scratch_folder(spark, "exports")
+    try:
+        lists = run_floor_job(Till(store), _products(spark, data_dir), _requests(spark, data_dir), export_dir)
+    except ConstraintError:
+        lists = publish_lists(store, export_dir)
+    labels = {"stock_list": "stock", "available_products": "available"}
+    both = stack(rows.select(F.lit(labels[name]).alias("list_name"), "*") for name, rows in lists.items())
+    return as_doubles(both.withColumnRenamed("product_id", "new_product_id"))
 
 
 def post_sales_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +122,7 @@ def post_sales_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     till = Till(store)
 
     def stop_amid_writes(part: DataFrame) -> None:
-        till.stage_decisions(store.begin(), part)
+        till.stage_decisions(store.begin(), part, store.read(PRODUCTS.name))
 
     for step, in_range in zip((till.post, stop_amid_writes), consecutive_ranges(incoming, "request_id", 3)):
         step(incoming.where(in_range))
@@ -91,7 +131,8 @@ def post_sales_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     Till(resumed).post_backlog(incoming, n_batches=2)
 
     posted = resumed.read(LEDGER.name).where(requests.is_sale()).select("request_id", "receipt_id")
-    stored = posted.join(resumed.read(RECEIPTS.name), "receipt_id").join(resumed.read(SALE_ITEMS.name), "receipt_id")
+    receipts, lines = resumed.read(RECEIPTS.name), resumed.read(SALE_ITEMS.name)
+    stored = posted.join(receipts, "receipt_id").join(lines.drop("sale_date"), "receipt_id")
     return as_doubles(
         stored.select("request_id", "receipt_id", "sale_id", "sale_date", "product_id", "quantity", "unit_price")
     )
@@ -110,7 +151,7 @@ def decrement_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posted_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every request, and show the stored lines, which freeze each sale's price."""
-    return as_doubles(_shop_after_posting(spark, data_dir).read(SALE_ITEMS.name))
+    return as_doubles(_shop_after_posting(spark, data_dir).read(SALE_ITEMS.name).select(*SALE_ITEMS.columns))
 
 
 def decisions_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

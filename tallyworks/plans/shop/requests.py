@@ -10,7 +10,8 @@ from tallyworks.functions.labels import first_label
 from tallyworks.functions.numbers import parse_quantity, whole_units
 from tallyworks.operators.admission import admit
 from tallyworks.operators.joins import attach
-from tallyworks.plans.shop.catalog import products_by_name
+from tallyworks.plans.shop.catalog import products_by_name, stock_list
+from tallyworks.sources.scratch import materialize
 
 BAD_QUANTITY, NO_PRODUCT, UNKNOWN_PRODUCT = FAULTS = ("bad_quantity", "no_product", "unknown_product")
 INSUFFICIENT_STOCK = "insufficient_stock"
@@ -66,8 +67,12 @@ def resolve(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def diagnose(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Each request once, with its time and its ``fault`` if it has one. Stock is not checked."""
-    found = attach(with_quantity(requests), products_by_name(products), ["product_name"], "left")
+    """Each request once, with its time and its ``fault`` if it has one. Stock is not checked.
+
+    The requested names are written out first, so that a few of them narrow the catalog without shuffling it.
+    """
+    named = products.join(materialize(requests.select("product_name").distinct()), "product_name", "left_semi")
+    found = attach(with_quantity(requests), products_by_name(named), ["product_name"], "left")
     once = found.withColumn("has_name", has_product_name()).dropDuplicates(["request_id"])
     return once.select("request_id", "requested_at", _first_fault().alias("fault"))
 
@@ -93,7 +98,7 @@ def decide(
         has_product_name().alias("has_name"),
         "quantity",
     )
-    decided = admit(typed, products_by_name(products.where(has_product_name())).drop("n_products"), block_rows)
+    decided = admit(typed, stock_list(products.where(has_product_name())), block_rows)
 
     accepted = F.col("accepted")
     details = {"product_id": "product_id", "quantity": "quantity", "unit_price": "price"}

@@ -27,24 +27,29 @@ _SPECS = (SALE_ITEMS, RECEIPTS, PRODUCTS)
 
 
 class History(NamedTuple):
-    """The sale lines together with their receipts and the catalog."""
+    """The sale lines together with their receipts and the catalog. Stored lines have a ``sale_date`` of their own."""
 
     sale_items: DataFrame
     receipts: DataFrame
     products: DataFrame
 
-    def of_receipts(self, condition: Column) -> "History":
-        """Only the receipts that meet ``condition``, and only the lines that can belong to them."""
-        receipts = self.receipts.where(condition)
-        return self._replace(receipts=receipts, sale_items=within_range_of(self.sale_items, receipts, "receipt_id"))
-
     def on_days(self, *day_texts: str) -> "History":
-        """Only the receipts of the days typed as YYYY-MM-DD. A malformed text matches nothing."""
-        return self.of_receipts(F.col("sale_date").isin([parse_day(F.lit(text)) for text in day_texts]))
+        """Only the receipts of the days typed as YYYY-MM-DD, and the lines that can belong to them.
+
+        A malformed text matches nothing.
+        """
+        chosen = F.col("sale_date").isin([parse_day(F.lit(text)) for text in day_texts])
+        receipts = self.receipts.where(chosen)
+        if "sale_date" in self.sale_items.columns:
+            return self._replace(receipts=receipts, sale_items=self.sale_items.where(chosen))
+        return self._replace(receipts=receipts, sale_items=within_range_of(self.sale_items, receipts, "receipt_id"))
 
     def dated_lines(self) -> DataFrame:
         """The lines that have a dated receipt, with its ``sale_date``."""
-        return self.sale_items.join(self.receipts.where(F.col("sale_date").isNotNull()), "receipt_id")
+        lines = self.sale_items
+        if "sale_date" not in lines.columns:
+            lines = lines.join(self.receipts, "receipt_id")
+        return lines.where(F.col("sale_date").isNotNull())
 
 
 def read_history(spark: SparkSession, data_dir: str) -> History:
@@ -57,6 +62,13 @@ def stored_history(store: Store) -> History:
     return History(*(store.read(spec.name) for spec in _SPECS))
 
 
+def stored_day(store: Store, day_text: str) -> History:
+    """One day of a shop's history. Only the files of receipts and lines that hold this day are opened."""
+    day = store.spark.range(1).select(parse_day(F.lit(day_text)).alias("sale_date"))
+    lines, receipts = (store.read(spec.name, around=day) for spec in (SALE_ITEMS, RECEIPTS))
+    return History(lines, receipts, store.read(PRODUCTS.name)).on_days(day_text)
+
+
 def line_value() -> Column:
     """What a line was sold for, unrounded."""
     return F.col("quantity") * F.col("unit_price")

@@ -4,12 +4,14 @@ _SPACE = r"[ \t\n\r\f\v]*"
 _NUMERAL = rf"^{_SPACE}([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_SPACE}$"
 _QUANTITY = f"try_cast(try_cast(regexp_extract(quantity_text, '{_NUMERAL}', 1) AS DECIMAL(38, 3)) AS DECIMAL(12, 3))"
 
-WITH_REQUESTS = f"""
+
+def _with_requests(quantity: str) -> str:
+    return f"""
 WITH RECURSIVE
 by_name AS (FROM products QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY product_id) = 1),
 parsed AS (
     SELECT DISTINCT request_id, requested_at, requested_at::DATE AS sale_date, nullif(product_name, '') AS product_name,
-           {_QUANTITY} AS quantity
+           {quantity} AS quantity
     FROM sale_requests),
 screened AS (
     SELECT *, CASE WHEN quantity IS NULL THEN 'bad_quantity' WHEN product_name IS NULL THEN 'no_product'
@@ -17,10 +19,12 @@ screened AS (
     FROM parsed LEFT JOIN by_name USING (product_name))
 """
 
-WITH_DECISIONS = f"""{WITH_REQUESTS},
+
+def _with_decisions(quantity: str = _QUANTITY, order: str = "request_id") -> str:
+    return f"""{_with_requests(quantity)},
 queue AS MATERIALIZED (
     SELECT request_id, sale_date, product_id, quantity, price, stock,
-           row_number() OVER (PARTITION BY product_id ORDER BY request_id) AS turn
+           row_number() OVER (PARTITION BY product_id ORDER BY {order}) AS turn
     FROM screened WHERE fault IS NULL),
 walk(product_id, turn, accepted, stock_after) AS (
     SELECT product_id, 0::BIGINT, false, stock::DECIMAL(18, 3) FROM by_name
@@ -29,10 +33,13 @@ walk(product_id, turn, accepted, stock_after) AS (
     FROM walk w JOIN queue q ON q.product_id = w.product_id AND q.turn = w.turn + 1),
 decisions AS (
     SELECT *, quantity::DECIMAL(20, 3) * price AS worth,
-           if(accepted, row_number() OVER (PARTITION BY accepted ORDER BY request_id), NULL) AS sale_no
+           if(accepted, row_number() OVER (PARTITION BY accepted ORDER BY {order}), NULL) AS sale_no
     FROM queue JOIN walk USING (product_id, turn))
 """
 
+
+WITH_REQUESTS, WITH_DECISIONS = _with_requests(_QUANTITY), _with_decisions()
+
 _LINE_VALUE = "quantity::DECIMAL(20, 3) * unit_price"
 
 DATED_LINES = f"""(
@@ -51,7 +58,7 @@ SELECT request_id, product_id IS NOT NULL AS known, product_id, price::DOUBLE AS
 FROM screened WHERE product_name IS NOT NULL
 """
 
-POST_SALES = f"""{WITH_DECISIONS}
+_LEDGER = """
 SELECT request_id, sale_date, if(accepted, 'accepted', 'insufficient_stock') AS status, product_id,
        quantity::DOUBLE AS quantity, price::DOUBLE AS unit_price, stock_after::DOUBLE AS stock_after,
        sale_no AS receipt_id
@@ -59,6 +66,20 @@ FROM decisions
 UNION ALL BY NAME SELECT request_id, sale_date, fault AS status FROM screened WHERE fault IS NOT NULL
 """
 
+POST_SALES = WITH_DECISIONS + _LEDGER
+
+POST_SALES_POSITIVE_ONLY = _with_decisions(quantity=f"if({_QUANTITY} > 0, {_QUANTITY}, NULL)") + _LEDGER
+
+_DELIVERY = "CASE WHEN sale_date >= '2026-03-01' THEN 3 WHEN sale_date >= '2026-02-01' THEN 1 ELSE 2 END"
+
+POST_SALES_LATE_REQUESTS = f"""{_with_decisions(order=f"{_DELIVERY}, request_id")}
+SELECT request_id, delivery, coalesce(request_id < max(request_id) OVER earlier, false) AS is_late,
+       coalesce(accepted, false) AS accepted, day AS sale_date, sale_no AS receipt_id, product_id,
+       quantity::DOUBLE AS quantity, stock_after::DOUBLE AS stock_after
+FROM (SELECT request_id, sale_date AS day, {_DELIVERY} AS delivery FROM parsed) LEFT JOIN decisions USING (request_id)
+WINDOW earlier AS (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
 POST_SALES_RESUME = f"""{WITH_DECISIONS}
 SELECT request_id,
        sale_no + (SELECT coalesce(max(receipt_id), 0)
@@ -80,6 +101,15 @@ FROM products
 LEFT JOIN (SELECT product_id, sum(quantity) AS units FROM decisions WHERE accepted GROUP BY ALL) USING (product_id)
 """
 
+PUBLISH_SHOP_LISTS = f"""
+WITH shop AS (
+    SELECT row_number() OVER (ORDER BY product_id) AS new_product_id, nullif(product_name, '') AS product_name, price,
+           stock
+    FROM ({DECREMENT_STOCK}) WHERE NOT EXISTS (FROM products WHERE stock < 0))
+SELECT 'stock' AS list_name, * FROM shop
+UNION ALL BY NAME SELECT 'available' AS list_name, new_product_id, product_name FROM shop WHERE stock > 0
+"""
+
 REFUSED_SALES = f"""{WITH_DECISIONS}
 SELECT request_id, product_id, quantity::DOUBLE AS quantity, trunc(stock_after)::BIGINT AS available
 FROM decisions WHERE NOT accepted

@@ -1,11 +1,16 @@
 """The shop's inputs and the tables that it keeps."""
 
+from dataclasses import replace
+
 from tallyworks.functions.dates import CURRENT_UTC_DAY
 from tallyworks.functions.numbers import BALANCE, MONEY, QUANTITY, REVENUE
 from tallyworks.sources.specs import Check, Field, ForeignKey, TableSpec
 
 STOCK_NOT_NEGATIVE = Check("stock_not_negative", "stock", "stock >= 0")
 
+# Layouts in the store: reports look sales up by day, and the till looks products up by name.
+BY_DAY, _BY_NAME = "unix_date(sale_date)", "xxhash64(product_name)"
+
 _PRODUCT = (
     Field("product_id", "bigint", required=True),
     Field("product_name", "string", required=True),
@@ -28,7 +33,9 @@ PRODUCTS = TableSpec(
 )
 
 # The stored catalog of a shop that was opened with existing books, whose ids must stay as they are.
-ADOPTED_PRODUCTS = TableSpec(PRODUCTS.name, (*_PRODUCT, _CATEGORY_TITLE, *_KEPT_BY_TILL), key=PRODUCTS.key)
+ADOPTED_PRODUCTS = TableSpec(
+    PRODUCTS.name, (*_PRODUCT, _CATEGORY_TITLE, *_KEPT_BY_TILL), key=PRODUCTS.key, layout=_BY_NAME
+)
 
 CATEGORIES = TableSpec("categories", (_CATEGORY_ID, _CATEGORY_TITLE), key=("category_id",))
 
@@ -39,12 +46,14 @@ SEEDED_PRODUCTS = TableSpec(
     key=PRODUCTS.key,
     foreign_keys=(ForeignKey("category_id", CATEGORIES.name),),
     checks=PRODUCTS.checks,
+    layout=_BY_NAME,
 )
 
 RECEIPTS = TableSpec(
     "receipts",
     (Field("receipt_id", "bigint", required=True), Field("sale_date", "date", default=CURRENT_UTC_DAY)),
     key=("receipt_id",),
+    layout=BY_DAY,
 )
 
 SALE_ITEMS = TableSpec(
@@ -60,6 +69,9 @@ SALE_ITEMS = TableSpec(
     foreign_keys=(ForeignKey("receipt_id", RECEIPTS.name), ForeignKey("product_id", PRODUCTS.name)),
 )
 
+# The stored lines also have their receipt's day, so that reports need not join the receipts.
+DATED_SALE_ITEMS = replace(SALE_ITEMS.with_fields(Field("sale_date", "date")), layout=BY_DAY)
+
 # Purchase attempts as typed. ``requested_at`` is UTC time, and a request may be delivered twice.
 SALE_REQUESTS = TableSpec(
     "sale_requests",
@@ -72,7 +84,7 @@ SALE_REQUESTS = TableSpec(
     key=("request_id",),
 )
 
-# The till's decision on every request.
+# The till's decision on every request. One is late if a higher id was decided in an earlier batch.
 LEDGER = TableSpec(
     "ledger",
     (
@@ -85,6 +97,8 @@ LEDGER = TableSpec(
         Field("stock_after", BALANCE),
         Field("receipt_id", "bigint"),
         Field("sale_id", "bigint"),
+        Field("delivery", "int"),
+        Field("is_late", "boolean"),
     ),
     key=("request_id",),
 )
@@ -94,4 +108,5 @@ DAILY_TAKINGS = TableSpec(
     "daily_takings",
     (Field("sale_date", "date"), Field("n_sales", "bigint"), Field("revenue", REVENUE)),
     key=("sale_date",),
+    layout=BY_DAY,
 )

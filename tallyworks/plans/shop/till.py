@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import money_text
-from tallyworks.operators.joins import without_stored
-from tallyworks.operators.ordering import consecutive_ranges, number_rows
-from tallyworks.plans.loads import add_to_totals
+from tallyworks.operators.ordering import consecutive_ranges, number_where
+from tallyworks.plans.loads import add_to_totals, unseen
 from tallyworks.plans.shop.requests import decide, is_sale
 from tallyworks.plans.shop.sales import line_value
 from tallyworks.plans.shop.tables import DAILY_TAKINGS, LEDGER, PRODUCTS, RECEIPTS, SALE_ITEMS
@@ -24,6 +23,7 @@ from tallyworks.sources.store import Batch, Store
 
 LAST_RECEIPT_ID = "last_receipt_id"
 LAST_SALE_ID = "last_sale_id"
+LAST_REQUEST_ID = "last_request_id"
 
 
 @dataclass(frozen=True)
@@ -38,49 +38,58 @@ class Till:
     require_positive: bool = False
     block_rows: int | None = None
 
-    def post(self, requests: DataFrame) -> None:
-        """Decide the requests, lowest id first, and publish the outcome. Posted ones are ignored."""
+    def post(self, requests: DataFrame, delivery: int | None = None) -> None:
+        """Decide the requests, lowest id first, and publish the outcome. Posted ones are ignored.
+
+        A request that was never seen is decided now, even if higher ids were posted before. The ledger
+        notes that, and the number of the ``delivery`` if one is given.
+        """
         batch = self.store.begin()
-        self.stage(batch, requests)
+        self.stage(batch, requests, delivery)
         batch.publish()
 
     def post_backlog(self, requests: DataFrame, n_batches: int) -> None:
         """Post the requests in consecutive batches. After a stop, the same call finishes what is left."""
-        pending = without_stored(requests, self.store.read(LEDGER.name), "request_id")
-        for in_range in consecutive_ranges(pending, "request_id", n_batches):
+        with short_lived_tables():
+            ranges = consecutive_ranges(unseen(self.store, LEDGER, requests), "request_id", n_batches)
+        for in_range in ranges:
             self.post(requests.where(in_range))
 
-    def stage(self, batch: Batch, requests: DataFrame) -> None:
+    def stage(self, batch: Batch, requests: DataFrame, delivery: int | None = None) -> None:
         """Write everything that the requests bring about into ``batch``."""
         with short_lived_tables():
-            new = without_stored(requests, batch.read(LEDGER.name), "request_id")
+            new = unseen(batch, LEDGER, requests)
             if not new.isEmpty():
-                self._stage_sales(batch, self.stage_decisions(batch, new))
+                products = batch.read(PRODUCTS.name, around=new)
+                self._stage_sales(batch, self.stage_decisions(batch, new, products, delivery), products)
 
-    def stage_decisions(self, batch: Batch, unposted: DataFrame) -> DataFrame:
+    def stage_decisions(
+        self, batch: Batch, unposted: DataFrame, products: DataFrame, delivery: int | None = None
+    ) -> DataFrame:
         """The first write of a batch: the ledger rows of new requests, which are returned."""
-        decided = decide(unposted, batch.read(PRODUCTS.name), self.require_positive, self.block_rows)
-        # Sales sort before all other rows, so their numbers have no gaps.
-        sales_first = [F.when(is_sale(), F.col("request_id")).asc_nulls_last(), "request_id"]
-        numbered = number_rows(materialize(decided), sales_first, "row_no")
-        sale_no = F.when(is_sale(), F.col("row_no"))
-        ids = {
-            "receipt_id": sale_no + batch.progress.get(LAST_RECEIPT_ID, 0),
-            "sale_id": sale_no + batch.progress.get(LAST_SALE_ID, 0),
-        }
-        return batch.append(LEDGER.name, numbered.withColumns(ids))
+        decided = materialize(decide(unposted, products, self.require_positive, self.block_rows))
+        below_posted = F.col("request_id") < F.lit(batch.progress.get(LAST_REQUEST_ID))
+        ledger = number_where(decided, "request_id", is_sale(), "sale_no").withColumns(
+            {
+                "receipt_id": F.col("sale_no") + batch.progress.get(LAST_RECEIPT_ID, 0),
+                "sale_id": F.col("sale_no") + batch.progress.get(LAST_SALE_ID, 0),
+                "delivery": F.lit(delivery).cast("int"),
+                "is_late": F.coalesce(below_posted, F.lit(False)),
+            }
+        )
+        return batch.append(LEDGER.name, ledger, in_ranges=True)
 
-    def _stage_sales(self, batch: Batch, ledger: DataFrame) -> None:
+    def _stage_sales(self, batch: Batch, ledger: DataFrame, products: DataFrame) -> None:
         sales = ledger.where(is_sale())
         takings = sales.groupBy("sale_date").agg(F.count("*").alias("n_sales"), F.sum(line_value()).alias("revenue"))
-        last_ids = ledger.agg(F.max("receipt_id").alias(LAST_RECEIPT_ID), F.max("sale_id").alias(LAST_SALE_ID))
+        counters = {LAST_RECEIPT_ID: "receipt_id", LAST_SALE_ID: "sale_id", LAST_REQUEST_ID: "request_id"}
         reached, *_ = run_together(
             self.store.spark,
             [
-                last_ids.first,
+                ledger.agg(*(F.max(column).alias(counter) for counter, column in counters.items())).first,
                 partial(batch.append, RECEIPTS.name, sales),
                 partial(batch.append, SALE_ITEMS.name, sales),
-                partial(batch.upsert, PRODUCTS.name, _products_after(batch.read(PRODUCTS.name), sales)),
+                partial(batch.upsert, PRODUCTS.name, _products_after(products, sales)),
                 partial(add_to_totals, batch, DAILY_TAKINGS, takings),
             ],
         )

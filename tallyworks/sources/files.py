@@ -23,9 +23,15 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_entries(spark, folder, pattern)) == len(_entries(spark, folder, "*"))
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The name that sorts last among those in a folder that match the glob ``pattern``."""
-    return max((entry.getPath().getName() for entry in _entries(spark, folder, pattern)), default=None)
+def last_path(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path below a folder that sorts last among those that match ``pattern``, one glob for each level."""
+    glob, _, deeper = pattern.partition("/")
+    for name in sorted((entry.getPath().getName() for entry in _entries(spark, folder, glob)), reverse=True):
+        if not deeper:
+            return name
+        if rest := last_path(spark, f"{folder}/{name}", deeper):
+            return f"{name}/{rest}"
+    return None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -60,7 +60,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table.
 
     Unlike a checkpoint, the table has a measured size, by which Spark decides whether a later join
@@ -69,7 +69,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), "table")
     _short_lived.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows", compression=compression)
+    rows.write.parquet(f"{folder.path}/rows", compression=compression, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 

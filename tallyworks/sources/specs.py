@@ -36,13 +36,17 @@ class Check:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns, primary key and rules."""
+    """A table's name, columns, primary key and rules.
+
+    A store arranges it by ``layout``, an integer SQL expression; by default by the first column of its key.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = ()
     checks: tuple[Check, ...] = ()
+    layout: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -1,36 +1,68 @@
 """Lasting Parquet tables that change together or not at all.
 
-Every write goes to a folder of its own, and nothing is overwritten or removed. A write counts once
-a manifest, one small JSON file, lists its folder. A job that stops halfway therefore leaves only
-folders that no reader looks at.
+Every write goes to a folder of its own, and no data is overwritten or removed. A write counts once a
+manifest, one JSON file, lists its files. A job that stops halfway therefore leaves only files that no
+reader looks at.
+
+A table is range-partitioned by its declared layout, such as an id or a day, and the manifest names each
+file's range. A batch therefore reads and replaces only the ranges that its own rows fall into.
 """
 
 import json
+import math
 import uuid
-from dataclasses import asdict, dataclass, field, replace
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.functions.ranges import range_number
+from tallyworks.operators.joins import attach
 from tallyworks.sources import files
-from tallyworks.sources.scratch import scratch_folder
+from tallyworks.sources.scratch import materialize, scratch_folder
 from tallyworks.sources.specs import TableSpec
 from tallyworks.sources.tables import empty_table
 
-# Readers lay upserts over a table's rows. Beyond this many, the next writer folds them in.
-MAX_PENDING_UPSERTS = 8
+MAX_FILE_ROWS = 4_000_000
+# A writer that finds this many files, each with under this share of the most rows, folds them together.
+MAX_SMALL_FILES, _SMALL_SHARE = 32, 1 / 16
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
 class StaleStoreError(RuntimeError):
     """Another writer published first. Open the store again and redo the work."""
 
 
+class _Part(NamedTuple):
+    path: str
+    low: int
+    high: int
+    n_rows: int
+
+
 @dataclass(frozen=True)
 class _Table:
     schema: str
     key: list[str]
-    folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    layout: str
+    parts: list[_Part]
+
+    @property
+    def place(self) -> Column:
+        return F.expr(f"coalesce(CAST({self.layout} AS bigint), {_LOWEST})")
+
+    def parts_around(self, rows: DataFrame | None) -> list[_Part]:
+        """The parts whose range holds one of ``rows``. At most two numbers per part are collected."""
+        if rows is None or len(self.parts) < 2:
+            return self.parts
+        cuts = sorted({edge for part in self.parts for edge in (part.low, min(part.high + 1, _HIGHEST))})
+        by_stretch = rows.groupBy(range_number(self.place, cuts).alias("stretch")).agg(F.min(self.place))
+        places = sorted(place for _, place in by_stretch.collect())
+        return [part for part in self.parts if bisect_left(places, part.low) < bisect_right(places, part.high)]
 
 
 class Store:
@@ -40,17 +72,18 @@ class Store:
     describe.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_file_rows: int = MAX_FILE_ROWS):
         self.spark = spark
         self.root = root
+        self.max_file_rows = max_file_rows
         self.progress: dict[str, int] = {}
         self._tables: dict[str, _Table] = {}
-        newest = files.last_name(spark, f"{root}/_manifests", "*.json")
-        self.version = int(newest.removesuffix(".json")) if newest else 0
+        self.version = self._newest_version()
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
             self.progress = manifest["progress"]
-            self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
+            for name, table in manifest["tables"].items():
+                self._tables[name] = _Table(**table | {"parts": [_Part(*part) for part in table["parts"]]})
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -63,44 +96,48 @@ class Store:
 
     def create_tables(self, *specs: TableSpec) -> None:
         """Create the tables that are missing. Existing ones keep their rows and must have the schema."""
+        missing = {}
         for spec in specs:
-            if spec.name in self._tables and self._tables[spec.name].schema != spec.schema:
+            if spec.name not in self._tables:
+                missing[spec.name] = _Table(spec.schema, list(spec.key), spec.layout or spec.key[0], [])
+            elif self._tables[spec.name].schema != spec.schema:
                 raise ValueError(f"Table {spec.name} exists with another schema: {self._tables[spec.name].schema}")
-        missing = {spec.name: _Table(spec.schema, list(spec.key)) for spec in specs if spec.name not in self._tables}
         if missing:
             self._publish(self.version + 1, missing, {})
 
-    def read(self, name: str) -> DataFrame:
-        """A table's published rows. Later batches do not change the DataFrame."""
-        return self._current_rows(self._tables[name])
+    def read(self, name: str, around: DataFrame | None = None) -> DataFrame:
+        """A table's published rows. Later batches do not change the DataFrame.
+
+        With ``around``, which needs the columns of the table's layout, only the files are opened whose range
+        holds one of its rows.
+        """
+        return self._scan(self._tables[name], self._tables[name].parts_around(around))
 
     def begin(self) -> "Batch":
         """Start a set of changes that readers will see all at once."""
         return Batch(self)
 
-    def _scan(self, table: _Table, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, table: _Table, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
             return empty_table(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
-
-    def _current_rows(self, table: _Table) -> DataFrame:
-        """The appended rows and each upsert's rows, less those whose key a later upsert holds."""
-        layers = [table.folders, *([folder] for folder in table.upserts)]
-        current = self._scan(table, layers[-1])
-        for turn, folders in enumerate(layers[:-1]):
-            older, newer = self._scan(table, folders), self._scan(table, table.upserts[turn:])
-            same_key = [older[name].eqNullSafe(newer[name]) for name in table.key]
-            current = current.union(older.join(newer, same_key, "left_anti"))
-        return current
+        return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{part.path}" for part in parts))
 
     def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:010d}.json"
+        """Each pair of digits is a folder, so that no listing has more than a hundred names."""
+        digits = f"{version:08d}"
+        return f"{self.root}/_manifests/{digits[:2]}/{digits[2:4]}/{digits[4:6]}/{digits[6:]}.json"
+
+    def _newest_version(self) -> int:
+        if files.last_path(self.spark, f"{self.root}/_manifests", "*.json"):
+            raise ValueError(f"{self.root} has the layout of version 0.1; export it with that version and load it anew")
+        newest = files.last_path(self.spark, f"{self.root}/_manifests", "??/??/??/??.json")
+        return int(newest.removesuffix(".json").replace("/", "")) if newest else 0
 
     def _publish(self, version: int, changed: dict[str, _Table], progress: dict[str, int]) -> None:
         tables, progress = self._tables | changed, self.progress | progress
         manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "progress": progress}
         try:
-            files.create_file(self.spark, self._manifest_path(version), json.dumps(manifest, indent=1).encode())
+            files.create_file(self.spark, self._manifest_path(version), json.dumps(manifest).encode())
         except FileExistsError as error:
             raise StaleStoreError(f"{self.root} has changed since it was read") from error
         self.version, self._tables, self.progress = version, tables, progress
@@ -115,29 +152,37 @@ class Batch:
         self._before = (store._tables, store.progress)
         self._tables, self.progress = dict(store._tables), dict(store.progress)
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows, including what this batch has written so far."""
-        return self.store._current_rows(self._tables[name])
+    def read(self, name: str, around: DataFrame | None = None) -> DataFrame:
+        """What ``Store.read`` gives, including what this batch has written so far."""
+        return self.store._scan(self._tables[name], self._tables[name].parts_around(around))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as written so that they need not be computed again."""
-        table = self._tables[name]
-        folder = self._write(name, rows)
-        self._tables[name] = replace(table, folders=[*table.folders, folder])
-        return self.store._scan(table, [folder])
+    def append(self, name: str, rows: DataFrame, *, in_ranges: bool = False) -> DataFrame:
+        """Add rows to a table, and return them as written so that they need not be computed again.
+
+        ``in_ranges`` spares the shuffle if each partition of ``rows`` is a range of the layout already.
+        """
+        table = self._tidied(name)
+        arranged = rows if in_ranges else rows.repartitionByRange(table.place, *table.key)
+        return self.store._scan(table, self._write(name, arranged))
+
+    def update(self, name: str, around: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows ``around`` the given ones by what ``change`` makes of them."""
+        table = self._tidied(name)
+        touched = table.parts_around(around)
+        changed = change(self.store._scan(table, touched)).repartitionByRange(table.place, *table.key)
+        # No new file may span a large one that stays, or ranges would overlap more with every update.
+        cuts = sorted(part.low for part in {*table.parts} - {*touched} if not self._is_small(part))
+        self._write(name, changed, touched, cuts)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
-        """Add rows, each in place of the stored row with its key. Only these rows are written."""
-        table = self._tables[name]
-        self._tables[name] = replace(table, upserts=[*table.upserts, self._write(name, rows)])
-        if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self.compact(name)
+        """Add rows, each in place of the stored row with its key, whose place in the layout it must keep."""
+        rows, key = materialize(self._conform(name, rows)), self._tables[name].key
+        self.update(name, rows, lambda stored: attach(stored, rows.select(*key), key, "left_anti").union(rows))
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as evenly sized files in one folder; its rows stay the same."""
-        table = self._tables[name]
-        folder = self._write(name, self.read(name).hint("rebalance"))
-        self._tables[name] = replace(table, folders=[folder], upserts=[])
+        """Rewrite a table as evenly sized files with consecutive ranges; its rows stay the same."""
+        if self._tables[name].parts:
+            self._fold(name, self._tables[name].parts)
 
     def advance(self, **counters: int | None) -> None:
         """Raise progress counters to the given values. None, or a lower value, leaves one as it is."""
@@ -150,8 +195,35 @@ class Batch:
         if (self._tables, self.progress) != self._before:
             self.store._publish(self._version, self._tables, self.progress)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/{self._version:010d}-{uuid.uuid4().hex[:12]}"
+    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self._tables[name].schema)
-        rows.select(*schema.names).to(schema).write.parquet(f"{self.store.root}/{folder}")
-        return folder
+        return rows.select(*schema.names).to(schema)
+
+    def _is_small(self, part: _Part) -> bool:
+        return part.n_rows < _SMALL_SHARE * self.store.max_file_rows
+
+    def _tidied(self, name: str) -> _Table:
+        small = list(filter(self._is_small, self._tables[name].parts))
+        if len(small) >= MAX_SMALL_FILES:
+            self._fold(name, small)
+        return self._tables[name]
+
+    def _fold(self, name: str, parts: Sequence[_Part]) -> None:
+        """Rewrite ``parts`` as files that are about half full, which leaves them room to grow."""
+        table = self._tables[name]
+        n_files = math.ceil(2 * sum(part.n_rows for part in parts) / self.store.max_file_rows)
+        self._write(name, self.store._scan(table, parts).repartitionByRange(n_files, table.place, *table.key), parts)
+
+    def _write(self, name: str, rows: DataFrame, old: Sequence[_Part] = (), cuts: Sequence[int] = ()) -> list[_Part]:
+        """Write ``rows`` in place of the ``old`` parts, starting a new file at each of ``cuts``."""
+        table, unique = self._tables[name], f"{self._version:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.store.root}/{name}/{unique}"
+        stretch = {"_stretch": range_number(table.place, cuts)} if cuts else {}
+        ordered = self._conform(name, rows).withColumns(stretch).sortWithinPartitions(*stretch, table.place)
+        ordered.write.option("maxRecordsPerFile", self.store.max_file_rows).parquet(folder, partitionBy=list(stretch))
+
+        written = self.store.spark.read.schema(table.schema).parquet(folder).groupBy("_metadata.file_path")
+        ranges = written.agg(F.min(table.place), F.max(table.place), F.count("*")).collect()
+        new = [_Part(f"{name}/{unique}{path.rpartition(unique)[2]}", *figures) for path, *figures in ranges]
+        self._tables[name] = replace(table, parts=sorted({*table.parts, *new} - {*old}))
+        return new

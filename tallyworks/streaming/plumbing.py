@@ -5,23 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.sources.files import last_name
+from tallyworks.sources.files import last_path
 from tallyworks.sources.scratch import short_lived_tables
 from tallyworks.sources.specs import TableSpec
 from tallyworks.sources.store import Batch, Store
 from tallyworks.sources.tables import empty_table
 
 
-def read_inbox(spark: SparkSession, inbox: str, spec: TableSpec, max_batch_bytes: int | None = None) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
     """Stream the Parquet files that appear in the folder ``inbox``, under the declared schema.
 
-    ``max_batch_bytes`` bounds a micro-batch. Files are then taken oldest first, so where order
-    matters they must have been written in that order.
+    A micro-batch takes all that has arrived, because the age of a file says nothing about the order of its rows.
     """
-    reader = spark.readStream.schema(spec.schema)
-    if max_batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(inbox)
+    return spark.readStream.schema(spec.schema).parquet(inbox)
 
 
 def start_into_store(
@@ -34,7 +30,7 @@ def start_into_store(
     with its writes, so one that Spark replays after a failure is recognised and skipped.
     """
     counter, checkpoint = f"last_micro_batch_of_{name}", f"{store.root}/_streams/{name}"
-    if counter in store.progress and last_name(store.spark, checkpoint, "*") is None:
+    if counter in store.progress and last_path(store.spark, checkpoint, "*") is None:
         raise FileNotFoundError(f"{checkpoint} is gone, so new micro-batches would be mistaken for replays")
 
     def apply(rows: DataFrame, number: int) -> None:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.operators.joins import attach
 from tallyworks.operators.ordering import consecutive_ranges
-from tallyworks.sources.scratch import scratch_folder
+from tallyworks.sources.scratch import materialize, scratch_folder
 from tallyworks.sources.specs import TableSpec
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.plumbing import read_inbox
@@ -24,10 +25,22 @@ def replay(
 ) -> None:
     """Feed a whole table, unchanged, to the stream job ``start``, in consecutive ranges of its first column.
 
-    The job runs as it would under a scheduler: after each delivery it starts from its checkpoint,
-    takes what has arrived and stops.
+    Further copies of a row are held back until the last delivery, as redelivered rows come late. The job runs
+    as it would under a scheduler: after each delivery it starts from its checkpoint, takes what has arrived
+    and stops.
     """
-    archive, inbox = read_table(spark, data_dir, spec), scratch_folder(spark, "inbox")
-    for in_range in consecutive_ranges(archive, spec.columns[0], deliveries) or [F.lit(True)]:
-        archive.where(in_range).write.parquet(inbox, mode="append")
+    archive, key, inbox = read_table(spark, data_dir, spec), spec.columns[0], scratch_folder(spark, "inbox")
+    *earlier, last = consecutive_ranges(archive, key, deliveries) or [F.lit(True)]
+    marked, is_copy = _mark_copies(archive, key), F.col("is_copy")
+    for delivered in [*(in_range & ~is_copy for in_range in earlier), last | is_copy]:
+        marked.where(delivered).select(*spec.columns).write.parquet(inbox, mode="append")
         start(read_inbox(spark, inbox, spec)).awaitTermination()
+
+
+def _mark_copies(archive: DataFrame, key: str) -> DataFrame:
+    """Add ``is_copy``, which is true for all rows of a key but one."""
+    rows = archive.withColumn("row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    keys = rows.groupBy(key).agg(F.min("row").alias("original"), F.count("*").alias("n"))
+    repeated = materialize(keys.where(F.col("n") > 1))
+    is_copy = F.coalesce(F.col("row") > F.col("original"), F.lit(False))
+    return attach(rows, repeated, [key], "left").withColumn("is_copy", is_copy)

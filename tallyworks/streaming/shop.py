@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.numbers import REVENUE
-from tallyworks.operators.joins import within_range_of, without_stored
-from tallyworks.plans.loads import add_to_totals
+from tallyworks.operators.joins import within_range_of
+from tallyworks.plans.loads import add_to_totals, unseen
 from tallyworks.plans.shop.requests import FAULTS, diagnose, faults_per_hour
 from tallyworks.plans.shop.sales import History, daily_sales
+from tallyworks.plans.shop.tables import BY_DAY
 from tallyworks.plans.shop.till import Till
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.specs import Field, TableSpec
@@ -26,6 +27,7 @@ DAILY_SALES = TableSpec(
         Field("revenue", REVENUE),
     ),
     key=("sale_date", "product_name"),
+    layout=BY_DAY,
 )
 
 SEEN_REQUESTS = TableSpec(
@@ -42,6 +44,7 @@ REQUEST_QUALITY = TableSpec(
         *(Field(name, "bigint") for name in ("n_requests", *FAULTS)),
     ),
     key=("request_day", "request_hour"),
+    layout="unix_date(request_day)",
 )
 
 
@@ -79,8 +82,7 @@ def start_request_quality(
     store.create_tables(SEEN_REQUESTS, REQUEST_QUALITY)
 
     def stage(batch: Batch, arrived: DataFrame) -> None:
-        unseen = without_stored(arrived, batch.read(SEEN_REQUESTS.name), "request_id")
-        seen = batch.append(SEEN_REQUESTS.name, diagnose(unseen, products))
+        seen = batch.append(SEEN_REQUESTS.name, diagnose(unseen(batch, SEEN_REQUESTS, arrived), products))
         add_to_totals(batch, REQUEST_QUALITY, faults_per_hour(seen))
 
     return start_into_store(requests, store, REQUEST_QUALITY.name, stage, every)

@@ -1,6 +1,7 @@
 """Stock admission against deciding one request at a time."""
 
 import random
+from datetime import datetime
 from decimal import Decimal
 
 import numpy as np
@@ -9,8 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyworks.operators import stock_steps
+from tallyworks.operators import admission, stock_steps
 from tallyworks.operators.admission import admit
+from tallyworks.operators.hot_keys import BLOCK_ROWS
+from tallyworks.plans.shop.queries import post_sales
+from tests.awkward import write_tables
 from tests.compare import rows_of
 
 REQUESTS = "request_id bigint, product_name string, quantity decimal(12,3)"
@@ -109,3 +113,34 @@ def test_admission_equals_deciding_one_at_a_time(table, configure, block_rows, b
 
     decided = admit(table(requests, REQUESTS), table(products, PRODUCTS), block_rows)
     assert rows_of(decided.select("request_id", "accepted", "stock_after")) == list(one_at_a_time(requests, products))
+
+
+def test_only_requests_that_compete_for_stock_reach_python(table, monkeypatch):
+    scan, scanned = admission._scan, []
+    monkeypatch.setattr(admission, "_scan", lambda queues: scanned.append(queues) or scan(queues))
+    asked = [("ample", 3), ("ample", -1), ("short", 2), ("short", None), ("short", 2), ("unlisted", 1), (None, 1)]
+    requests = [(key, name, quantity and Decimal(quantity)) for key, (name, quantity) in enumerate(asked)]
+    products = [("ample", 1, Decimal(3)), ("short", 2, Decimal(3))]
+    decided = admit(table(requests, REQUESTS), table(products, PRODUCTS))
+    assert rows_of(decided.select("request_id", "accepted", "stock_after")) == list(one_at_a_time(requests, products))
+    assert [rows_of(queues.select("request_id")) for queues in scanned] == [[(2,), (4,)]]
+
+
+def test_posting_a_best_seller_with_default_settings_rereads_only_unsettled_blocks(spark, tmp_path, monkeypatch):
+    summarise, passes = admission._summarise, []
+    monkeypatch.setattr(admission, "_summarise", lambda *blocks: passes.append(blocks[1]) or summarise(*blocks))
+    chance, stocks = random.Random(8), {"best seller": Decimal("800000.5"), "other": Decimal(50)}
+    names = chance.choices([*stocks, "unlisted"], [98, 1, 1], k=2 * BLOCK_ROWS + 50_000)
+    requests = [(3 * key, name, Decimal(chance.choice(USUAL_UNITS)) / 1000) for key, name in enumerate(names)]
+    products = [(name, key, stock) for key, (name, stock) in enumerate(stocks.items())]
+    tables = {
+        "sale_requests": [(key, datetime(2026, 1, 1), name, str(quantity)) for key, name, quantity in requests[::-1]],
+        "products": [(key, name, Decimal(1), "all", stock) for name, key, stock in products],
+    }
+    ledger = post_sales(spark, write_tables(tmp_path, tables)).toArrow().sort_by("request_id").to_pydict()
+
+    _, accepted, stock_after = zip(*one_at_a_time(requests, products))
+    receipts = iter(range(1, len(requests)))
+    assert ledger["receipt_id"] == [next(receipts) if is_sale else None for is_sale in accepted]
+    assert ledger["stock_after"] == [None if stock is None else float(stock) for stock in stock_after]
+    assert len(passes[0]) == 3 and len(passes) > 1 and all(len(numbers) < 3 for numbers in passes[1:])

@@ -5,7 +5,7 @@ import pytest
 
 from tallyworks.cli import main
 from tallyworks.plans.orders.sql import LARGE_ORDERS, ORDER_TOTAL
-from tallyworks.plans.shop.sql import ISSUE_RECEIPTS
+from tallyworks.plans.shop.sql import DECREMENT_STOCK, ISSUE_RECEIPTS
 from tests.compare import run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -43,12 +43,12 @@ def test_feeds_with_orphans_are_refused_but_can_be_quarantined(awkward_dir, tmp_
     assert {row["reason"] for row in exported(out / "why")} == {"missing_value", "orphan", "repeated_key"}
 
 
-def test_orders_are_ingested_from_an_inbox_file_by_file(sample_dir, tmp_path):
+def test_orders_are_ingested_from_an_inbox_delivery_by_delivery(sample_dir, tmp_path):
     store, inbox = tmp_path / "store", tmp_path / "inbox"
     inbox.mkdir()
     for name in ("first", "resent"):
         shutil.copy(f"{sample_dir}/client_orders.parquet", inbox / f"{name}.parquet")
-    assert run("ingest-orders", inbox=inbox, store=store, max_batch_bytes=1) == 0
+        assert run("ingest-orders", inbox=inbox, store=store) == 0
     assert run("sql", store=store, query="SELECT sum(total) AS total FROM client_totals", output=tmp_path / "sum") == 0
     assert float(exported(tmp_path / "sum")[0]["total"]) == run_sql(ORDER_TOTAL, sample_dir)["total"][0].as_py()
 
@@ -77,7 +77,7 @@ def test_the_shop_job_exports_its_lists(sample_dir, tmp_path):
     assert names_in(tmp_path / "out") == {"stock_list", "available_products", "daily_sales"}
 
 
-def test_a_new_shop_sells_from_its_inbox_and_reports_a_day(sample_dir, tmp_path):
+def test_a_new_shop_sells_from_its_inbox_and_reports_a_day_and_its_stock(sample_dir, tmp_path):
     store, inbox = tmp_path / "store", tmp_path / "inbox"
     inbox.mkdir()
     shutil.copy(f"{sample_dir}/sale_requests.parquet", inbox)
@@ -90,3 +90,10 @@ def test_a_new_shop_sells_from_its_inbox_and_reports_a_day(sample_dir, tmp_path)
     assert run("day-report", store=store, day=day["sale_date"], output=tmp_path / "day") == 0
     (total,) = (row for row in exported(tmp_path / "day") if row["is_total"] == "true")
     assert float(total["revenue"]) == pytest.approx(day["total"])
+
+    stored_files = set(store.rglob("*"))
+    assert run("publish-lists", store=store, output=tmp_path / "lists") == 0
+    stocks = sorted(run_sql(DECREMENT_STOCK, sample_dir)["stock"].to_pylist())
+    assert sorted(float(row["stock"]) for row in exported(tmp_path / "lists/stock_list")) == stocks
+    assert len(exported(tmp_path / "lists/available_products")) == sum(stock > 0 for stock in stocks)
+    assert set(store.rglob("*")) == stored_files

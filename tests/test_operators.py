@@ -7,12 +7,13 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.functions.ranges import range_number
 from tallyworks.operators.components import connected_groups, link_by_shared_values
 from tallyworks.operators.cooccurrence import repeated_pairs
 from tallyworks.operators.grouping import first_per_key, subtotals
 from tallyworks.operators.hot_keys import cut_into_blocks, separate_hot_keys
 from tallyworks.operators.joins import without_stored
-from tallyworks.operators.ordering import consecutive_ranges, number_rows, rank_values
+from tallyworks.operators.ordering import consecutive_ranges, number_rows, number_where, rank_values
 from tallyworks.operators.runs import equal_runs
 from tests.compare import rows_of
 
@@ -68,6 +69,21 @@ def test_subtotals_tell_a_null_key_from_the_total(table):
     assert rows_of(subtotals(rows.limit(0), ["label"], F.count("value"))) == [(None, 0, 0)]
 
 
+def test_number_where_counts_only_matching_rows_and_leaves_them_in_ranges(spark):
+    rows = spark.range(200_000).selectExpr("id * 7919 % 200000 AS key")
+    numbered = number_where(rows, "key", F.col("key") % 3 == 0, "n").withColumn("partition", F.spark_partition_id())
+    found = numbered.toArrow().sort_by("key").to_pydict()
+    assert found["n"] == [None if key % 3 else key // 3 + 1 for key in range(200_000)]
+    assert [partition for partition, _ in groupby(found["partition"])] == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("n_cuts", [0, 1, 2, 7, 8])
+def test_range_number_bisects(table, n_cuts):
+    keys = table([(key,) for key in (*EXTREME_IDS, 5)], "key bigint").repartition(2)
+    found = rows_of(keys.select("key", range_number(F.col("key"), EXTREME_IDS[:n_cuts])))
+    assert all(number == sum(cut <= key for cut in EXTREME_IDS[:n_cuts]) for key, number in found)
+
+
 def test_without_stored_keeps_late_and_new_keys(table):
     stored = table([(1,), (3,), (5,)], "id bigint")
     incoming = table([(3,), (3,), (4,), (4,), (9,)], "id bigint")

@@ -37,9 +37,14 @@ def test_picking_first_rows_reads_only_the_columns_in_use(spark, sample_dir, pla
     assert "completion_date" not in text and "Sort" not in text
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_deciding_requests_shuffles_them_once(spark, sample_dir, plan):
-    text = plan(shop.decisions_dry_run(spark, sample_dir), "simple")
-    assert re.findall(r"Exchange (\w+)\((\w+)", text) == [("hashpartitioning", "product_name")] * 2
+    decisions = shop.decisions_dry_run(spark, sample_dir)
+    decisions.collect()
+    text = plan(decisions, "simple").partition("Initial Plan")[0]
+    shuffled = re.findall(r"- Exchange (\w+)\((\w+)", text)
+    assert shuffled == [("hashpartitioning", "product_name")] * len(["requests", "their demand", "catalog"])
+    assert text.count("sale_requests.parquet") == 1
     assert text.count("MapInArrow") == 1
 
 

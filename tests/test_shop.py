@@ -1,7 +1,11 @@
 """A small shop, made up for the tests, whose outcomes were worked out by hand."""
 
+import os
+import time
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +18,7 @@ from tallyworks.plans.shop.opening import open_shop, seed_catalog
 from tallyworks.plans.shop.requests import decide
 from tallyworks.plans.shop.tables import PRODUCTS, RECEIPTS, SALE_ITEMS, SALE_REQUESTS
 from tallyworks.plans.shop.till import Till
+from tallyworks.sources.scratch import shared_folder, ship_library
 from tallyworks.sources.store import Batch, Store
 from tallyworks.streaming.plumbing import read_inbox
 from tallyworks.streaming.shop import start_till
@@ -153,9 +158,65 @@ def test_the_streaming_till_survives_copies_failures_and_restarts(spark, shop, t
 
 
 def test_a_late_request_is_decided_on_arrival(shop, requests):
-    Till(shop).post(requests.where("request_id = 2"))
-    Till(shop).post(requests.where("request_id <= 2"))
+    Till(shop).post(requests.where("request_id = 2"), delivery=1)
+    Till(shop).post(requests.where("request_id <= 2"), delivery=2)
     assert outcomes(shop) == [(1, "insufficient_stock", None, 1), (2, "accepted", 1, 1)]
+    assert rows_of(shop.read("ledger").select("request_id", "delivery", "is_late")) == [(1, 2, True), (2, 1, False)]
+
+
+@pytest.mark.parametrize("batching", ["take what has arrived", "poll", "backlog"])
+def test_no_batching_changes_the_ledger_of_a_delivery_in_several_files(spark, shop, tmp_path, batching):
+    inbox = tmp_path / "inbox"
+    for age, request in enumerate(REQUESTS):
+        write_table(inbox / f"{age}.parquet", "sale_requests", [request])
+        os.utime(inbox / f"{age}.parquet", (0, time.time() - 60 * age))
+    if batching == "backlog":
+        Till(shop).post_backlog(spark.read.parquet(str(inbox)), n_batches=2)
+    else:
+        every = "1 second" if batching == "poll" else None
+        stream = start_till(read_inbox(spark, str(inbox), SALE_REQUESTS), Till(shop), every)
+        stream.processAllAvailable()
+        stream.stop()
+    assert outcomes(shop) == OUTCOMES
+
+
+def test_a_batch_leaves_nothing_in_the_shared_folder(spark, shop, requests):
+    ship_library(spark)
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    Till(shop, block_rows=2).post_backlog(requests, n_batches=2)
+    assert set(folder.iterdir()) <= before
+
+
+def test_small_batches_neither_read_nor_rewrite_the_files_they_do_not_touch(spark, table, tmp_path, monkeypatch):
+    def delivery(day):
+        return [(10 * day + turn, datetime(2026, 3, day), f"item {day}", "1") for turn in range(3)]
+
+    def files_of(name, condition="true"):
+        return {path for (path,) in store.read(name).where(condition).select("_metadata.file_name").collect()}
+
+    def opened(name):
+        return {Path(part.path).name for part in scanned if part.path.startswith(f"{name}/")}
+
+    store, scan, scanned = Store(spark, str(tmp_path), max_file_rows=5), Store._scan, []
+    items = [(key, f"item {key}", Decimal(2), "all", Decimal(9)) for key in range(100)]
+    open_shop(store, table(items, PRODUCTS.schema))
+    for day in range(1, 13):
+        Till(store).post(table(delivery(day), SALE_REQUESTS.schema))
+
+    touched = {"ledger": files_of("ledger", "request_id = 11"), "products": files_of("products", "product_id = 13")}
+    untouched = {name: files_of(name) - touched.get(name, set()) for name in store.table_names}
+    assert min(map(len, untouched.values())) >= 4
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "_scan", lambda *args: scanned.extend(args[-1]) or scan(*args))
+        Till(store).post(table([delivery(1)[1], *delivery(13)], SALE_REQUESTS.schema))
+        assert all(files.isdisjoint(opened(name)) for name, files in untouched.items())
+        scanned.clear()
+        report = sales.day_report(sales.stored_day(store, "2026-03-05"), "2026-03-05")
+    assert all(files <= files_of(name) for name, files in untouched.items())
+    assert (store.read("ledger").count(), store.read("products").where("stock = 6").count()) == (39, 13)
+    assert rows_of(report) == [(False, "item 5", 3, 6), (True, None, 3, 6)]
+    assert opened("sale_items") == files_of("sale_items", "sale_date = '2026-03-05'")
 
 
 def test_returns_can_be_ruled_out(requests, products):

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.plans.orders.tables import ORDERS
 from tallyworks.plans.shop.tables import RECEIPTS
@@ -14,7 +15,7 @@ from tallyworks.session import run_together
 from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.scratch import materialize, shared_folder, short_lived_tables
 from tallyworks.sources.specs import Field, TableSpec
-from tallyworks.sources.store import MAX_PENDING_UPSERTS, StaleStoreError, Store
+from tallyworks.sources.store import MAX_SMALL_FILES, StaleStoreError, Store
 from tallyworks.sources.tables import conform
 from tests.awkward import TEXTS
 from tests.compare import rows_of
@@ -90,7 +91,7 @@ def test_the_slower_of_two_writers_is_refused(store, notes):
 def test_the_latest_upsert_wins_and_upserts_do_not_pile_up(store, notes):
     store.create_tables(NOTES)
     expected = {}
-    for turn in range(MAX_PENDING_UPSERTS + 2):
+    for turn in range(10):
         changes = {None: f"null {turn}", turn % 4: f"turn {turn}"}
         batch = store.begin()
         batch.upsert("notes", notes(*changes.items()))
@@ -98,7 +99,72 @@ def test_the_latest_upsert_wins_and_upserts_do_not_pile_up(store, notes):
         expected |= changes
     assert set(rows_of(reopened(store).read("notes"))) == set(expected.items())
     assert store.read("notes").count() == len(expected)
-    assert len({Path(file).parent for file in store.read("notes").inputFiles()}) == 2
+    assert len({Path(file).parent for file in store.read("notes").inputFiles()}) == 1
+
+
+def id_ranges(store):
+    files = store.read("notes").groupBy("_metadata.file_path").agg(F.min("id"), F.max("id"))
+    return sorted(row[1:] for row in files.collect())
+
+
+def are_disjoint(ranges):
+    return all(high < low for (_, high), (low, _) in zip(ranges, ranges[1:]))
+
+
+@pytest.fixture
+def compacted(spark, tmp_path, notes):
+    """A store with the ids 0 to 299, appended out of order and then compacted into several files."""
+    store = Store(spark, str(tmp_path / "with space"), max_file_rows=100)
+    store.create_tables(NOTES)
+    batch = store.begin()
+    for first in range(3):
+        batch.append("notes", notes(*((key, "old") for key in range(first, 300, 3))))
+    batch.compact("notes")
+    batch.publish()
+    return store
+
+
+def test_compacting_gives_each_file_a_key_range_of_its_own(compacted):
+    assert len(id_ranges(compacted)) == 6 and are_disjoint(id_ranges(compacted))
+    assert rows_of(reopened(compacted).read("notes")) == [(key, "old") for key in range(300)]
+
+
+def test_an_upsert_rewrites_only_the_ranges_of_its_keys(compacted, notes):
+    before, batch = set(compacted.read("notes").inputFiles()), compacted.begin()
+    changes = [(-(2**63), "new"), (0, "new"), (299, "new"), (2**63 - 1, "new")]
+    batch.upsert("notes", notes(*changes))
+    batch.publish()
+    assert len(before - set(compacted.read("notes").inputFiles())) == 2
+    assert are_disjoint(id_ranges(compacted))
+    assert rows_of(compacted.read("notes", around=notes(*changes)).where("text = 'new'")) == changes
+    assert compacted.read("notes").count() == 302
+
+
+def test_small_files_are_folded_together_and_large_ones_left_alone(compacted, spark, notes):
+    large, batch = set(compacted.read("notes").inputFiles()), compacted.begin()
+    singles = spark.range(300, 300 + MAX_SMALL_FILES, numPartitions=MAX_SMALL_FILES)
+    batch.append("notes", singles.withColumn("text", F.lit("new")), in_ranges=True)
+    batch.append("notes", notes((1000, "new")))
+    batch.publish()
+    files = set(compacted.read("notes").inputFiles())
+    assert large < files and len(files - large) == 2
+    assert compacted.read("notes").count() == 301 + MAX_SMALL_FILES
+
+
+def test_the_newest_of_many_versions_is_found_even_after_a_stop_amid_publishing(store):
+    for number in range(1, 102):
+        batch = store.begin()
+        batch.advance(last_id=number)
+        batch.publish()
+    Path(store.root, "_manifests/00/00/02").mkdir()
+    assert (reopened(store).version, reopened(store).progress) == (101, {"last_id": 101})
+
+
+def test_a_store_of_the_older_layout_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "_manifests").mkdir()
+    (tmp_path / "_manifests/0000000001.json").write_text("{}")
+    with pytest.raises(ValueError, match="version 0.1"):
+        Store(spark, str(tmp_path))
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(notes, configure, tmp_path):
