@@ -11,6 +11,7 @@ from tallyworks.sources.store import Batch
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming import orders, shop, sql, students
 from tallyworks.streaming.plumbing import read_inbox
+from tallyworks.streaming.replay import replay
 from tests.awkward import awkward_tables, write_table, write_tables
 from tests.compare import assert_matches_sql
 
@@ -81,6 +82,20 @@ def test_program_scores(deliver, store, data_dir, standing):
     assert_matches_sql(scores, sql.STREAM_PROGRAM_SCORES, data_dir)
 
 
+def test_a_replay_delivers_every_row_and_holds_copies_back_until_the_end(spark, data_dir, tmp_path):
+    batches = []
+
+    def start(requests):
+        writer = requests.writeStream.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True)
+        return writer.foreachBatch(lambda rows, _: batches.append([row.request_id for row in rows.collect()])).start()
+
+    replay(spark, data_dir, INPUTS["sale_requests"], start)
+    first, second, last = batches
+    assert sorted(first + second + last) == sorted(row[0] for row in TABLES["sale_requests"])
+    assert len({*first, *second}) == len(first + second) and max(first) < min(second)
+    assert set(first) & set(last) and set(second) & set(last)
+
+
 def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(spark, store, tmp_path):
     batch = store.begin()
     batch.advance(last_micro_batch_of_program_tallies=4)
