@@ -4,6 +4,8 @@ Ids travel as bytes: little-endian unsigned 32-bit integers, one after the other
 """
 
 import string
+import unicodedata
+from collections.abc import Callable, Hashable
 from functools import lru_cache
 from struct import pack
 
@@ -16,12 +18,26 @@ ID_TYPE = np.dtype("<u4")
 
 # The words that a worker remembers, at about 150 bytes each. Frequent words are met first, so they get in.
 _KNOWN_WORDS = 800_000
-_LONGEST_KNOWN_WORD = 32
+_LONGEST_KNOWN_BYTES = 64
 # Punctuation that starts a token of its own after a letter. The others may start a contraction or a special token.
-_MARKS = b".,;:!?"
+_MARKS = ".,;:!?"
+_NO_LETTER = "\0"
 _PROBE = f"It's a\tTest,  this: Él ÜBER\r\nstraße!? ΟΔΟΣ. é ́x 世界 12.5 a.b., {string.punctuation} The end."
 
 
+class _Memo(dict):
+    """The results of a function by argument. Long results are not kept, nor any once it is full."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, argument: Hashable):
+        result = self._compute(argument)
+        if len(self) < _KNOWN_WORDS and len(result) <= _LONGEST_KNOWN_BYTES:
+            self[argument] = result
+        return result
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives, without its special tokens, truncation or padding.
 
@@ -33,7 +49,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._words, self._letters = _Memo(self._encode_word), _Memo(self._spell_letter)
+        self._mark_ids = pa.array(map(self._encode_whole, [*_MARKS, ""]), pa.binary())
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.by_word = all(token.content[0] in "<[" and token.content.split() == [token.content] for token in added)
         self.by_word = self.by_word and self.encode(pa.array([_PROBE]))[0].as_py() == self._encode_whole(_PROBE)
@@ -42,33 +60,42 @@ class Encoder:
         """The ids of each text. None of them may be null."""
         if not self.by_word:
             return pa.array(map(self._encode_whole, texts.to_pylist()), pa.binary())
-        words = pc.ascii_split_whitespace(texts)
-        distinct = words.values.cast(pa.binary()).dictionary_encode()
-        known, new = self._known.get, self._encode_word
-        ids = [known(word) or new(word) for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
-        by_text = pa.ListArray.from_arrays(words.offsets, pa.array(ids, pa.binary()).take(distinct.indices))
-        return pc.binary_join(by_text, b"")
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        distinct = words.values.dictionary_encode()
+        ids = self._encode_forms(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _encode_forms(self, forms: pa.StringArray) -> pa.BinaryArray:
+        """The ids of texts without white space. "Word", "word" and "word," are looked up as one."""
+        mark = pc.index_in(pc.utf8_slice_codeunits(forms, -1), pa.array(list(_MARKS)))
+        stems = pc.if_else(mark.is_valid(), pc.utf8_slice_codeunits(forms, 0, -1), forms)
+        ends = pc.utf8_slice_codeunits(stems, -1)
+        # Some letters, such as İ, are normalised to end in an accent, which then joins the mark.
+        letters = [end for end in ends.unique().to_pylist() if end.translate(self._letters) != _NO_LETTER]
+        is_word = pc.and_(pc.utf8_is_alpha(stems), pc.is_in(ends, pa.array(letters, pa.string())))
+        heads = pc.if_else(is_word, pc.ascii_lower(stems), forms).dictionary_encode()
+        words = heads.dictionary.to_numpy(zero_copy_only=False)
+        head_ids = pa.array(list(map(self._words.__getitem__, words)), pa.binary()).take(heads.indices)
+        mark_ids = self._mark_ids.take(pc.if_else(is_word, mark, None).fill_null(len(_MARKS)))
+        return pc.binary_join_element_wise(head_ids, mark_ids, b"")
 
     def _encode_whole(self, text: str) -> bytes:
         return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_word(self, word: bytes) -> bytes:
-        stem = word.rstrip(_MARKS)
-        if stem.decode().isalpha():
-            return self._remembered(stem.lower()) + self._remembered(word[len(stem) :])
-        return self._remembered(word)
-
-    def _remembered(self, word: bytes) -> bytes:
-        ids = self._known.get(word)
-        if ids is None:
-            # Lower-case ASCII letters need neither normalising nor splitting.
-            if word.isalpha():
-                ids = _as_bytes([token.id for token in self._tokenizer.model.tokenize(word.decode())])
-            else:
-                ids = self._encode_whole(word.decode())
-            if len(self._known) < _KNOWN_WORDS and len(word) <= _LONGEST_KNOWN_WORD:
-                self._known[word] = ids
-        return ids
+    def _encode_word(self, word: str) -> bytes:
+        """A word of letters alone needs no splitting, and goes straight to the model."""
+        spelt = word.translate(self._letters)
+        if _NO_LETTER in spelt or not unicodedata.is_normalized("NFC", word):
+            return self._encode_whole(word)
+        return _as_bytes([token.id for token in self._model.tokenize(spelt)])
+
+    def _spell_letter(self, code: int) -> str:
+        """What the model is given for a character inside a word, if the tokenizer takes it for a letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or not chr(code).isalpha():
+            return _NO_LETTER
+        (word, _), *others = splitter.pre_tokenize_str(normalizer.normalize_str(f"q{chr(code)}q"))
+        return _NO_LETTER if others else word[1:-1]
 
 
 @lru_cache(maxsize=1)

@@ -1,4 +1,6 @@
 import os
+import sys
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
@@ -56,6 +58,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_tokenizer(texts):
     assert [unpacked(ids) for ids in ENCODER.encode(pa.array(texts)[1:]).to_pylist()] == list(map(ids_of, texts[1:]))
 
 
+def test_every_character_before_a_full_stop_gets_the_ids_of_the_tokenizer():
+    characters = (chr(code) for code in range(sys.maxunicode + 1))
+    texts = [f"J{char}." for char in characters if unicodedata.category(char) not in ("Cn", "Co", "Cs")]
+    assert [unpacked(ids) for ids in ENCODER.encode(pa.array(texts)).to_pylist()] == list(map(ids_of, texts))
+
+
 def test_a_vocabulary_that_keeps_spaces_is_applied_to_whole_texts():
     vocabulary, text = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"), "Two  Words.\n"
     found = Encoder(vocabulary).encode(pa.array([text]))[0].as_py()
