@@ -5,7 +5,7 @@ manifest, one JSON file, lists its files. A job that stops halfway therefore lea
 reader looks at.
 
 A table is range-partitioned by its declared layout, such as an id or a day, and the manifest names each
-file's range. A batch therefore reads and replaces only the ranges that its own rows fall into.
+part's range. A batch therefore reads and replaces only the ranges that its own rows fall into.
 """
 
 import json
@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,11 +25,13 @@ from tallyworks.operators.joins import attach
 from tallyworks.sources import files
 from tallyworks.sources.scratch import materialize, scratch_folder
 from tallyworks.sources.specs import TableSpec
-from tallyworks.sources.tables import empty_table
+from tallyworks.sources.tables import empty_table, estimated_bytes
 
 MAX_FILE_ROWS = 4_000_000
-# A writer that finds this many files, each with under this share of the most rows, folds them together.
-MAX_SMALL_FILES, _SMALL_SHARE = 32, 1 / 16
+# A writer that finds this many parts, each with under this share of the most rows, folds them together.
+MAX_SMALL_PARTS, _SMALL_SHARE = 32, 1 / 16
+# Turns Spark's estimate of a write's bytes into a guess at its rows. It decides only how files are laid out.
+_LEAST_ROW_BYTES = 8
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
@@ -38,6 +40,8 @@ class StaleStoreError(RuntimeError):
 
 
 class _Part(NamedTuple):
+    """A file, or the folder of a small write, with the lowest and highest place of its rows."""
+
     path: str
     low: int
     high: int
@@ -55,6 +59,14 @@ class _Table:
     def place(self) -> Column:
         return F.expr(f"coalesce(CAST({self.layout} AS bigint), {_LOWEST})")
 
+    @property
+    def figures(self) -> list[Column]:
+        return [F.min(self.place).alias("low"), F.max(self.place).alias("high"), F.count("*").alias("n_rows")]
+
+    def arranged(self, rows: DataFrame, *n_partitions: int) -> DataFrame:
+        """The rows range-partitioned by place. The key splits a place, such as a day, that has very many."""
+        return rows.repartitionByRange(*n_partitions, self.place, *self.key)
+
     def parts_around(self, rows: DataFrame | None) -> list[_Part]:
         """The parts whose range holds one of ``rows``. At most two numbers per part are collected."""
         if rows is None or len(self.parts) < 2:
@@ -162,17 +174,21 @@ class Batch:
         ``in_ranges`` spares the shuffle if each partition of ``rows`` is a range of the layout already.
         """
         table = self._tidied(name)
-        arranged = rows if in_ranges else rows.repartitionByRange(table.place, *table.key)
-        return self.store._scan(table, self._write(name, arranged))
+        if self._fits_one_part(rows):
+            return self.store._scan(table, self._write_whole(name, rows))
+        return self.store._scan(table, self._write_ranges(name, rows if in_ranges else table.arranged(rows)))
 
     def update(self, name: str, around: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows ``around`` the given ones by what ``change`` makes of them."""
         table = self._tidied(name)
         touched = table.parts_around(around)
-        changed = change(self.store._scan(table, touched)).repartitionByRange(table.place, *table.key)
-        # No new file may span a large one that stays, or ranges would overlap more with every update.
+        changed = change(self.store._scan(table, touched))
+        # No new part may span a large one that stays, or ranges would overlap more with every update.
         cuts = sorted(part.low for part in {*table.parts} - {*touched} if not self._is_small(part))
-        self._write(name, changed, touched, cuts)
+        if not cuts and self._fits_one_part(changed):
+            self._write_whole(name, changed, touched)
+        else:
+            self._write_ranges(name, table.arranged(changed), touched, cuts)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Add rows, each in place of the stored row with its key, whose place in the layout it must keep."""
@@ -204,7 +220,7 @@ class Batch:
 
     def _tidied(self, name: str) -> _Table:
         small = list(filter(self._is_small, self._tables[name].parts))
-        if len(small) >= MAX_SMALL_FILES:
+        if len(small) >= MAX_SMALL_PARTS:
             self._fold(name, small)
         return self._tables[name]
 
@@ -212,18 +228,35 @@ class Batch:
         """Rewrite ``parts`` as files that are about half full, which leaves them room to grow."""
         table = self._tables[name]
         n_files = math.ceil(2 * sum(part.n_rows for part in parts) / self.store.max_file_rows)
-        self._write(name, self.store._scan(table, parts).repartitionByRange(n_files, table.place, *table.key), parts)
-
-    def _write(self, name: str, rows: DataFrame, old: Sequence[_Part] = (), cuts: Sequence[int] = ()) -> list[_Part]:
-        """Write ``rows`` in place of the ``old`` parts, starting a new file at each of ``cuts``."""
-        table, unique = self._tables[name], f"{self._version:08d}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.store.root}/{name}/{unique}"
+        self._write_ranges(name, table.arranged(self.store._scan(table, parts), n_files), parts)
+
+    def _fits_one_part(self, rows: DataFrame) -> bool:
+        return estimated_bytes(rows) <= _LEAST_ROW_BYTES * self.store.max_file_rows
+
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self._version:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _write_whole(self, name: str, rows: DataFrame, old: Sequence[_Part] = ()) -> list[_Part]:
+        """Write a few ``rows`` as they are, as one part in place of the ``old`` ones."""
+        folder, seen = self._new_folder(name), Observation()
+        observed = self._conform(name, rows).observe(seen, *self._tables[name].figures)
+        observed.write.parquet(f"{self.store.root}/{folder}")
+        return self._exchange(name, old, [_Part(folder, **seen.get)] if seen.get["n_rows"] else [])
+
+    def _write_ranges(
+        self, name: str, rows: DataFrame, old: Sequence[_Part] = (), cuts: Sequence[int] = ()
+    ) -> list[_Part]:
+        """Write range-partitioned ``rows`` as one part per file, starting a new file at each of ``cuts``."""
+        table, folder = self._tables[name], self._new_folder(name)
+        path, unique = f"{self.store.root}/{folder}", folder.removeprefix(name)
         stretch = {"_stretch": range_number(table.place, cuts)} if cuts else {}
         ordered = self._conform(name, rows).withColumns(stretch).sortWithinPartitions(*stretch, table.place)
-        ordered.write.option("maxRecordsPerFile", self.store.max_file_rows).parquet(folder, partitionBy=list(stretch))
+        ordered.write.option("maxRecordsPerFile", self.store.max_file_rows).parquet(path, partitionBy=list(stretch))
+
+        written = self.store.spark.read.schema(table.schema).parquet(path)
+        ranges = written.groupBy("_metadata.file_path").agg(*table.figures).collect()
+        return self._exchange(name, old, [_Part(folder + file.rpartition(unique)[2], *rest) for file, *rest in ranges])
 
-        written = self.store.spark.read.schema(table.schema).parquet(folder).groupBy("_metadata.file_path")
-        ranges = written.agg(F.min(table.place), F.max(table.place), F.count("*")).collect()
-        new = [_Part(f"{name}/{unique}{path.rpartition(unique)[2]}", *figures) for path, *figures in ranges]
-        self._tables[name] = replace(table, parts=sorted({*table.parts, *new} - {*old}))
+    def _exchange(self, name: str, old: Sequence[_Part], new: list[_Part]) -> list[_Part]:
+        self._tables[name] = replace(self._tables[name], parts=sorted({*self._tables[name].parts, *new} - {*old}))
         return new

@@ -28,6 +28,11 @@ def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], names=struct.names), struct)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects from the input files, as it does before a broadcast. It errs on the large side."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Give every value that was left out its default. A null that was sent stays null."""
     given = set(rows.columns)

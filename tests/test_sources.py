@@ -15,7 +15,7 @@ from tallyworks.session import run_together
 from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.scratch import materialize, shared_folder, short_lived_tables
 from tallyworks.sources.specs import Field, TableSpec
-from tallyworks.sources.store import MAX_SMALL_FILES, StaleStoreError, Store
+from tallyworks.sources.store import MAX_SMALL_PARTS, StaleStoreError, Store
 from tallyworks.sources.tables import conform
 from tests.awkward import TEXTS
 from tests.compare import rows_of
@@ -140,15 +140,14 @@ def test_an_upsert_rewrites_only_the_ranges_of_its_keys(compacted, notes):
     assert compacted.read("notes").count() == 302
 
 
-def test_small_files_are_folded_together_and_large_ones_left_alone(compacted, spark, notes):
+def test_small_files_are_folded_together_and_large_ones_left_alone(compacted, notes):
     large, batch = set(compacted.read("notes").inputFiles()), compacted.begin()
-    singles = spark.range(300, 300 + MAX_SMALL_FILES, numPartitions=MAX_SMALL_FILES)
-    batch.append("notes", singles.withColumn("text", F.lit("new")), in_ranges=True)
-    batch.append("notes", notes((1000, "new")))
+    for key in range(300, 301 + MAX_SMALL_PARTS):
+        batch.append("notes", notes((key, "new")))
     batch.publish()
     files = set(compacted.read("notes").inputFiles())
     assert large < files and len(files - large) == 2
-    assert compacted.read("notes").count() == 301 + MAX_SMALL_FILES
+    assert compacted.read("notes").count() == 301 + MAX_SMALL_PARTS
 
 
 def test_the_newest_of_many_versions_is_found_even_after_a_stop_amid_publishing(store):
