@@ -5,10 +5,13 @@ last return documents with the columns they were given. Null and empty texts, re
 empty tables have the results that the operator of each stage states.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.llm import decontamination, language_id, line_dedup, packing, simhash
 from tallyworks.llm.tables import read_input, read_tokenizer
+from tallyworks.session import build_session
 from tallyworks.sources.scratch import materialize
 
 
@@ -53,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Turn a folder's documents into padded sequences of token ids, and write these to a new Parquet folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for the sequences; it must not exist yet")
+    args = parser.parse_args(argv)
+    packing.assemble_sequences(run(build_session("corpus pipeline"), args.input)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
