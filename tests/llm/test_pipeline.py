@@ -51,3 +51,9 @@ def test_the_stages_keep_the_columns_of_odd_and_empty_tables(spark, cluttered, f
     assert all(set(row[3:]) == {"extra"} for row in rows_of(cleaned[-1]))
     assert rows_of(packed.where("start = 0").select("doc_id")) == rows_of(cleaned[-1].select("doc_id"))
     assert cleaned[-1].where("doc_id IN (1007, 1008)").count() == (2 if rows else 0)
+
+
+def test_the_command_writes_full_sequences(spark, sample_dir, tmp_path):
+    corpus_pipeline.main(["--input", sample_dir, "--output", str(tmp_path / "sequences")])
+    *full, last = spark.read.parquet(str(tmp_path / "sequences")).orderBy("sequence_id").collect()
+    assert {(row.n_tokens, len(row.ids)) for row in full} == {(2048, 4 * 2048)} and len(last.ids) == 4 * 2048
