@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.ranges import integer_array, range_number
 from tallyworks.llm.batches import Batches, map_batches
 from tallyworks.operators.components import EDGES, star_edges
 from tallyworks.operators.grouping import count_by, stack
 from tallyworks.sources.scratch import materialize
-from tallyworks.sources.tables import inline_table
 
 _BUCKET = ["probe", "bucket"]
 _LINKS_AT_ONCE = 1_000_000
@@ -77,30 +77,30 @@ class Ring:
 def link_fingerprints(fingerprints: DataFrame, ring: Ring) -> DataFrame:
     """Edges ``(id, group_id)`` between fingerprints that connect exactly what all close pairs would connect.
 
-    ``fingerprints`` has each ``fingerprint`` once, and is read several times. The table of probes, whose
-    size depends on ``ring`` alone, is broadcast, and the numbers of the crowded probes are collected.
+    ``fingerprints`` has each ``fingerprint`` once, and is read several times. Only the numbers of the crowded
+    probes are collected; how many probes there can be depends on ``ring`` alone.
     """
-    members = fingerprints.select("fingerprint", F.lit(0).alias("parent"))
-    fixed_by_parent, links = {0: 0}, []
-    while fixed_by_parent:
-        children = [(parent, probe) for parent, fixed in fixed_by_parent.items() for probe in ring.probes(fixed)]
-        probes = [probe for _, probe in children]
-        entries = _bucket_entries(members, children)
+    members, parents, links = fingerprints.select("fingerprint", F.lit(0).alias("parent")), [0], []
+    while parents:
+        probes = [probe for fixed in parents for probe in ring.probes(fixed)]
+        entries = _bucket_entries(members, probes, len(probes) // len(parents))
         crowded = materialize(count_by(entries, *_BUCKET).where(F.col("n") > ring.bucket_size).hint("rebalance"))
-        fixed_by_parent = {number: probes[number].fixed for (number,) in crowded.select("probe").distinct().collect()}
-        if fixed_by_parent:
-            members = entries.join(crowded, _BUCKET, "left_semi").select("fingerprint", F.col("probe").alias("parent"))
+        numbers = sorted(number for (number,) in crowded.select("probe").distinct().collect())
+        parents = [probes[number].fixed for number in numbers]
+        if parents:
+            parent = range_number(F.col("probe"), numbers[1:]).alias("parent")
+            members = entries.join(crowded, _BUCKET, "left_semi").select("fingerprint", parent)
             entries = entries.join(crowded, _BUCKET, "left_anti")
         links.append(_link_within_buckets(entries, probes, ring))
     return stack(links)
 
 
-def _bucket_entries(members: DataFrame, children: Sequence[tuple[int, Probe]]) -> DataFrame:
-    signed = np.array([probe.fixed for _, probe in children], np.uint64).view(np.int64).tolist()
-    rows = [(parent, number, signed[number]) for number, (parent, _) in enumerate(children)]
-    probes = inline_table(members.sparkSession, rows, "parent int, probe int, fixed bigint")
-    bucket = F.col("fingerprint").bitwiseAND(F.col("fixed"))
-    return members.join(F.broadcast(probes), "parent").select("probe", bucket.alias("bucket"), "fingerprint")
+def _bucket_entries(members: DataFrame, probes: Sequence[Probe], per_parent: int) -> DataFrame:
+    """Each member's ``bucket`` under every ``probe`` of its parent, whose probes have consecutive numbers."""
+    masks = integer_array(np.array([probe.fixed for probe in probes], np.uint64).view(np.int64))
+    first = F.col("parent") * per_parent
+    probed = members.select("fingerprint", F.explode(F.sequence(first, first + per_parent - 1)).alias("probe"))
+    return probed.withColumn("bucket", F.col("fingerprint").bitwiseAND(masks[F.col("probe")]))
 
 
 def _link_within_buckets(entries: DataFrame, probes: Sequence[Probe], ring: Ring) -> DataFrame:
