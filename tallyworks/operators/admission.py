@@ -47,15 +47,13 @@ def admit(requests: DataFrame, products: DataFrame, block_rows: int | None = Non
     """
     ship_library(requests.sparkSession)
     wanted = requests.withColumn("units", _to_units("quantity")).drop("quantity")
-    demand = F.try_sum(F.greatest("units", F.lit(0))).alias("demand")
-    names = materialize(wanted.groupBy("product_name").agg(F.count("*").alias("n"), demand))
+    split = separate_hot_keys(wanted, "product_name", block_rows, demand=F.try_sum(F.greatest("units", F.lit(0))))
     stocked = (
-        first_per_key(products.join(names.drop("n"), "product_name"), ["product_name"], "product_id")
+        first_per_key(products.join(split.per_key, "product_name"), ["product_name"], "product_id")
         .withColumn("opening", _to_units("stock"))
         .withColumn("is_short", F.coalesce(F.col("demand") > F.col("opening"), F.lit(True)))
         .drop("stock", "demand")
     )
-    split = separate_hot_keys(wanted, "product_name", block_rows, counts=names)
     decided = _decide_whole_queues(split.ordinary, stocked)
     if split.n_blocks:
         decided = decided.unionByName(_decide_in_blocks(split, stocked.drop("is_short")))

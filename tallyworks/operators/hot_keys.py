@@ -3,10 +3,9 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyworks.operators.grouping import count_by
 from tallyworks.operators.joins import attach
 from tallyworks.sources.scratch import materialize
 
@@ -23,29 +22,28 @@ class KeySplit(NamedTuple):
     hot: DataFrame
     hot_keys: DataFrame
     n_blocks: int
+    per_key: DataFrame
 
 
-def separate_hot_keys(
-    rows: DataFrame, key: str, block_rows: int | None = None, counts: DataFrame | None = None
-) -> KeySplit:
+def separate_hot_keys(rows: DataFrame, key: str, block_rows: int | None = None, **measures: Column) -> KeySplit:
     """Set apart the rows of every key, null included, that is too frequent for one task.
 
     That is a key with more rows than two average shuffle partitions, or than ``block_rows`` if given.
-    A caller that has stored each key's number of rows, ``n``, can pass these ``counts``.
+    The pass that counts them also stores the named ``measures`` of every key, as ``per_key``.
     """
-    if counts is None:
-        counts = materialize(count_by(rows, key))
-    largest, total = counts.agg(F.zeroifnull(F.max("n")), F.zeroifnull(F.sum("n"))).first()
+    aggregates, seen = (measure.alias(name) for name, measure in measures.items()), Observation()
+    counts = rows.groupBy(key).agg(F.count("*").alias("n"), *aggregates)
+    counts = materialize(counts.observe(seen, F.max("n").alias("largest"), F.sum("n").alias("total")))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = block_rows or max(BLOCK_ROWS, 2 * total // partitions)
-    if largest <= limit:
-        return KeySplit(rows, rows.limit(0), counts.select(key).limit(0), 0)
+    limit = block_rows or max(BLOCK_ROWS, 2 * (seen.get["total"] or 0) // partitions)
+    if (seen.get["largest"] or 0) <= limit:
+        return KeySplit(rows, rows.limit(0), counts.select(key).limit(0), 0, counts.drop("n"))
 
-    counts = materialize(counts.where(F.col("n") > limit).select(key, "n"))
-    n_blocks = min(math.ceil(counts.agg(F.sum("n")).first()[0] / (block_rows or BLOCK_ROWS)), MAX_BLOCKS)
-    hot_keys = counts.select(key)
+    hot_counts = materialize(counts.where(F.col("n") > limit).select(key, "n"))
+    n_blocks = min(math.ceil(hot_counts.agg(F.sum("n")).first()[0] / (block_rows or BLOCK_ROWS)), MAX_BLOCKS)
+    hot_keys = hot_counts.select(key)
     ordinary, hot = (attach(rows, hot_keys, [key], how) for how in ("left_anti", "left_semi"))
-    return KeySplit(ordinary, hot, hot_keys, n_blocks)
+    return KeySplit(ordinary, hot, hot_keys, n_blocks, counts.drop("n"))
 
 
 def cut_into_blocks(rows: DataFrame, key: str, order: str, n_blocks: int) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyworks.plans.shop.requests import decide, is_sale
 from tallyworks.plans.shop.sales import line_value
 from tallyworks.plans.shop.tables import DAILY_TAKINGS, LEDGER, PRODUCTS, RECEIPTS, SALE_ITEMS
 from tallyworks.session import run_together
-from tallyworks.sources.scratch import materialize, short_lived_tables
+from tallyworks.sources.scratch import short_lived_tables
 from tallyworks.sources.store import Batch, Store
 
 LAST_RECEIPT_ID = "last_receipt_id"
@@ -67,7 +67,7 @@ class Till:
         self, batch: Batch, unposted: DataFrame, products: DataFrame, delivery: int | None = None
     ) -> DataFrame:
         """The first write of a batch: the ledger rows of new requests, which are returned."""
-        decided = materialize(decide(unposted, products, self.require_positive, self.block_rows))
+        decided = decide(unposted, products, self.require_positive, self.block_rows)
         below_posted = F.col("request_id") < F.lit(batch.progress.get(LAST_REQUEST_ID))
         ledger = number_where(decided, "request_id", is_sale(), "sale_no").withColumns(
             {
@@ -89,7 +89,7 @@ class Till:
                 ledger.agg(*(F.max(column).alias(counter) for counter, column in counters.items())).first,
                 partial(batch.append, RECEIPTS.name, sales),
                 partial(batch.append, SALE_ITEMS.name, sales),
-                partial(batch.upsert, PRODUCTS.name, _products_after(products, sales)),
+                partial(batch.update, PRODUCTS.name, products, partial(_products_after, sales)),
                 partial(add_to_totals, batch, DAILY_TAKINGS, takings),
             ],
         )
@@ -104,13 +104,13 @@ def printed_receipts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _products_after(products: DataFrame, sales: DataFrame) -> DataFrame:
-    """The rows of the products that sold, brought up to date."""
+def _products_after(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The products, with those that sold brought up to date."""
     changes = sales.groupBy("product_id").agg(F.sum("quantity").alias("units"), F.max("request_id").alias("latest"))
-    return products.join(changes, "product_id").withColumns(
+    return products.join(changes, "product_id", "left").withColumns(
         {
-            "stock": F.col("stock") - F.col("units"),
-            "sold": F.col("sold") + F.col("units"),
+            "stock": F.col("stock") - F.zeroifnull("units"),
+            "sold": F.col("sold") + F.zeroifnull("units"),
             "last_request_id": F.greatest("last_request_id", "latest"),
         }
     )

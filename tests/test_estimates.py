@@ -81,7 +81,8 @@ def test_distinct_names_are_within_three_percent_in_very_large_programs(spark):
     names = {"surname": F.col("id") % 240_000, "given_name": F.col("id") % 720_000, "patronymic": F.lit(None)}
     register = spark.range(1_000_000).withColumns({name: value.cast("string") for name, value in names.items()})
     found = rows_of(name_variety(register.withColumn("program_id", F.col("id") % 2)))
-    assert found == [(key, 500_000, pytest.approx(120_000, rel=0.03), pytest.approx(360_000, rel=0.03)) for key in (0, 1)]
+    surnames, full_names = (pytest.approx(n, rel=0.03) for n in (120_000, 360_000))
+    assert found == [(key, 500_000, surnames, full_names) for key in (0, 1)]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

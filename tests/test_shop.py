@@ -18,7 +18,7 @@ from tallyworks.plans.shop.opening import open_shop, seed_catalog
 from tallyworks.plans.shop.requests import decide
 from tallyworks.plans.shop.tables import PRODUCTS, RECEIPTS, SALE_ITEMS, SALE_REQUESTS
 from tallyworks.plans.shop.till import Till
-from tallyworks.sources.scratch import shared_folder, ship_library
+from tallyworks.sources.scratch import ship_library
 from tallyworks.sources.store import Batch, Store
 from tallyworks.streaming.plumbing import read_inbox
 from tallyworks.streaming.shop import start_till
@@ -98,16 +98,16 @@ def assert_books_agree(store):
 
 
 def fail_stock_update(monkeypatch, on_call):
-    upsert, calls = Batch.upsert, []
+    update, calls = Batch.update, []
 
-    def failing(batch, name, rows):
+    def failing(batch, name, *change):
         if name == "products":
             calls.append(name)
             if len(calls) == on_call:
                 raise OSError("disk full")
-        upsert(batch, name, rows)
+        update(batch, name, *change)
 
-    monkeypatch.setattr(Batch, "upsert", failing)
+    monkeypatch.setattr(Batch, "update", failing)
 
 
 def test_posting_keeps_all_books_in_step_and_posting_again_changes_nothing(shop, requests):
@@ -180,12 +180,13 @@ def test_no_batching_changes_the_ledger_of_a_delivery_in_several_files(spark, sh
     assert outcomes(shop) == OUTCOMES
 
 
-def test_a_batch_leaves_nothing_in_the_shared_folder(spark, shop, requests):
+def test_a_batch_leaves_neither_tables_nor_checkpoints_behind(spark, shop, requests, configure, tmp_path):
     ship_library(spark)
-    folder = Path(urlparse(shared_folder(spark)).path)
-    before = set(folder.iterdir())
+    folders = tmp_path / "shared", Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(folders[0])})
+    before = {path for folder in folders for path in folder.glob("*")}
     Till(shop, block_rows=2).post_backlog(requests, n_batches=2)
-    assert set(folder.iterdir()) <= before
+    assert {path for folder in folders for path in folder.iterdir()} <= before
 
 
 def test_small_batches_neither_read_nor_rewrite_the_files_they_do_not_touch(spark, table, tmp_path, monkeypatch):
