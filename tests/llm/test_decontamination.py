@@ -8,7 +8,7 @@ import pytest
 from tallyworks.llm import decontamination
 from tallyworks.llm.decontamination import Matching, find_contamination, without_contaminated
 from tests.compare import rows_of
-from tests.llm.corpus import lower_ascii, odd_documents, prose
+from tests.llm.corpus import lower_ascii, odd_documents
 
 BENCHMARK = "item_id bigint, text string"
 # A question made up for the tests.
@@ -58,9 +58,9 @@ def test_ten_words_are_a_leak_and_nine_are_not(cluttered):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize(("matching", "filter_slots"), [(Matching(), 1 << 21), (Matching(), 1), (Matching(8, 2, 0.5), 4)])
-def test_hits_equal_brute_force_however_full_the_filter_is(cluttered, monkeypatch, matching, filter_slots):
-    monkeypatch.setattr(decontamination, "_FILTER_SLOTS", filter_slots)
+@pytest.mark.parametrize(("matching", "n_slots"), [(Matching(), 1 << 21), (Matching(), 1), (Matching(8, 2, 0.5), 4)])
+def test_hits_equal_brute_force_however_full_the_filter_is(cluttered, monkeypatch, matching, n_slots):
+    monkeypatch.setattr(decontamination, "_FILTER_SLOTS", n_slots)
     chance = random.Random(2)
 
     def babble(n_words):

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
 from tallyworks.llm.secret_scan import CHARACTER_CLASSES, peak_entropy, scan_secrets
-from tests.compare import rows_of
 from tests.llm.corpus import odd_documents
 
 FORMS = {

@@ -25,8 +25,8 @@ TEXT = "Soups\nHot pea soup & bread\n1 < 2\nsüß 3"
 def response(body=PAGE.encode(), http="Content-Type: text/html", name="1", warc_type="response"):
     block = f"HTTP/1.1 200 OK\r\n{http}\r\n\r\n".encode() + body
     return (
-        f"WARC/1.0\r\nWARC-Type: {warc_type}\r\nWARC-Record-ID: <urn:test:{name}>\r\nWARC-Date: 2024-05-06T07:08:09Z\r\n"
-        f"WARC-Target-URI: http://example.org/{name}\r\nX-Note: folded\r\n over\r\n"
+        f"WARC/1.0\r\nWARC-Type: {warc_type}\r\nWARC-Record-ID: <urn:test:{name}>\r\n"
+        f"WARC-Date: 2024-05-06T07:08:09Z\r\nWARC-Target-URI: http://example.org/{name}\r\nX-Note: folded\r\n over\r\n"
         f"WARC-Payload-Digest: {digest(body)}\r\nWARC-Block-Digest: {digest(block)}\r\n"
         f"content-length: {len(block)}\r\n\r\n"
     ).encode() + block
@@ -139,4 +139,5 @@ def test_archives_round_trip_byte_for_byte(spark, table, tmp_path, compress):
 def test_an_archive_of_one_gzip_member_per_record_is_read_up_to_its_damaged_end(spark, tmp_path):
     records = [response(name=str(number)) for number in range(100)]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(one + b"\r\n\r\n") for one in records) + b"junk")
-    assert rows_of(read_archives(spark, str(tmp_path)).select("position", "record")) == [*enumerate([*records, b"junk"])]
+    found = read_archives(spark, str(tmp_path))
+    assert rows_of(found.select("position", "record")) == [*enumerate([*records, b"junk"])]
