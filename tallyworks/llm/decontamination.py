@@ -117,22 +117,19 @@ def _scan(docs: DataFrame, windows: DataFrame, shingle_words: int) -> DataFrame:
     wanted = windows.select(F.explode_outer("shingles").alias("shingle"))
     bloom = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("set_bits"))
     widths = windows.agg(F.collect_set(F.least("length", F.lit(shingle_words)))).first()[0] or [shingle_words]
-
-    def from_each_word(width: int) -> Column:
-        return F.transform("words", lambda _, start: run_at(F.col("words"), start, width))
-
+    of_each_width = F.array(*(run_at(F.col("words"), F.col("position"), width) for width in widths))
     shingles = (
         docs.select(row_key(), "doc_id", _words().alias("words"))
         .withColumn("n_words", F.size("words"))
-        .select("*", F.posexplode_outer(F.concat(*map(from_each_word, widths))).alias("index", "shingle"))
-        .drop("words")
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.col("n_words") - 1, F.lit(0)))))
+        .select("row_key", "doc_id", "n_words", "position", F.posexplode(of_each_width).alias("nth", "shingle"))
     )
     passes = F.col("set_bits").isNotNull() & (F.col("set_bits").bitwiseAND(bits) == bits)
-    opens_row = F.zeroifnull("index") == 0
+    opens_row = (F.col("position") == 0) & (F.col("nth") == 0)
     return (
         shingles.join(F.broadcast(bloom), slot == F.col("slot"), "left")
         .where(passes | opens_row)
-        .withColumns({"position": F.col("index") % F.col("n_words"), "shingle": F.when(passes, F.col("shingle"))})
+        .withColumn("shingle", F.when(passes, F.col("shingle")))
         .select("row_key", "doc_id", "n_words", "position", "shingle", opens_row.alias("opens_row"))
     )
 
