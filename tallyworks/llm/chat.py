@@ -1,7 +1,7 @@
 """Formatting conversations for fine-tuning, with attachments and a loss mask.
 
-Turns are shuffled once. A conversation is split by its turn numbers into blocks that go to different tasks,
-and a task holds one segment of a block at a time, so a conversation may be of any length.
+Turns are shuffled once. A very long conversation is split by its turn numbers into blocks that go to different
+tasks, and a task holds one segment of a block at a time, so a conversation may be of any length.
 """
 
 from collections.abc import Iterator
@@ -16,15 +16,18 @@ from tallyworks.llm.batches import map_records
 from tallyworks.llm.chat_parts import Flattener, Text, typed_part
 from tallyworks.llm.chat_template import ChatTemplate
 from tallyworks.llm.documents import text_or_empty
+from tallyworks.operators.grouping import count_by, stack
+from tallyworks.operators.joins import attach
+from tallyworks.sources.scratch import materialize
 
 PARTS = "array<struct<type string, text string, uri string, width int, height int, seconds double, pages int>>"
-FORMATTED = (
+_FORMATTED = (
     "conv_id bigint, block bigint, segment int, n_turns int, text string, "
     "loss_spans array<struct<start bigint, end bigint>>, "
     "attachments array<struct<type string, uri string, start bigint, end bigint, n_tokens bigint>>, "
     "attachment_tokens bigint"
 )
-AUDIT = (
+_AUDIT = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_attachments bigint, attachment_tokens bigint"
 )
@@ -37,8 +40,8 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role``, and a ``text``, typed ``parts`` (see ``PARTS``) or both; the
     text then comes first. Spans count code points and exclude their end. The loss covers the texts of the
-    trained roles, and no marker or placeholder. A conversation whose turn numbers run past ``segment_turns``
-    has several rows of at most that many turns, which follow each other by ``block`` and ``segment``.
+    trained roles, and no marker or placeholder. A conversation with more than ``segment_turns`` turns
+    ``is_split`` into rows of at most that many, which follow each other by ``block`` and ``segment``.
 
     A null role or text is empty, a null part is skipped, and texts of any length are kept whole. Turns without
     number come last, and those with equal numbers are all kept, ordered by role and content. Turns without
@@ -53,14 +56,17 @@ def format_conversations(
     def optional(name: str, column_type: str) -> Column:
         return F.col(name) if name in turns.columns else F.lit(None).cast(column_type).alias(name)
 
-    block = F.call_function("div", F.col("turn").cast("long"), F.lit(segment_turns)).alias("block")
+    def formatted(rows: DataFrame, block: Column, is_split: bool) -> DataFrame:
+        blocks = rows.withColumn("block", block.cast("long")).repartition("conv_id", "block")
+        ordered = blocks.sortWithinPartitions("conv_id", "block", F.asc_nulls_last("turn"), "role", "text", "parts")
+        return map_records(ordered, flatten, _FORMATTED).withColumn("is_split", F.lit(is_split))
+
     content = (text_or_empty("role").alias("role"), optional("text", "string"), optional("parts", PARTS))
-    ordered = (
-        turns.select(F.col("conv_id").cast("long"), block, "turn", *content)
-        .repartition("conv_id", "block")
-        .sortWithinPartitions("conv_id", "block", "turn", "role", "text", "parts")
-    )
-    return map_records(ordered, flatten, FORMATTED)
+    typed = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), *content)
+    too_long = materialize(count_by(typed, "conv_id").where(F.col("n") > segment_turns))
+    whole, split = (attach(typed, too_long, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    by_turn = F.call_function("div", F.col("turn"), F.lit(segment_turns))
+    return formatted(whole, F.lit(0), is_split=False).union(formatted(split, by_turn, is_split=True))
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -68,15 +74,16 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn; ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the loss mask. A digest cannot be computed in parts, so the
-    segments of one conversation stream through one task.
+    segments of a split conversation stream through one task; all others are read where they are.
     """
 
     def read_back(records: Iterator[dict]) -> Iterator[dict]:
         for conv_id, segments in groupby(records, itemgetter("conv_id")):
             yield {"conv_id": conv_id, **_audit(segments, template)}
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "segment")
-    return map_records(ordered, read_back, AUDIT)
+    split = formatted.where("is_split").repartition("conv_id")
+    reunited = split.sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "segment")
+    return stack(map_records(rows, read_back, _AUDIT) for rows in (formatted.where("NOT is_split"), reunited))
 
 
 def _flatten(turns: list[dict], template: ChatTemplate) -> dict:
