@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from tallyworks.llm.documents import row_key, text_or_empty, word_runs
 from tallyworks.llm.license_templates import TEMPLATES, Template
 from tallyworks.operators.grouping import first_per_key
-from tallyworks.sources.tables import inline_table
 
 # Widths of a window in shingles, widest first. Wide windows are fewer, but fit only into long notices.
 WINDOW_WIDTHS = (8, 2)
 ROWS_PER_BAND = 2
 # The bound on the broadcast index. Give a long license paragraph by paragraph, as its templates.
-MAX_TEMPLATE_CHARS = 1_000_000
+MAX_TEMPLATE_CHARS = 250_000
 
 _WORD = r"[\p{L}\p{N}]+"
 _HASH_MASK = (1 << 32) - 1
@@ -105,8 +104,9 @@ def _plan(
     spark: SparkSession, templates: Sequence[Template], shingle_words: int, min_containment: float, max_miss_rate: float
 ) -> tuple[DataFrame, dict[int, int]]:
     """The templates with their shingles and window width, and the number of bands for each width in use."""
-    rows = [(number, *template) for number, template in enumerate(templates)]
-    shingled = inline_table(spark, rows, "template_id int, license string, text string")
+    listed = F.posexplode(F.lit([list(template) for template in templates])).alias("template_id", "template")
+    fields = {name: F.col("template")[place] for place, name in enumerate(Template._fields)}
+    shingled = spark.range(1, numPartitions=1).select(listed).withColumns(fields)
     shingled = shingled.select("template_id", "license", _shingles(shingle_words))
     sizes = dict(shingled.select("template_id", F.size("shingles")).collect())
     plans = [plan_bands(sizes[number], min_containment, max_miss_rate) for number in range(len(templates))]
