@@ -42,5 +42,7 @@ def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     highest = keys.orderBy(F.desc(key)).first()
     if highest is None:
         return rows
-    doubtful = materialize(rows.select(key).where(F.col(key) <= highest[key]).distinct())
-    return rows.join(materialize(keys.join(doubtful, key, "left_semi")), key, "left_anti")
+    doubtful = rows.select(key).where(F.col(key) <= highest[key])
+    if doubtful.isEmpty():
+        return rows
+    return rows.join(materialize(keys.join(materialize(doubtful.distinct()), key, "left_semi")), key, "left_anti")

@@ -1,5 +1,6 @@
 """The two student jobs: the folder of standard reports, and the score analysis."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from tallyworks.plans.students import namesakes, rankings, summaries
 from tallyworks.plans.students.register import SPECS, Register, load_register
 from tallyworks.plans.students.tables import ENROLMENT
+from tallyworks.session import run_together
 from tallyworks.sources.csv_files import export_tables
 from tallyworks.sources.scratch import materialize
 
@@ -39,9 +41,11 @@ def run_report_job(incoming: Register, report_dir: str) -> dict[str, DataFrame]:
 
     Returns readers of everything that was written, by name.
     """
-    register = load_register(incoming)
+    register, spark = load_register(incoming), incoming.students.sparkSession
     dumps = {f"table_{spec.name}": rows for spec, rows in zip(SPECS, register)}
-    return export_tables(register.students.sparkSession, dumps | standard_reports(register), report_dir)
+    export = partial(export_tables, spark, folder=report_dir)
+    tables, reports = run_together(spark, [partial(export, dumps), lambda: export(standard_reports(register))])
+    return tables | reports
 
 
 def run_analysis_job(incoming: Register) -> Analysis:

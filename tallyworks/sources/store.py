@@ -25,12 +25,12 @@ from tallyworks.operators.joins import attach
 from tallyworks.sources import files
 from tallyworks.sources.scratch import materialize, scratch_folder
 from tallyworks.sources.specs import TableSpec
-from tallyworks.sources.tables import empty_table, estimated_bytes
+from tallyworks.sources.tables import empty_table, input_bytes
 
 MAX_FILE_ROWS = 4_000_000
 # A writer that finds this many parts, each with under this share of the most rows, folds them together.
 MAX_SMALL_PARTS, _SMALL_SHARE = 32, 1 / 16
-# Turns Spark's estimate of a write's bytes into a guess at its rows. It decides only how files are laid out.
+# Turns the size of a write's inputs into a guess at its rows. It decides only how files are laid out.
 _LEAST_ROW_BYTES = 8
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
@@ -182,13 +182,13 @@ class Batch:
         """Replace the stored rows ``around`` the given ones by what ``change`` makes of them."""
         table = self._tidied(name)
         touched = table.parts_around(around)
-        stored = self.store._scan(table, touched)
+        changed = change(self.store._scan(table, touched))
         # No new part may span a large one that stays, or ranges would overlap more with every update.
         cuts = sorted(part.low for part in {*table.parts} - {*touched} if not self._is_small(part))
-        if not cuts and self._fits_one_part(stored, around):
-            self._write_whole(name, change(stored), touched)
+        if not cuts and self._fits_one_part(changed):
+            self._write_whole(name, changed, touched)
         else:
-            self._write_ranges(name, table.arranged(change(stored)), touched, cuts)
+            self._write_ranges(name, table.arranged(changed), touched, cuts)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Add rows, each in place of the stored row with its key, whose place in the layout it must keep."""
@@ -230,8 +230,8 @@ class Batch:
         n_files = math.ceil(2 * sum(part.n_rows for part in parts) / self.store.max_file_rows)
         self._write_ranges(name, table.arranged(self.store._scan(table, parts), n_files), parts)
 
-    def _fits_one_part(self, *tables: DataFrame) -> bool:
-        return sum(map(estimated_bytes, tables)) <= _LEAST_ROW_BYTES * self.store.max_file_rows
+    def _fits_one_part(self, rows: DataFrame) -> bool:
+        return input_bytes(rows) <= _LEAST_ROW_BYTES * self.store.max_file_rows
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self._version:08d}-{uuid.uuid4().hex[:12]}"

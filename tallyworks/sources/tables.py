@@ -28,9 +28,10 @@ def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], names=struct.names), struct)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark expects from the input files, as it does before a broadcast. It errs on the large side."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` are computed from. An input of unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
 
 
 def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:

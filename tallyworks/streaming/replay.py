@@ -1,6 +1,7 @@
 """Running an archived table through a streaming job, to backfill its tables or to rehearse it."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.joins import attach
 from tallyworks.operators.ordering import consecutive_ranges
+from tallyworks.session import run_together
 from tallyworks.sources.scratch import materialize, scratch_folder
 from tallyworks.sources.specs import TableSpec
 from tallyworks.sources.tables import read_table
@@ -30,8 +32,9 @@ def replay(
     and stops.
     """
     archive, key, inbox = read_table(spark, data_dir, spec), spec.columns[0], scratch_folder(spark, "inbox")
-    *earlier, last = consecutive_ranges(archive, key, deliveries) or [F.lit(True)]
-    marked, is_copy = _mark_copies(archive, key), F.col("is_copy")
+    passes = [partial(consecutive_ranges, archive, key, deliveries), partial(_mark_copies, archive, key)]
+    ranges, marked = run_together(spark, passes)
+    (*earlier, last), is_copy = ranges or [F.lit(True)], F.col("is_copy")
     for delivered in [*(in_range & ~is_copy for in_range in earlier), last | is_copy]:
         marked.where(delivered).select(*spec.columns).write.parquet(inbox, mode="append")
         start(read_inbox(spark, inbox, spec)).awaitTermination()
