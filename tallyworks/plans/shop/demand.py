@@ -14,7 +14,7 @@ RECENT_DAYS = 28
 def stock_cover(history: History, recent_days: int = RECENT_DAYS) -> DataFrame:
     """Each product's stock value, and the days that its stock lasts at the pace of the latest days."""
     period_start = history.receipts.agg(F.date_sub(F.max("sale_date"), recent_days - 1)).scalar()
-    recent = history.of_receipts(F.col("sale_date") >= period_start)
+    recent = history.of_days(F.col("sale_date") >= period_start)
     sold = recent.dated_lines().groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
     stock, quantity = F.col("stock"), F.col("quantity")
     return history.products.join(sold, "product_id", "left").select(

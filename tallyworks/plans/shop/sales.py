@@ -33,17 +33,17 @@ class History(NamedTuple):
     receipts: DataFrame
     products: DataFrame
 
-    def on_days(self, *day_texts: str) -> "History":
-        """Only the receipts of the days typed as YYYY-MM-DD, and the lines that can belong to them.
-
-        A malformed text matches nothing.
-        """
-        chosen = F.col("sale_date").isin([parse_day(F.lit(text)) for text in day_texts])
+    def of_days(self, chosen: Column) -> "History":
+        """Only the receipts whose ``sale_date`` is ``chosen``, and only the lines that can belong to them."""
         receipts = self.receipts.where(chosen)
         if "sale_date" in self.sale_items.columns:
             return self._replace(receipts=receipts, sale_items=self.sale_items.where(chosen))
         return self._replace(receipts=receipts, sale_items=within_range_of(self.sale_items, receipts, "receipt_id"))
 
+    def on_days(self, *day_texts: str) -> "History":
+        """Only the days typed as YYYY-MM-DD. A malformed text matches nothing."""
+        return self.of_days(F.col("sale_date").isin([parse_day(F.lit(text)) for text in day_texts]))
+
     def dated_lines(self) -> DataFrame:
         """The lines that have a dated receipt, with its ``sale_date``."""
         lines = self.sale_items

@@ -38,7 +38,7 @@ class Check:
 class TableSpec:
     """A table's name, columns, primary key and rules.
 
-    A store arranges it by ``layout``, an integer SQL expression; by default by the first column of its key.
+    A store arranges it by ``layout``, an integer SQL expression, or else by ``default_layout``.
     """
 
     name: str
@@ -60,6 +60,12 @@ class TableSpec:
     def schema(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    @property
+    def default_layout(self) -> str:
+        """The first column of the key, or its hash if it is no integer."""
+        first = self.fields[self.columns.index(self.key[0])]
+        return f"`{first.name}`" if first.type in ("int", "bigint") else f"xxhash64(`{first.name}`)"
+
     def with_fields(self, *fields: Field) -> "TableSpec":
         """The same table with more columns at its end."""
         return replace(self, fields=(*self.fields, *fields))

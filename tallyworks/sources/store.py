@@ -111,7 +111,7 @@ class Store:
         missing = {}
         for spec in specs:
             if spec.name not in self._tables:
-                missing[spec.name] = _Table(spec.schema, list(spec.key), spec.layout or spec.key[0], [])
+                missing[spec.name] = _Table(spec.schema, list(spec.key), spec.layout or spec.default_layout, [])
             elif self._tables[spec.name].schema != spec.schema:
                 raise ValueError(f"Table {spec.name} exists with another schema: {self._tables[spec.name].schema}")
         if missing:
