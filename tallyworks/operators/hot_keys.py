@@ -3,7 +3,7 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import attach
@@ -31,12 +31,12 @@ def separate_hot_keys(rows: DataFrame, key: str, block_rows: int | None = None,
     That is a key with more rows than two average shuffle partitions, or than ``block_rows`` if given.
     The pass that counts them also stores the named ``measures`` of every key, as ``per_key``.
     """
-    aggregates, seen = (measure.alias(name) for name, measure in measures.items()), Observation()
-    counts = rows.groupBy(key).agg(F.count("*").alias("n"), *aggregates)
-    counts = materialize(counts.observe(seen, F.max("n").alias("largest"), F.sum("n").alias("total")))
+    aggregates = (measure.alias(name) for name, measure in measures.items())
+    counts = materialize(rows.groupBy(key).agg(F.count("*").alias("n"), *aggregates))
+    largest, total = counts.agg(F.zeroifnull(F.max("n")), F.zeroifnull(F.sum("n"))).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = block_rows or max(BLOCK_ROWS, 2 * (seen.get["total"] or 0) // partitions)
-    if (seen.get["largest"] or 0) <= limit:
+    limit = block_rows or max(BLOCK_ROWS, 2 * total // partitions)
+    if largest <= limit:
         return KeySplit(rows, rows.limit(0), counts.select(key).limit(0), 0, counts.drop("n"))
 
     hot_counts = materialize(counts.where(F.col("n") > limit).select(key, "n"))

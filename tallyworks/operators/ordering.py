@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.ranges import integer_array, range_number
@@ -47,15 +47,14 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def number_where(rows: DataFrame, key: str, condition: Column, name: str) -> DataFrame:
     """Add the column ``name``: 1, 2, ... along the unique integer ``key`` where ``condition`` holds, else null.
 
-    The rows are stored once, and the key's quantiles are taken on the way. The matching rows of each key range
-    are then counted, so that every range can be numbered on its own, as one partition of the result.
+    The rows are stored once. The matching rows of each key range are then counted, so that every range can be
+    numbered on its own, as one partition of the result.
     """
-    most, seen = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), Observation()
-    quantiles = F.percentile_approx(key, [part / most for part in range(most)], 10 * most).alias("quantiles")
-    stored = materialize(rows.observe(seen, F.count("*").alias("n"), quantiles))
-    figures = seen.get
-    n_ranges = min(figures["n"] // _RANGE_ROWS, most)
-    cuts = [figures["quantiles"][most * part // n_ranges] for part in range(1, n_ranges)]
+    stored, most = materialize(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    estimates = F.percentile_approx(key, [part / most for part in range(most)], 10 * most)
+    n_rows, quantiles = stored.agg(F.count("*"), estimates).first()
+    n_ranges = min(n_rows // _RANGE_ROWS, most)
+    cuts = [quantiles[most * part // n_ranges] for part in range(1, n_ranges)]
 
     ranged = stored.withColumn("_block", range_number(F.col(key), cuts))
     counts = dict(ranged.where(condition).groupBy("_block").count().collect()) if cuts else {}

@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -238,10 +238,11 @@ class Batch:
 
     def _write_whole(self, name: str, rows: DataFrame, old: Sequence[_Part] = ()) -> list[_Part]:
         """Write a few ``rows`` as they are, as one part in place of the ``old`` ones."""
-        folder, seen = self._new_folder(name), Observation()
-        observed = self._conform(name, rows).observe(seen, *self._tables[name].figures)
-        observed.write.parquet(f"{self.store.root}/{folder}")
-        return self._exchange(name, old, [_Part(folder, **seen.get)] if seen.get["n_rows"] else [])
+        table, folder = self._tables[name], self._new_folder(name)
+        self._conform(name, rows).write.parquet(f"{self.store.root}/{folder}")
+        written = self.store.spark.read.schema(table.schema).parquet(f"{self.store.root}/{folder}")
+        part = _Part(folder, *written.coalesce(1).agg(*table.figures).first())
+        return self._exchange(name, old, [part] if part.n_rows else [])
 
     def _write_ranges(
         self, name: str, rows: DataFrame, old: Sequence[_Part] = (), cuts: Sequence[int] = ()
