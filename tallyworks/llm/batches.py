@@ -14,7 +14,7 @@ from tallyworks.sources.scratch import ship_library
 Batches = Iterator[pa.RecordBatch]
 
 # Work on a text takes many times its size in memory, so Spark's batches are cut down to this.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _ROWS_PER_OUTPUT_BATCH = 256
 
 
@@ -56,3 +56,5 @@ def _pieces(batch: pa.RecordBatch) -> Batches:
         yield from _pieces(batch.slice(half))
     elif batch.num_rows:
         yield batch
+        # Workers outlive their tasks, and would otherwise hold on to their largest use of memory.
+        pa.default_memory_pool().release_unused()

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 
 # The words that a worker remembers, at about 150 bytes each. Frequent words are met first, so they get in.
-_KNOWN_WORDS = 800_000
+_KNOWN_WORDS = 500_000
 _LONGEST_KNOWN_BYTES = 64
 # Punctuation that starts a token of its own after a letter. The others may start a contraction or a special token.
 _MARKS = ".,;:!?"
