@@ -29,8 +29,9 @@ def parse_quantity(text: Column) -> Column:
     exponent = F.regexp_extract(text, _SCIENTIFIC_NUMERAL, 1).try_cast("double")
     # An exponent past this reach decides the result alone, and the cast would try to expand it.
     reach = F.length(text) + 9
+    # Junk is kept away from the casts, because each one that fails throws and catches an exception.
     scientific = (
-        F.when(exponent.isNull(), None)
+        F.when(~text.rlike(_SCIENTIFIC_NUMERAL), None)
         .when(~text.rlike(_NONZERO_SIGNIFICAND) | (exponent < -reach), F.lit(0).cast(QUANTITY))
         .when(exponent <= reach, value)
     )

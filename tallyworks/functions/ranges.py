@@ -5,6 +5,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many cuts are spelt out as branches, which Spark compiles. A loop over an array is interpreted.
+_MAX_BRANCHES = 64
+
 
 def integer_array(values: Iterable[int]) -> Column:
     """A constant array. It reaches Spark as one text, which is far quicker than value by value."""
@@ -13,6 +16,8 @@ def integer_array(values: Iterable[int]) -> Column:
 
 def range_number(value: Column, cuts: Sequence[int]) -> Column:
     """How many of the rising ``cuts`` are at most ``value``, found by bisection."""
+    if 0 < len(cuts) <= _MAX_BRANCHES:
+        return _branches(value, cuts, 0, len(cuts))
     bounds = integer_array(cuts)
     strides = integer_array(1 << bit for bit in reversed(range(len(cuts).bit_length()))).cast("array<int>")
 
@@ -20,3 +25,12 @@ def range_number(value: Column, cuts: Sequence[int]) -> Column:
         return F.when(F.get(bounds, passed + stride - 1) <= value, passed + stride).otherwise(passed)
 
     return F.aggregate(strides, F.lit(0), advance)
+
+
+def _branches(value: Column, cuts: Sequence[int], low: int, high: int) -> Column:
+    """The range number of a value that is known to have one from ``low`` to ``high``."""
+    if low == high:
+        return F.lit(low)
+    middle = (low + high) // 2
+    above, below = _branches(value, cuts, middle + 1, high), _branches(value, cuts, low, middle)
+    return F.when(value >= cuts[middle], above).otherwise(below)

@@ -84,6 +84,14 @@ def test_range_number_bisects(table, n_cuts):
     assert all(number == sum(cut <= key for cut in EXTREME_IDS[:n_cuts]) for key, number in found)
 
 
+@pytest.mark.parametrize("n_cuts", [64, 65, 200])
+def test_range_number_is_the_same_with_few_and_many_cuts(table, n_cuts):
+    cuts = [number // 2 * 3 for number in range(n_cuts)]
+    keys = table([(key,) for key in (None, *range(-1, 302))], "key bigint").repartition(2)
+    found = rows_of(keys.select("key", range_number(F.col("key"), cuts)))
+    assert all(number == sum(key is not None and cut <= key for cut in cuts) for key, number in found)
+
+
 def test_without_stored_keeps_late_and_new_keys(table):
     stored = table([(1,), (3,), (5,)], "id bigint")
     incoming = table([(3,), (3,), (4,), (4,), (9,)], "id bigint")
