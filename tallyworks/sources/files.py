@@ -57,6 +57,15 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written into a folder the extension of their real format."""
+    file_system, _ = _locate(spark, folder)
+    for entry in _entries(spark, folder, f"part-*{old}"):
+        renamed = f"{folder}/{entry.getPath().getName().removesuffix(old)}{new}"
+        if not file_system.rename(entry.getPath(), _locate(spark, renamed)[1]):
+            raise OSError(f"Could not create {renamed}")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder inside ``parent``. It goes away when the application ends, at the latest."""
 
