@@ -4,6 +4,7 @@ In a table, a ``record`` is its bytes from the version line to the end of its bl
 """
 
 import base64
+import gzip
 import hashlib
 import zlib
 from collections.abc import Iterable, Iterator
@@ -13,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import map_records
+from tallyworks.sources.files import change_extension
 
 VERSION = "WARC/1.1"
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_LEVEL = 6
+_MEMBER_END = b"\0"
 _READ_BYTES = 1 << 14
 
 
@@ -79,9 +83,30 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_archives(records: DataFrame, path: str, compress: bool = True) -> None:
-    """Write the non-null ``record`` values into a new folder, as one archive per partition."""
-    lines = records.select(F.col("record").cast("string")).dropna()
-    lines.write.text(path, compression="gzip" if compress else "none", lineSep=_BLANK_LINE.decode())
+    """Write the non-null ``record`` values into a new folder, as one ``.warc.gz`` or ``.warc`` file per partition.
+
+    Each record is compressed on its own, as the standard recommends, so that other tools can index the files
+    and seek to a record.
+    """
+
+    def pack(rows: Iterator[dict]) -> Iterator[dict]:
+        return ({"record": _member(row["record"]).removesuffix(_MEMBER_END)} for row in rows)
+
+    rows, ending, extension = records.select(F.col("record").cast("binary")).dropna(), _BLANK_LINE, ".warc"
+    if compress:
+        rows, ending, extension = map_records(rows, pack, "record binary"), _MEMBER_END, ".warc.gz"
+    # Spark's text writer commits files safely but insists on a separator, so it supplies each record's own ending.
+    rows.select(F.col("record").cast("string")).write.text(path, compression="none", lineSep=ending.decode())
+    change_extension(records.sparkSession, path, ".txt", extension)
+
+
+def _member(record: bytes) -> bytes:
+    """A record as gzip data that end in a zero byte.
+
+    A member ends with the highest byte of its length, so one of 16 MB or more is followed by an empty one.
+    """
+    member = gzip.compress(record + _BLANK_LINE, _GZIP_LEVEL, mtime=0)
+    return member if member.endswith(_MEMBER_END) else member + gzip.compress(b"", mtime=0)
 
 
 def _unpacked(content: bytes) -> Iterator[bytes]:

@@ -136,6 +136,25 @@ def test_archives_round_trip_byte_for_byte(spark, table, tmp_path, compress):
     assert rows_of(read_archives(spark, str(tmp_path / "out")).select("record")) == records
 
 
+def test_each_written_record_can_be_unpacked_on_its_own(table, tmp_path):
+    records = [response(name="1"), response(b"x" * (1 << 24), name="2"), response(b"", name="3")]
+    write_archives(table([(record,) for record in records], RECORDS).coalesce(1), str(tmp_path / "out"))
+    (archive,) = (tmp_path / "out").glob("*.warc.gz")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(member.decompress(rest))
+        assert member.eof
+        rest = member.unused_data
+    assert list(map(digest, filter(None, members))) == [digest(record + b"\r\n\r\n") for record in records]
+
+
+@pytest.mark.parametrize("compress", [True, False])
+def test_no_records_make_an_empty_archive(spark, table, tmp_path, compress):
+    write_archives(table([], RECORDS), str(tmp_path / "out"), compress)
+    assert read_archives(spark, str(tmp_path / "out")).count() == 0
+
+
 def test_an_archive_of_one_gzip_member_per_record_is_read_up_to_its_damaged_end(spark, tmp_path):
     records = [response(name=str(number)) for number in range(100)]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(one + b"\r\n\r\n") for one in records) + b"junk")
