@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the input folder. All but the
-last return documents with the columns they were given. Null and empty texts, repeated rows, null ids and
-empty tables have the results that the operator of each stage states.
+last return documents with the columns they were given, whatever their names. Every stage reads texts of any
+length whole and turns an empty table into an empty one.
 """
 
 from argparse import ArgumentParser
@@ -16,27 +16,47 @@ from tallyworks.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that resemble none of them."""
+    """Learn the languages from the labelled documents, and drop the texts that resemble none of them.
+
+    Null and empty texts go, as do all others without a letter. A row with a null ``lang`` teaches nothing but is
+    judged like any other. Ids play no part, and repeated rows stay or go together.
+    """
     return language_id.keep_identified(docs, language_id.learn_profiles(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that several documents share only in the one with the lowest id. Every document stays."""
+    """Leave a line that several documents share only in the one with the lowest id. Every document stays.
+
+    Null and empty texts stay as they are, and a text that loses all its lines becomes empty. Rows that share an id
+    count as one document. A row without id loses shared lines, and never keeps one for others.
+    """
     return line_dedup.without_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints of three-word shingles are linked within three bits."""
+    """Keep one document of each group whose fingerprints of three-word shingles are linked within three bits.
+
+    The lowest id stays, and a row without id only in a group that has no other. Of repeated rows one stays. Null,
+    empty and blank texts form one group.
+    """
     return simhash.without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and null and empty items hit nothing. Each row is judged by its own text, so
+    repeated rows stay or go together, with or without id.
+    """
     return decontamination.without_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, cut into the pieces that fill sequences of 2048 tokens."""
+    """The documents' token ids, cut into the pieces that fill sequences of 2048 tokens.
+
+    A null or empty text is the end id alone. Repeated rows are each packed, and documents at one point of the
+    curve are ordered by id, nulls first. Other columns are left behind.
+    """
     return packing.pack_documents(docs, read_tokenizer())
 
 
