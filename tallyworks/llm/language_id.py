@@ -1,9 +1,9 @@
 """Language identification with hyperdimensional vectors (Joshi, Halseth and Kanerva, 2016).
 
 Every letter has a fixed pseudo-random vector of +1 and -1. A trigram's vector is the product of its
-letters' vectors, each rotated by its place, and a text's vector is the sum over its distinct trigrams.
-A language's prototype is the sum of its texts' vectors, and a text belongs to the prototype with the
-highest cosine. Training shuffles one vector per task and language; prediction shuffles nothing.
+letters' vectors, each rotated by its place, and a text's vector is the sum over all its trigrams, repeats
+included. A language's prototype is the sum of its texts' vectors, and a text belongs to the prototype with
+the highest cosine. Training shuffles one vector per task and language; prediction shuffles nothing.
 """
 
 import sys
@@ -120,7 +120,7 @@ def text_vectors(texts: Sequence[str | None], dimensions: int) -> Iterator[np.nd
     rotated = [np.roll(bits, place, axis=1) for place in range(_GRAM)]
     for text in codes:
         letters = letter_of.take(text)
-        yield _bundle(_bind_trigrams(letters, rotated)) if is_letter.take(letters).any() else None
+        yield _bundle(*_bind_trigrams(letters, rotated)) if is_letter.take(letters).any() else None
 
 
 def letter_bits(letter: str, dimensions: int) -> np.ndarray:
@@ -138,22 +138,27 @@ def _alphabet(codes: np.ndarray) -> tuple[np.ndarray, list[str]]:
     return letter_of, list(numbers)
 
 
-def _bind_trigrams(letters: np.ndarray, rotated: list[np.ndarray]) -> np.ndarray:
+def _bind_trigrams(letters: np.ndarray, rotated: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The vector of each distinct trigram, and how often the trigram occurs."""
     letters = letters[np.append(True, (letters[1:] | letters[:-1]) > 0)]
     n_grams = len(letters) - _GRAM + 1
-    grams = np.sort(sum(letters[place : place + n_grams] << place * _LETTER_BITS for place in range(_GRAM)))
-    grams = grams[np.append(True, grams[1:] != grams[:-1])]
+    grams = sum(letters[place : place + n_grams] << place * _LETTER_BITS for place in range(_GRAM))
+    grams, counts = np.unique(grams, return_counts=True)
     bound = 0
     for place, vectors in enumerate(rotated):
         bound ^= vectors.take(grams >> place * _LETTER_BITS & (1 << _LETTER_BITS) - 1, axis=0)
-    return bound
+    return bound, counts
 
 
-def _bundle(bits: np.ndarray) -> np.ndarray:
+def _bundle(bits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of the vectors, each times its count. Taking the counts digit by binary digit keeps the sums in bytes."""
     negatives = np.zeros(bits.shape[1] * 8, np.int64)
-    for start in range(0, len(bits), _ROWS_PER_SUM):
-        negatives += np.unpackbits(bits[start : start + _ROWS_PER_SUM], axis=1).sum(axis=0, dtype=np.uint8)
-    return len(bits) - 2 * negatives
+    for digit in range(int(counts.max()).bit_length()):
+        rows = bits.compress(counts >> digit & 1, axis=0)
+        for start in range(0, len(rows), _ROWS_PER_SUM):
+            ones = np.unpackbits(rows[start : start + _ROWS_PER_SUM], axis=1).sum(axis=0, dtype=np.uint8)
+            negatives += ones.astype(np.int64) << digit
+    return counts.sum() - 2 * negatives
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ def test_a_text_is_the_sum_of_its_trigrams_products_of_rotated_letters(text):
         return np.roll(1 - 2 * np.unpackbits(letter_bits(char, 128)).astype(int), 8 * place)
 
     spaced = f" {' '.join(''.join(char if char.isalpha() else ' ' for char in text.lower()).split())} "
-    trigrams = {spaced[at : at + 3] for at in range(len(spaced) - 2)}
+    trigrams = [spaced[at : at + 3] for at in range(len(spaced) - 2)]
     expected = sum(letter(a, 0) * letter(b, 1) * letter(c, 2) for a, b, c in trigrams)
     assert list(text_vectors(["other words", text], 128))[1].tolist() == expected.tolist()
 
@@ -60,6 +60,13 @@ def test_the_end_of_a_long_text_is_read(cluttered, profiles):
     assert predictions(cluttered([(1, "0 " * 3_000_000 + prose(1, 9, SYLLABLES["cc"]))]), profiles)[0][2] == "cc"
 
 
+def test_a_short_foreign_passage_does_not_outweigh_a_long_text(cluttered, profiles):
+    body, passage = prose(1, 170_000, SYLLABLES["cc"]), prose(2, 1_700, SYLLABLES["aa"])
+    found = predictions(cluttered([(1, f"{body} {passage}"), (2, f"{passage} {body}")]), profiles)
+    assert len(body) > 1_000_000
+    assert [row[2:] for row in found] == [("cc", pytest.approx(1, abs=0.05))] * 2
+
+
 def test_a_tie_goes_to_the_first_language(cluttered):
     docs = cluttered([(1, "same words", "zz"), (2, "same words", "mm")], LABELLED)
     assert [row[2] for row in predictions(docs, learn_profiles(docs))] == ["mm", "mm"]
