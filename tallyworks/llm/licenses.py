@@ -18,9 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.documents import row_key, text_or_empty, word_runs
+from tallyworks.llm.documents import bind, row_key, text_or_empty, word_runs
 from tallyworks.llm.license_templates import TEMPLATES, Template
-from tallyworks.operators.grouping import first_per_key
 
 # Widths of a window in shingles, widest first. Wide windows are fewer, but fit only into long notices.
 WINDOW_WIDTHS = (8, 2)
@@ -72,8 +71,9 @@ def scan_licenses(
 
     A notice is a stretch of text, about as long as a template, that holds ``min_containment`` of the
     template's shingles. These are pairs of words by default, since the shortest notice has three words.
-    Case and punctuation are ignored; ``start`` and the exclusive ``end`` count words from 0. Of overlapping
-    matches, that with the most shingles stands, then the more complete one, then the earlier template.
+    Case and punctuation are ignored; ``start`` and the exclusive ``end`` count words from 0, and reach from
+    the first matching shingle to the last. A match is dropped only if it overlaps a better one that stands:
+    that with the most shingles in the template's order, then the more complete one, then the earlier template.
 
     Null, empty and clean texts have no rows, and neither has an empty table. Repeated rows report their
     notices once, and rows without id under a null id. Other columns are ignored, and texts are read whole.
@@ -89,7 +89,8 @@ def scan_licenses(
     texts = _with_hashes(docs.select(row_key(), "doc_id", _shingles(shingle_words)))
     windows = texts.withColumn("width", F.explode(F.lit(list(bands))))
     candidates = _band_keys(windows, bands, stride=F.shiftright("width", 1)).join(F.broadcast(index), "band_key")
-    return _best_of_overlapping(_verified(candidates.join(F.broadcast(wanted), "template_id")))
+    stretches = _verified(candidates.join(F.broadcast(wanted), "template_id")).distinct()
+    return _best_of_overlapping(_located(stretches.join(F.broadcast(wanted), "template_id"), shingle_words))
 
 
 def _shingles(shingle_words: int) -> Column:
@@ -147,30 +148,97 @@ def _verified(candidates: DataFrame) -> DataFrame:
     slack = size - F.col("needed")
     first = F.greatest(anchor - slack, F.lit(0))
     stretch = F.slice("shingles", first + 1, anchor + size + slack - first)
-    n_distinct = F.size(F.array_distinct("wanted"))
-    n_found = F.size(F.array_intersect("wanted", stretch))
-    return candidates.where(n_found.cast("long") * size >= n_distinct.cast("long") * F.col("needed")).select(
-        "row_key",
-        "doc_id",
-        "license",
-        "template_id",
-        F.greatest(anchor, F.lit(0)).alias("start"),
-        (F.least(anchor + size, F.size("shingles")) + F.size(F.split(F.get("wanted", 0), " ")) - 1).alias("end"),
-        (n_found / n_distinct).alias("containment"),
-        n_found.alias("n_found"),
+    return candidates.where(_holds_enough(stretch)).select(
+        "row_key", "doc_id", "template_id", first.alias("offset"), stretch.alias("stretch")
     )
 
 
+def _holds_enough(stretch: Column) -> Column:
+    n_found, n_distinct = F.size(F.array_intersect("wanted", stretch)), F.size(F.array_distinct("wanted"))
+    return n_found.cast("long") * F.size("wanted") >= n_distinct.cast("long") * F.col("needed")
+
+
+def _located(stretches: DataFrame, shingle_words: int) -> DataFrame:
+    """Narrow each verified stretch to the notice in it.
+
+    The stretch may reach into a neighbouring notice with some of the same shingles, so the ends are those of the
+    longest chain in the template's order. Only a notice too rearranged for that takes every matching shingle.
+    """
+
+    def pairs_of(shingle: Column, at: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size("wanted") - 1), lambda place: F.get("wanted", place) == shingle)
+        return F.transform(places, lambda place: F.struct(at.alias("at"), place.alias("place")))
+
+    def between(first: str, last: str) -> Column:
+        return F.slice("stretch", F.col(first) + 1, F.col(last) - F.col(first) + 1)
+
+    in_order = _holds_enough(between("chain.first", "chain.last"))
+    n_found = F.size(F.array_intersect("wanted", between("first", "last")))
+    return (
+        stretches.withColumn("pairs", F.flatten(F.transform("stretch", pairs_of)))
+        .withColumn("chain", _longest_chain(F.col("pairs")))
+        .withColumn("first", F.when(in_order, F.col("chain.first")).otherwise(F.array_min("pairs.at")))
+        .withColumn("last", F.when(in_order, F.col("chain.last")).otherwise(F.array_max("pairs.at")))
+        .select(
+            "row_key",
+            "doc_id",
+            "license",
+            "template_id",
+            (F.col("offset") + F.col("first")).alias("start"),
+            (F.col("offset") + F.col("last") + shingle_words).alias("end"),
+            (n_found / F.size(F.array_distinct("wanted"))).alias("containment"),
+            F.col("chain.length").alias("n_in_order"),
+        )
+    )
+
+
+def _longest_chain(pairs: Column) -> Column:
+    """The ``length``, ``first`` and ``last`` of the most pairs that rise in ``at`` and ``place``; the tightest wins."""
+
+    def extend(chains: Column, pair: Column) -> Column:
+        def longer(chain: Column) -> Column:
+            length, first = F.coalesce(chain["length"] + 1, F.lit(1)), F.coalesce(chain["first"], pair["at"])
+            fields = {"length": length, "first": first, "last": pair["at"], "place": pair["place"]}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        earlier = F.filter(chains, lambda chain: (chain["last"] < pair["at"]) & (chain["place"] < pair["place"]))
+        return F.concat(chains, F.array(bind(F.array_max(earlier), longer)))
+
+    def ranked(chain: Column) -> Column:
+        return F.struct(chain["length"], chain["first"] - chain["last"], chain.alias("chain"))
+
+    no_chains = F.array().cast("array<struct<length: int, first: int, last: int, place: int>>")
+    return F.array_max(F.transform(F.aggregate(pairs, no_chains, extend), ranked))["chain"]
+
+
 def _best_of_overlapping(matches: DataFrame) -> DataFrame:
-    """Keep one match of each cluster of overlapping ones. The start that most collisions point at is the true one."""
+    """Go through each cluster of overlapping matches, best first, and keep those that overlap none kept so far.
+
+    Some collisions see only a part of an occurrence. Each template is therefore settled on its own first, so that
+    no such part stands in for an occurrence that lost.
+    """
+
+    def settled(cluster: Column, within_template: bool) -> Column:
+        def keep_if_free(kept: Column, match: Column) -> Column:
+            def displaces(other: Column) -> Column:
+                overlaps = (other["start"] < match["end"]) & (match["start"] < other["end"])
+                return overlaps & (other["template_id"] == match["template_id"]) if within_template else overlaps
+
+            return F.when(F.exists(kept, displaces), kept).otherwise(F.concat(kept, F.array(match)))
+
+        return F.aggregate(cluster, F.slice("ranked", 1, 0), keep_if_free)
+
+    standing = settled(settled(F.col("ranked"), within_template=True), within_template=False)
     in_order = Window.partitionBy("row_key").orderBy("start", "end", "template_id")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    precedence = F.struct(-F.col("n_found"), -F.col("containment"), "template_id", -F.col("count"), "start")
-    clustered = (
-        matches.groupBy(*matches.columns)
-        .count()
-        .withColumn("opens", (F.col("start") >= F.zeroifnull(reached)).cast("int"))
-        .withColumns({"cluster": F.sum("opens").over(in_order), "precedence": precedence})
+    ranked = F.struct(
+        -F.col("n_in_order"), -F.col("containment"), "template_id", "start", "end", "license", "containment"
+    )
+    return (
+        matches.withColumn("opens", (F.col("start") >= F.zeroifnull(reached)).cast("int"))
+        .withColumn("cluster", F.sum("opens").over(in_order))
+        .groupBy("row_key", "doc_id", "cluster")
+        .agg(F.sort_array(F.collect_set(ranked)).alias("ranked"))
+        .select("doc_id", F.inline(standing))
+        .select("doc_id", "license", "template_id", "start", "end", "containment")
     )
-    best = first_per_key(clustered, ["row_key", "cluster"], "precedence")
-    return best.select("doc_id", "license", "template_id", "start", "end", "containment")

@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -87,6 +87,40 @@ def test_neighbouring_notices_repeated_rows_and_the_end_of_a_long_text(cluttered
     ]
 
 
+def test_any_two_notices_in_a_row_are_both_found_with_their_own_words(cluttered):
+    rows, expected = [], []
+    for doc_id, pair in enumerate(product(enumerate(TEMPLATES), repeat=2)):
+        end = doc_id % 4
+        rows.append((doc_id, " ".join([prose(doc_id, end), *(template.text for _, template in pair)])))
+        for number, template in pair:
+            start, end = end, end + len(words_of(template.text))
+            expected.append((doc_id, template.license, number, start, end, 1.0))
+    assert sorted(rows_of(scan_licenses(cluttered(rows)))) == sorted(expected)
+
+
+def test_an_edited_notice_ends_at_its_own_words_and_spares_its_neighbours(cluttered):
+    # A notice made up for the test, in copies that are shortened, lengthened and rearranged on purpose.
+    notice, short = [f"term{number}" for number in range(61)], TEMPLATES[0]
+    copies = [notice[6:], notice[:-6], notice[:30] + notice[36:], [*notice[:30], *["added"] * 6, *notice[30:]]]
+    copies.append(notice[-8:] + notice[8:-8] + notice[:8])
+    rows = [(doc_id, " ".join([short.text, *words, short.text])) for doc_id, words in enumerate(copies)]
+    found = scan_licenses(cluttered(rows), [short, Template("Made-Up", " ".join(notice))])
+    assert rows_of(found.select("doc_id", "start", "end", "containment")) == [
+        (doc_id, *match)
+        for doc_id, words in enumerate(copies)
+        for match in [(0, 3, 1), (3, len(words) + 3, containment(notice, words)), (len(words) + 3, len(words) + 6, 1)]
+    ]
+
+
+def test_a_dropped_match_displaces_no_other(cluttered):
+    # Notices made up for the test. The middle one overlaps the other two.
+    words = [f"term{number}" for number in range(30)]
+    parts = {"Long": words[:16], "Middle": words[14:26], "Short": words[24:]}
+    templates = [Template(name, " ".join(part)) for name, part in parts.items()]
+    found = scan_licenses(cluttered([(1, " ".join(words))]), templates)
+    assert rows_of(found.select("license", "start", "end")) == [("Long", 0, 16), ("Short", 24, 30)]
+
+
 def test_no_documents_give_no_rows(cluttered):
     assert rows_of(scan_licenses(cluttered([]))) == []
 
