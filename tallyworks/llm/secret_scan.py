@@ -6,7 +6,8 @@ The scan is one projection of built-in expressions, with no shuffle and no Pytho
 import math
 import re
 import string
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,23 +34,56 @@ class CharacterClass(NamedTuple):
     min_entropy: float
 
 
+def entropy_threshold(n_symbols: int, window: int, max_miss_rate: float = 0.01) -> float:
+    """The entropy that a random window over ``n_symbols`` characters fails to reach at most that often.
+
+    The entropy depends only on the characters' counts, so its exact distribution is a sum over these.
+    """
+
+    def partitions(total: int, largest: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+        for first in range(1, min(total, largest) + 1):
+            yield from ((first, *rest) for rest in partitions(total - first, first))
+
+    def entropy(counts: Sequence[int]) -> float:
+        return math.log2(window) - sum(n * math.log2(n) for n in counts) / window
+
+    missed = 0.0
+    for counts in sorted(partitions(window, window), key=entropy):
+        alike = math.prod(map(math.factorial, (*counts, *Counter(counts).values())))
+        missed += math.perm(n_symbols, len(counts)) * math.factorial(window) / (alike * n_symbols**window)
+        if missed > max_miss_rate:
+            break
+    # A little less, so that rounding cannot fail a window with exactly these counts.
+    return entropy(counts) - 1e-6
+
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
-# A random window has about 3.6 bits per character in the first class, and 4.25 in the second.
-CHARACTER_CLASSES = (
-    CharacterClass("hex_entropy", string.hexdigits, 32, 3.0),
-    CharacterClass("base64_entropy", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+WINDOW = 20
+# Narrow alphabets come first. The single-case classes must catch base32, which uses only 32 of their characters.
+CHARACTER_CLASSES = tuple(
+    CharacterClass(kind, alphabet, WINDOW, entropy_threshold(n_symbols, WINDOW))
+    for kind, alphabet, n_symbols in (
+        ("hex_entropy", string.hexdigits, 16),
+        ("lower_entropy", string.ascii_lowercase + string.digits, 32),
+        ("upper_entropy", string.ascii_uppercase + string.digits, 32),
+        ("base64_entropy", string.ascii_letters + string.digits + "+/_-", 64),
+    )
 )
-# What looks random but is no secret: UUIDs, integrity hashes, samples, alphabets, and names or paths made of words.
+# What looks random but is no secret: UUIDs, integrity hashes, samples, alphabets, names or paths made of words,
+# and numbers as long as those of accounts or parcels.
 ALLOW_LIST = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(1|256|384|512)-",
     r"(?i)example|placeholder|changeme|dummy",
     r"(?i)abcdefghij|0123456789",
     r"^[A-Z]?[a-z/_-]+$|^[A-Z_]+$|^([A-Z]?[a-z]{2,}+[/_-]?){1,40}$",
+    r"^[0-9]{1,31}$",
 )
 
 # Sums of n * log2(n) are kept as integers in this unit, so that no rounding error builds up along a string.
@@ -68,6 +102,7 @@ def scan_secrets(
     of several kinds. Offsets count code points and exclude the end. Spans are ordered by start, and ties by
     the order of rules and then classes. A run in which a pattern of ``allow_list`` is found gets no entropy
     span; spans of rules always stay, and have a null entropy. The secrets themselves are not returned.
+    If several classes find the very same span, the first of them names it.
 
     Null and empty texts have no spans. Repeated rows, and those without id, each get their result. Other
     columns are ignored, texts of any length are read whole, and no rows give no rows.
@@ -83,8 +118,20 @@ def scan_secrets(
         span = entry["span"]
         return _struct(kind=kinds[entry["order"]], start=span["start"], end=span["end"], entropy=span["entropy"])
 
+    def without_repeats(entries: Column) -> Column:
+        def is_new(entry: Column, at: Column) -> Column:
+            def is_same(other: Column) -> Column:
+                span = other["span"]
+                same_place = (span["start"] == entry["start"]) & (span["end"] == entry["span"]["end"])
+                return same_place & span["entropy"].isNotNull()
+
+            n_before = F.least(at, F.lit(len(classes)))
+            return ~F.exists(F.slice(entries, at - n_before + 1, n_before), is_same)
+
+        return F.filter(entries, is_new)
+
     ordered = F.sort_array(F.concat(*(sortable(spans, order) for order, spans in enumerate(by_kind))))
-    return docs.select("doc_id", F.transform(ordered, named).alias("spans"))
+    return docs.select("doc_id", F.transform(bind(ordered, without_repeats), named).alias("spans"))
 
 
 def peak_entropy(value: Column, alphabet: str, window: int) -> Column:

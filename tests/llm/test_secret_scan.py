@@ -3,14 +3,16 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 from hashlib import sha256
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
-from tallyworks.llm.secret_scan import CHARACTER_CLASSES, peak_entropy, scan_secrets
+from tallyworks.llm.secret_scan import CHARACTER_CLASSES, entropy_threshold, peak_entropy, scan_secrets
 from tests.llm.corpus import odd_documents
 
 FORMS = {
@@ -33,12 +35,12 @@ def brute_force(text, classes=CHARACTER_CLASSES):
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_chars
     ]
-    spans += [
-        (kind, *match.span())
-        for kind, alphabet, window, min_entropy in classes
-        for match in re.finditer(f"[{re.escape(alphabet)}]+", text or "")
-        if (recounted_peak(match[0], window) or 0) >= min_entropy
-    ]
+    runs = {}
+    for kind, alphabet, window, min_entropy in classes:
+        for match in re.finditer(f"[{re.escape(alphabet)}]+", text or ""):
+            if (recounted_peak(match[0], window) or 0) >= min_entropy:
+                runs.setdefault(match.span(), kind)
+    spans += [(kind, *span) for span, kind in runs.items()]
     return tuple(sorted(spans, key=lambda span: span[1]))
 
 
@@ -69,6 +71,29 @@ def test_sliding_counts_give_the_entropy_of_recounting(cluttered):
     assert found == {value: pytest.approx(recounted_peak(value, 8), abs=1e-8) for value in values}
 
 
+def test_short_and_single_case_random_keys_are_found(cluttered):
+    base64, base32 = string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567"
+    lower = string.ascii_lowercase + string.digits
+    shapes = [(base64, 22), ("0123456789ABCDEF", 24), (lower, 24), (lower, 32), (base32, 32)]
+    # Random keys made up for the test.
+    chance = random.Random(7)
+    keys = ["".join(chance.choices(alphabet, k=size)) for alphabet, size in shapes for _ in range(200)]
+    found = spans_of(cluttered([(number, f"use {key}== here") for number, key in enumerate(keys)]))
+    hits = Counter(n // 200 for n, spans in found if (4, 4 + len(keys[n])) in {span[1:] for span in spans})
+    assert min(hits[shape] for shape in range(len(shapes))) >= 196
+
+
+@pytest.mark.parametrize("max_miss_rate", [0.001, 0.01, 0.3])
+def test_the_threshold_is_a_quantile_of_the_entropies_of_all_windows(max_miss_rate):
+    entropies = sorted(recounted_peak(value, 6) for value in product("abcd", repeat=6))
+    quantile = entropies[int(max_miss_rate * len(entropies))]
+    assert quantile - 1e-5 < entropy_threshold(4, 6, max_miss_rate) < quantile
+
+
+def test_long_words_and_numbers_are_no_keys(cluttered):
+    assert spans_of(cluttered([(1, "uncharacteristically 94001738562049183756 readTheWholeInputFile")])) == [(1, ())]
+
+
 def test_a_key_inside_dull_padding_is_found(cluttered):
     assert spans_of(cluttered([(1, "z" * 500 + RANDOM_KEY + "z" * 500)])) == [(1, (("base64_entropy", 0, 1032),))]
 
