@@ -17,7 +17,7 @@ from tallyworks.llm.documents import bind, text_or_empty
 
 
 class Rule(NamedTuple):
-    """A known form of secret. Its span is ``group``, which must end the match, if that has ``min_chars``."""
+    """A known form of secret. Its span is the whole match, which counts only if ``group`` has ``min_chars``."""
 
     kind: str
     pattern: str
@@ -188,13 +188,17 @@ def _ranges(alphabet: str) -> str:
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``value`` and ``end`` of each match. Ends are running sums over the matches and the gaps between them."""
+    """The ``start`` and ``end`` of each match, and the ``value`` of its ``group``.
+
+    Ends are running sums over the matches and the gaps between them.
+    """
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         ends = _running_sums(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else found
-        located = F.zip_with(values, ends, lambda value, end: _struct(value=value, end=end))
+        places = F.zip_with(found, ends, lambda match, end: _struct(start=end - F.length(match), end=end))
+        located = F.zip_with(values, places, lambda value, at: _struct(value=value, start=at["start"], end=at["end"]))
         return F.when(F.size(found) > 0, located).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
@@ -214,7 +218,7 @@ def _running_sums(numbers: Column) -> Column:
 
 
 def _span(match: Column, entropy: Column) -> Column:
-    return _struct(start=match["end"] - F.length(match["value"]), end=match["end"], entropy=entropy)
+    return _struct(start=match["start"], end=match["end"], entropy=entropy)
 
 
 def _struct(**fields: Column) -> Column:

@@ -30,7 +30,7 @@ def recounted_peak(value, window):
 
 def brute_force(text, classes=CHARACTER_CLASSES):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, min_chars) in FORMS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_chars
@@ -50,7 +50,12 @@ def spans_of(docs, **options):
 
 def test_offsets_count_code_points_and_ties_follow_the_kinds(cluttered):
     text = "😀é Token: '" + "0f1e2d3c4b5a6978" * 2 + "' token=short token=token: hidden-by-the-failed-match"
-    assert spans_of(cluttered([(1, text)])) == [(1, (("assign", 11, 43), ("hex", 11, 43), ("hex_entropy", 11, 43)))]
+    assert spans_of(cluttered([(1, text)])) == [(1, (("assign", 3, 43), ("hex", 11, 43), ("hex_entropy", 11, 43)))]
+
+
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(cluttered):
+    docs = cluttered([(1, 'é "API_KEY" : "abc123" and password = abc12')])
+    assert spans_of(docs) == [(1, (("assign", 3, 21),))]
 
 
 def test_spans_equal_brute_force_on_random_and_odd_texts(cluttered):
@@ -101,7 +106,7 @@ def test_a_key_inside_dull_padding_is_found(cluttered):
 def test_the_allow_list_suppresses_entropy_spans_but_no_rule(cluttered):
     harmless = [f"sha256-{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE", "QuickBrownFoxJumpsOverLazyDog"]
     docs = cluttered([(1, " ".join(harmless)), (2, f"secret={RANDOM_KEY}example")])
-    assert dict(spans_of(docs)) == {1: (), 2: (("assign", 7, 46),)}
+    assert dict(spans_of(docs)) == {1: (), 2: (("assign", 0, 46),)}
     assert len(dict(spans_of(docs, allow_list=[]))[1]) == len(harmless)
 
 
