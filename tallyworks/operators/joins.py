@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.sources.scratch import materialize
@@ -35,14 +35,23 @@ def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The incoming ``rows`` whose key is not in ``stored``, which may be far larger.
 
-    Incoming keys above the stored ones need no lookup. The rest, usually a few resends, are written out
+    Keys outside the span of the stored ones need no lookup. The rest, usually a few resends, are written out
     first, so that Spark can see whether they are few enough to look up without shuffling the history.
+    Whole rows are joined only where a new key lies among them, and only once: reading the result shuffles nothing.
     """
     keys = stored.select(key)
-    highest = keys.orderBy(F.desc(key)).first()
-    if highest is None:
-        return rows
-    doubtful = rows.select(key).where(F.col(key) <= highest[key])
+    is_doubtful = _in_span_of(keys, key)
+    doubtful, certain = rows.where(is_doubtful).select(key), rows.where(~is_doubtful | F.col(key).isNull())
     if doubtful.isEmpty():
         return rows
-    return rows.join(materialize(keys.join(materialize(doubtful.distinct()), key, "left_semi")), key, "left_anti")
+    asked = materialize(doubtful).where(F.col(key).isNotNull()).distinct()
+    late = materialize(asked.join(keys.join(asked, key, "left_semi"), key, "left_anti"))
+    if late.isEmpty():
+        return certain
+    return certain.unionByName(materialize(rows.where(_in_span_of(late, key)).join(late, key, "left_semi"), "zstd"))
+
+
+def _in_span_of(keys: DataFrame, key: str) -> Column:
+    """Whether a row's key lies between the lowest and highest of ``keys``; false if there are none."""
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    return F.lit(False) if lowest is None else F.col(key).between(lowest, highest)

@@ -51,7 +51,8 @@ class Till:
     def post_backlog(self, requests: DataFrame, n_batches: int) -> None:
         """Post the requests in consecutive batches. After a stop, the same call finishes what is left."""
         with short_lived_tables():
-            ranges = consecutive_ranges(unseen(self.store, LEDGER, requests), "request_id", n_batches)
+            unposted = unseen(self.store, LEDGER, requests.select("request_id"))
+            ranges = consecutive_ranges(unposted, "request_id", n_batches)
         for in_range in ranges:
             self.post(requests.where(in_range))
 

@@ -98,6 +98,17 @@ def test_without_stored_keeps_late_and_new_keys(table):
     assert rows_of(without_stored(incoming, stored, "id")) == [(4,), (4,), (9,)]
 
 
+@pytest.mark.parametrize("late", [[], [21], [11, 21, 21, 37]])
+def test_the_new_rows_of_an_overlapping_delivery_are_read_without_repeating_the_lookup(table, capsys, late):
+    stored, new = range(10, 40, 2), [None, 3, *late, 50]
+    incoming = table([(f"row {key}", key) for key in (*stored, *new)], "text string, id bigint")
+    found = without_stored(incoming, table([(key,) for key in (None, *stored)], "id bigint"), "id")
+    assert sorted(row.text for row in found.collect()) == sorted(f"row {key}" for key in new)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_a_hot_key_is_cut_into_even_consecutive_blocks(spark):
     rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 != 0, F.col("id") % 100))
     split = separate_hot_keys(rows, "key", block_rows=500)
