@@ -9,6 +9,7 @@ from tallyworks.functions.dates import iso_day, utc_day
 from tallyworks.functions.labels import first_label
 from tallyworks.functions.numbers import parse_quantity, whole_units
 from tallyworks.operators.admission import admit
+from tallyworks.operators.hot_keys import separate_hot_keys
 from tallyworks.operators.joins import attach
 from tallyworks.plans.shop.catalog import products_by_name, stock_list
 from tallyworks.sources.scratch import materialize
@@ -22,6 +23,8 @@ DOMINANT_SHARE = 0.005
 # With this many counters, a name's count is off by less than 0.03% of all requests.
 _NAMES_TRACKED = 10_000
 _SKETCH_MERGERS = 256
+# A task that removes copies holds about this many requests at most.
+_REQUESTS_PER_TASK = 1_000_000
 
 
 def has_product_name() -> Column:
@@ -59,11 +62,25 @@ def validate(requests: DataFrame, require_positive: bool = False) -> DataFrame:
 
 
 def resolve(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Each request that names something, once, with that product's id, price and stock if it is ``known``."""
-    found = attach(requests.where(has_product_name()), products_by_name(products), ["product_name"], "left")
-    return found.dropDuplicates(["request_id"]).select(
-        "request_id", F.col("product_id").isNotNull().alias("known"), "product_id", "price", "stock"
-    )
+    """Each request that names something, once, with that product's id, price and stock if it is ``known``.
+
+    Requests stream past their share of the catalog, so no task holds all those for one name. The names that
+    would overfill a task, which are fewer than the shuffle partitions, have their products broadcast instead.
+    """
+    named, by_name = requests.where(has_product_name()).select("request_id", "product_name"), products_by_name(products)
+    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(partitions, requests.count() // _REQUESTS_PER_TASK + 1)
+
+    split = separate_hot_keys(named, "product_name")
+    found = split.ordinary.join(by_name.hint("shuffle_hash"), "product_name", "left")
+    if split.n_blocks:
+        hot_products = F.broadcast(by_name.join(split.hot_keys, "product_name", "left_semi"))
+        # An id with very many copies is among these rows, and keeps one copy for each partition that it came from.
+        spread = split.hot.withColumn("source", F.spark_partition_id()).repartition(n_tasks, "request_id", "source")
+        found = found.unionByName(spread.distinct().drop("source").join(hot_products, "product_name", "left"))
+
+    once = found.repartition(n_tasks, "request_id").dropDuplicates(["request_id"])
+    return once.select("request_id", F.col("product_id").isNotNull().alias("known"), "product_id", "price", "stock")
 
 
 def diagnose(requests: DataFrame, products: DataFrame) -> DataFrame:

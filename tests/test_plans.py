@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.grouping import count_by
+from tallyworks.operators.hot_keys import BLOCK_ROWS
 from tallyworks.operators.joins import attach
 from tallyworks.plans.orders import queries as orders
 from tallyworks.plans.shop import queries as shop
+from tallyworks.plans.shop.requests import resolve
 from tallyworks.plans.students import queries as students
 
 
@@ -48,6 +50,23 @@ def test_deciding_requests_shuffles_them_once(spark, sample_dir, plan):
     assert text.count("MapInArrow") == 1
 
 
+def test_resolving_names_neither_sorts_requests_nor_gathers_those_for_a_best_seller(spark, configure, plan):
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "8kb", "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}
+    )
+    n_requests, name = 2 * BLOCK_ROWS, "concat('item ', if(id % 4 = 0, id, 7)) AS product_name"
+    requests = spark.range(n_requests).union(spark.range(100)).selectExpr("id AS request_id", name)
+    products = spark.range(20_000).selectExpr(
+        "id AS product_id", "concat('item ', id % 10000) AS product_name", "id AS price", "1 AS stock"
+    )
+    resolved = resolve(requests, products)
+    found = resolved.toArrow().sort_by("request_id").to_pydict()
+    assert found["request_id"] == list(range(n_requests))
+    assert found["product_id"] == [7 if key % 4 else key if key < 10_000 else None for key in range(n_requests)]
+    text = plan(resolved, "simple").partition("Initial Plan")[0]
+    assert "Sort" not in text and re.search(r"BroadcastHashJoin .*LeftOuter", text)
+
+
 @pytest.mark.parametrize("report", [students.grade_bands, students.student_standing, orders.client_statements])
 def test_places_are_given_without_gathering_rows_in_one_task(spark, sample_dir, plan, report):
     assert "SinglePartition" not in plan(report(spark, sample_dir))
