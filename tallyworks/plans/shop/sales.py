@@ -126,9 +126,13 @@ def daily_sales_with_total_rows(history: History) -> DataFrame:
 
 
 def daily_sales_with_day_revenue(history: History) -> DataFrame:
-    """Every day's rows per product name, each with the revenue of its whole day."""
-    report = materialize(daily_sales(history))
-    return attach(report, report.groupBy("sale_date").agg(F.sum("revenue").alias("day_revenue")), ["sale_date"])
+    """Every day's rows per product name, each with the revenue of its whole day.
+
+    The totals have one row per day and are broadcast, so reading the report does not shuffle it.
+    """
+    report = materialize(daily_sales(history), "zstd")
+    totals = materialize(report.groupBy("sale_date").agg(F.sum("revenue").alias("day_revenue")))
+    return attach(report, F.broadcast(totals), ["sale_date"])
 
 
 def best_sellers(history: History, k: int = BEST_SELLERS) -> DataFrame:

@@ -235,6 +235,14 @@ def test_the_job_numbers_above_the_history_and_can_be_repeated(store, history, r
     assert rows_of(new_lines) == [(81, 9), (82, 10), (83, 11), (84, 12)]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_reading_the_report_with_day_totals_does_not_shuffle_it(history, capsys):
+    report = sales.daily_sales_with_day_revenue(history)
+    assert rows_of(report) == [(date(2026, 1, day), "Самовар", 1, 450, 450) for day in (1, 2)]
+    report.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_a_price_change_does_not_alter_past_revenue(history):
     repriced = history._replace(products=history.products.withColumn("price", F.lit(0)))
     assert rows_of(sales.sales_of_day(repriced, "2026-01-01")) == [("Самовар", 1, 450)]
