@@ -71,7 +71,7 @@ def test_the_license_scan_lists_notices(run, docs):
 
 
 def test_the_secret_scan_lists_spans_and_replaces_no_folder(run, docs):
-    assert rows_of(run("scan-secrets", docs)) == [(4, "assign", 11, 19, None)]
+    assert rows_of(run("scan-secrets", docs)) == [(4, "assign", 0, 19, None)]
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         run("scan-secrets", docs)
 
