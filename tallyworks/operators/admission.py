@@ -84,11 +84,12 @@ def _scan(queues: DataFrame) -> DataFrame:
 def _decide_whole_queues(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Each request once, with the stock ``on_hand`` that it meets.
 
-    One shuffle by name serves the product lookup, the removal of copies, and the sum or the scan.
+    One shuffle by name serves the product lookup, the removal of copies, and the sum or the scan. The lookup
+    hashes each task's share of the products, which spares sorting the requests by name for both of these.
     """
     queue = ("product_id", "product_name")
     in_order = Window.partitionBy(*queue).orderBy("request_id")
-    found = requests.join(products, "product_name", "left")
+    found = requests.join(products.hint("shuffle_hash"), "product_name", "left")
     is_contested = F.coalesce(F.col("is_short") & F.col("units").isNotNull(), F.lit(False))
     is_copy = F.lag("request_id").over(in_order).eqNullSafe(F.col("request_id"))
     contested, others = (

@@ -31,14 +31,22 @@ def replay(
     as it would under a scheduler: after each delivery it starts from its checkpoint, takes what has arrived
     and stops.
     """
-    archive, key, inbox = read_table(spark, data_dir, spec), spec.columns[0], scratch_folder(spark, "inbox")
+    archive, key, folder = read_table(spark, data_dir, spec), spec.columns[0], scratch_folder(spark, "inbox")
     passes = [partial(consecutive_ranges, archive, key, deliveries), partial(_mark_copies, archive, key)]
     ranges, marked = run_together(spark, passes)
-    (*earlier, last), is_copy = ranges or [F.lit(True)], F.col("is_copy")
-    for delivered in [*(in_range & ~is_copy for in_range in earlier), last | is_copy]:
-        marked.where(delivered).select(*spec.columns).write.parquet(inbox, mode="append")
+    *earlier, last = ranges or [F.lit(True)]
+
+    # One write puts a range into the inbox and its copies beside it, so that no row is marked twice.
+    marked, inbox = marked.select(*spec.columns, "is_copy"), f"{folder}/is_copy=false"
+    archive.limit(0).write.parquet(inbox)
+    for in_range in earlier:
+        marked.where(in_range).write.parquet(folder, mode="append", partitionBy="is_copy")
         start(read_inbox(spark, inbox, spec)).awaitTermination()
 
+    held_back = spark.read.schema(marked.schema).parquet(folder).where("is_copy").drop("is_copy")
+    archive.where(last | F.col(key).isNull()).unionByName(held_back).write.parquet(inbox, mode="append")
+    start(read_inbox(spark, inbox, spec)).awaitTermination()
+
 
 def _mark_copies(archive: DataFrame, key: str) -> DataFrame:
     """Add ``is_copy``, which is true for all rows of a key but one."""

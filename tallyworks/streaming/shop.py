@@ -55,7 +55,12 @@ def start_till(requests: DataFrame, till: Till, every: str | None = None) -> Str
     rather than in per-product stream state, so a best seller's requests still spread over many
     tasks. A copy is ignored in whichever batch it comes, and a late request is decided on arrival.
     """
-    return start_into_store(requests, till.store, "till", till.stage, every)
+
+    def stage(batch: Batch, arrived: DataFrame) -> None:
+        # Posting makes several passes, and each would read every row and column of a bare micro-batch.
+        till.stage(batch, materialize(arrived, "zstd"))
+
+    return start_into_store(requests, till.store, "till", stage, every)
 
 
 def start_daily_sales(

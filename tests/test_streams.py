@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallyworks.plans.quality.queries import INPUTS
 from tallyworks.plans.results import as_doubles
+from tallyworks.plans.shop.opening import open_shop
+from tallyworks.plans.shop.till import Till
 from tallyworks.sources.store import Batch
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming import orders, shop, sql, students
@@ -96,6 +98,15 @@ def test_a_replay_delivers_every_row_and_holds_copies_back_until_the_end(spark,
     assert set(first) & set(last) and set(second) & set(last)
 
 
+def test_the_till_reads_a_micro_batch_once(spark, store, data_dir, standing, tmp_path):
+    open_shop(store, standing("products"))
+    write_table(tmp_path / "inbox/1.parquet", "sale_requests", TABLES["sale_requests"])
+    stream = shop.start_till(read_inbox(spark, str(tmp_path / "inbox"), INPUTS["sale_requests"]), Till(store))
+    stream.awaitTermination()
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == len(TABLES["sale_requests"])
+    assert_matches_sql(as_doubles(store.read("daily_takings")), sql.STREAM_DAILY_REVENUE, data_dir)
+
+
 def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(spark, store, tmp_path):
     batch = store.begin()
     batch.advance(last_micro_batch_of_program_tallies=4)
