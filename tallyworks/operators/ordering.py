@@ -50,7 +50,7 @@ def number_where(rows: DataFrame, key: str, condition: Column, name: str) -> Dat
     The rows are stored once. The matching rows of each key range are then counted, so that every range can be
     numbered on its own, as one partition of the result.
     """
-    stored, most = materialize(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored, most = materialize(rows, "zstd"), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     estimates = F.percentile_approx(key, [part / most for part in range(most)], 10 * most)
     n_rows, quantiles = stored.agg(F.count("*"), estimates).first()
     n_ranges = min(n_rows // _RANGE_ROWS, most)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import utc_day
 from tallyworks.operators.grouping import stack
+from tallyworks.operators.joins import within_range_of
 from tallyworks.operators.ordering import consecutive_ranges
 from tallyworks.plans.loads import ConstraintError
 from tallyworks.plans.results import as_doubles
@@ -131,8 +132,10 @@ def post_sales_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     Till(resumed).post_backlog(incoming, n_batches=2)
 
     posted = resumed.read(LEDGER.name).where(requests.is_sale()).select("request_id", "receipt_id")
-    receipts, lines = resumed.read(RECEIPTS.name), resumed.read(SALE_ITEMS.name)
-    stored = posted.join(receipts, "receipt_id").join(lines.drop("sale_date"), "receipt_id")
+    receipts = within_range_of(resumed.read(RECEIPTS.name), posted, "receipt_id")
+    lines = within_range_of(resumed.read(SALE_ITEMS.name), posted, "receipt_id")
+    # Each side has a row per sale, but consecutive ids compress so well that Spark might broadcast one.
+    stored = posted.join(receipts.hint("merge"), "receipt_id").join(lines.drop("sale_date").hint("merge"), "receipt_id")
     return as_doubles(
         stored.select("request_id", "receipt_id", "sale_id", "sale_date", "product_id", "quantity", "unit_price")
     )

@@ -12,6 +12,7 @@ import json
 import math
 import uuid
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
@@ -28,11 +29,12 @@ from tallyworks.sources.specs import TableSpec
 from tallyworks.sources.tables import empty_table, input_bytes
 
 MAX_FILE_ROWS = 4_000_000
-# A writer that finds this many parts, each with under this share of the most rows, folds them together.
+# A writer that finds this many parts, from writes with under this share of the most rows, folds them together.
 MAX_SMALL_PARTS, _SMALL_SHARE = 32, 1 / 16
 # Turns the size of a write's inputs into a guess at its rows. It decides only how files are laid out.
 _LEAST_ROW_BYTES = 8
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_COMPRESSION = "zstd"
 
 
 class StaleStoreError(RuntimeError):
@@ -184,7 +186,7 @@ class Batch:
         touched = table.parts_around(around)
         changed = change(self.store._scan(table, touched))
         # No new part may span a large one that stays, or ranges would overlap more with every update.
-        cuts = sorted(part.low for part in {*table.parts} - {*touched} if not self._is_small(part))
+        cuts = sorted(part.low for part in {*table.parts} - {*touched, *self._small_parts(name)})
         if not cuts and self._fits_one_part(changed):
             self._write_whole(name, changed, touched)
         else:
@@ -215,11 +217,16 @@ class Batch:
         schema = StructType.fromDDL(self._tables[name].schema)
         return rows.select(*schema.names).to(schema)
 
-    def _is_small(self, part: _Part) -> bool:
-        return part.n_rows < _SMALL_SHARE * self.store.max_file_rows
+    def _small_parts(self, name: str) -> list[_Part]:
+        """The parts of small writes. A large write is in ranges already, however many tasks shared it."""
+        writes = {part: part.path.removeprefix(name).split("/")[1] for part in self._tables[name].parts}
+        n_rows = Counter()
+        for part, write in writes.items():
+            n_rows[write] += part.n_rows
+        return [part for part, write in writes.items() if n_rows[write] < _SMALL_SHARE * self.store.max_file_rows]
 
     def _tidied(self, name: str) -> _Table:
-        small = list(filter(self._is_small, self._tables[name].parts))
+        small = self._small_parts(name)
         if len(small) >= MAX_SMALL_PARTS:
             self._fold(name, small)
         return self._tables[name]
@@ -239,7 +246,7 @@ class Batch:
     def _write_whole(self, name: str, rows: DataFrame, old: Sequence[_Part] = ()) -> list[_Part]:
         """Write a few ``rows`` as they are, as one part in place of the ``old`` ones."""
         table, folder = self._tables[name], self._new_folder(name)
-        self._conform(name, rows).write.parquet(f"{self.store.root}/{folder}")
+        self._conform(name, rows).write.parquet(f"{self.store.root}/{folder}", compression=_COMPRESSION)
         written = self.store.spark.read.schema(table.schema).parquet(f"{self.store.root}/{folder}")
         part = _Part(folder, *written.coalesce(1).agg(*table.figures).first())
         return self._exchange(name, old, [part] if part.n_rows else [])
@@ -252,7 +259,8 @@ class Batch:
         path, unique = f"{self.store.root}/{folder}", folder.removeprefix(name)
         stretch = {"_stretch": range_number(table.place, cuts)} if cuts else {}
         ordered = self._conform(name, rows).withColumns(stretch).sortWithinPartitions(*stretch, table.place)
-        ordered.write.option("maxRecordsPerFile", self.store.max_file_rows).parquet(path, partitionBy=list(stretch))
+        writer = ordered.write.option("maxRecordsPerFile", self.store.max_file_rows)
+        writer.parquet(path, partitionBy=list(stretch), compression=_COMPRESSION)
 
         written = self.store.spark.read.schema(table.schema).parquet(path)
         ranges = written.groupBy("_metadata.file_path").agg(*table.figures).collect()

@@ -150,6 +150,17 @@ def test_small_files_are_folded_together_and_large_ones_left_alone(compacted, no
     assert compacted.read("notes").count() == 301 + MAX_SMALL_PARTS
 
 
+def test_a_large_write_of_many_tasks_is_not_rewritten_by_the_next_one(spark, compacted, notes):
+    batch, n_rows = compacted.begin(), 2 * MAX_SMALL_PARTS
+    many = materialize(spark.range(n_rows).selectExpr("id + 300 AS id", "'new' AS text", "int(id / 2) AS task"))
+    batch.append("notes", many.repartitionById(MAX_SMALL_PARTS, "task"), in_ranges=True)
+    before = set(batch.read("notes").inputFiles())
+    assert len(before) == 6 + MAX_SMALL_PARTS
+    batch.append("notes", notes((1000, "new")))
+    assert before < set(batch.read("notes").inputFiles())
+    assert batch.read("notes").count() == 301 + n_rows
+
+
 def test_the_newest_of_many_versions_is_found_even_after_a_stop_amid_publishing(store):
     for number in range(1, 102):
         batch = store.begin()
